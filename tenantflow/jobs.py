@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.operators import admission, messages, records
+from tenantflow.operators import admission, analytics, messages, outcomes, quality, records, runlog
 from tenantflow.plans import stored
-from tenantflow.profiles import REVIEW_COLUMNS, load_profiles
+from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
 from tenantflow.sources.tables import Tables
 
 DEFAULT_STAMP = "20240401_120000"
@@ -189,3 +189,151 @@ def periodic_report(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_alerts(spark: SparkSession, folder: str, min_messages: int = 1) -> DataFrame:
     t = Tables(spark, folder)
     return messages.threshold_alerts(t.topic_messages, t.tenant_profiles, min_messages)
+
+
+# --- run log -----------------------------------------------------------------
+
+
+
+def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.run_throughput(Tables(spark, folder).run_log)
+
+
+def run_log_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return runlog.normalize_runs(t.run_log, t.tenant_profiles)
+
+
+def tenant_log_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return runlog.tenant_log_stats(runlog.normalize_runs(t.run_log, t.tenant_profiles))
+
+
+def run_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return runlog.run_rate_outliers(runlog.normalize_runs(t.run_log, t.tenant_profiles, keep_stamp=True))
+
+
+def run_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return runlog.run_duration_model(runlog.normalize_runs(t.run_log, t.tenant_profiles, keep_stamp=True))
+
+
+# --- stored rows of the message jobs ------------------------------------------
+
+def stream_reviews_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the review stream job, computed as one bounded query."""
+    return stored.stream_stored(Tables(spark, folder), "reviews")
+
+
+def stream_sensors_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rows of the sensor stream job, computed as one bounded query."""
+    return stored.stream_stored(Tables(spark, folder), "sensors")
+
+
+# --- reports over stored rows ---------------------------------------------------
+
+def key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.key_skew(stored.batch_stored_keyed(Tables(spark, folder)))
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_keys(stored.batch_stored_keyed(Tables(spark, folder)))
+
+
+def store_hash_layout(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    from tenantflow.plans.batch import shard_of
+    keyed = stored.batch_stored_keyed(Tables(spark, folder))
+    return keyed.withColumn("shard", shard_of(F.col("key_value"), n))
+
+
+def hot_keys_topk(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hot_keys_topk(stored.batch_sensors(Tables(spark, folder)))
+
+
+def device_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.device_activity(stored.batch_sensors(Tables(spark, folder)))
+
+
+def listing_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.listing_activity(stored.complete_reviews(Tables(spark, folder)))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    rev = analytics.duplicate_rows_report(stored.batch_reviews(t), list(REVIEW_STORED))
+    sen = analytics.duplicate_rows_report(stored.batch_sensors(t), list(SENSOR_STORED))
+    return rev.unionByName(sen)
+
+
+def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    cols = ["tenant", *REVIEW_STORED]
+    rows = stored.batch_reviews(t).select(*cols) \
+        .unionByName(stored.batch_topic(t, "reviews").select(*cols)) \
+        .unionByName(stored.stream_stored(t, "reviews").select(*cols))
+    return analytics.key_collisions(rows)
+
+
+def tenant_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    batch = stored.complete_all(t).select("tenant", F.lit("batch").alias("mode"),
+                                          F.col("modification_time").alias("ts"))
+    stream = stored.stream_flat_all(t).select("tenant", F.lit("stream").alias("mode"),
+                                              F.col("timestamp").alias("ts"))
+    return analytics.tenant_usage_daily(batch.unionByName(stream))
+
+
+def ingest_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    flat = messages.flatten_struct(stored.parsed_messages(Tables(spark, folder), "sensors"), "sensors")
+    instant = analytics.parse_iso_micros(F.col("readable_time"))
+    delays = flat.filter(instant.isNotNull()).select(
+        "tenant", "mode", ((F.unix_micros("timestamp") - F.unix_micros(instant)) / 1000.0).alias("delay_ms"))
+    return analytics.ingest_latency_quantiles(delays)
+
+
+def approx_hot_devices(spark: SparkSession, folder: str) -> DataFrame:
+    flat = messages.flatten_struct(stored.parsed_messages(Tables(spark, folder), "sensors"), "sensors")
+    return analytics.approx_hot_devices(flat.select("tenant", "dev_id"))
+
+
+# --- quality -------------------------------------------------------------------
+
+def quality_flags(spark: SparkSession, folder: str, minimum: float = 1.0) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.quality_flags(stored.complete_reviews(t), stored.batch_sensors(t), minimum)
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    flags = quality.quality_flags(stored.complete_reviews(t), stored.batch_sensors(t), 1.0)
+    kinds = t.tenant_profiles.select("tenant", F.col("data_kind").alias("kind"))
+    rules = kinds.select("tenant", F.explode(
+        F.when(F.col("kind") == "reviews", F.array(*[F.lit(r) for r in ("comment", "date", "ids")]))
+        .otherwise(F.array(*[F.lit(r) for r in ("device", "numbers", "time")]))).alias("rule"))
+    return quality.quality_summary(flags, rules)
+
+
+# --- outcomes ------------------------------------------------------------------
+
+def _file_outcomes(t: Tables) -> DataFrame:
+    recs = t.review_rows.select("file_id", "line_no").unionByName(t.sensor_rows.select("file_id", "line_no"))
+    judged = admission.judge_files(t.staged_files, t.tenant_profiles)
+    return outcomes.file_outcomes(recs, judged, stored.complete_all(t))
+
+
+def _message_outcomes(t: Tables) -> DataFrame:
+    routed = messages.route_by_topic(t.topic_messages, t.tenant_profiles)
+    flags = stored.parsed_messages(t, "reviews").select("topic", "partition", "offset", "malformed") \
+        .unionByName(stored.parsed_messages(t, "sensors").select("topic", "partition", "offset", "malformed"))
+    return outcomes.message_outcomes(routed, flags, stored.quota_ranks(t))
+
+
+def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outcomes.reject_quarantine(_file_outcomes(t), _message_outcomes(t))
+
+
+def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outcomes.ingest_reconciliation(_file_outcomes(t), _message_outcomes(t), t.tenant_profiles)

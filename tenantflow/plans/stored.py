@@ -86,3 +86,121 @@ def batch_stored_keyed(t: Tables) -> DataFrame:
     sen = batch_sensors(t).join(prof, "tenant")
     return rev.select("tenant", "file_id", "line_no", _key_value("reviews").alias("key_value")) \
         .unionByName(sen.select("tenant", "file_id", "line_no", _key_value("sensors").alias("key_value")))
+
+
+def stream_flat_all(t: Tables) -> DataFrame:
+    """Stored stream messages of both kinds with tenant, position and timestamp."""
+    cols = ["tenant", "topic", "partition", "offset", "timestamp", "value"]
+    rev = messages.flatten_struct(stream_admitted(t, "reviews"), "reviews").select(*cols)
+    sen = messages.flatten_struct(stream_admitted(t, "sensors"), "sensors").select(*cols)
+    return rev.unionByName(sen)
+
+
+# Reference SQL (DuckDB) for the stored-row plans and the reports built on them.
+def _sql():
+    from tenantflow.operators.admission import ADMIT_FILES_SQL
+    from tenantflow.operators.records import complete_sql
+    rev = complete_sql("reviews", ADMIT_FILES_SQL)
+    sen = complete_sql("sensors", ADMIT_FILES_SQL)
+    return rev, sen
+
+
+COMPLETE_REVIEWS_SQL, COMPLETE_SENSORS_SQL = _sql()
+
+BATCH_REVIEWS_SQL = f"""
+SELECT tenant, file_id, line_no, concat_ws('-', listing_id, id, reviewer_id) AS listing_id_id_reviewer_id,
+  date, reviewer_name, comments FROM ({COMPLETE_REVIEWS_SQL})
+"""
+
+BATCH_SENSORS_SQL = f"""
+SELECT tenant, file_id, line_no, readable_time AS time, acceleration, acceleration_x, acceleration_y,
+  humidity, pressure, temperature, dev_id FROM ({COMPLETE_SENSORS_SQL})
+"""
+
+COMPLETE_ALL_SQL = f"""
+SELECT tenant, file_id, line_no, modification_time, path FROM ({COMPLETE_REVIEWS_SQL})
+UNION ALL SELECT tenant, file_id, line_no, modification_time, path FROM ({COMPLETE_SENSORS_SQL})
+"""
+
+_ADMITTED = "SELECT file_id, tenant FROM ({a}) WHERE reason IS NULL"
+
+
+def _rows_per_file_sql():
+    from tenantflow.operators.admission import ADMIT_FILES_SQL
+    return f"""
+SELECT a.file_id, a.tenant, CAST(count(c.line_no) AS BIGINT) AS rows
+FROM ({_ADMITTED.format(a=ADMIT_FILES_SQL)}) a LEFT JOIN ({COMPLETE_ALL_SQL}) c USING (file_id)
+GROUP BY a.file_id, a.tenant
+"""
+
+
+ROWS_PER_FILE_SQL = _rows_per_file_sql()
+
+RUNNING_PROGRESS_SQL = f"""
+SELECT file_id, line_no, count(*) OVER (PARTITION BY file_id ORDER BY line_no
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rows_so_far FROM ({COMPLETE_ALL_SQL})
+"""
+
+ROW_QUOTA_SQL = f"""
+SELECT tenant, file_id, line_no, rank FROM (
+  SELECT c.tenant, c.file_id, c.line_no,
+    row_number() OVER (PARTITION BY c.tenant ORDER BY c.modification_time, c.path, c.file_id, c.line_no) AS rank,
+    CAST(regexp_replace(p.max_messages, '[,\\s]', '', 'g') AS BIGINT) AS quota
+  FROM ({COMPLETE_ALL_SQL}) c JOIN tenant_profiles p USING (tenant)) WHERE rank <= quota
+"""
+
+BATCH_KEYED_SQL = f"""
+SELECT r.tenant, r.file_id, r.line_no, coalesce(CASE p.shard_key WHEN 'listing_id_id_reviewer_id' THEN r.listing_id_id_reviewer_id
+  WHEN 'date' THEN r.date WHEN 'reviewer_name' THEN r.reviewer_name WHEN 'comments' THEN r.comments END, '') AS key_value
+FROM ({BATCH_REVIEWS_SQL}) r JOIN tenant_profiles p USING (tenant)
+UNION ALL
+SELECT s.tenant, s.file_id, s.line_no, coalesce(CASE p.shard_key WHEN 'time' THEN s.time WHEN 'acceleration' THEN s.acceleration
+  WHEN 'acceleration_x' THEN s.acceleration_x WHEN 'acceleration_y' THEN s.acceleration_y WHEN 'humidity' THEN s.humidity
+  WHEN 'pressure' THEN s.pressure WHEN 'temperature' THEN s.temperature WHEN 'dev_id' THEN s.dev_id END, '') AS key_value
+FROM ({BATCH_SENSORS_SQL}) s JOIN tenant_profiles p USING (tenant)
+"""
+
+KEY_SKEW_SQL = f"""
+WITH k AS (SELECT tenant, key_value, count(*) AS c FROM ({BATCH_KEYED_SQL}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY tenant ORDER BY c DESC, CAST(key_value AS BLOB)) AS rn FROM k)
+SELECT tenant, CAST(sum(c) AS BIGINT) AS rows, count(*) AS keys, max(CASE WHEN rn = 1 THEN key_value END) AS top_key,
+  CAST(max(CASE WHEN rn = 1 THEN c END) AS BIGINT) AS top_rows, max(CASE WHEN rn = 1 THEN c END) / sum(c) AS top_share
+FROM r GROUP BY tenant
+"""
+
+HOT_KEYS_TOPK_SQL = f"""
+WITH d AS (SELECT tenant, dev_id, count(*) AS readings FROM ({BATCH_SENSORS_SQL}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY tenant ORDER BY readings DESC, CAST(dev_id AS BLOB) NULLS FIRST) AS rank,
+      sum(readings) OVER (PARTITION BY tenant) AS total FROM d)
+SELECT tenant, CAST(rank AS INTEGER) AS rank, dev_id, readings, readings / total AS share FROM r WHERE rank <= 10
+"""
+
+DEVICE_ACTIVITY_SQL = f"""
+SELECT tenant, dev_id, count(*) AS readings,
+  min(CASE WHEN regexp_matches(time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}Z$') THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ') END) AS first_seen,
+  max(CASE WHEN regexp_matches(time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}Z$') THEN try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ') END) AS last_seen,
+  count(*) FILTER (WHERE NOT coalesce(regexp_matches(time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}Z$')
+     AND try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ') IS NOT NULL, false)) AS bad_times
+FROM ({BATCH_SENSORS_SQL}) GROUP BY ALL
+"""
+
+LISTING_ACTIVITY_SQL = f"""
+SELECT tenant, listing_id, count(*) AS reviews, count(DISTINCT reviewer_id) AS reviewers,
+  min(CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS first_date,
+  max(CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS last_date
+FROM ({COMPLETE_REVIEWS_SQL}) GROUP BY ALL
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = f"""
+SELECT tenant, CAST(sum(c) AS BIGINT) AS stored, count(*) AS "distinct", CAST(sum(c) - count(*) AS BIGINT) AS repeated,
+  CAST(max(c) AS BIGINT) AS top_copies FROM (
+  SELECT tenant, count(*) AS c FROM ({BATCH_REVIEWS_SQL}) GROUP BY tenant, listing_id_id_reviewer_id, date, reviewer_name, comments
+  UNION ALL
+  SELECT tenant, count(*) FROM ({BATCH_SENSORS_SQL})
+  GROUP BY tenant, time, acceleration, acceleration_x, acceleration_y, humidity, pressure, temperature, dev_id)
+GROUP BY tenant
+"""
+
+APPROX_DISTINCT_KEYS_EXACT_SQL = f"""
+SELECT tenant, count(*) AS rows, count(DISTINCT key_value) AS distinct_est FROM ({BATCH_KEYED_SQL}) GROUP BY tenant
+"""
