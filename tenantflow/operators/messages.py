@@ -275,3 +275,45 @@ g AS (SELECT tenant, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM
 SELECT g.tenant, g.h AS window_start, CAST(coalesce(c.n, 0) AS BIGINT) AS messages
 FROM g LEFT JOIN c USING (tenant, h) WHERE coalesce(c.n, 0) < 1
 """
+
+_WELL_FORMED = "(m.value IS NOT NULL AND json_valid(decode(m.value)) AND json_type(decode(m.value)) = 'OBJECT')"
+
+
+def _fields_sql(fields) -> str:
+    return ", ".join(f"json_extract_string(decode(m.value), '$.{f}') AS {f}" for f in fields)
+
+
+def parsed_sql(kind: str, mode: str | None = None) -> str:
+    """DuckDB SQL of well-formed messages of ``kind`` (and ``mode``) with their fields."""
+    mode_filter = f" AND r.mode = '{mode}'" if mode else ""
+    return (f"SELECT r.tenant, r.mode, m.topic, m.\"partition\", m.\"offset\", m.\"timestamp\", m.value, "
+            f"{_fields_sql(MESSAGE_FIELDS[kind])} FROM topic_messages m JOIN ({ROUTES_SQL}) r USING (topic) "
+            f"WHERE r.kind = '{kind}'{mode_filter} AND {_WELL_FORMED}")
+
+
+FLATTEN_STRUCT_SQL = ("SELECT topic, \"partition\", \"offset\", listing_id, id, date, reviewer_id, reviewer_name, "
+                      f"comments FROM ({parsed_sql('reviews')})")
+
+_NULL_SENSOR = ", ".join(f"{f} := CAST(NULL AS VARCHAR)" for f in SENSOR_MESSAGE_FIELDS)
+JSON_PARSE_SQL = f"""
+SELECT topic, "partition", "offset", struct_pack({', '.join(f"{f} := {f}" for f in SENSOR_MESSAGE_FIELDS)}) AS data,
+  false AS malformed FROM ({parsed_sql('sensors')})
+UNION ALL
+SELECT m.topic, m."partition", m."offset", struct_pack({_NULL_SENSOR}) AS data, true AS malformed
+FROM topic_messages m JOIN ({ROUTES_SQL}) r USING (topic) WHERE r.kind = 'sensors'
+  AND NOT coalesce(m.value IS NOT NULL AND json_valid(decode(m.value))
+                   AND json_type(CASE WHEN json_valid(decode(m.value)) THEN decode(m.value) ELSE '0' END) = 'OBJECT', false)
+"""
+
+_REVIEW_OUT = "tenant, topic, \"partition\", \"offset\", concat_ws('-', listing_id, id, reviewer_id) AS listing_id_id_reviewer_id, date, reviewer_name, comments"
+_SENSOR_OUT = ("tenant, topic, \"partition\", \"offset\", readable_time AS time, acceleration, acceleration_x, "
+               "acceleration_y, humidity, pressure, temperature, dev_id")
+
+BATCH_TOPIC_REVIEWS_SQL = f"SELECT {_REVIEW_OUT} FROM ({parsed_sql('reviews', 'batch')})"
+BATCH_TOPIC_SENSORS_SQL = f"SELECT {_SENSOR_OUT} FROM ({parsed_sql('sensors', 'batch')})"
+
+_ADMITTED_KEYS = f"SELECT topic, \"partition\", \"offset\" FROM ({QUOTA_RANKS_SQL}) WHERE rank <= quota"
+STREAM_REVIEWS_SQL = (f"SELECT {_REVIEW_OUT} FROM ({parsed_sql('reviews', 'stream')}) "
+                      f"SEMI JOIN ({_ADMITTED_KEYS}) USING (topic, \"partition\", \"offset\")")
+STREAM_SENSORS_SQL = (f"SELECT {_SENSOR_OUT} FROM ({parsed_sql('sensors', 'stream')}) "
+                      f"SEMI JOIN ({_ADMITTED_KEYS}) USING (topic, \"partition\", \"offset\")")

@@ -69,3 +69,50 @@ def ingest_reconciliation(files: DataFrame, msgs: DataFrame, tenants: DataFrame)
     cols = ["read", "stored", "file_rejected", "incomplete", "malformed", "over_quota"]
     out = grid.join(both, ["tenant", "mode"], "left")
     return out.select("tenant", "mode", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def _outcome_sql():
+    from tenantflow.operators.admission import ADMIT_FILES_SQL
+    from tenantflow.operators.messages import QUOTA_RANKS_SQL, ROUTES_SQL
+    from tenantflow.plans.stored import COMPLETE_ALL_SQL
+    files = f"""
+SELECT a.tenant, r.file_id, r.line_no,
+  CASE WHEN a.reason IS NOT NULL THEN 'file_rejected' WHEN c.file_id IS NOT NULL THEN 'stored' ELSE 'incomplete' END AS outcome
+FROM (SELECT file_id, line_no FROM review_rows UNION ALL SELECT file_id, line_no FROM sensor_rows) r
+JOIN ({ADMIT_FILES_SQL}) a USING (file_id)
+LEFT JOIN ({COMPLETE_ALL_SQL}) c ON c.file_id = r.file_id AND c.line_no = r.line_no
+WHERE a.tenant IS NOT NULL
+"""
+    wf = ("coalesce(m.value IS NOT NULL AND json_valid(decode(m.value)) AND "
+          "json_type(CASE WHEN json_valid(decode(m.value)) THEN decode(m.value) ELSE '0' END) = 'OBJECT', false)")
+    msgs = f"""
+SELECT r.tenant, r.mode, m.topic, m."partition", m."offset",
+  CASE WHEN r.tenant IS NULL THEN 'unrouted' WHEN NOT {wf} THEN 'malformed'
+       WHEN r.mode = 'stream' AND q.rank > q.quota THEN 'over_quota' ELSE 'stored' END AS outcome
+FROM topic_messages m LEFT JOIN ({ROUTES_SQL}) r USING (topic)
+LEFT JOIN ({QUOTA_RANKS_SQL}) q ON q.topic = m.topic AND q."partition" = m."partition" AND q."offset" = m."offset"
+"""
+    quarantine = f"""
+SELECT 'file' AS source, tenant, file_id, line_no, CAST(NULL AS VARCHAR) AS topic, CAST(NULL AS INTEGER) AS "partition",
+  CAST(NULL AS BIGINT) AS "offset", outcome AS reason FROM ({files}) WHERE outcome <> 'stored'
+UNION ALL
+SELECT 'message', tenant, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), topic, "partition", "offset", outcome
+FROM ({msgs}) WHERE outcome <> 'stored'
+"""
+    counts = """count(*) AS read, count(*) FILTER (WHERE outcome = 'stored') AS stored,
+  count(*) FILTER (WHERE outcome = 'file_rejected') AS file_rejected, count(*) FILTER (WHERE outcome = 'incomplete') AS incomplete,
+  count(*) FILTER (WHERE outcome = 'malformed') AS malformed, count(*) FILTER (WHERE outcome = 'over_quota') AS over_quota"""
+    recon = f"""
+WITH b AS (SELECT tenant, 'batch' AS mode, {counts} FROM ({files}) GROUP BY tenant),
+s AS (SELECT tenant, 'stream' AS mode, {counts} FROM ({msgs}) WHERE mode = 'stream' GROUP BY tenant),
+g AS (SELECT tenant, unnest(['batch', 'stream']) AS mode FROM tenant_profiles),
+u AS (SELECT * FROM b UNION ALL SELECT * FROM s)
+SELECT g.tenant, g.mode, coalesce(u.read, 0) AS read, coalesce(u.stored, 0) AS stored,
+  coalesce(u.file_rejected, 0) AS file_rejected, coalesce(u.incomplete, 0) AS incomplete,
+  coalesce(u.malformed, 0) AS malformed, coalesce(u.over_quota, 0) AS over_quota
+FROM g LEFT JOIN u USING (tenant, mode)
+"""
+    return quarantine, recon
+
+
+REJECT_QUARANTINE_SQL, INGEST_RECONCILIATION_SQL = _outcome_sql()

@@ -80,3 +80,47 @@ def quality_summary(flags: DataFrame, rules_by_tenant: DataFrame) -> DataFrame:
     overall = checked.select("tenant", F.lit("all").alias("rule"), "checked",
                              F.col("_not_admitted").cast("bigint").alias("failed"))
     return per_rule.unionByName(overall)
+
+
+def _quality_sql():
+    from tenantflow.plans.stored import BATCH_SENSORS_SQL, COMPLETE_REVIEWS_SQL
+    iso = "^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{6}Z$"
+    num = "^-?[0-9]+(\\.[0-9]+)?$"
+    mac = "^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
+    rev = f"""
+SELECT tenant, file_id, line_no,
+  coalesce(regexp_matches(comments, '\\S'), false) AS comment,
+  coalesce(regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false) AS date,
+  coalesce(regexp_matches(listing_id, '^[0-9]+$') AND regexp_matches(id, '^[0-9]+$') AND regexp_matches(reviewer_id, '^[0-9]+$'), false) AS ids
+FROM ({COMPLETE_REVIEWS_SQL})"""
+    sen = f"""
+SELECT tenant, file_id, line_no,
+  coalesce(regexp_matches(dev_id, '{mac}'), false) AS device,
+  coalesce({' AND '.join(f"regexp_matches({c}, '{num}')" for c in SENSOR_NUMBER_COLUMNS)}, false) AS numbers,
+  coalesce(regexp_matches(time, '{iso}') AND try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ') IS NOT NULL, false) AS time
+FROM ({BATCH_SENSORS_SQL})"""
+    flags = f"""
+SELECT tenant, file_id, line_no, (comment::INT + date::INT + ids::INT) / 3.0 AS score,
+  list_filter([CASE WHEN NOT comment THEN 'comment' END, CASE WHEN NOT date THEN 'date' END,
+               CASE WHEN NOT ids THEN 'ids' END], lambda x: x IS NOT NULL) AS errors,
+  comment AND date AND ids AS admitted FROM ({rev})
+UNION ALL
+SELECT tenant, file_id, line_no, (device::INT + numbers::INT + time::INT) / 3.0 AS score,
+  list_filter([CASE WHEN NOT device THEN 'device' END, CASE WHEN NOT numbers THEN 'numbers' END,
+               CASE WHEN NOT time THEN 'time' END], lambda x: x IS NOT NULL) AS errors,
+  device AND numbers AND time AS admitted FROM ({sen})
+"""
+    summary = f"""
+WITH f AS ({flags}),
+c AS (SELECT tenant, count(*) AS checked, count(*) FILTER (WHERE NOT admitted) AS not_admitted FROM f GROUP BY tenant),
+r AS (SELECT tenant, unnest(CASE WHEN data_kind = 'reviews' THEN ['comment', 'date', 'ids']
+                                 ELSE ['device', 'numbers', 'time'] END) AS rule FROM tenant_profiles),
+e AS (SELECT tenant, unnest(errors) AS rule FROM f)
+SELECT r.tenant, r.rule, c.checked, (SELECT count(*) FROM e WHERE e.tenant = r.tenant AND e.rule = r.rule) AS failed
+FROM r JOIN c USING (tenant)
+UNION ALL SELECT tenant, 'all', checked, not_admitted FROM c
+"""
+    return flags, summary
+
+
+QUALITY_FLAGS_SQL, QUALITY_SUMMARY_SQL = _quality_sql()
