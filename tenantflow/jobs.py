@@ -337,3 +337,76 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return outcomes.ingest_reconciliation(_file_outcomes(t), _message_outcomes(t), t.tenant_profiles)
+
+
+# --- streaming jobs (run to completion with an availableNow trigger) ------------
+
+def _ingest_root(spark: SparkSession, folder: str) -> str:
+    from tenantflow.streaming.ingest import run_stream_ingest
+    return run_stream_ingest(spark, folder, sinks=("store", "processing"))
+
+
+def stream_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows stored by the stream ingest, read back from the tenants' stream tables."""
+    from tenantflow.streaming.ingest import stored_stream_rows
+    root = _ingest_root(spark, folder)
+    return stored_stream_rows(spark, root, Tables(spark, folder).tenant_profiles, "reviews")
+
+
+def stream_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor rows stored by the stream ingest, read back from the tenants' stream tables."""
+    from tenantflow.streaming.ingest import stored_stream_rows
+    root = _ingest_root(spark, folder)
+    return stored_stream_rows(spark, root, Tables(spark, folder).tenant_profiles, "sensors")
+
+
+def stream_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-tenant, per-micro-batch stored rows and bytes written by the stream ingest."""
+    import os
+    from tenantflow.streaming.sinks import read_table_or_empty
+    root = _ingest_root(spark, folder)
+    return read_table_or_empty(spark, os.path.join(root, "stream_metrics"),
+                               "tenant string, rows bigint, bytes bigint, batch_id bigint") \
+        .select("tenant", "batch_id", "rows", "bytes")
+
+
+def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered to the 'store' and 'processing' sinks by the stream ingest."""
+    import os
+    from tenantflow.streaming.ingest import stored_stream_rows
+    from tenantflow.streaming.sinks import read_table_or_empty
+    root = _ingest_root(spark, folder)
+    prof = Tables(spark, folder).tenant_profiles
+    cols = ["tenant", "topic", "partition", "offset"]
+    store = stored_stream_rows(spark, root, prof, "reviews").select(*cols) \
+        .unionByName(stored_stream_rows(spark, root, prof, "sensors").select(*cols))
+    feed = read_table_or_empty(spark, os.path.join(root, "processing_feed"),
+                               "tenant string, topic string, partition int, offset bigint, value binary, batch_id bigint")
+    return store.select(F.lit("store").alias("sink"), *cols) \
+        .unionByName(feed.select(F.lit("processing").alias("sink"), *cols))
+
+
+def microbatch_sink(spark: SparkSession, folder: str) -> DataFrame:
+    from tenantflow.streaming import pipelines
+    return pipelines.microbatch_sink(spark, folder)
+
+
+def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-topic-2") -> DataFrame:
+    from tenantflow.streaming import pipelines
+    return pipelines.topic_scan_stream(spark, folder, topic)
+
+
+def staging_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    from tenantflow.streaming import pipelines
+    return pipelines.staging_discovery(spark, folder)
+
+
+def periodic_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from tenantflow.streaming import pipelines
+    return pipelines.periodic_report_stream(spark, folder)
+
+
+def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic-2",
+                     start: dict | None = None, end: dict | None = None) -> DataFrame:
+    from tenantflow.sources.topics import topic_scan_batch as scan
+    return scan(Tables(spark, folder).topic_messages, topic, start, end)

@@ -317,3 +317,17 @@ STREAM_REVIEWS_SQL = (f"SELECT {_REVIEW_OUT} FROM ({parsed_sql('reviews', 'strea
                       f"SEMI JOIN ({_ADMITTED_KEYS}) USING (topic, \"partition\", \"offset\")")
 STREAM_SENSORS_SQL = (f"SELECT {_SENSOR_OUT} FROM ({parsed_sql('sensors', 'stream')}) "
                       f"SEMI JOIN ({_ADMITTED_KEYS}) USING (topic, \"partition\", \"offset\")")
+
+TOPIC_SCAN_BATCH_SQL = """SELECT * FROM topic_messages WHERE topic = 'batch-topic-2'"""
+TOPIC_SCAN_STREAM_SQL = """SELECT * FROM topic_messages WHERE topic = 'stream-topic-2'"""
+MICROBATCH_SINK_SQL = """SELECT topic, "partition", "offset", value FROM topic_messages"""
+STAGING_DISCOVERY_SQL = """
+SELECT file_id, path, modification_time, length, row_number() OVER (ORDER BY modification_time, path, file_id) AS seq
+FROM staged_files WHERE NOT regexp_matches(path, '/processed/[^/]*$')
+"""
+SINK_FANOUT_SQL = f"""
+SELECT s.sink, tenant, topic, "partition", "offset" FROM (
+  SELECT tenant, topic, "partition", "offset" FROM ({STREAM_REVIEWS_SQL})
+  UNION ALL SELECT tenant, topic, "partition", "offset" FROM ({STREAM_SENSORS_SQL})) x,
+  (SELECT unnest(['store', 'processing']) AS sink) s
+"""

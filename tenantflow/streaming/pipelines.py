@@ -1,0 +1,134 @@
+"""Smaller streaming jobs: the micro-batch table sink, a topic replica, staging
+discovery with a durable ledger, and the hourly traffic report."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenantflow.functions.text import base_name, is_visible
+from tenantflow.operators.ranking import sequence_number
+from tenantflow.profiles import topic_routes
+from tenantflow.sources.tables import read_table
+from tenantflow.sources.topics import TOPIC_COLUMNS, topic_stream
+from tenantflow.streaming.sinks import read_table_or_empty, run_folder, write_batch
+
+
+def start_table_sink(stream: DataFrame, path: str, checkpoint: str, columns: list[str],
+                     available_now: bool = True, interval: str = "1 second"):
+    """Append a stream to the table at ``path`` micro-batch by micro-batch.
+
+    Each micro-batch owns its ``batch_id`` partition (replay-safe) and the
+    checkpoint records the source offsets, so a restart resumes with no gap
+    and no duplicate. With ``available_now`` the call returns when caught up;
+    otherwise it returns the running query (stop it with ``stop()``).
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.select(*columns), path, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=interval).start()
+
+
+def microbatch_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Copy the whole topic log to a table; rows carry the micro-batch that wrote them."""
+    root = root or run_folder(spark, "microbatch-sink", os.path.abspath(folder))
+    path = os.path.join(root, "table")
+    start_table_sink(topic_stream(spark, folder), path, os.path.join(root, "_checkpoint"),
+                     ["topic", "partition", "offset", "value"])
+    return read_table_or_empty(spark, path, "topic string, partition int, offset bigint, value binary, batch_id bigint")
+
+
+def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-topic-2",
+                      root: str | None = None) -> DataFrame:
+    """Replicate one topic from its earliest record; the replica read back as a table."""
+    root = root or run_folder(spark, f"topic-{topic}", os.path.abspath(folder))
+    path = os.path.join(root, "table")
+    start_table_sink(topic_stream(spark, folder).filter(F.col("topic") == topic), path,
+                     os.path.join(root, "_checkpoint"), TOPIC_COLUMNS)
+    schema = ("topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
+              "timestampType int, batch_id bigint")
+    return read_table_or_empty(spark, path, schema).select(*TOPIC_COLUMNS)
+
+
+LEDGER_SCHEMA = "file_id bigint, path string, modification_time timestamp, length bigint, seq bigint, batch_id bigint"
+
+
+class DiscoveryLedger:
+    """``foreachBatch`` handler numbering newly seen file versions in arrival order.
+
+    A version is (path, length, modification_time). Versions already in the
+    ledger (written by earlier micro-batches) are skipped; new ones get
+    sequence numbers after the largest one so far.
+    """
+
+    def __init__(self, ledger: str, staging_dir: str | None = None):
+        self.ledger = ledger
+        self.staging_dir = staging_dir
+
+    def __call__(self, listing: DataFrame, batch_id: int) -> None:
+        spark = listing.sparkSession
+        seen = read_table_or_empty(spark, self.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last = seen.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_last"))
+        new = listing.filter(is_visible(F.col("path"), self.staging_dir)) \
+            .select("file_id", "path", "modification_time", "length") \
+            .join(seen.select("path", "length", "modification_time"), ["path", "length", "modification_time"],
+                  "left_anti")
+        ranked = sequence_number(new, [], ["modification_time", "path", "file_id"], "_r")
+        out = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(last.withColumn("_k", F.lit(0))), "_k") \
+            .select("file_id", "path", "modification_time", "length", (F.col("_last") + F.col("_r")).alias("seq"))
+        write_batch(out, self.ledger, batch_id)
+
+
+def staging_discovery(spark: SparkSession, folder: str, root: str | None = None,
+                      staging_dir: str | None = None) -> DataFrame:
+    """Discover staged file versions from the listing stream; the ledger read back."""
+    root = root or run_folder(spark, "staging-discovery", os.path.abspath(folder))
+    ledger = os.path.join(root, "ledger")
+    schema = read_table(spark, folder, "staged_files").schema
+    listing = spark.readStream.schema(schema).option("pathGlobFilter", "staged_files*.parquet").parquet(folder)
+    listing.writeStream.foreachBatch(DiscoveryLedger(ledger, staging_dir)) \
+        .option("checkpointLocation", os.path.join(root, "_checkpoint")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    return read_table_or_empty(spark, ledger, LEDGER_SCHEMA) \
+        .select("file_id", "path", "modification_time", "length", "seq")
+
+
+def periodic_report_stream(spark: SparkSession, folder: str, root: str | None = None,
+                           lateness: str = "4 hours") -> DataFrame:
+    """Hourly traffic per tenant and mode computed as a streaming aggregation.
+
+    Event-time windows of one hour with a watermark of ``lateness`` (longer
+    than the latest arrival the producers show), in update mode: each
+    micro-batch writes the windows it changed, and the report keeps the latest
+    version of every window.
+    """
+    root = root or run_folder(spark, "periodic-report", os.path.abspath(folder))
+    path = os.path.join(root, "updates")
+    routes = topic_routes(read_table(spark, folder, "tenant_profiles")).select("topic", "tenant", "mode")
+    msgs = topic_stream(spark, folder).join(F.broadcast(routes), "topic")
+    agg = msgs.withWatermark("timestamp", lateness) \
+        .groupBy("tenant", "mode", F.window("timestamp", "1 hour").alias("w")) \
+        .agg(F.count(F.lit(1)).alias("messages"),
+             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.select("tenant", "mode", F.col("w.start").alias("window_start"), "messages", "bytes"),
+                    path, batch_id)
+
+    agg.writeStream.outputMode("update").foreachBatch(write) \
+        .option("checkpointLocation", os.path.join(root, "_checkpoint")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    updates = read_table_or_empty(spark, path, "tenant string, mode string, window_start timestamp, "
+                                               "messages bigint, bytes bigint, batch_id bigint")
+    latest = updates.groupBy("tenant", "mode", "window_start").agg(
+        F.max_by(F.struct("messages", "bytes"), "batch_id").alias("v"))
+    return latest.select("tenant", "mode", "window_start", F.col("v.messages").alias("messages"),
+                         F.col("v.bytes").alias("bytes")) \
+        .withColumn("avg_bytes", F.col("bytes") / F.col("messages")) \
+        .withColumn("rate", F.col("messages") / F.lit(3600.0))
