@@ -74,3 +74,7 @@ def strip_white_space(c: Column) -> Column:
 def quota_number(c: Column) -> Column:
     """Read a quota written with thousands commas and stray spaces ('50,000 ')."""
     return F.regexp_replace(c, r"[,\s]", "").cast("bigint")
+
+
+# Reference SQL (DuckDB) for the run stamp of staged files.
+RUN_STAMP_SQL = "SELECT file_id, strftime(modification_time, '%Y%m%d_%H%M%S') AS stamp FROM staged_files"

@@ -410,3 +410,67 @@ def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic
                      start: dict | None = None, end: dict | None = None) -> DataFrame:
     from tenantflow.sources.topics import topic_scan_batch as scan
     return scan(Tables(spark, folder).topic_messages, topic, start, end)
+
+
+# --- writing pipelines ------------------------------------------------------------
+
+def _batch_root(spark: SparkSession, folder: str) -> str:
+    import os
+    from tenantflow.streaming.sinks import run_folder
+    return run_folder(spark, "batch-ingest", os.path.abspath(folder))
+
+
+def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, shards: int = 8) -> str:
+    """Run the batch file ingest over ``folder``; returns its output root."""
+    from tenantflow.plans.batch import ingest_staged_files
+    t = Tables(spark, folder)
+    root = root or _batch_root(spark, folder)
+    ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root, shards)
+    return root
+
+
+def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log lines the batch ingest appended, one per ingested file."""
+    import os
+    root = ingest_batch(spark, folder)
+    return spark.read.parquet(os.path.join(root, "run_log")) \
+        .select("file_id", "log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status")
+
+
+def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that publishing complete sensor records to stream topics produces."""
+    from tenantflow.plans.batch import publish_messages
+    t = Tables(spark, folder)
+    msgs = publish_messages(stored.complete_sensors(t), "sensors", t.tenant_profiles)
+    return msgs.select("topic", "partition", "offset", "key", "payload")
+
+
+def feed_stream_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that feeding accepted files of all tenants into their stream topics produces."""
+    from tenantflow.plans.batch import publish_messages
+    t = Tables(spark, folder)
+    rev = publish_messages(stored.complete_reviews(t), "reviews", t.tenant_profiles)
+    sen = publish_messages(stored.complete_sensors(t), "sensors", t.tenant_profiles)
+    cols = ["file_id", "line_no", "tenant", "topic", "payload"]
+    return rev.select(*cols).unionByName(sen.select(*cols))
+
+
+def tenant_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's reshaping applied to its file records and its messages alike.
+
+    One row per reshaped record: tenant, source ('file' or 'message') and the
+    stored columns as a JSON object.
+    """
+    from tenantflow.profiles import tenant_transform as reshape
+    t = Tables(spark, folder)
+    out = None
+    for kind in ("reviews", "sensors"):
+        cols = list(REVIEW_STORED if kind == "reviews" else SENSOR_STORED)
+        files = reshape(stored.complete_reviews(t) if kind == "reviews" else stored.complete_sensors(t),
+                        kind, keep=("tenant",))
+        flat = messages.flatten_struct(stored.parsed_messages(t, kind), kind)
+        msgs = reshape(flat, kind, keep=("tenant",))
+        part = files.select("tenant", F.lit("file").alias("source"), F.to_json(F.struct(*cols)).alias("row")) \
+            .unionByName(msgs.select("tenant", F.lit("message").alias("source"), F.to_json(F.struct(*cols)).alias("row")))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -164,3 +164,30 @@ def ingest_latency_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataF
     agg = delays.groupBy("tenant", "mode").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("tenant", "mode", "n", F.col("_q")[0].cast("double").alias("p50"),
                       F.col("_q")[1].cast("double").alias("p90"), F.col("_q")[2].cast("double").alias("p99"))
+
+
+def _usage_sql():
+    from tenantflow.operators.messages import STREAM_REVIEWS_SQL, STREAM_SENSORS_SQL, parsed_sql
+    from tenantflow.plans.stored import BATCH_REVIEWS_SQL, COMPLETE_ALL_SQL
+    stream = (f"SELECT tenant, \"timestamp\" AS ts FROM ({parsed_sql('reviews', 'stream')}) "
+              f"SEMI JOIN ({STREAM_REVIEWS_SQL}) USING (topic, \"partition\", \"offset\") UNION ALL "
+              f"SELECT tenant, \"timestamp\" FROM ({parsed_sql('sensors', 'stream')}) "
+              f"SEMI JOIN ({STREAM_SENSORS_SQL}) USING (topic, \"partition\", \"offset\")")
+    usage = f"""
+SELECT tenant, 'batch' AS mode, CAST(modification_time AS DATE) AS day, count(*) AS rows FROM ({COMPLETE_ALL_SQL}) GROUP BY ALL
+UNION ALL SELECT tenant, 'stream', CAST(ts AS DATE), count(*) FROM ({stream}) GROUP BY ALL
+"""
+    from tenantflow.operators.messages import BATCH_TOPIC_REVIEWS_SQL
+    cols = "tenant, listing_id_id_reviewer_id, date, reviewer_name, comments"
+    collisions = f"""
+WITH s AS (SELECT {cols} FROM ({BATCH_REVIEWS_SQL}) UNION ALL SELECT {cols} FROM ({BATCH_TOPIC_REVIEWS_SQL})
+           UNION ALL SELECT {cols} FROM ({STREAM_REVIEWS_SQL})),
+t AS (SELECT tenant, listing_id_id_reviewer_id, count(*) AS c FROM s
+           GROUP BY tenant, listing_id_id_reviewer_id, date, reviewer_name, comments)
+SELECT tenant, listing_id_id_reviewer_id, CAST(sum(c) AS BIGINT) AS rows, count(*) AS variants FROM t
+GROUP BY tenant, listing_id_id_reviewer_id HAVING count(*) > 1
+"""
+    return usage, collisions
+
+
+TENANT_USAGE_DAILY_SQL, KEY_COLLISIONS_SQL = _usage_sql()

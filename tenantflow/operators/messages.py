@@ -56,7 +56,7 @@ def flatten_struct(parsed: DataFrame, kind: str) -> DataFrame:
     """Lift the parsed fields of well-formed messages to top-level columns."""
     fields = MESSAGE_FIELDS[kind]
     return parsed.filter(~F.col("malformed")).select(
-        *[c for c in parsed.columns if c not in ("data", "malformed", "value", "key")],
+        *[c for c in parsed.columns if c not in ("data", "malformed")],
         *[F.col("data")[f].alias(f) for f in fields])
 
 
@@ -159,9 +159,11 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
     Payloads are parsed as VARIANT (a repeated key keeps its last value when
     ``spark.sql.variant.allowDuplicateKeys`` is on); only JSON objects count.
     """
+    spark = messages.sparkSession
     v = messages.select("topic", F.expr("try_parse_json(CAST(value AS STRING))").alias("_v")) \
-        .filter(F.expr("schema_of_variant(_v)").startswith("OBJECT"))
-    fields = v.selectExpr("topic", "variant_explode(_v) AS (pos, field, val)")
+        .filter(F.expr("schema_of_variant(_v)").startswith("OBJECT")).alias("m")
+    fields = v.lateralJoin(spark.tvf.variant_explode(F.col("m._v").outer())) \
+        .select("topic", F.col("key").alias("field"), F.col("value").alias("val"))
     kind = F.expr("schema_of_variant(val)")
     is_num = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") \
         | kind.startswith("INT") | kind.startswith("FLOAT") | kind.startswith("SMALLINT") \
@@ -263,7 +265,7 @@ FROM tenant_profiles p LEFT JOIN (
 PERIODIC_REPORT_SQL = f"""
 SELECT r.tenant, r.mode, date_trunc('hour', m."timestamp") AS window_start, count(*) AS messages,
   CAST(coalesce(sum(octet_length(m.value)), 0) AS BIGINT) AS bytes,
-  coalesce(sum(octet_length(m.value)), 0) / count(*) AS avg_bytes, count(*) / 3600.0 AS rate
+  CAST(coalesce(sum(octet_length(m.value)), 0) / count(*) AS DOUBLE) AS avg_bytes, CAST(count(*) / 3600.0 AS DOUBLE) AS rate
 FROM topic_messages m JOIN ({ROUTES_SQL}) r USING (topic) GROUP BY 1, 2, 3
 """
 

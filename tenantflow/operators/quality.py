@@ -100,12 +100,12 @@ SELECT tenant, file_id, line_no,
   coalesce(regexp_matches(time, '{iso}') AND try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ') IS NOT NULL, false) AS time
 FROM ({BATCH_SENSORS_SQL})"""
     flags = f"""
-SELECT tenant, file_id, line_no, (comment::INT + date::INT + ids::INT) / 3.0 AS score,
+SELECT tenant, file_id, line_no, CAST((comment::INT + date::INT + ids::INT) / 3.0 AS DOUBLE) AS score,
   list_filter([CASE WHEN NOT comment THEN 'comment' END, CASE WHEN NOT date THEN 'date' END,
                CASE WHEN NOT ids THEN 'ids' END], lambda x: x IS NOT NULL) AS errors,
   comment AND date AND ids AS admitted FROM ({rev})
 UNION ALL
-SELECT tenant, file_id, line_no, (device::INT + numbers::INT + time::INT) / 3.0 AS score,
+SELECT tenant, file_id, line_no, CAST((device::INT + numbers::INT + time::INT) / 3.0 AS DOUBLE) AS score,
   list_filter([CASE WHEN NOT device THEN 'device' END, CASE WHEN NOT numbers THEN 'numbers' END,
                CASE WHEN NOT time THEN 'time' END], lambda x: x IS NOT NULL) AS errors,
   device AND numbers AND time AS admitted FROM ({sen})

@@ -1,17 +1,264 @@
 """Writing pipelines: store, quarantine, log and archive, safe to rerun.
 
-Every write is keyed by a ``run_id`` partition and uses dynamic partition
-overwrite, so replaying a run replaces its own output instead of appending
-it twice. Order of commits: data, then quarantine, then run log, then the
-archive ledger; files are moved only after the ledger row exists.
+A run ingests the accepted staged files that the archive ledger does not
+hold yet. Its ``run_id`` is derived from that file set, so a run that stops
+half-way and is started again gets the same id; every table is written with
+dynamic partition overwrite on ``run_id`` and the rerun replaces what the
+first attempt wrote. Commit order: tenant tables, quarantine, run log, then
+the ledger. A file in the ledger is never ingested again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+import os
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantflow.operators import admission, records
+from tenantflow.operators.ranking import sequence_number
+from tenantflow.profiles import KIND_STORED
+
+LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time timestamp, "
+                 "source string, destination string, run_id string")
+RUN_LOG_COLUMNS = ["log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status"]
+
 
 def shard_of(key: Column, n: int) -> Column:
     """Shard in [0, n) from a 64-bit hash of the key text (null as '')."""
     return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(n)).cast("int")
+
+
+def write_run(df: DataFrame, path: str, run_id: str, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as run ``run_id`` of the table at ``path`` (replaces an earlier attempt)."""
+    df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", *partition_cols).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_ledger(spark: SparkSession, root: str, name: str = "archive_ledger") -> DataFrame:
+    path = os.path.join(root, name)
+    if _exists(spark, path):
+        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def pending_files(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Accepted files whose version (path, length, modification time) is not in the ledger."""
+    return accepted.join(ledger.select("path", "length", "modification_time"),
+                         ["path", "length", "modification_time"], "left_anti")
+
+
+def run_id_of(files: DataFrame) -> str:
+    """Deterministic id of a file set: an order-free sum of per-file hashes (no collect)."""
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("file_id", "path", "length", "modification_time").cast("decimal(38,0)"))
+                    .alias("h")).first()
+    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
+
+
+def stored_with_shard(complete: DataFrame, kind: str, profiles: DataFrame, shards: int) -> DataFrame:
+    """Stored rows of ``kind`` with the shard of the tenant's shard-key column."""
+    stored = records.store_reviews(complete) if kind == "reviews" else records.store_sensors(complete)
+    prof = profiles.select("tenant", "shard_key")
+    key = None
+    for c in KIND_STORED[kind]:
+        key = F.when(F.col("shard_key") == c, F.col(c)) if key is None else key.when(F.col("shard_key") == c, F.col(c))
+    return stored.join(F.broadcast(prof), "tenant").withColumn("shard", shard_of(key, shards)).drop("shard_key")
+
+
+def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
+                        review_rows: DataFrame, sensor_rows: DataFrame, root: str, shards: int = 8,
+                        staging_dir: str | None = None, now: dt.datetime | None = None) -> dict:
+    """Batch-ingest pending accepted files into the tenants' batch tables.
+
+    Writes ``<root>/<batch_database>/<collection>`` partitioned by run and
+    shard, ``<root>/quarantine`` (incomplete records with their reason),
+    ``<root>/run_log`` (one line per file, status 'ok' or 'failed') and
+    ``<root>/archive_ledger`` (where each file is archived). Returns the run
+    id and the stamp.
+    """
+    started = time.time()
+    judged = admission.accepted_files(staged, profiles_raw, staging_dir)
+    pending = pending_files(judged, read_ledger(spark, root)).persist()
+    run_id = run_id_of(pending)
+    prof = profiles_raw.select("tenant", "data_kind", "batch_database", "collection", "batch_topic", "shard_key")
+    dests = [(r["tenant"], r["data_kind"], os.path.join(root, r["batch_database"], r["collection"]))
+             for r in prof.collect()]
+    status = {}
+    for kind, rows in (("reviews", review_rows), ("sensors", sensor_rows)):
+        complete = records.complete_records(rows, pending, kind)
+        stored = stored_with_shard(complete, kind, profiles_raw, shards)
+        for tenant, k, path in dests:
+            if k != kind:
+                continue
+            try:
+                write_run(stored.filter(F.col("tenant") == tenant).repartition("shard"), path, run_id, ("shard",))
+                status[tenant] = "ok"
+            except Exception:
+                status[tenant] = "failed"
+        bad = records.incomplete_records(rows, pending, kind).select(
+            F.lit("file").alias("source"), "tenant", "file_id", "line_no", F.lit("incomplete").alias("reason"))
+        write_run(bad, os.path.join(root, "quarantine"), run_id, ("tenant",))
+    end = now or dt.datetime.now(dt.timezone.utc)
+    stamp = (end + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
+    minutes = (time.time() - started) / 60.0
+    complete_all = records.complete_records(review_rows, pending, "reviews").select("file_id") \
+        .unionByName(records.complete_records(sensor_rows, pending, "sensors").select("file_id"))
+    counts = complete_all.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+    ok = spark.createDataFrame(list(status.items()) or [("", "ok")], "tenant string, status string")
+    lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
+        .join(F.broadcast(prof.select("tenant", "batch_topic")), "tenant") \
+        .join(F.broadcast(ok), "tenant", "left") \
+        .select("file_id", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"),
+                F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
+                F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                F.lit(minutes).alias("exec_minutes"), F.coalesce("status", F.lit("failed")).alias("status"))
+    write_run(lines, os.path.join(root, "run_log"), run_id)
+    moves = admission.archive_moves(pending, stamp).join(
+        pending.select("file_id", "path", "length", "modification_time"), "file_id")
+    # Only files whose rows were written are archived; failed tenants keep their files pending.
+    good = [t for t, s in status.items() if s == "ok"]
+    moves = moves.join(pending.select("file_id", "tenant"), "file_id").filter(F.col("tenant").isin(*good)).drop("tenant")
+    write_run(moves.select("file_id", "path", "length", "modification_time", "source", "destination"),
+              os.path.join(root, "archive_ledger"), run_id)
+    pending.unpersist()
+    return {"run_id": run_id, "stamp": stamp}
+
+
+def copy_archived(ledger: DataFrame) -> None:
+    """Copy ledgered local files (``file:`` URIs) to their archive destination.
+
+    Runs on the executors (``foreachPartition``) after the ledger commit. The
+    source stays in place: the ledger alone keeps a file from being read again,
+    and removing staged files is left to the folder's owner.
+    """
+    def copy(rows):
+        import shutil
+        for r in rows:
+            src, dst = r["source"], r["destination"]
+            if not (src.startswith("file:") and dst.startswith("file:")):
+                continue
+            src, dst = src[len("file:"):], dst[len("file:"):]
+            if os.path.exists(src) and not os.path.exists(dst):
+                os.makedirs(os.path.dirname(dst), exist_ok=True)
+                shutil.copy2(src, dst)
+
+    ledger.select("source", "destination").foreachPartition(copy)
+
+
+def append_to_store(df: DataFrame, profiles_raw: DataFrame, root: str, batch_name: str,
+                    mode: str = "batch") -> None:
+    """Append rows (with a tenant column) to each tenant's ``<database>/<collection>`` table.
+
+    ``batch_name`` keys the write: appending a new batch adds rows, writing
+    the same batch again replaces it. Rows are never deduplicated.
+    """
+    db = "batch_database" if mode == "batch" else "stream_database"
+    for r in profiles_raw.select("tenant", db, "collection").collect():
+        path = os.path.join(root, r[db], r["collection"])
+        write_run(df.filter(F.col("tenant") == r["tenant"]), path, batch_name)
+
+
+def read_store(spark: SparkSession, profiles_raw: DataFrame, root: str, kind: str, mode: str = "batch") -> DataFrame:
+    """Rows of the tenants' tables of ``kind`` read back (run and shard columns dropped)."""
+    db = "batch_database" if mode == "batch" else "stream_database"
+    out = None
+    for r in profiles_raw.filter(F.col("data_kind") == kind).select(db, "collection").distinct().collect():
+        path = os.path.join(root, r[db], r["collection"])
+        if not _exists(spark, path):
+            continue
+        part = spark.read.parquet(path).drop("run_id", "shard")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def publish_messages(complete: DataFrame, kind: str, profiles_raw: DataFrame, partitions: int = 3,
+                     base_offsets: DataFrame | None = None) -> DataFrame:
+    """Messages for complete records on the tenant's stream topic, with gap-free offsets.
+
+    The payload names the input columns as in the file header, with the
+    sensor device column written ``dev_id``. Records are spread over
+    ``partitions`` by a hash of their position; offsets continue after
+    ``base_offsets`` (topic, partition, next_offset) in arrival order
+    (file time, path, file_id, line_no).
+    """
+    enc = records.encode_records(complete, kind, rename_aliases=True)
+    topics = profiles_raw.select("tenant", F.col("stream_topic").alias("topic"))
+    msgs = enc.join(F.broadcast(topics), "tenant") \
+        .withColumn("partition", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(partitions)).cast("int"))
+    ranked = sequence_number(msgs.select("tenant", "topic", "partition", "file_id", "line_no", "payload",
+                                         "modification_time", "path"),
+                             ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r")
+    if base_offsets is not None:
+        ranked = ranked.join(F.broadcast(base_offsets), ["topic", "partition"], "left")
+    else:
+        ranked = ranked.withColumn("next_offset", F.lit(0).cast("bigint"))
+    return ranked.select("file_id", "line_no", "tenant", "topic", "partition",
+                         (F.coalesce("next_offset", F.lit(0)) + F.col("_r") - 1).alias("offset"),
+                         F.lit(None).cast("binary").alias("key"), "payload")
+
+
+def write_topic(messages: DataFrame, path: str, run_id: str) -> None:
+    """Append published messages to the topic log table (value as UTF-8 bytes).
+
+    The write commits as a whole before the call returns, which is the flush:
+    a run reports success only after every message is in the log.
+    """
+    log = messages.select("topic", "partition", "offset", "key", F.encode("payload", "UTF-8").alias("value"),
+                          F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    write_run(log, path, run_id, ("topic",))
+
+
+
+def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
+                       review_rows: DataFrame, sensor_rows: DataFrame, root: str,
+                       staging_dir: str | None = None, partitions: int = 3) -> dict:
+    """Publish complete records of pending accepted files to the tenants' stream topics.
+
+    One message per complete record, offsets continuing the topic log at
+    ``<root>/topics``; then one stream log line per file (rows published)
+    and the feed ledger, so a resumed feed never republishes a finished file.
+    """
+    started = time.time()
+    accepted = admission.accepted_files(staged, profiles_raw, staging_dir)
+    pending = pending_files(accepted, read_ledger(spark, root, "feed_ledger")).persist()
+    run_id = run_id_of(pending)
+    topic_path = os.path.join(root, "topics")
+    if _exists(spark, topic_path):
+        earlier = spark.read.parquet(topic_path).filter(F.col("run_id") != run_id)
+        base = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    else:
+        base = None
+    msgs = None
+    for kind, rows in (("reviews", review_rows), ("sensors", sensor_rows)):
+        part = publish_messages(records.complete_records(rows, pending, kind), kind, profiles_raw,
+                                partitions, base)
+        msgs = part if msgs is None else msgs.unionByName(part)
+    msgs = msgs.persist()
+    write_topic(msgs, topic_path, run_id)
+    stamp = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
+    minutes = (time.time() - started) / 60.0
+    counts = msgs.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+    topics = profiles_raw.select("tenant", "stream_topic")
+    lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
+        .join(F.broadcast(topics), "tenant") \
+        .select("file_id", F.concat(F.lit("stream_log_"), "stream_topic", F.lit(".csv")).alias("log_name"),
+                F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
+                F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                F.lit(minutes).alias("exec_minutes"), F.lit("ok").alias("status"))
+    write_run(lines, os.path.join(root, "run_log_feed"), run_id)
+    moves = admission.archive_moves(pending, stamp).join(
+        pending.select("file_id", "path", "length", "modification_time"), "file_id")
+    write_run(moves.select("file_id", "path", "length", "modification_time", "source", "destination"),
+              os.path.join(root, "feed_ledger"), run_id)
+    msgs.unpersist()
+    pending.unpersist()
+    return {"run_id": run_id, "stamp": stamp}

@@ -112,3 +112,16 @@ def shard_key_value(shard_key: Column, kind_cols: dict[str, Column]) -> Column:
     for name, col in kind_cols.items():
         expr = F.when(shard_key == name, col) if expr is None else expr.when(shard_key == name, col)
     return F.coalesce(expr, F.lit(""))
+
+
+# Reference SQL (DuckDB) for the typed profiles.
+TENANT_PROFILE_LOAD_SQL = r"""
+SELECT tenant, data_kind AS kind, file_name_prefix AS prefix, CAST(file_size AS BIGINT) AS max_bytes,
+  regexp_replace(header_structure, '\s+', '', 'g') AS header,
+  string_split(regexp_replace(header_structure, '\s+', '', 'g'), ',') AS columns,
+  json_keys(data_model_json) AS message_fields,
+  CAST(regexp_replace(max_messages, '[,\s]', '', 'g') AS BIGINT) AS quota,
+  batch_topic, stream_topic, batch_database || '/' || collection AS batch_destination,
+  stream_database || '/' || collection AS stream_destination
+FROM tenant_profiles
+"""
