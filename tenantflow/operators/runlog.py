@@ -92,10 +92,9 @@ def run_rate_outliers(runs: DataFrame, k: float = 3.0) -> DataFrame:
 def run_duration_model(runs: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFrame:
     """Fit run seconds from rows, chunk, sleep, tenant and mode; report held-out runs too.
 
-    Duration is modelled as a fixed start-up cost per mode plus a per-row cost
-    per tenant and mode plus the pacing sleep per chunk: a weighted linear
-    regression (weights 1/seconds^2, so the fit minimises relative error) on
-    engineered features. About ``holdout`` of the runs, picked by a seeded
+    Duration is modelled per mode as a start-up cost plus per-row, per-chunk
+    and pacing costs (rows x sleep, rows x sleep / chunk): a weighted linear
+    regression (weights 1/seconds^2, so the fit minimises relative error). About ``holdout`` of the runs, picked by a seeded
     hash, are left out of the fit. The normal-equation solver aggregates
     per-partition Gram matrices, so the fit is distributed.
     """
@@ -109,23 +108,19 @@ def run_duration_model(runs: DataFrame, holdout: float = 0.2, seed: int = 7) ->
     # Every fifth run in hash order is held out: a seeded random fifth of the runs.
     period = max(int(round(1 / holdout)), 2)
     data = ranked.withColumn("held_out", F.pmod(F.col("_r"), F.lit(period)) == 0)
-    pace = F.coalesce(F.col("sleep"), F.lit(0)).cast("double") / F.greatest(F.coalesce(F.col("chunk"), F.lit(1)), F.lit(1))
-    per_chunk = 1.0 / F.greatest(F.coalesce(F.col("chunk"), F.lit(1)), F.lit(1)).cast("double")
     total = F.col("total").cast("double")
-    feats = {
-        "f_batch": (F.col("mode") == "batch").cast("double"),
-        "f_stream": (F.col("mode") == "stream").cast("double"),
-        "f_pace_rows": total * pace,
-        "f_chunk_rows": total * per_chunk,
-    }
-    data = data.withColumns(feats)
-    tenant_feats = []
+    sleep = F.coalesce(F.col("sleep"), F.lit(0)).cast("double")
+    chunk = F.greatest(F.coalesce(F.col("chunk"), F.lit(1)), F.lit(1)).cast("double")
+    # Per mode: start-up cost, per-row cost, per-row pause, pause per chunk, per-chunk cost.
+    terms = {"one": F.lit(1.0), "rows": total, "rows_sleep": total * sleep,
+             "rows_sleep_per_chunk": total * sleep / chunk, "rows_per_chunk": total / chunk}
+    cols = []
     for mode in ("batch", "stream"):
-        name = f"f_rows_{mode}"
-        data = data.withColumn(name, total * (F.col("mode") == mode).cast("double"))
-        tenant_feats.append(name)
+        is_mode = (F.col("mode") == mode).cast("double")
+        for name, term in terms.items():
+            data = data.withColumn(f"f_{mode}_{name}", term * is_mode)
+            cols.append(f"f_{mode}_{name}")
     data = data.withColumn("_w", 1.0 / (F.col("seconds") * F.col("seconds")))
-    cols = list(feats) + tenant_feats
     assembled = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(data)
     model = LinearRegression(featuresCol="features", labelCol="seconds", weightCol="_w",
                              fitIntercept=False, regParam=0.0, solver="normal") \
