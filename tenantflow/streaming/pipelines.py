@@ -56,6 +56,7 @@ def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-top
     return read_table_or_empty(spark, path, schema).select(*TOPIC_COLUMNS)
 
 
+STAGED_SCHEMA = "file_id bigint, path string, modification_time timestamp, length bigint, head string"
 LEDGER_SCHEMA = "file_id bigint, path string, modification_time timestamp, length bigint, seq bigint, batch_id bigint"
 
 
@@ -90,8 +91,7 @@ def staging_discovery(spark: SparkSession, folder: str, root: str | None = None,
     """Discover staged file versions from the listing stream; the ledger read back."""
     root = root or run_folder(spark, "staging-discovery", os.path.abspath(folder))
     ledger = os.path.join(root, "ledger")
-    schema = read_table(spark, folder, "staged_files").schema
-    listing = spark.readStream.schema(schema).option("pathGlobFilter", "staged_files*.parquet").parquet(folder)
+    listing = spark.readStream.schema(STAGED_SCHEMA).option("pathGlobFilter", "staged_files*.parquet").parquet(folder)
     listing.writeStream.foreachBatch(DiscoveryLedger(ledger, staging_dir)) \
         .option("checkpointLocation", os.path.join(root, "_checkpoint")) \
         .trigger(availableNow=True).start().awaitTermination()

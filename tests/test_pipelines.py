@@ -1,0 +1,79 @@
+"""Writing pipelines: reruns store nothing twice, logs and ledgers are complete."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tenantflow.plans import batch, stored
+from tenantflow.sources.tables import Tables
+
+
+def _sorted(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_batch_ingest_rerun_stores_once(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "store")
+    first = batch.ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    second = batch.ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    assert first["run_id"] != second["run_id"]
+    cols = ["tenant", "file_id", "line_no", "listing_id_id_reviewer_id", "date", "reviewer_name", "comments"]
+    got = batch.read_store(spark, t.tenant_profiles, root, "reviews")
+    assert _sorted(got, cols) == _sorted(stored.batch_reviews(t), cols)
+    scols = ["tenant", "file_id", "line_no", "time", "dev_id"]
+    assert _sorted(batch.read_store(spark, t.tenant_profiles, root, "sensors"), scols) == \
+        _sorted(stored.batch_sensors(t), scols)
+    ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
+    assert ledger.count() == stored.accepted(t).count()
+    log = spark.read.parquet(os.path.join(root, "run_log"))
+    assert log.count() == ledger.count()
+    assert log.filter(F.col("status") != "ok").count() == 0
+    rows = {r["file_id"]: r["rows"] for r in
+            stored.records.rows_per_file(stored.accepted(t), stored.complete_all(t)).collect()}
+    assert {r["file_id"]: r["total"] for r in log.collect()} == rows
+    assert log.filter(F.col("log_name").startswith("batch_log_batch-topic-")).count() == log.count()
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    incomplete = sum(stored.records.incomplete_records(rs, stored.accepted(t), k).count()
+                     for k, rs in (("reviews", t.review_rows), ("sensors", t.sensor_rows)))
+    assert quarantine.count() == incomplete
+
+
+def test_same_run_replayed_replaces_its_output(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "store")
+    rows = stored.batch_sensors(t)
+    batch.append_to_store(rows, t.tenant_profiles, root, "run-a")
+    batch.append_to_store(rows, t.tenant_profiles, root, "run-a")
+    assert batch.read_store(spark, t.tenant_profiles, root, "sensors").count() == rows.count()
+    batch.append_to_store(rows, t.tenant_profiles, root, "run-b")
+    assert batch.read_store(spark, t.tenant_profiles, root, "sensors").count() == 2 * rows.count()
+
+
+def test_shards_are_stable_and_spread(spark, sf):
+    t = Tables(spark, sf)
+    keyed = stored.batch_stored_keyed(t).withColumn("shard", batch.shard_of(F.col("key_value"), 8))
+    assert keyed.filter((F.col("shard") < 0) | (F.col("shard") >= 8)).count() == 0
+    per_key = keyed.groupBy("tenant", "key_value").agg(F.count_distinct("shard").alias("n"))
+    assert per_key.filter(F.col("n") > 1).count() == 0
+    sizes = keyed.groupBy("tenant", "shard").count().collect()
+    totals = {}
+    for r in sizes:
+        totals.setdefault(r["tenant"], []).append(r["count"])
+    for counts in totals.values():
+        if sum(counts) > 800:
+            assert max(counts) <= 2 * sum(counts) / 8
+
+
+def test_feed_resumes_without_republishing(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "feed")
+    batch.feed_stream_topics(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    topics = spark.read.parquet(os.path.join(root, "topics"))
+    n = topics.count()
+    assert n == stored.complete_all(t).count()
+    batch.feed_stream_topics(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    again = spark.read.parquet(os.path.join(root, "topics"))
+    assert again.count() == n
+    per = again.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi"))
+    assert per.filter(F.col("hi") != F.col("n") - 1).count() == 0
