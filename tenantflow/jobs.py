@@ -447,12 +447,11 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_stream_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that feeding accepted files of all tenants into their stream topics produces."""
-    from tenantflow.plans.batch import publish_messages
+    from tenantflow.plans.batch import publish_all
     t = Tables(spark, folder)
-    rev = publish_messages(stored.complete_reviews(t), "reviews", t.tenant_profiles)
-    sen = publish_messages(stored.complete_sensors(t), "sensors", t.tenant_profiles)
-    cols = ["file_id", "line_no", "tenant", "topic", "payload"]
-    return rev.select(*cols).unionByName(sen.select(*cols))
+    msgs = publish_all({"reviews": stored.complete_reviews(t), "sensors": stored.complete_sensors(t)},
+                       t.tenant_profiles)
+    return msgs.select("file_id", "line_no", "tenant", "topic", "payload")
 
 
 def tenant_transform(spark: SparkSession, folder: str) -> DataFrame:

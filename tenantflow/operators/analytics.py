@@ -126,13 +126,25 @@ def listing_activity(stored_reviews_raw: DataFrame) -> DataFrame:
         F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
 
+def row_digest(columns: list[str]) -> list[F.Column]:
+    """A 192-bit digest of the values of ``columns`` (nulls equal, null differs from '').
+
+    ``to_json`` of the struct names every non-null field, so two rows give the
+    same text only when they are equal; md5 of that text plus an xxhash64 of
+    the values stands in for the row in shuffles, whatever the text sizes.
+    """
+    cols = [F.col(c) for c in columns]
+    return [F.md5(F.to_json(F.struct(*cols))).alias("_d1"), F.xxhash64(*cols).alias("_d2")]
+
+
 def duplicate_rows_report(stored: DataFrame, columns: list[str]) -> DataFrame:
     """Stored, distinct and repeated rows and the most copies of one row per tenant.
 
-    Rows are compared on ``columns`` (nulls equal); the first aggregation
-    combines map-side, so repeated rows shrink before the shuffle.
+    Rows are compared on ``columns`` (nulls equal) through a fixed-size
+    digest; the first aggregation combines map-side, so repeated rows shrink
+    before the shuffle and long texts never cross it.
     """
-    copies = stored.groupBy("tenant", *columns).agg(F.count(F.lit(1)).alias("_c"))
+    copies = stored.groupBy("tenant", *row_digest(columns)).agg(F.count(F.lit(1)).alias("_c"))
     return copies.groupBy("tenant").agg(
         F.sum("_c").cast("bigint").alias("stored"), F.count(F.lit(1)).alias("distinct"),
         (F.sum("_c") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
@@ -141,7 +153,8 @@ def duplicate_rows_report(stored: DataFrame, columns: list[str]) -> DataFrame:
 
 def key_collisions(stored_reviews: DataFrame) -> DataFrame:
     """Review keys shared by rows with different (date, reviewer_name, comments)."""
-    triples = stored_reviews.groupBy("tenant", "listing_id_id_reviewer_id", "date", "reviewer_name", "comments") \
+    triples = stored_reviews.groupBy("tenant", "listing_id_id_reviewer_id",
+                                     *row_digest(["date", "reviewer_name", "comments"])) \
         .agg(F.count(F.lit(1)).alias("_c"))
     per_key = triples.groupBy("tenant", "listing_id_id_reviewer_id").agg(
         F.sum("_c").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants"))

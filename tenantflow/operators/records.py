@@ -15,6 +15,11 @@ from tenantflow.functions.text import composite_key, is_missing, null_token
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import (KIND_COLUMNS, REVIEW_COLUMNS, SENSOR_COLUMNS,
                                  SENSOR_HEADER_ALIASES, tenant_transform)
+from tenantflow.session import checked_broadcast
+
+# Accepted files are one row per staged file; up to this many are broadcast so
+# that the record tables are joined in place instead of shuffled on file_id.
+FILE_BROADCAST_ROWS = 2_000_000
 
 
 def null_tokens(rows: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
@@ -53,14 +58,14 @@ def complete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFra
     """
     files = accepted.filter(F.col("kind") == kind) \
         .select("file_id", "tenant", "path", "modification_time", "extra_name")
-    joined = rows.join(files, "file_id")
+    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS), "file_id")
     return joined.filter(_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 
 def incomplete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
     """Records of accepted files of ``kind`` that miss an input column."""
     files = accepted.filter(F.col("kind") == kind).select("file_id", "tenant", "extra_name")
-    joined = rows.join(files, "file_id")
+    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS), "file_id")
     return joined.filter(~_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 

@@ -76,7 +76,8 @@ def stored_with_shard(complete: DataFrame, kind: str, profiles: DataFrame, shard
 
 def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
                         review_rows: DataFrame, sensor_rows: DataFrame, root: str, shards: int = 8,
-                        staging_dir: str | None = None, now: dt.datetime | None = None) -> dict:
+                        staging_dir: str | None = None, now: dt.datetime | None = None,
+                        archive: bool = True) -> dict:
     """Batch-ingest pending accepted files into the tenants' batch tables.
 
     Writes ``<root>/<batch_database>/<collection>`` partitioned by run and
@@ -127,8 +128,10 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
     # Only files whose rows were written are archived; failed tenants keep their files pending.
     good = [t for t, s in status.items() if s == "ok"]
     moves = moves.join(pending.select("file_id", "tenant"), "file_id").filter(F.col("tenant").isin(*good)).drop("tenant")
-    write_run(moves.select("file_id", "path", "length", "modification_time", "source", "destination"),
-              os.path.join(root, "archive_ledger"), run_id)
+    ledger_rows = moves.select("file_id", "path", "length", "modification_time", "source", "destination")
+    write_run(ledger_rows, os.path.join(root, "archive_ledger"), run_id)
+    if archive:
+        copy_archived(read_ledger(spark, root).filter(F.col("run_id") == run_id))
     pending.unpersist()
     return {"run_id": run_id, "stamp": stamp}
 
@@ -182,21 +185,29 @@ def read_store(spark: SparkSession, profiles_raw: DataFrame, root: str, kind: st
 
 def publish_messages(complete: DataFrame, kind: str, profiles_raw: DataFrame, partitions: int = 3,
                      base_offsets: DataFrame | None = None) -> DataFrame:
-    """Messages for complete records on the tenant's stream topic, with gap-free offsets.
+    """Messages for complete records of ``kind``; see :func:`publish_all`."""
+    return publish_all({kind: complete}, profiles_raw, partitions, base_offsets)
+
+
+def publish_all(complete_by_kind: dict[str, DataFrame], profiles_raw: DataFrame, partitions: int = 3,
+                base_offsets: DataFrame | None = None) -> DataFrame:
+    """Messages for complete records on each tenant's stream topic, with gap-free offsets.
 
     The payload names the input columns as in the file header, with the
     sensor device column written ``dev_id``. Records are spread over
     ``partitions`` by a hash of their position; offsets continue after
     ``base_offsets`` (topic, partition, next_offset) in arrival order
-    (file time, path, file_id, line_no).
+    (file time, path, file_id, line_no). All kinds are numbered in one pass.
     """
-    enc = records.encode_records(complete, kind, rename_aliases=True)
+    enc = None
+    for kind, complete in complete_by_kind.items():
+        part = records.encode_records(complete, kind, rename_aliases=True) \
+            .select("tenant", "file_id", "line_no", "payload", "modification_time", "path")
+        enc = part if enc is None else enc.unionByName(part)
     topics = profiles_raw.select("tenant", F.col("stream_topic").alias("topic"))
     msgs = enc.join(F.broadcast(topics), "tenant") \
         .withColumn("partition", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(partitions)).cast("int"))
-    ranked = sequence_number(msgs.select("tenant", "topic", "partition", "file_id", "line_no", "payload",
-                                         "modification_time", "path"),
-                             ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r")
+    ranked = sequence_number(msgs, ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r")
     if base_offsets is not None:
         ranked = ranked.join(F.broadcast(base_offsets), ["topic", "partition"], "left")
     else:
@@ -237,12 +248,9 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
         base = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
     else:
         base = None
-    msgs = None
-    for kind, rows in (("reviews", review_rows), ("sensors", sensor_rows)):
-        part = publish_messages(records.complete_records(rows, pending, kind), kind, profiles_raw,
-                                partitions, base)
-        msgs = part if msgs is None else msgs.unionByName(part)
-    msgs = msgs.persist()
+    msgs = publish_all({"reviews": records.complete_records(review_rows, pending, "reviews"),
+                        "sensors": records.complete_records(sensor_rows, pending, "sensors")},
+                       profiles_raw, partitions, base).persist()
     write_topic(msgs, topic_path, run_id)
     stamp = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
     minutes = (time.time() - started) / 60.0
