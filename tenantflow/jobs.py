@@ -8,11 +8,20 @@ DataFrame; the caller decides whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantflow.functions.text import run_stamp as stamp_of
 from tenantflow.operators import admission, analytics, messages, outcomes, quality, records, runlog
 from tenantflow.plans import stored
+from tenantflow.plans.batch import ingest_staged_files, publish_all, publish_messages, shard_of
+from tenantflow.profiles import tenant_transform as reshape
+from tenantflow.sources.topics import topic_scan_batch as scan_topic
+from tenantflow.streaming import pipelines
+from tenantflow.streaming.ingest import run_stream_ingest, stored_stream_rows
+from tenantflow.streaming.sinks import read_table_or_empty, run_folder
 from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
 from tenantflow.sources.tables import Tables
 
@@ -65,8 +74,7 @@ def archive_processed(spark: SparkSession, folder: str, stamp: str = DEFAULT_STA
 
 
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
-    from tenantflow.functions.text import run_stamp as stamp
-    return Tables(spark, folder).staged_files.select("file_id", stamp(F.col("modification_time")).alias("stamp"))
+    return Tables(spark, folder).staged_files.select("file_id", stamp_of(F.col("modification_time")).alias("stamp"))
 
 
 # --- records -----------------------------------------------------------------
@@ -242,7 +250,6 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_hash_layout(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    from tenantflow.plans.batch import shard_of
     keyed = stored.batch_stored_keyed(Tables(spark, folder))
     return keyed.withColumn("shard", shard_of(F.col("key_value"), n))
 
@@ -342,28 +349,23 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming jobs (run to completion with an availableNow trigger) ------------
 
 def _ingest_root(spark: SparkSession, folder: str) -> str:
-    from tenantflow.streaming.ingest import run_stream_ingest
     return run_stream_ingest(spark, folder, sinks=("store", "processing"))
 
 
 def stream_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows stored by the stream ingest, read back from the tenants' stream tables."""
-    from tenantflow.streaming.ingest import stored_stream_rows
     root = _ingest_root(spark, folder)
     return stored_stream_rows(spark, root, Tables(spark, folder).tenant_profiles, "reviews")
 
 
 def stream_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor rows stored by the stream ingest, read back from the tenants' stream tables."""
-    from tenantflow.streaming.ingest import stored_stream_rows
     root = _ingest_root(spark, folder)
     return stored_stream_rows(spark, root, Tables(spark, folder).tenant_profiles, "sensors")
 
 
 def stream_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tenant, per-micro-batch stored rows and bytes written by the stream ingest."""
-    import os
-    from tenantflow.streaming.sinks import read_table_or_empty
     root = _ingest_root(spark, folder)
     return read_table_or_empty(spark, os.path.join(root, "stream_metrics"),
                                "tenant string, rows bigint, bytes bigint, batch_id bigint") \
@@ -372,9 +374,6 @@ def stream_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Messages delivered to the 'store' and 'processing' sinks by the stream ingest."""
-    import os
-    from tenantflow.streaming.ingest import stored_stream_rows
-    from tenantflow.streaming.sinks import read_table_or_empty
     root = _ingest_root(spark, folder)
     prof = Tables(spark, folder).tenant_profiles
     cols = ["tenant", "topic", "partition", "offset"]
@@ -387,42 +386,34 @@ def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def microbatch_sink(spark: SparkSession, folder: str) -> DataFrame:
-    from tenantflow.streaming import pipelines
     return pipelines.microbatch_sink(spark, folder)
 
 
 def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-topic-2") -> DataFrame:
-    from tenantflow.streaming import pipelines
     return pipelines.topic_scan_stream(spark, folder, topic)
 
 
 def staging_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    from tenantflow.streaming import pipelines
     return pipelines.staging_discovery(spark, folder)
 
 
 def periodic_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from tenantflow.streaming import pipelines
     return pipelines.periodic_report_stream(spark, folder)
 
 
 def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic-2",
                      start: dict | None = None, end: dict | None = None) -> DataFrame:
-    from tenantflow.sources.topics import topic_scan_batch as scan
-    return scan(Tables(spark, folder).topic_messages, topic, start, end)
+    return scan_topic(Tables(spark, folder).topic_messages, topic, start, end)
 
 
 # --- writing pipelines ------------------------------------------------------------
 
 def _batch_root(spark: SparkSession, folder: str) -> str:
-    import os
-    from tenantflow.streaming.sinks import run_folder
     return run_folder(spark, "batch-ingest", os.path.abspath(folder))
 
 
 def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, shards: int = 8) -> str:
     """Run the batch file ingest over ``folder``; returns its output root."""
-    from tenantflow.plans.batch import ingest_staged_files
     t = Tables(spark, folder)
     root = root or _batch_root(spark, folder)
     ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root, shards)
@@ -431,7 +422,6 @@ def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, shar
 
 def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run-log lines the batch ingest appended, one per ingested file."""
-    import os
     root = ingest_batch(spark, folder)
     return spark.read.parquet(os.path.join(root, "run_log")) \
         .select("file_id", "log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status")
@@ -439,7 +429,6 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that publishing complete sensor records to stream topics produces."""
-    from tenantflow.plans.batch import publish_messages
     t = Tables(spark, folder)
     msgs = publish_messages(stored.complete_sensors(t), "sensors", t.tenant_profiles)
     return msgs.select("topic", "partition", "offset", "key", "payload")
@@ -447,7 +436,6 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_stream_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that feeding accepted files of all tenants into their stream topics produces."""
-    from tenantflow.plans.batch import publish_all
     t = Tables(spark, folder)
     msgs = publish_all({"reviews": stored.complete_reviews(t), "sensors": stored.complete_sensors(t)},
                        t.tenant_profiles)
@@ -460,7 +448,6 @@ def tenant_transform(spark: SparkSession, folder: str) -> DataFrame:
     One row per reshaped record: tenant, source ('file' or 'message') and the
     stored columns as a JSON object.
     """
-    from tenantflow.profiles import tenant_transform as reshape
     t = Tables(spark, folder)
     out = None
     for kind in ("reviews", "sensors"):

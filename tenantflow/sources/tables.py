@@ -16,11 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the input tables of one folder."""
+    """Lazy handles on the input tables of one folder.
+
+    The tables' timestamps are UTC and the jobs cut hours, days and run stamps
+    in UTC, so the session time zone is pinned to UTC.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
