@@ -76,5 +76,5 @@ def quota_number(c: Column) -> Column:
     return F.regexp_replace(c, r"[,\s]", "").cast("bigint")
 
 
-# Reference SQL (DuckDB) for the run stamp of staged files.
+# Equivalent SQL (DuckDB), used by the tests, for the run stamp of staged files.
 RUN_STAMP_SQL = "SELECT file_id, strftime(modification_time, '%Y%m%d_%H%M%S') AS stamp FROM staged_files"

@@ -19,7 +19,7 @@ from tenantflow.plans import stored
 from tenantflow.plans.batch import ingest_staged_files, publish_all, publish_messages, shard_of
 from tenantflow.profiles import tenant_transform as reshape
 from tenantflow.sources.topics import topic_scan_batch as scan_topic
-from tenantflow.streaming import pipelines
+from tenantflow.streaming import jobs as stream_jobs
 from tenantflow.streaming.ingest import run_stream_ingest, stored_stream_rows
 from tenantflow.streaming.sinks import read_table_or_empty, run_folder
 from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
@@ -325,8 +325,8 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _file_outcomes(t: Tables) -> DataFrame:
     recs = t.review_rows.select("file_id", "line_no").unionByName(t.sensor_rows.select("file_id", "line_no"))
-    judged = admission.judge_files(t.staged_files, t.tenant_profiles)
-    return outcomes.file_outcomes(recs, judged, stored.complete_all(t))
+    verdicts = admission.file_verdicts(t.staged_files, t.tenant_profiles)
+    return outcomes.file_outcomes(recs, verdicts, stored.complete_all(t))
 
 
 def _message_outcomes(t: Tables) -> DataFrame:
@@ -386,19 +386,19 @@ def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def microbatch_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.microbatch_sink(spark, folder)
+    return stream_jobs.microbatch_sink(spark, folder)
 
 
 def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-topic-2") -> DataFrame:
-    return pipelines.topic_scan_stream(spark, folder, topic)
+    return stream_jobs.topic_scan_stream(spark, folder, topic)
 
 
 def staging_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.staging_discovery(spark, folder)
+    return stream_jobs.staging_discovery(spark, folder)
 
 
 def periodic_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.periodic_report_stream(spark, folder)
+    return stream_jobs.periodic_report_stream(spark, folder)
 
 
 def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic-2",

@@ -1,6 +1,6 @@
 """File admission: route staged files to tenants and check name, size and header.
 
-Files are judged from the staging listing (path, length, modification time
+Files are verdicts from the staging listing (path, length, modification time
 and first line), so no file content is opened to decide admission.
 """
 
@@ -42,7 +42,7 @@ def route_by_prefix(staged: DataFrame, profiles_raw: DataFrame,
     return _prefix_matches(visible_files(staged, staging_dir), prof)
 
 
-def judge_files(staged: DataFrame, profiles_raw: DataFrame,
+def file_verdicts(staged: DataFrame, profiles_raw: DataFrame,
                 staging_dir: str | None = None) -> DataFrame:
     """Routed files with the first failing check as ``reason`` and ``accepted``.
 
@@ -68,14 +68,14 @@ def judge_files(staged: DataFrame, profiles_raw: DataFrame,
 def admit_files(staged: DataFrame, profiles_raw: DataFrame,
                 staging_dir: str | None = None) -> DataFrame:
     """Verdict per visible staged file: file_id, name, tenant, accepted, reason."""
-    return judge_files(staged, profiles_raw, staging_dir) \
+    return file_verdicts(staged, profiles_raw, staging_dir) \
         .select("file_id", "name", "tenant", "accepted", "reason")
 
 
 def accepted_files(staged: DataFrame, profiles_raw: DataFrame,
                    staging_dir: str | None = None) -> DataFrame:
     """Accepted files with tenant, kind, columns and extra column name."""
-    return judge_files(staged, profiles_raw, staging_dir).filter("accepted") \
+    return file_verdicts(staged, profiles_raw, staging_dir).filter("accepted") \
         .select("file_id", "path", "name", "modification_time", "length", "head",
                 "tenant", "kind", "columns", "extra_name")
 
@@ -105,9 +105,9 @@ def check_size(staged: DataFrame, profiles_raw: DataFrame,
 def admission_summary(staged: DataFrame, profiles_raw: DataFrame,
                       staging_dir: str | None = None) -> DataFrame:
     """Files and bytes per tenant and outcome ('accepted' or the rejection reason)."""
-    judged = judge_files(staged, profiles_raw, staging_dir)
+    verdicts = file_verdicts(staged, profiles_raw, staging_dir)
     outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    return judged.groupBy("tenant", outcome.alias("outcome")).agg(
+    return verdicts.groupBy("tenant", outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
 
 
@@ -124,7 +124,7 @@ def archive_moves(accepted: DataFrame, stamp: str) -> DataFrame:
     return accepted.select("file_id", F.col("path").alias("source"), dest.alias("destination"))
 
 
-# Reference SQL (DuckDB) for the admission verdicts, over the input tables.
+# Equivalent SQL (DuckDB), used by the tests, for the admission verdicts, over the input tables.
 ADMIT_FILES_SQL = r"""
 WITH prof AS (
   SELECT tenant, file_name_prefix AS prefix, file_size AS max_bytes,

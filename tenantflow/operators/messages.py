@@ -204,7 +204,7 @@ def threshold_alerts(messages: DataFrame, profiles_raw: DataFrame, min_messages:
         .filter(F.col("messages") < min_messages)
 
 
-# Reference SQL (DuckDB) for the message reports.
+# Equivalent SQL (DuckDB), used by the tests, for the message reports.
 ROUTES_SQL = """
 SELECT batch_topic AS topic, tenant, 'batch' AS mode, data_kind AS kind FROM tenant_profiles
 UNION ALL SELECT stream_topic, tenant, 'stream', data_kind FROM tenant_profiles

@@ -9,13 +9,13 @@ FILE_REASONS = ("file_rejected", "incomplete")
 MESSAGE_REASONS = ("unrouted", "malformed", "over_quota")
 
 
-def file_outcomes(records: DataFrame, judged: DataFrame, complete_keys: DataFrame) -> DataFrame:
+def file_outcomes(records: DataFrame, verdicts: DataFrame, complete_keys: DataFrame) -> DataFrame:
     """Outcome of each record of a visible routed file: stored, file_rejected or incomplete.
 
-    ``records`` has file_id and line_no (both kinds), ``judged`` the admission
+    ``records`` has file_id and line_no (both kinds), ``verdicts`` the admission
     verdicts, ``complete_keys`` the (file_id, line_no) of stored records.
     """
-    files = judged.filter(F.col("tenant").isNotNull()).select("file_id", "tenant", "accepted")
+    files = verdicts.filter(F.col("tenant").isNotNull()).select("file_id", "tenant", "accepted")
     rec = records.select("file_id", "line_no").join(files, "file_id")
     stored = complete_keys.select("file_id", "line_no").withColumn("_stored", F.lit(True))
     rec = rec.join(stored, ["file_id", "line_no"], "left")

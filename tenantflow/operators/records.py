@@ -165,7 +165,7 @@ def _present_sql(c: str) -> str:
     return f"({c} IS NOT NULL AND {c} <> '' AND {c} NOT IN {_TOKENS_SQL})"
 
 
-# Reference SQL (DuckDB) for the record-level steps.
+# Equivalent SQL (DuckDB), used by the tests, for the record-level steps.
 NULL_TOKENS_SQL = "SELECT file_id, line_no, " + ", ".join(
     f"CASE WHEN {_present_sql(c)} THEN {c} END AS {c}" for c in REVIEW_COLUMNS) + " FROM review_rows"
 

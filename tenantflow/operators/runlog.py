@@ -130,7 +130,7 @@ def run_duration_model(runs: DataFrame, holdout: float = 0.2, seed: int = 7) ->
                        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_seconds"), "held_out")
 
 
-# Reference SQL (DuckDB) for the run log reports.
+# Equivalent SQL (DuckDB), used by the tests, for the run log reports.
 RUN_THROUGHPUT_SQL = """
 SELECT log_name, stamp, total, exec_minutes AS minutes, exec_minutes * 60 AS seconds,
   CASE WHEN exec_minutes * 60 <> 0 THEN total / (exec_minutes * 60) END AS rate

@@ -87,8 +87,8 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
     id and the stamp.
     """
     started = time.time()
-    judged = admission.accepted_files(staged, profiles_raw, staging_dir)
-    pending = pending_files(judged, read_ledger(spark, root)).persist()
+    verdicts = admission.accepted_files(staged, profiles_raw, staging_dir)
+    pending = pending_files(verdicts, read_ledger(spark, root)).persist()
     run_id = run_id_of(pending)
     prof = profiles_raw.select("tenant", "data_kind", "batch_database", "collection", "batch_topic", "shard_key")
     dests = [(r["tenant"], r["data_kind"], os.path.join(root, r["batch_database"], r["collection"]))

@@ -96,7 +96,7 @@ def stream_flat_all(t: Tables) -> DataFrame:
     return rev.unionByName(sen)
 
 
-# Reference SQL (DuckDB) for the stored-row plans and the reports built on them.
+# Equivalent SQL (DuckDB), used by the tests, for the stored-row plans and the reports built on them.
 def _sql():
     from tenantflow.operators.admission import ADMIT_FILES_SQL
     from tenantflow.operators.records import complete_sql

@@ -114,7 +114,7 @@ def shard_key_value(shard_key: Column, kind_cols: dict[str, Column]) -> Column:
     return F.coalesce(expr, F.lit(""))
 
 
-# Reference SQL (DuckDB) for the typed profiles.
+# Equivalent SQL (DuckDB), used by the tests, for the typed profiles.
 TENANT_PROFILE_LOAD_SQL = r"""
 SELECT tenant, data_kind AS kind, file_name_prefix AS prefix, CAST(file_size AS BIGINT) AS max_bytes,
   regexp_replace(header_structure, '\s+', '', 'g') AS header,

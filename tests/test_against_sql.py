@@ -1,4 +1,4 @@
-"""Every job with a fully determined result equals its reference SQL in DuckDB.
+"""Every job with a fully determined result equals its equivalent SQL in DuckDB.
 
 Run over the sf0.01 tables and over the small 'odd' copy (nulls, repeated
 rows and keys).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.plans import stored
 from tenantflow.sources.tables import Tables
-from tenantflow.streaming import pipelines
+from tenantflow.streaming import jobs as stream_jobs
 from tenantflow.streaming.ingest import StreamIngest, run_stream_ingest, stored_stream_rows
 from tenantflow.sources.tables import read_table
 
@@ -101,13 +101,13 @@ def test_microbatch_sink_and_topic_replica_resume(spark, odd, tmp_path):
     names = _split_topic(odd, folder, 3)
     root = str(tmp_path / "sink")
     _publish(names, 1)
-    pipelines.microbatch_sink(spark, folder, root=root)
+    stream_jobs.microbatch_sink(spark, folder, root=root)
     _publish(names, 3)
-    got = pipelines.microbatch_sink(spark, folder, root=root)
+    got = stream_jobs.microbatch_sink(spark, folder, root=root)
     src = spark.read.parquet(*names)
     assert _rows(got, POS) == _rows(src, POS)
     assert got.select("batch_id").distinct().count() >= 2
-    rep = pipelines.topic_scan_stream(spark, folder, "stream-topic-2", root=str(tmp_path / "rep"))
+    rep = stream_jobs.topic_scan_stream(spark, folder, "stream-topic-2", root=str(tmp_path / "rep"))
     assert _rows(rep, POS) == _rows(src.filter(F.col("topic") == "stream-topic-2"), POS)
 
 
@@ -117,9 +117,9 @@ def test_staging_discovery_new_versions(spark, odd, tmp_path):
     table = pq.read_table(os.path.join(odd, "staged_files.parquet"))
     pq.write_table(table, os.path.join(folder, "staged_files_0.parquet"))
     root = str(tmp_path / "disc")
-    first = pipelines.staging_discovery(spark, folder, root=root)
+    first = stream_jobs.staging_discovery(spark, folder, root=root)
     n = first.count()
-    again = pipelines.staging_discovery(spark, folder, root=root)
+    again = stream_jobs.staging_discovery(spark, folder, root=root)
     assert again.count() == n
     # A later upload replaces one file: same path, new time and length, new listing id.
     df = table.to_pandas()
@@ -130,7 +130,7 @@ def test_staging_discovery_new_versions(spark, odd, tmp_path):
     import pyarrow as pa
     pq.write_table(pa.Table.from_pandas(row, schema=table.schema, preserve_index=False),
                    os.path.join(folder, "staged_files_1.parquet"))
-    third = pipelines.staging_discovery(spark, folder, root=root).collect()
+    third = stream_jobs.staging_discovery(spark, folder, root=root).collect()
     assert len(third) == n + 1
     new = [r for r in third if r["file_id"] == 99_000_000][0]
     assert new["seq"] == n + 1
