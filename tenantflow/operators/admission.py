@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.functions.text import archive_name, base_name, is_visible, parent_folder
 from tenantflow.profiles import load_profiles
-from tenantflow.session import checked_broadcast
+from tenantflow.session import within_rows
 
 _PROFILE_BOUND = 10_000
 
@@ -22,10 +22,9 @@ def visible_files(staged: DataFrame, staging_dir: str | None = None) -> DataFram
         .withColumn("name", base_name(F.col("path")))
 
 
-def _prefix_matches(files: DataFrame, prof: DataFrame) -> DataFrame:
+def _prefix_matches(files: DataFrame, prof: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     """Attach the profile whose prefix starts ``name`` (left join, at most one match)."""
-    small = prof.limit(_PROFILE_BOUND + 1).count() <= _PROFILE_BOUND
-    if small:
+    if within_rows(profiles_raw, _PROFILE_BOUND):
         return files.join(F.broadcast(prof), F.col("name").startswith(F.col("prefix")), "left")
     # Many tenants: turn the prefix test into an equi-join on every prefix of the name.
     cand = files.select("file_id", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("k"),
@@ -39,7 +38,7 @@ def route_by_prefix(staged: DataFrame, profiles_raw: DataFrame,
                     staging_dir: str | None = None) -> DataFrame:
     """Visible files with the tenant (and its profile fields) their name routes to."""
     prof = load_profiles(profiles_raw)
-    return _prefix_matches(visible_files(staged, staging_dir), prof)
+    return _prefix_matches(visible_files(staged, staging_dir), prof, profiles_raw)
 
 
 def file_verdicts(staged: DataFrame, profiles_raw: DataFrame,

@@ -7,9 +7,6 @@ or tenant never moves all its rows into one task.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,32 +60,6 @@ def approx_distinct_keys(keyed: DataFrame, lg_nom_entries: int = 14) -> DataFram
         F.theta_sketch_estimate(F.theta_sketch_agg("key_value", lg_nom_entries)).cast("bigint").alias("distinct_est"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Per-partition frequent-items summary per tenant (Misra-Gries, ``capacity`` counters).
-
-    Each kept count under-estimates the true one by at most n/(capacity+1),
-    n being the tenant's rows in this partition. Also emits the exact row
-    count per tenant (dev_id null, is_total true).
-    """
-    summaries: dict[str, pd.Series] = {}
-    totals: dict[str, int] = {}
-    for pdf in batches:
-        for tenant, grp in pdf.groupby("tenant", sort=False):
-            totals[tenant] = totals.get(tenant, 0) + len(grp)
-            counts = grp["dev_id"].dropna().value_counts()
-            cur = summaries.get(tenant)
-            merged = counts if cur is None else cur.add(counts, fill_value=0)
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summaries[tenant] = merged
-    for tenant, s in summaries.items():
-        yield pd.DataFrame({"tenant": tenant, "dev_id": s.index.astype(str), "est": s.values.astype("int64"),
-                            "is_total": False})
-    for tenant, n in totals.items():
-        yield pd.DataFrame({"tenant": [tenant], "dev_id": [None], "est": [n], "is_total": [True]})
-
-
 def approx_hot_devices(readings: DataFrame, share: float = 0.05, error: float = 0.005,
                        capacity: int | None = None) -> DataFrame:
     """Devices with at least ``share`` of their tenant's messages, in one bounded pass.
@@ -101,8 +72,32 @@ def approx_hot_devices(readings: DataFrame, share: float = 0.05, error: float =
     the total).
     """
     cap = capacity or int(round(1 / error))
+
+    def misra_gries(batches):
+        # Per-partition summary per tenant with ``cap`` counters: each kept count
+        # under-estimates the true one by at most n/(cap+1), n being the tenant's
+        # rows in this partition. Also emits the exact row count per tenant.
+        # Defined here (not at module level) so it ships to executors by value.
+        import pandas as pd
+        summaries, totals = {}, {}
+        for pdf in batches:
+            for tenant, grp in pdf.groupby("tenant", sort=False):
+                totals[tenant] = totals.get(tenant, 0) + len(grp)
+                counts = grp["dev_id"].dropna().value_counts()
+                cur = summaries.get(tenant)
+                merged = counts if cur is None else cur.add(counts, fill_value=0)
+                if len(merged) > cap:
+                    cut = merged.nlargest(cap + 1).iloc[-1]
+                    merged = merged[merged > cut] - cut
+                summaries[tenant] = merged
+        for tenant, counts in summaries.items():
+            yield pd.DataFrame({"tenant": tenant, "dev_id": counts.index.astype(str),
+                                "est": counts.values.astype("int64"), "is_total": False})
+        for tenant, n in totals.items():
+            yield pd.DataFrame({"tenant": [tenant], "dev_id": [None], "est": [n], "is_total": [True]})
+
     summary = readings.select("tenant", "dev_id").mapInPandas(
-        lambda it: _misra_gries(it, cap), "tenant string, dev_id string, est long, is_total boolean")
+        misra_gries, "tenant string, dev_id string, est long, is_total boolean")
     totals = summary.filter("is_total").groupBy("tenant").agg(F.sum("est").alias("total"))
     ests = summary.filter(~F.col("is_total")).groupBy("tenant", "dev_id").agg(F.sum("est").alias("est"))
     out = ests.join(totals, "tenant")

@@ -58,14 +58,14 @@ def complete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFra
     """
     files = accepted.filter(F.col("kind") == kind) \
         .select("file_id", "tenant", "path", "modification_time", "extra_name")
-    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS), "file_id")
+    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
     return joined.filter(_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 
 def incomplete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
     """Records of accepted files of ``kind`` that miss an input column."""
     files = accepted.filter(F.col("kind") == kind).select("file_id", "tenant", "extra_name")
-    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS), "file_id")
+    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
     return joined.filter(~_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 

@@ -15,7 +15,11 @@ from tenantflow.sources.tables import Tables
 
 
 def accepted(t: Tables, staging_dir: str | None = None) -> DataFrame:
-    return admission.accepted_files(t.staged_files, t.tenant_profiles, staging_dir)
+    """Accepted staged files (one DataFrame per Tables object and staging folder)."""
+    key = f"accepted:{staging_dir}"
+    if key not in t.memo:
+        t.memo[key] = admission.accepted_files(t.staged_files, t.tenant_profiles, staging_dir)
+    return t.memo[key]
 
 
 def complete_reviews(t: Tables, staging_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "tenantflow",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -67,13 +68,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counted once per DataFrame object)."""
+    memo = getattr(df, "_tenantflow_row_checks", None)
+    if memo is None:
+        memo = {}
+        df._tenantflow_row_checks = memo
+    if max_rows not in memo:
+        memo[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return memo[max_rows]
 
-    Used for dimension tables such as tenant profiles or topic routes. The
-    count runs on the small side only; beyond the bound the join falls back
-    to a shuffle join chosen by Catalyst.
+
+def checked_broadcast(df: DataFrame, max_rows: int = 100_000, basis: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` only when it (or ``basis``, a superset of it) holds at most ``max_rows`` rows.
+
+    Used for dimension-sized sides such as tenant profiles, topic routes or
+    the accepted-file list. The count runs on the small side only; beyond
+    the bound the join falls back to a shuffle join chosen by Catalyst.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if within_rows(basis if basis is not None else df, max_rows):
         return F.broadcast(df)
     return df

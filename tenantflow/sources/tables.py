@@ -27,8 +27,12 @@ class Tables:
         self.folder = folder
         if spark.conf.get("spark.sql.session.timeZone") != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
+        self._frames: dict[str, DataFrame] = {}
+        self.memo: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
-            return read_table(self.spark, self.folder, name)
+            if name not in self._frames:
+                self._frames[name] = read_table(self.spark, self.folder, name)
+            return self._frames[name]
         raise AttributeError(name)
