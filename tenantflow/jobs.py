@@ -324,16 +324,12 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- outcomes ------------------------------------------------------------------
 
 def _file_outcomes(t: Tables) -> DataFrame:
-    recs = t.review_rows.select("file_id", "line_no").unionByName(t.sensor_rows.select("file_id", "line_no"))
     verdicts = admission.file_verdicts(t.staged_files, t.tenant_profiles)
-    return outcomes.file_outcomes(recs, verdicts, stored.complete_all(t))
+    return outcomes.file_outcomes({"reviews": t.review_rows, "sensors": t.sensor_rows}, verdicts)
 
 
 def _message_outcomes(t: Tables) -> DataFrame:
-    routed = messages.route_by_topic(t.topic_messages, t.tenant_profiles)
-    flags = stored.parsed_messages(t, "reviews").select("topic", "partition", "offset", "malformed") \
-        .unionByName(stored.parsed_messages(t, "sensors").select("topic", "partition", "offset", "malformed"))
-    return outcomes.message_outcomes(routed, flags, stored.quota_ranks(t))
+    return outcomes.message_outcomes(t.topic_messages, t.tenant_profiles)
 
 
 def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,37 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantflow.functions.json import decode_payload, parse_message, well_formed
+from tenantflow.operators import messages, records
+from tenantflow.operators.ranking import sequence_number
+from tenantflow.operators.records import FILE_BROADCAST_ROWS
+from tenantflow.profiles import KIND_COLUMNS
+from tenantflow.session import checked_broadcast
+
 FILE_REASONS = ("file_rejected", "incomplete")
 MESSAGE_REASONS = ("unrouted", "malformed", "over_quota")
 
 
-def file_outcomes(records: DataFrame, verdicts: DataFrame, complete_keys: DataFrame) -> DataFrame:
+def file_outcomes(rows_by_kind: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     """Outcome of each record of a visible routed file: stored, file_rejected or incomplete.
 
-    ``records`` has file_id and line_no (both kinds), ``verdicts`` the admission
-    verdicts, ``complete_keys`` the (file_id, line_no) of stored records.
+    ``rows_by_kind`` maps a record kind to its records, ``verdicts`` holds the
+    admission verdicts (with the extra column name of each file). Completeness
+    is evaluated on the record itself, so records are joined only with the
+    file list (broadcast behind a size check), never with each other.
     """
-    files = verdicts.filter(F.col("tenant").isNotNull()).select("file_id", "tenant", "accepted")
-    rec = records.select("file_id", "line_no").join(files, "file_id")
-    stored = complete_keys.select("file_id", "line_no").withColumn("_stored", F.lit(True))
-    rec = rec.join(stored, ["file_id", "line_no"], "left")
-    outcome = F.when(~F.col("accepted"), F.lit("file_rejected")) \
-        .when(F.col("_stored"), F.lit("stored")).otherwise(F.lit("incomplete"))
-    return rec.select("tenant", "file_id", "line_no", outcome.alias("outcome"))
-
-
-def message_outcomes(routed: DataFrame, well_formed_flag: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Outcome of each message: stored, unrouted, malformed or over_quota.
-
-    ``routed`` is every message with its tenant and mode (null when unrouted),
-    ``well_formed_flag`` has (topic, partition, offset, malformed) for routed
-    messages and ``ranks`` the stream quota verdicts.
+    files = verdicts.filter(F.col("tenant").isNotNull()).select("file_id", "tenant", "accepted", "extra_name")
+    out = None
+    for kind, rows in rows_by_kind.items():
+        rec = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=verdicts), "file_id")
+        complete = records.all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull())
+        outcome = F.when(~F.col("accepted"), F.lit("file_rejected")) \
+            .when(complete, F.lit("stored")).otherwise(F.lit("incomplete"))
+        part = rec.select("tenant", "file_id", "line_no", outcome.alias("outcome"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def message_outcomes(messages_df: DataFrame, profiles_raw: DataFrame) -> DataFrame:
+    """Outcome of each message: stored, unrouted, malformed or over_quota, in one pass.
+
+    Well-formedness is parsed with the schema of the topic's record kind; the
+    quota rank of stream messages comes from ranking them with the malformed
+    flag carried along, so no join on message position is needed.
     """
-    m = routed.join(well_formed_flag, ["topic", "partition", "offset"], "left") \
-        .join(ranks.select("topic", "partition", "offset", "admitted"), ["topic", "partition", "offset"], "left")
+    routed = messages.route_by_topic(messages_df, profiles_raw)
+    malformed = F.lit(False)
+    for kind, fields in messages.MESSAGE_FIELDS.items():
+        parsed = parse_message(decode_payload(F.col("value")), fields)
+        malformed = F.when(F.col("kind") == kind, ~well_formed(parsed)).otherwise(malformed)
+    flagged = routed.select("tenant", "mode", "topic", "partition", "offset", "timestamp", "quota",
+                            malformed.alias("malformed"))
+    stream = sequence_number(flagged.filter(F.col("mode") == "stream"), ["tenant"],
+                             ["timestamp", "partition", "offset"], "rank") \
+        .withColumn("admitted", F.col("rank") <= F.col("quota"))
+    other = flagged.filter(F.col("mode").isNull() | (F.col("mode") != "stream")) \
+        .withColumn("rank", F.lit(None).cast("bigint")).withColumn("admitted", F.lit(True))
+    m = stream.unionByName(other)
     outcome = F.when(F.col("tenant").isNull(), F.lit("unrouted")) \
         .when(F.col("malformed"), F.lit("malformed")) \
-        .when((F.col("mode") == "stream") & ~F.col("admitted"), F.lit("over_quota")) \
+        .when(~F.col("admitted"), F.lit("over_quota")) \
         .otherwise(F.lit("stored"))
     return m.select("tenant", "mode", "topic", "partition", "offset", outcome.alias("outcome"))
 

@@ -27,6 +27,11 @@ def null_tokens(rows: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
     return rows.select("file_id", "line_no", *[null_token(F.col(c)).alias(c) for c in columns])
 
 
+def all_present(columns, extra_present) -> F.Column:
+    """True when every input column (and ``extra`` when the file has one) holds a value."""
+    return _all_present(columns, extra_present)
+
+
 def _all_present(columns, extra_present) -> F.Column:
     present = reduce(lambda a, b: a & b, [~is_missing(F.col(c)) for c in columns])
     return present & (~extra_present | ~is_missing(F.col("extra")))

@@ -63,10 +63,16 @@ def quota_ranks(t: Tables) -> DataFrame:
 
 
 def stream_admitted(t: Tables, kind: str) -> DataFrame:
-    """Stream-topic messages of ``kind`` that the quota admits, parsed."""
-    ranks = quota_ranks(t).filter("admitted").select("topic", "partition", "offset")
-    msgs = parsed_messages(t, kind, "stream")
-    return msgs.join(ranks, ["topic", "partition", "offset"], "left_semi")
+    """Stream-topic messages of ``kind`` that the quota admits, parsed.
+
+    The ranked messages carry every message column, so they are parsed
+    directly, with no join back on message position.
+    """
+    if "quota_ranks" not in t.memo:
+        t.memo["quota_ranks"] = quota_ranks(t)
+    ranked = t.memo["quota_ranks"]
+    admitted = ranked.filter(F.col("admitted") & (F.col("kind") == kind)).drop("rank", "admitted")
+    return messages.parse_fields(admitted, kind)
 
 
 def stream_stored(t: Tables, kind: str) -> DataFrame:

@@ -77,3 +77,17 @@ def test_feed_resumes_without_republishing(spark, odd, tmp_path):
     assert again.count() == n
     per = again.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi"))
     assert per.filter(F.col("hi") != F.col("n") - 1).count() == 0
+
+
+def test_archive_copies_after_ledger(spark, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    # Made-up staged file for the test.
+    src = staging / "reviews_1.csv"
+    src.write_text("listing_id,id,date,reviewer_id,reviewer_name,comments\n1,2,2020-01-01,3,Al,ok\n")
+    ledger = spark.createDataFrame([(f"file:{src}", f"file:{staging}/processed/reviews_1_20240401_120000.csv")],
+                                   "source string, destination string")
+    batch.copy_archived(ledger)
+    dest = staging / "processed" / "reviews_1_20240401_120000.csv"
+    assert dest.read_text() == src.read_text()
+    assert src.exists()

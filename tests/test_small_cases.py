@@ -162,3 +162,23 @@ def test_quota_cut_is_exact(spark):
     assert (u["t1"]["quota"], u["t1"]["used"], u["t1"]["over"]) == (3, 3, 4)
     assert u["t1"]["first_over"] == dt.datetime(2024, 3, 1, 0, 3)
     assert (u["t2"]["quota"], u["t2"]["received"], u["t2"]["first_over"]) == (1000, 0, None)
+
+
+def test_prefix_router_equi_join_path(spark, monkeypatch):
+    expect = {r["file_id"]: (r["tenant"], r["reason"])
+              for r in admission.admit_files(listing(spark), profiles(spark)).collect()}
+    monkeypatch.setattr(admission, "_PROFILE_BOUND", 1)
+    got = {r["file_id"]: (r["tenant"], r["reason"])
+           for r in admission.admit_files(listing(spark), profiles(spark)).collect()}
+    assert got == expect
+
+
+def test_checked_broadcast_respects_bound(spark):
+    from tenantflow.session import checked_broadcast
+    small = spark.range(10)
+    big = spark.range(1000)
+    joined_small = spark.range(100).join(checked_broadcast(small, 100), "id")
+    joined_big = spark.range(100).join(checked_broadcast(big, 100), "id")
+    assert "broadcast" in joined_small._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" not in joined_big._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert joined_small.count() == 10 and joined_big.count() == 100
