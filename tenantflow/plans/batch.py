@@ -178,7 +178,9 @@ def read_store(spark: SparkSession, profiles_raw: DataFrame, root: str, kind: st
         path = os.path.join(root, r[db], r["collection"])
         if not _exists(spark, path):
             continue
-        part = spark.read.parquet(path).drop("run_id", "shard")
+        schema = ("tenant string, file_id bigint, line_no bigint, "
+                  + ", ".join(f"{c} string" for c in KIND_STORED[kind]) + ", run_id string, shard int")
+        part = spark.read.schema(schema).parquet(path).drop("run_id", "shard")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -244,7 +246,8 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
     run_id = run_id_of(pending)
     topic_path = os.path.join(root, "topics")
     if _exists(spark, topic_path):
-        earlier = spark.read.parquet(topic_path).filter(F.col("run_id") != run_id)
+        earlier = spark.read.schema("partition int, offset bigint, run_id string, topic string") \
+            .parquet(topic_path).filter(F.col("run_id") != run_id)
         base = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
     else:
         base = None
@@ -270,3 +273,18 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
     msgs.unpersist()
     pending.unpersist()
     return {"run_id": run_id, "stamp": stamp}
+
+
+def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: DataFrame, root: str,
+                          shards: int = 8, archive: bool = True) -> dict:
+    """List a real staging folder, read the accepted CSV files and run the batch ingest."""
+    from tenantflow.sources.staging import list_staged_files, read_staged_records
+    listing = list_staged_files(spark, staging_dir).persist()
+    accepted = admission.accepted_files(listing, profiles_raw)
+    reviews = read_staged_records(spark, accepted, "reviews")
+    sensors = read_staged_records(spark, accepted, "sensors")
+    try:
+        return ingest_staged_files(spark, listing, profiles_raw, reviews, sensors, root, shards,
+                                   archive=archive)
+    finally:
+        listing.unpersist()

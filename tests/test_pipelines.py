@@ -91,3 +91,27 @@ def test_archive_copies_after_ledger(spark, tmp_path):
     dest = staging / "processed" / "reviews_1_20240401_120000.csv"
     assert dest.read_text() == src.read_text()
     assert src.exists()
+
+
+def test_ingest_from_a_real_staging_folder(spark, sf, tmp_path):
+    staging = tmp_path / "staging"
+    (staging / "processed").mkdir(parents=True)
+    head = "listing_id,id,date,reviewer_id,reviewer_name,comments"
+    # Made-up staged files for the test.
+    (staging / "reviews_a.csv").write_text(
+        head + '\n1,007,2020-01-01,3,Al,"multi\nline, ""quoted"""\n4,5,2020-01-02,6,Bo,NA\n1,007,2020-01-01,3,Al,x\n')
+    (staging / "reviews_b.csv").write_bytes((head + ",source\r\n7,8,2020-01-03,9,Cy,fine,web\r\n"
+                                             "7,8,2020-01-03,9,Cy,fine,N/A\r\n").encode())
+    (staging / "reviews_c.txt").write_text(head + "\n1,2,2020-01-01,3,Al,ok\n")
+    (staging / "guestnotes_q.csv").write_text('"listing_id","id"\n1,2\n')
+    (staging / "processed" / "reviews_old_20240101_000000.csv").write_text(head + "\n1,2,2020-01-01,3,Al,ok\n")
+    prof = Tables(spark, sf).tenant_profiles
+    root = str(tmp_path / "store")
+    batch.ingest_staging_folder(spark, str(staging), prof, root)
+    batch.ingest_staging_folder(spark, str(staging), prof, root)
+    got = batch.read_store(spark, prof, root, "reviews").collect()
+    rows = sorted((r["listing_id_id_reviewer_id"], r["comments"]) for r in got)
+    assert rows == [("1-007-3", 'multi\nline, "quoted"'), ("1-007-3", "x"), ("7-8-9", "fine")]
+    ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
+    assert sorted(r["destination"].rsplit("/", 1)[1].split("_")[1] for r in ledger.collect()) == ["a", "b"]
+    assert (staging / "processed").exists() and len(list((staging / "processed").iterdir())) == 3
