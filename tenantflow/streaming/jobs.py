@@ -132,3 +132,24 @@ def periodic_report_stream(spark: SparkSession, folder: str, root: str | None =
                          F.col("v.bytes").alias("bytes")) \
         .withColumn("avg_bytes", F.col("bytes") / F.col("messages")) \
         .withColumn("rate", F.col("messages") / F.lit(3600.0))
+
+
+def discover_staging_folder(spark: SparkSession, staging_dir: str, root: str,
+                            max_files: int | None = None, available_now: bool = True):
+    """Discover new file versions arriving in a real staging folder, with the durable ledger.
+
+    Uses the binaryFile stream source over the folder (new files only, no
+    recursion into archive folders); each version gets the next sequence
+    number in arrival order. Returns the ledger, or the running query when
+    ``available_now`` is false.
+    """
+    from tenantflow.sources.staging import stream_staged_files
+    ledger = os.path.join(root, "ledger")
+    writer = stream_staged_files(spark, staging_dir, max_files).writeStream \
+        .foreachBatch(DiscoveryLedger(ledger)) \
+        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    if not available_now:
+        return writer.trigger(processingTime="5 seconds").start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_table_or_empty(spark, ledger, LEDGER_SCHEMA) \
+        .select("file_id", "path", "modification_time", "length", "seq")

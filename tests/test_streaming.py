@@ -135,3 +135,18 @@ def test_staging_discovery_new_versions(spark, odd, tmp_path):
     new = [r for r in third if r["file_id"] == 99_000_000][0]
     assert new["seq"] == n + 1
     assert sorted(r["seq"] for r in third) == list(range(1, n + 2))
+
+
+def test_discover_real_staging_folder(spark, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    root = str(tmp_path / "disc")
+    # Made-up staged files for the test.
+    (staging / "reviews_1.csv").write_text("listing_id,id\n1,2\n")
+    (staging / "ruuvitag_1.csv").write_text("time,readable_time\n1,2\n")
+    first = stream_jobs.discover_staging_folder(spark, str(staging), root)
+    assert sorted(r["seq"] for r in first.collect()) == [1, 2]
+    (staging / "reviews_2.csv").write_text("listing_id,id\n3,4\n")
+    second = stream_jobs.discover_staging_folder(spark, str(staging), root).collect()
+    assert sorted(r["seq"] for r in second) == [1, 2, 3]
+    assert [r["path"].rsplit("/", 1)[1] for r in second if r["seq"] == 3] == ["reviews_2.csv"]
