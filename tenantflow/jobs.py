@@ -456,3 +456,18 @@ def tenant_transform(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(msgs.select("tenant", F.lit("message").alias("source"), F.to_json(F.struct(*cols)).alias("row")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- added reports ---------------------------------------------------------------
+
+def missing_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which input columns make records of accepted files incomplete, per tenant."""
+    t = Tables(spark, folder)
+    acc = stored.accepted(t)
+    return records.missing_field_profile(t.review_rows, acc, "reviews") \
+        .unionByName(records.missing_field_profile(t.sensor_rows, acc, "sensors"))
+
+
+def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets seen, repeated and missing per topic partition of the topic log."""
+    return messages.topic_offset_audit(Tables(spark, folder).topic_messages)

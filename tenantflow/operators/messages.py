@@ -333,3 +333,26 @@ SELECT s.sink, tenant, topic, "partition", "offset" FROM (
   UNION ALL SELECT tenant, topic, "partition", "offset" FROM ({STREAM_SENSORS_SQL})) x,
   (SELECT unnest(['store', 'processing']) AS sink) s
 """
+
+
+def topic_offset_audit(messages_df: DataFrame) -> DataFrame:
+    """Per topic partition: messages, distinct offsets, repeats, the offset range and gaps.
+
+    gaps counts offsets between the smallest and largest seen that never
+    appear; a complete log has none. Aggregates combine map-side.
+    """
+    per = messages_df.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_c"))
+    agg = per.groupBy("topic", "partition").agg(
+        F.sum("_c").cast("bigint").alias("messages"), F.count(F.lit(1)).alias("offsets"),
+        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
+    return agg.select("topic", "partition", "messages", "offsets",
+                      (F.col("messages") - F.col("offsets")).alias("repeats"), "min_offset", "max_offset",
+                      (F.col("max_offset") - F.col("min_offset") + 1 - F.col("offsets")).alias("gaps"))
+
+
+TOPIC_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", CAST(sum(c) AS BIGINT) AS messages, count(*) AS offsets,
+  CAST(sum(c) - count(*) AS BIGINT) AS repeats, min("offset") AS min_offset, max("offset") AS max_offset,
+  max("offset") - min("offset") + 1 - count(*) AS gaps
+FROM (SELECT topic, "partition", "offset", count(*) AS c FROM topic_messages GROUP BY ALL) GROUP BY topic, "partition"
+"""

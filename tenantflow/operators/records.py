@@ -203,3 +203,42 @@ def complete_sql(kind: str, admitted_sql: str) -> str:
             f"WHERE a.reason IS NULL AND p.data_kind = '{kind}' AND {present} "
             f"AND (NOT coalesce(len(string_split(regexp_replace(s.head, '\\r$', ''), ',')) > {n}, false) "
             f"OR {_present_sql('r.extra')})")
+
+
+def missing_field_profile(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
+    """Per tenant and input column: records of accepted files, and those whose field is missing.
+
+    Shows which columns make records incomplete. The trailing extra column
+    counts only for files whose header has one. One row per tenant and column.
+    """
+    files = accepted.filter(F.col("kind") == kind).select("file_id", "tenant", "extra_name")
+    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
+    cols = list(KIND_COLUMNS[kind])
+    aggs = [F.count(F.lit(1)).alias("_records"), F.count_if(F.col("extra_name").isNotNull()).alias("_with_extra")]
+    aggs += [F.count_if(is_missing(F.col(c))).alias(c) for c in cols]
+    aggs.append(F.count_if(F.col("extra_name").isNotNull() & is_missing(F.col("extra"))).alias("extra"))
+    per_tenant = joined.groupBy("tenant").agg(*aggs)
+    stack = ", ".join(f"'{c}', `{c}`" for c in cols + ["extra"])
+    long = per_tenant.selectExpr("tenant", "_records", "_with_extra",
+                                 f"stack({len(cols) + 1}, {stack}) AS (column_name, missing)")
+    records = F.when(F.col("column_name") == "extra", F.col("_with_extra")).otherwise(F.col("_records"))
+    return long.select("tenant", "column_name", records.cast("bigint").alias("records"),
+                       F.col("missing").cast("bigint").alias("missing")) \
+        .filter(F.col("records") > 0)
+
+
+def missing_field_sql(kind: str, admitted_sql: str) -> str:
+    """DuckDB SQL of :func:`missing_field_profile` for ``kind``."""
+    table = "review_rows" if kind == "reviews" else "sensor_rows"
+    cols = KIND_COLUMNS[kind]
+    n = len(cols)
+    extra = f"coalesce(len(string_split(regexp_replace(s.head, '\\r$', ''), ',')) > {n}, false)"
+    base = (f"SELECT a.tenant, r.*, {extra} AS has_extra FROM {table} r JOIN ({admitted_sql}) a USING (file_id) "
+            f"JOIN staged_files s USING (file_id) JOIN tenant_profiles p ON p.tenant = a.tenant "
+            f"WHERE a.reason IS NULL AND p.data_kind = '{kind}'")
+    parts = [f"SELECT tenant, '{c}' AS column_name, count(*) AS records, "
+             f"count(*) FILTER (WHERE NOT {_present_sql(c)}) AS missing FROM ({base}) GROUP BY tenant" for c in cols]
+    parts.append(f"SELECT tenant, 'extra', count(*) FILTER (WHERE has_extra), "
+                 f"count(*) FILTER (WHERE has_extra AND NOT {_present_sql('extra')}) FROM ({base}) GROUP BY tenant "
+                 f"HAVING count(*) FILTER (WHERE has_extra) > 0")
+    return " UNION ALL ".join(parts)

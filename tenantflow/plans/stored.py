@@ -214,3 +214,12 @@ GROUP BY tenant
 APPROX_DISTINCT_KEYS_EXACT_SQL = f"""
 SELECT tenant, count(*) AS rows, count(DISTINCT key_value) AS distinct_est FROM ({BATCH_KEYED_SQL}) GROUP BY tenant
 """
+
+
+def _missing_sql():
+    from tenantflow.operators.admission import ADMIT_FILES_SQL
+    from tenantflow.operators.records import missing_field_sql
+    return missing_field_sql("reviews", ADMIT_FILES_SQL) + " UNION ALL " + missing_field_sql("sensors", ADMIT_FILES_SQL)
+
+
+MISSING_FIELD_PROFILE_SQL = _missing_sql()

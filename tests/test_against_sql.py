@@ -72,6 +72,8 @@ CASES = {
     "periodic_report_stream": messages.PERIODIC_REPORT_SQL,
     "stream_reviews_batch": messages.STREAM_REVIEWS_SQL,
     "stream_sensors_batch": messages.STREAM_SENSORS_SQL,
+    "missing_field_profile": stored.MISSING_FIELD_PROFILE_SQL,
+    "topic_offset_audit": messages.TOPIC_OFFSET_AUDIT_SQL,
 }
 
 
