@@ -63,3 +63,28 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str
     mids = ranked.join(counts, group_cols)
     mids = mids.filter((F.col("_r") == lo) | (F.col("_r") == hi))
     return mids.groupBy(*group_cols).agg(F.avg("_v").alias(name))
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str,
+                  name: str = "running_total", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value_col`` over the group's rows up to and including this one.
+
+    Same scheme as :func:`sequence_number`: range-partition on (group, order),
+    sum inside each task, and add the totals of the group's earlier tasks.
+    The order columns should be unique within a group.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols + order_cols]
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) \
+        .withColumn("_task", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
+    local = Window.partitionBy("_task", *group_cols).orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = ordered.withColumn("_local", F.sum(value_col).over(local))
+    blocks = ordered.groupBy("_task", *group_cols).agg(F.sum(value_col).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = ordered.join(blocks, ["_task", *group_cols])
+    return out.withColumn(name, F.col("_before") + F.col("_local")).drop("_task", "_local", "_n", "_before")

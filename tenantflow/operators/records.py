@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantflow.functions.text import composite_key, is_missing, null_token
-from tenantflow.operators.ranking import sequence_number
+from tenantflow.operators.ranking import running_total
 from tenantflow.profiles import (KIND_COLUMNS, REVIEW_COLUMNS, SENSOR_COLUMNS,
                                  SENSOR_HEADER_ALIASES, tenant_transform)
 from tenantflow.session import checked_broadcast
@@ -127,15 +127,25 @@ def running_progress(complete: DataFrame) -> DataFrame:
 def row_quota(complete: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     """Each tenant's first N complete records in arrival order, N from max_messages.
 
-    Arrival order is file modification time, path, file_id, line_no. Ranked
-    with :func:`sequence_number`, so a big tenant is spread over many tasks.
+    Arrival order is file modification time, path, file_id, line_no. Only
+    files are ranked: a distributed running total of per-file record counts
+    gives each file's records before it, files starting at or past N are
+    dropped, and the records of the rest are numbered within their file (a
+    group bounded by the size cap).
     """
     quota = profiles_raw.select("tenant", F.regexp_replace("max_messages", r"[,\s]", "")
                                 .cast("bigint").alias("quota"))
-    ranked = sequence_number(complete.select("tenant", "file_id", "line_no", "modification_time", "path"),
-                             ["tenant"], ["modification_time", "path", "file_id", "line_no"])
-    return ranked.join(quota, "tenant").filter(F.col("rank") <= F.col("quota")) \
-        .select("tenant", "file_id", "line_no", "rank")
+    per_file = complete.groupBy("tenant", "file_id", "modification_time", "path") \
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    files = running_total(per_file, ["tenant"], ["modification_time", "path", "file_id"], "_rows", "_through") \
+        .join(F.broadcast(quota), "tenant") \
+        .withColumn("_before", F.col("_through") - F.col("_rows")) \
+        .filter(F.col("_before") < F.col("quota")) \
+        .select("file_id", "_before", "quota")
+    w = Window.partitionBy("file_id").orderBy("line_no")
+    ranked = complete.select("tenant", "file_id", "line_no").join(files, "file_id") \
+        .withColumn("rank", (F.col("_before") + F.row_number().over(w)).cast("bigint"))
+    return ranked.filter(F.col("rank") <= F.col("quota")).select("tenant", "file_id", "line_no", "rank")
 
 
 def input_names(kind: str) -> list[str]:

@@ -101,7 +101,7 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
             if k != kind:
                 continue
             try:
-                write_run(stored.filter(F.col("tenant") == tenant).repartition("shard"), path, run_id, ("shard",))
+                write_run(stored.filter(F.col("tenant") == tenant), path, run_id, ("shard",))
                 status[tenant] = "ok"
             except Exception:
                 status[tenant] = "failed"

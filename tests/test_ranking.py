@@ -36,3 +36,17 @@ def test_exact_median_even_and_odd(spark):
     for g in ("a", "b", "c"):
         vals = [v for k, v in data if k == g and v is not None]
         assert got[g] == statistics.median(vals)
+
+
+def test_running_total_matches_window_sum(spark):
+    from tenantflow.operators.ranking import running_total
+    rnd = random.Random(9)
+    # Made-up weighted rows; group 'hot' holds half of them.
+    rows = [("hot" if i % 2 else f"g{i % 5}", i, rnd.randint(0, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = running_total(df, ["g"], ["o"], "v", "rt", num_partitions=6)
+    ref = df.withColumn("rt2", F.sum("v").over(Window.partitionBy("g").orderBy("o")
+                                               .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    joined = got.join(ref, ["g", "o", "v"])
+    assert joined.count() == 2000
+    assert joined.filter(F.col("rt") != F.col("rt2")).count() == 0
