@@ -231,6 +231,16 @@ def write_topic(messages: DataFrame, path: str, run_id: str) -> None:
 
 
 
+def write_topic_kafka(messages: DataFrame, options: dict[str, str]) -> None:
+    """Publish messages to Kafka (needs the Kafka connector and ``kafka.bootstrap.servers``).
+
+    Spark's Kafka sink writes topic, key and value; the broker assigns
+    partitions and offsets, and the write returns after every record is acked.
+    """
+    messages.select("topic", "key", F.encode("payload", "UTF-8").alias("value")) \
+        .write.format("kafka").options(**options).save()
+
+
 def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
                        review_rows: DataFrame, sensor_rows: DataFrame, root: str,
                        staging_dir: str | None = None, partitions: int = 3) -> dict:

@@ -182,3 +182,22 @@ def test_checked_broadcast_respects_bound(spark):
     assert "broadcast" in joined_small._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().optimizedPlan().toString().lower()
     assert joined_small.count() == 10 and joined_big.count() == 100
+
+
+def test_run_logs_of_both_layouts(spark, tmp_path):
+    from tenantflow.operators.runlog import run_throughput
+    from tenantflow.sources.run_logs import read_run_logs
+    # Made-up log files: a batch log with status, a stream log without, a repeated header line.
+    (tmp_path / "batch_log_batch-topic-1.csv").write_text(
+        "timestamp,sleep,chunk,total,exec Time,status\r\n20240301_101500,0,1,120,0.5,ok\r\n"
+        "timestamp,sleep,chunk,total,exec Time,status\r\n20240301_111500,0,1,60,0,failed\r\n")
+    (tmp_path / "stream_log_stream-topic-2.csv").write_text(
+        "timestamp,sleep,chunk,total,exec\n20240302_000000,1,1,75,1.25\n")
+    logs = read_run_logs(spark, str(tmp_path))
+    rows = sorted((r["log_name"], r["stamp"], r["total"], r["exec_minutes"], r["status"]) for r in logs.collect())
+    assert rows == [("batch_log_batch-topic-1.csv", "20240301_101500", 120, 0.5, "ok"),
+                    ("batch_log_batch-topic-1.csv", "20240301_111500", 60, 0.0, "failed"),
+                    ("batch_log_batch-topic-1.csv", "timestamp", None, None, "status"),
+                    ("stream_log_stream-topic-2.csv", "20240302_000000", 75, 1.25, None)]
+    rates = {r["stamp"]: r["rate"] for r in run_throughput(logs).collect()}
+    assert rates == {"20240301_101500": 4.0, "20240301_111500": None, "20240302_000000": 1.0}
