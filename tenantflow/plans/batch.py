@@ -243,7 +243,7 @@ def write_topic_kafka(messages: DataFrame, options: dict[str, str]) -> None:
 
 def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
                        review_rows: DataFrame, sensor_rows: DataFrame, root: str,
-                       staging_dir: str | None = None, partitions: int = 3) -> dict:
+                       staging_dir: str | None = None, partitions: int = 3, archive: bool = True) -> dict:
     """Publish complete records of pending accepted files to the tenants' stream topics.
 
     One message per complete record, offsets continuing the topic log at
@@ -280,6 +280,8 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
         pending.select("file_id", "path", "length", "modification_time"), "file_id")
     write_run(moves.select("file_id", "path", "length", "modification_time", "source", "destination"),
               os.path.join(root, "feed_ledger"), run_id)
+    if archive:
+        copy_archived(read_ledger(spark, root, "feed_ledger").filter(F.col("run_id") == run_id))
     msgs.unpersist()
     pending.unpersist()
     return {"run_id": run_id, "stamp": stamp}
@@ -298,3 +300,63 @@ def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: D
                                    archive=archive)
     finally:
         listing.unpersist()
+
+
+OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint, run_id string"
+
+
+def read_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Next offset to read per topic partition, from all committed batch-topic runs."""
+    path = os.path.join(root, "topic_offsets")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "topic string, partition int, next_offset bigint")
+    return spark.read.schema(OFFSETS_SCHEMA).parquet(path).groupBy("topic", "partition") \
+        .agg(F.max("next_offset").alias("next_offset"))
+
+
+def kafka_starting_offsets(offsets: DataFrame) -> str:
+    """The ``startingOffsets`` JSON for Spark's Kafka source from the offsets ledger.
+
+    The ledger has one row per topic partition, so collecting it is bounded
+    by the number of partitions, not by the data.
+    """
+    import json
+    plan: dict[str, dict[str, int]] = {}
+    for r in offsets.collect():
+        plan.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+    return json.dumps(plan)
+
+
+def ingest_batch_topics(spark: SparkSession, messages_df: DataFrame, profiles_raw: DataFrame, root: str) -> dict:
+    """Store the new messages of every tenant's batch topic, then record the offsets read.
+
+    Reads only offsets at or past the ledger's next offset per partition;
+    well-formed messages go to ``<root>/<batch_database>/<collection>``,
+    malformed ones to ``<root>/quarantine``; the offsets ledger is written last.
+    The run id is derived from the offset ranges read, so a rerun after a
+    failure replaces its own partial output.
+    """
+    from tenantflow.operators import messages as msg_ops
+    offsets = read_offsets(spark, root)
+    batch_msgs = msg_ops.routed_messages(messages_df, profiles_raw, mode="batch") \
+        .join(F.broadcast(offsets), ["topic", "partition"], "left") \
+        .filter(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset").persist()
+    ranges = batch_msgs.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    row = ranges.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64("topic", "partition", "lo", "hi").cast("decimal(38,0)")).alias("h")).first()
+    run_id = f"topics-{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
+    prof = profiles_raw.select("tenant", "data_kind", "batch_database", "collection").collect()
+    for kind in ("reviews", "sensors"):
+        parsed = msg_ops.parse_fields(batch_msgs.filter(F.col("kind") == kind), kind)
+        stored_rows = msg_ops.store_messages(msg_ops.flatten_struct(parsed, kind), kind)
+        for r in prof:
+            if r["data_kind"] == kind:
+                write_run(stored_rows.filter(F.col("tenant") == r["tenant"]),
+                          os.path.join(root, r["batch_database"], r["collection"]), run_id)
+        bad = parsed.filter("malformed").select(F.lit("message").alias("source"), "tenant", "topic", "partition",
+                                                "offset", F.lit("malformed").alias("reason"))
+        write_run(bad, os.path.join(root, "quarantine_topics"), run_id, ("tenant",))
+    write_run(ranges.select("topic", "partition", (F.col("hi") + 1).alias("next_offset")),
+              os.path.join(root, "topic_offsets"), run_id)
+    batch_msgs.unpersist()
+    return {"run_id": run_id}

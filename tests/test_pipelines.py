@@ -115,3 +115,25 @@ def test_ingest_from_a_real_staging_folder(spark, sf, tmp_path):
     ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
     assert sorted(r["destination"].rsplit("/", 1)[1].split("_")[1] for r in ledger.collect()) == ["a", "b"]
     assert (staging / "processed").exists() and len(list((staging / "processed").iterdir())) == 3
+
+
+def test_batch_topics_read_only_new_offsets(spark, sf, tmp_path):
+    t = Tables(spark, sf)
+    msgs = t.topic_messages
+    cut = F.col("offset") < 200
+    root = str(tmp_path / "topics")
+    batch.ingest_batch_topics(spark, msgs.filter(cut), t.tenant_profiles, root)
+    batch.ingest_batch_topics(spark, msgs, t.tenant_profiles, root)
+    batch.ingest_batch_topics(spark, msgs, t.tenant_profiles, root)
+    cols = ["tenant", "topic", "partition", "offset", "listing_id_id_reviewer_id", "date", "reviewer_name", "comments"]
+    prof = t.tenant_profiles
+    got = None
+    for r in prof.filter(F.col("data_kind") == "reviews").select("batch_database", "collection").distinct().collect():
+        part = spark.read.parquet(os.path.join(root, r["batch_database"], r["collection"])).select(*cols)
+        got = part if got is None else got.unionByName(part)
+    assert _sorted(got, cols) == _sorted(stored.batch_topic(t, "reviews"), cols)
+    offsets = {(r["topic"], r["partition"]): r["next_offset"] for r in batch.read_offsets(spark, root).collect()}
+    expect = {(r["topic"], r["partition"]): r["n"] for r in msgs.filter(F.col("topic").startswith("batch-"))
+              .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("n")).collect()}
+    assert offsets == expect
+    assert '"batch-topic-1"' in batch.kafka_starting_offsets(batch.read_offsets(spark, root))
