@@ -13,6 +13,7 @@ from tenantflow.functions.json import decode_payload, parse_message, well_formed
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import (KIND_COLUMNS, REVIEW_MESSAGE_FIELDS, SENSOR_MESSAGE_FIELDS,
                                  tenant_transform, topic_routes)
+from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 MESSAGE_FIELDS = {"reviews": REVIEW_MESSAGE_FIELDS, "sensors": SENSOR_MESSAGE_FIELDS}
 POSITION = ("topic", "partition", "offset")
@@ -29,7 +30,7 @@ def route_by_topic(messages: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     The route table has two rows per tenant, so Catalyst broadcasts it.
     """
     routes = topic_routes(profiles_raw)
-    return messages.join(F.broadcast(routes), "topic", "left")
+    return messages.join(checked_broadcast(routes, DIMENSION_ROWS, basis=profiles_raw), "topic", "left")
 
 
 def routed_messages(messages: DataFrame, profiles_raw: DataFrame, kind: str | None = None,
@@ -40,7 +41,7 @@ def routed_messages(messages: DataFrame, profiles_raw: DataFrame, kind: str | No
         routes = routes.filter(F.col("kind") == kind)
     if mode:
         routes = routes.filter(F.col("mode") == mode)
-    return messages.join(F.broadcast(routes), "topic")
+    return messages.join(checked_broadcast(routes, DIMENSION_ROWS, basis=profiles_raw), "topic")
 
 
 def parse_fields(messages: DataFrame, kind: str) -> DataFrame:

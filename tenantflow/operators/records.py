@@ -15,7 +15,7 @@ from tenantflow.functions.text import composite_key, is_missing, null_token
 from tenantflow.operators.ranking import running_total
 from tenantflow.profiles import (KIND_COLUMNS, REVIEW_COLUMNS, SENSOR_COLUMNS,
                                  SENSOR_HEADER_ALIASES, tenant_transform)
-from tenantflow.session import checked_broadcast
+from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 # Accepted files are one row per staged file; up to this many are broadcast so
 # that the record tables are joined in place instead of shuffled on file_id.
@@ -138,7 +138,7 @@ def row_quota(complete: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     per_file = complete.groupBy("tenant", "file_id", "modification_time", "path") \
         .agg(F.count(F.lit(1)).alias("_rows"))
     files = running_total(per_file, ["tenant"], ["modification_time", "path", "file_id"], "_rows", "_through") \
-        .join(F.broadcast(quota), "tenant") \
+        .join(checked_broadcast(quota, DIMENSION_ROWS, basis=profiles_raw), "tenant") \
         .withColumn("_before", F.col("_through") - F.col("_rows")) \
         .filter(F.col("_before") < F.col("quota")) \
         .select("file_id", "_before", "quota")

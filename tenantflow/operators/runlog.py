@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.operators.ranking import exact_median, sequence_number
 from tenantflow.profiles import topic_routes
+from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 HEADER_STAMP = "timestamp"
 LOG_NAME_PATTERN = r"^(batch|stream)_log_(.+)\.csv$"
@@ -48,7 +49,7 @@ def normalize_runs(run_log: DataFrame, profiles_raw: DataFrame, keep_stamp: bool
         "stamp", "sleep", "chunk", "total", (F.col("exec_minutes") * 60).alias("seconds"),
         "exec_minutes", "status")
     owners = topic_routes(profiles_raw).select("topic", "tenant").distinct()
-    runs = lines.join(F.broadcast(owners), "topic", "left")
+    runs = lines.join(checked_broadcast(owners, DIMENSION_ROWS, basis=profiles_raw), "topic", "left")
     cols = ["tenant", "mode", "topic", "finished_at", "sleep", "chunk", "total", "seconds", "status"]
     if keep_stamp:
         cols += ["stamp", "exec_minutes"]

@@ -69,6 +69,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Bound for dimension-sized tables (tenant profiles and what derives from them).
+DIMENSION_ROWS = 100_000
+
+
 def within_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows (counted once per DataFrame object)."""
     memo = getattr(df, "_tenantflow_row_checks", None)

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantflow.profiles import KIND_COLUMNS, SENSOR_HEADER_ALIASES
+from tenantflow.session import checked_broadcast
 from tenantflow.sources.csv_files import CSV_OPTIONS
 
+# Files of one header variant broadcast to the record scan up to this many.
+FILE_BROADCAST_ROWS = 2_000_000
+
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -77,7 +81,7 @@ def read_staged_records(spark: SparkSession, accepted: DataFrame, kind: str) ->
         keys = files.filter(F.col("head") == row["head"]).select(
             "file_id", F.substring_index("path", "/", -1).alias("_file"),
             F.regexp_extract("path", r"^(?:file:)?/*(.*)/[^/]*$", 1).alias("_dir"))
-        df = df.join(F.broadcast(keys), ["_file", "_dir"])
+        df = df.join(checked_broadcast(keys, FILE_BROADCAST_ROWS), ["_file", "_dir"])
         w = Window.partitionBy("file_id").orderBy("_seq")
         part = df.withColumn("line_no", F.row_number().over(w).cast("bigint")) \
             .select("file_id", "line_no", *cols, "extra")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tenantflow.functions.text import base_name, is_visible
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import topic_routes
+from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 from tenantflow.sources.tables import read_table
 from tenantflow.sources.topics import TOPIC_COLUMNS, topic_stream
 from tenantflow.streaming.sinks import read_table_or_empty, run_folder, write_batch
@@ -111,7 +112,7 @@ def periodic_report_stream(spark: SparkSession, folder: str, root: str | None =
     root = root or run_folder(spark, "periodic-report", os.path.abspath(folder))
     path = os.path.join(root, "updates")
     routes = topic_routes(read_table(spark, folder, "tenant_profiles")).select("topic", "tenant", "mode")
-    msgs = topic_stream(spark, folder).join(F.broadcast(routes), "topic")
+    msgs = topic_stream(spark, folder).join(checked_broadcast(routes, DIMENSION_ROWS), "topic")
     agg = msgs.withWatermark("timestamp", lateness) \
         .groupBy("tenant", "mode", F.window("timestamp", "1 hour").alias("w")) \
         .agg(F.count(F.lit(1)).alias("messages"),
