@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.functions.json import decode_payload, parse_message, well_formed
 from tenantflow.operators.ranking import sequence_number
-from tenantflow.profiles import (KIND_COLUMNS, REVIEW_MESSAGE_FIELDS, SENSOR_MESSAGE_FIELDS,
+from tenantflow.profiles import (REVIEW_MESSAGE_FIELDS, SENSOR_MESSAGE_FIELDS,
                                  tenant_transform, topic_routes)
 from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.functions.text import base_name, is_visible
+from tenantflow.functions.text import is_visible
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import topic_routes
 from tenantflow.session import DIMENSION_ROWS, checked_broadcast

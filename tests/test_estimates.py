@@ -4,7 +4,6 @@ import json
 import math
 
 import duckdb
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tenantflow import jobs

@@ -4,13 +4,11 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, messages, records
-from tenantflow.plans import stored
 from tenantflow.profiles import REVIEW_COLUMNS
 from tenantflow.sources.csv_files import csv_scan, write_csv_files
 
