@@ -364,3 +364,16 @@ def ingest_batch_topics(spark: SparkSession, messages_df: DataFrame, profiles_ra
               os.path.join(root, "topic_offsets"), run_id)
     batch_msgs.unpersist()
     return {"run_id": run_id}
+
+
+def feed_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: DataFrame, root: str,
+                        archive: bool = True) -> dict:
+    """List a real staging folder, read the accepted CSV files and publish them to the stream topics."""
+    from tenantflow.sources.staging import list_staged_files, read_staged_records
+    listing = list_staged_files(spark, staging_dir).persist()
+    accepted = admission.accepted_files(listing, profiles_raw)
+    try:
+        return feed_stream_topics(spark, listing, profiles_raw, read_staged_records(spark, accepted, "reviews"),
+                                  read_staged_records(spark, accepted, "sensors"), root, archive=archive)
+    finally:
+        listing.unpersist()

@@ -137,3 +137,27 @@ def test_batch_topics_read_only_new_offsets(spark, sf, tmp_path):
               .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("n")).collect()}
     assert offsets == expect
     assert '"batch-topic-1"' in batch.kafka_starting_offsets(batch.read_offsets(spark, root))
+
+
+def test_feed_from_a_real_staging_folder(spark, sf, tmp_path):
+    import json
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    head = ("time,readable_time,acceleration,acceleration_x,acceleration_y,acceleration_z,battery,"
+            "humidity,pressure,temperature,dev-id")
+    # Made-up sensor readings for the test; the second record misses its battery value.
+    (staging / "ruuvitag_1.csv").write_text(
+        head + "\n1709251200000,2024-03-01T00:00:00.000000Z,1003.5,-80,320,950,3001,20,1012.01,29.05,AA:BB:CC:DD:EE:01\n"
+        "1709251205000,2024-03-01T00:00:05.000000Z,1003.6,-81,321,951,NA,20,1012.02,29.05,AA:BB:CC:DD:EE:01\n")
+    prof = Tables(spark, sf).tenant_profiles
+    root = str(tmp_path / "feed")
+    batch.feed_staging_folder(spark, str(staging), prof, root)
+    batch.feed_staging_folder(spark, str(staging), prof, root)
+    topics = spark.read.parquet(os.path.join(root, "topics")).collect()
+    assert len(topics) == 1
+    msg = topics[0]
+    assert msg["topic"] == "stream-topic-2" and msg["offset"] == 0 and msg["key"] is None
+    payload = json.loads(bytes(msg["value"]).decode("utf-8"))
+    assert payload["dev_id"] == "AA:BB:CC:DD:EE:01" and payload["battery"] == "3001" and "dev-id" not in payload
+    lines = spark.read.parquet(os.path.join(root, "run_log_feed")).collect()
+    assert [(r["log_name"], r["total"]) for r in lines] == [("stream_log_stream-topic-2.csv", 1)]
