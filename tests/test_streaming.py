@@ -60,6 +60,9 @@ def test_stream_ingest_restart_equals_bounded_result(spark, sf, tmp_path):
         want = stored.stream_stored(t, kind)
         cols = got.columns
         assert _rows(got, cols) == _rows(want.select(*cols), cols)
+    ranks = spark.read.parquet(os.path.join(root, "quota_ranks"))
+    cols = ["tenant", *POS, "rank", "admitted"]
+    assert _rows(ranks, cols) == _rows(stored.quota_ranks(t).select(*cols), cols)
     metrics = spark.read.parquet(os.path.join(root, "stream_metrics"))
     assert metrics.select("batch_id").distinct().count() == 4
     per_tenant = {r["tenant"]: r["rows"] for r in metrics.groupBy("tenant").agg(F.sum("rows").alias("rows")).collect()}
