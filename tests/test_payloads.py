@@ -62,3 +62,15 @@ def test_topic_publish_offsets_gap_free(spark, sf):
             obj[rec["extra_name"]] = rec["extra"]
         expect.append(json.dumps(obj, sort_keys=True))
     assert payloads == sorted(expect)
+
+
+def test_tenant_transform_same_in_batch_and_messages(spark, odd):
+    out = jobs.tenant_transform(spark, odd)
+    t = Tables(spark, odd)
+    files = out.filter(F.col("source") == "file")
+    assert files.count() == stored.batch_reviews(t).count() + stored.batch_sensors(t).count()
+    review_rows = sorted(json.loads(r["row"]).get("listing_id_id_reviewer_id") for r in
+                         files.filter(F.col("tenant").isin("tenant-1", "tenant-3")).collect())
+    assert review_rows == sorted(r["listing_id_id_reviewer_id"] for r in stored.batch_reviews(t).collect())
+    well_formed = sum(stored.parsed_messages(t, k).filter(~F.col("malformed")).count() for k in ("reviews", "sensors"))
+    assert out.filter(F.col("source") == "message").count() == well_formed
