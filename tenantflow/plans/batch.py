@@ -40,6 +40,22 @@ def write_run(df: DataFrame, path: str, run_id: str, partition_cols: tuple[str,
         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", *partition_cols).parquet(path)
 
 
+def write_mongo(df: DataFrame, database: str, collection: str, id_cols: list[str],
+                options: dict[str, str] | None = None) -> None:
+    """Upsert rows into a MongoDB collection (needs the MongoDB Spark connector).
+
+    Each document's ``_id`` is built from ``id_cols`` (file_id and line_no for
+    records, topic, partition and offset for messages), and the write replaces
+    by ``_id``, so a replayed run or micro-batch rewrites the same documents
+    instead of adding copies. Repeated records keep their own ids.
+    """
+    df.withColumn("_id", F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols])) \
+        .write.format("mongodb").mode("append") \
+        .option("database", database).option("collection", collection) \
+        .option("operationType", "replace").option("idFieldList", "_id") \
+        .options(**(options or {})).save()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -24,7 +24,11 @@ def read_run_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def write_run_log_csv(lines: DataFrame, folder: str) -> None:
-    """Append run-log lines as CSV, one folder per log name (header written per file)."""
-    lines.select("log_name", "stamp", "sleep", "chunk", "total",
-                 F.col("exec_minutes").alias("exec Time"), "status") \
-        .write.mode("append").partitionBy("log_name").option("header", "true").csv(folder)
+    """Append run-log lines as CSV, one folder per log name, in each log type's layout.
+
+    Batch logs name the duration column ``exec Time`` and stream logs ``exec``.
+    """
+    for prefix, duration in (("batch_", "exec Time"), ("stream_", "exec")):
+        part = lines.filter(F.col("log_name").startswith(prefix))
+        part.select("log_name", "stamp", "sleep", "chunk", "total", F.col("exec_minutes").alias(duration), "status") \
+            .write.mode("append").partitionBy("log_name").option("header", "true").csv(folder)

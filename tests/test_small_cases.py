@@ -199,3 +199,24 @@ def test_run_logs_of_both_layouts(spark, tmp_path):
                     ("stream_log_stream-topic-2.csv", "20240302_000000", 75, 1.25, None)]
     rates = {r["stamp"]: r["rate"] for r in run_throughput(logs).collect()}
     assert rates == {"20240301_101500": 4.0, "20240301_111500": None, "20240302_000000": 1.0}
+
+
+def test_run_log_csv_layouts_round_trip(spark, tmp_path):
+    from tenantflow.sources.run_logs import write_run_log_csv
+    lines = spark.createDataFrame(
+        [("batch_log_batch-topic-1.csv", "20240301_101500", 0, 1, 120, 0.5, "ok"),
+         ("stream_log_stream-topic-2.csv", "20240302_000000", 1, 1, 75, 1.25, "ok")],
+        "log_name string, stamp string, sleep int, chunk int, total bigint, exec_minutes double, status string")
+    folder = str(tmp_path / "logs")
+    write_run_log_csv(lines, folder)
+    heads = {}
+    for d in os.listdir(folder):
+        if not d.startswith("log_name="):
+            continue
+        for f in os.listdir(os.path.join(folder, d)):
+            if f.endswith(".csv"):
+                heads[d] = open(os.path.join(folder, d, f)).readline().strip()
+    assert heads["log_name=batch_log_batch-topic-1.csv"].endswith("exec Time,status")
+    assert heads["log_name=stream_log_stream-topic-2.csv"].endswith("exec,status")
+    back = spark.read.option("header", "true").csv(folder).count()
+    assert back == 2
