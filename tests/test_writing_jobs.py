@@ -1,4 +1,4 @@
-"""Writing pipelines: reruns store nothing twice, logs and ledgers are complete."""
+"""Writing jobs: reruns store nothing twice, logs and ledgers are complete."""
 
 import os
 
