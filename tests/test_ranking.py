@@ -50,3 +50,14 @@ def test_running_total_matches_window_sum(spark):
     joined = got.join(ref, ["g", "o", "v"])
     assert joined.count() == 2000
     assert joined.filter(F.col("rt") != F.col("rt2")).count() == 0
+
+
+def test_empty_inputs(spark):
+    from tenantflow.operators.analytics import approx_hot_devices
+    from tenantflow.operators.ranking import running_total
+    empty = spark.createDataFrame([], "g string, o int, v double")
+    assert sequence_number(empty, ["g"], ["o"], "r").count() == 0
+    assert exact_median(empty, ["g"], "v").count() == 0
+    assert running_total(empty, ["g"], ["o"], "v", "rt").count() == 0
+    none = spark.createDataFrame([], "tenant string, dev_id string")
+    assert approx_hot_devices(none).count() == 0
