@@ -307,11 +307,17 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
     return {"run_id": run_id, "stamp": stamp}
 
 
+def largest_cap(profiles_raw: DataFrame) -> int | None:
+    """The largest file size cap of any tenant (one aggregate row)."""
+    cap = profiles_raw.agg(F.max("file_size").alias("m")).first()["m"]
+    return int(cap) if cap is not None else None
+
+
 def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: DataFrame, root: str,
                           shards: int = 8, archive: bool = True) -> dict:
     """List a real staging folder, read the accepted CSV files and run the batch ingest."""
     from tenantflow.sources.staging import list_staged_files, read_staged_records
-    listing = list_staged_files(spark, staging_dir).persist()
+    listing = list_staged_files(spark, staging_dir, largest_cap(profiles_raw)).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
     reviews = read_staged_records(spark, accepted, "reviews")
     sensors = read_staged_records(spark, accepted, "sensors")
@@ -386,7 +392,7 @@ def feed_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: Dat
                         archive: bool = True) -> dict:
     """List a real staging folder, read the accepted CSV files and publish them to the stream topics."""
     from tenantflow.sources.staging import list_staged_files, read_staged_records
-    listing = list_staged_files(spark, staging_dir).persist()
+    listing = list_staged_files(spark, staging_dir, largest_cap(profiles_raw)).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
     try:
         return feed_stream_topics(spark, listing, profiles_raw, read_staged_records(spark, accepted, "reviews"),

@@ -37,10 +37,23 @@ def _listing(files: DataFrame) -> DataFrame:
         "path", F.col("modificationTime").alias("modification_time"), "length", head.alias("head"))
 
 
-def list_staged_files(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """One row per file below ``staging_dir`` (archive subfolders included)."""
+def list_staged_files(spark: SparkSession, staging_dir: str, head_max_bytes: int | None = None) -> DataFrame:
+    """One row per file below ``staging_dir`` (archive subfolders included).
+
+    With ``head_max_bytes`` (the largest size cap of any tenant), files above
+    it are listed without reading them: the length filter is pushed into the
+    binaryFile scan, so their content is never loaded, and their head is null.
+    Such a file fails its size check (or has no tenant) before its header
+    would matter.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(staging_dir)
-    return _listing(files)
+    if head_max_bytes is None:
+        return _listing(files)
+    small = _listing(files.filter(F.col("length") <= head_max_bytes))
+    large = files.filter(F.col("length") > head_max_bytes).select(
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"), "path",
+        F.col("modificationTime").alias("modification_time"), "length", F.lit(None).cast("string").alias("head"))
+    return small.unionByName(large)
 
 
 def stream_staged_files(spark: SparkSession, staging_dir: str, max_files: int | None = None) -> DataFrame:

@@ -161,3 +161,17 @@ def test_feed_from_a_real_staging_folder(spark, sf, tmp_path):
     assert payload["dev_id"] == "AA:BB:CC:DD:EE:01" and payload["battery"] == "3001" and "dev-id" not in payload
     lines = spark.read.parquet(os.path.join(root, "run_log_feed")).collect()
     assert [(r["log_name"], r["total"]) for r in lines] == [("stream_log_stream-topic-2.csv", 1)]
+
+
+def test_listing_skips_content_of_oversized_files(spark, tmp_path):
+    from tenantflow.sources.staging import list_staged_files
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    # Made-up files: one small, one above the head bound.
+    (staging / "reviews_small.csv").write_text("listing_id,id\n1,2\n")
+    (staging / "reviews_big.csv").write_text("listing_id,id\n" + "x" * 5000 + "\n")
+    rows = {r["path"].rsplit("/", 1)[1]: r for r in list_staged_files(spark, str(staging), 1000).collect()}
+    assert rows["reviews_small.csv"]["head"] == "listing_id,id"
+    assert rows["reviews_big.csv"]["head"] is None and rows["reviews_big.csv"]["length"] > 1000
+    full = {r["path"].rsplit("/", 1)[1]: r["head"] for r in list_staged_files(spark, str(staging)).collect()}
+    assert full["reviews_big.csv"] == "listing_id,id"
