@@ -153,3 +153,22 @@ def test_discover_real_staging_folder(spark, tmp_path):
     second = stream_jobs.discover_staging_folder(spark, str(staging), root).collect()
     assert sorted(r["seq"] for r in second) == [1, 2, 3]
     assert [r["path"].rsplit("/", 1)[1] for r in second if r["seq"] == 3] == ["reviews_2.csv"]
+
+
+def test_running_ingest_stops_cleanly(spark, odd, tmp_path):
+    folder = str(tmp_path / "topics")
+    names = _split_topic(odd, folder, 2)
+    _publish(names, 1)
+    root = str(tmp_path / "run")
+    query = run_stream_ingest(spark, folder, root=root, max_files=1, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _publish(names, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.isActive and query.exception() is None
+    t = Tables(spark, odd)
+    for kind in ("reviews", "sensors"):
+        got = stored_stream_rows(spark, root, t.tenant_profiles, kind)
+        assert _rows(got, got.columns) == _rows(stored.stream_stored(t, kind).select(*got.columns), got.columns)
