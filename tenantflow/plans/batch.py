@@ -11,6 +11,7 @@ the ledger. A file in the ledger is never ingested again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import time
 
@@ -22,6 +23,8 @@ from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import KIND_STORED
 from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
+LOG = logging.getLogger(__name__)
+
 # Bound for tables with one row per topic partition.
 PARTITION_ROWS = 1_000_000
 LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time timestamp, "
@@ -124,6 +127,8 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
                 write_run(stored.filter(F.col("tenant") == tenant), path, run_id, ("shard",))
                 status[tenant] = "ok"
             except Exception:
+                # The tenant's files stay pending (not ledgered) and their log lines say 'failed'.
+                LOG.exception("batch ingest: writing %s for tenant %s failed", path, tenant)
                 status[tenant] = "failed"
         bad = records.incomplete_records(rows, pending, kind).select(
             F.lit("file").alias("source"), "tenant", "file_id", "line_no", F.lit("incomplete").alias("reason"))
@@ -134,7 +139,7 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
     complete_all = records.complete_records(review_rows, pending, "reviews").select("file_id") \
         .unionByName(records.complete_records(sensor_rows, pending, "sensors").select("file_id"))
     counts = complete_all.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
-    ok = spark.createDataFrame(list(status.items()) or [("", "ok")], "tenant string, status string")
+    ok = spark.createDataFrame(list(status.items()), "tenant string, status string")
     lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
         .join(checked_broadcast(prof.select("tenant", "batch_topic"), DIMENSION_ROWS, basis=profiles_raw), "tenant") \
         .join(checked_broadcast(ok, DIMENSION_ROWS, basis=profiles_raw), "tenant", "left") \
@@ -143,12 +148,12 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
                 F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                 F.lit(minutes).alias("exec_minutes"), F.coalesce("status", F.lit("failed")).alias("status"))
     write_run(lines, os.path.join(root, "run_log"), run_id)
-    moves = admission.archive_moves(pending, stamp).join(
-        pending.select("file_id", "path", "length", "modification_time"), "file_id")
     # Only files whose rows were written are archived; failed tenants keep their files pending.
-    good = [t for t, s in status.items() if s == "ok"]
-    moves = moves.join(pending.select("file_id", "tenant"), "file_id").filter(F.col("tenant").isin(*good)).drop("tenant")
-    ledger_rows = moves.select("file_id", "path", "length", "modification_time", "source", "destination")
+    good = [t for t, st in status.items() if st == "ok"]
+    written = pending.filter(F.col("tenant").isin(*good)) if good else pending.limit(0)
+    ledger_rows = admission.archive_moves(written, stamp).join(
+        written.select("file_id", "path", "length", "modification_time"), "file_id") \
+        .select("file_id", "path", "length", "modification_time", "source", "destination")
     write_run(ledger_rows, os.path.join(root, "archive_ledger"), run_id)
     if archive:
         copy_archived(read_ledger(spark, root).filter(F.col("run_id") == run_id))
