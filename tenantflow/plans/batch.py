@@ -29,7 +29,6 @@ LOG = logging.getLogger(__name__)
 PARTITION_ROWS = 1_000_000
 LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time timestamp, "
                  "source string, destination string, run_id string")
-RUN_LOG_COLUMNS = ["log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status"]
 
 
 def shard_of(key: Column, n: int) -> Column:
