@@ -219,10 +219,10 @@ def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return messages.payload_field_profile(Tables(spark, folder).topic_messages)
 
 
-def periodic_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages, bytes, mean size and rate per tenant, mode and UTC hour."""
+def periodic_report(spark: SparkSession, folder: str, period: str = "1 hour") -> DataFrame:
+    """Messages, bytes, mean size and rate per tenant, mode and UTC hour (or another period)."""
     t = Tables(spark, folder)
-    return messages.periodic_report(t.topic_messages, t.tenant_profiles)
+    return messages.periodic_report(t.topic_messages, t.tenant_profiles, period)
 
 
 def threshold_alerts(spark: SparkSession, folder: str, min_messages: int = 1) -> DataFrame:

@@ -177,15 +177,22 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
         F.count_if((kind != "STRING") & ~is_num & (kind != "VOID")).alias("others"))
 
 
-def periodic_report(messages: DataFrame, profiles_raw: DataFrame) -> DataFrame:
-    """Messages, bytes, mean bytes and rate per tenant, mode and UTC hour."""
+def period_seconds(period: str) -> float:
+    """Length in seconds of a period written like '1 hour', '15 minutes' or '1 day'."""
+    count, unit = period.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit.rstrip("s")]
+    return float(count) * scale
+
+
+def periodic_report(messages: DataFrame, profiles_raw: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Messages, bytes, mean bytes and rate (per second) per tenant, mode and period (UTC-aligned)."""
     routed = routed_messages(messages, profiles_raw)
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("window_start")
-    agg = routed.groupBy("tenant", "mode", hour).agg(
+    start = F.window("timestamp", period).start.alias("window_start")
+    agg = routed.groupBy("tenant", "mode", start).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
     return agg.withColumn("avg_bytes", F.col("bytes") / F.col("messages")) \
-        .withColumn("rate", F.col("messages") / F.lit(3600.0))
+        .withColumn("rate", F.col("messages") / F.lit(period_seconds(period)))
 
 
 def threshold_alerts(messages: DataFrame, profiles_raw: DataFrame, min_messages: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.functions.text import is_visible
+from tenantflow.operators.messages import period_seconds
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import topic_routes
 from tenantflow.session import DIMENSION_ROWS, checked_broadcast
@@ -101,10 +102,10 @@ def staging_discovery(spark: SparkSession, folder: str, root: str | None = None,
 
 
 def periodic_report_stream(spark: SparkSession, folder: str, root: str | None = None,
-                           lateness: str = "4 hours") -> DataFrame:
+                           lateness: str = "4 hours", period: str = "1 hour") -> DataFrame:
     """Hourly traffic per tenant and mode computed as a streaming aggregation.
 
-    Event-time windows of one hour with a watermark of ``lateness`` (longer
+    Event-time windows of ``period`` with a watermark of ``lateness`` (longer
     than the latest arrival the producers show), in update mode: each
     micro-batch writes the windows it changed, and the report keeps the latest
     version of every window.
@@ -114,7 +115,7 @@ def periodic_report_stream(spark: SparkSession, folder: str, root: str | None =
     routes = topic_routes(read_table(spark, folder, "tenant_profiles")).select("topic", "tenant", "mode")
     msgs = topic_stream(spark, folder).join(checked_broadcast(routes, DIMENSION_ROWS), "topic")
     agg = msgs.withWatermark("timestamp", lateness) \
-        .groupBy("tenant", "mode", F.window("timestamp", "1 hour").alias("w")) \
+        .groupBy("tenant", "mode", F.window("timestamp", period).alias("w")) \
         .agg(F.count(F.lit(1)).alias("messages"),
              F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
 
@@ -132,7 +133,7 @@ def periodic_report_stream(spark: SparkSession, folder: str, root: str | None =
     return latest.select("tenant", "mode", "window_start", F.col("v.messages").alias("messages"),
                          F.col("v.bytes").alias("bytes")) \
         .withColumn("avg_bytes", F.col("bytes") / F.col("messages")) \
-        .withColumn("rate", F.col("messages") / F.lit(3600.0))
+        .withColumn("rate", F.col("messages") / F.lit(period_seconds(period)))
 
 
 def discover_staging_folder(spark: SparkSession, staging_dir: str, root: str,

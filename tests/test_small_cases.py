@@ -220,3 +220,13 @@ def test_run_log_csv_layouts_round_trip(spark, tmp_path):
     assert heads["log_name=stream_log_stream-topic-2.csv"].endswith("exec,status")
     back = spark.read.option("header", "true").csv(folder).count()
     assert back == 2
+
+
+def test_periodic_report_other_period(spark):
+    # Made-up traffic: three messages, two in the first quarter hour.
+    rows = [("st-1", 0, i, None, b"{}", dt.datetime(2024, 3, 1, 0, m), 0) for i, m in enumerate((1, 14, 16))]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                       "timestamp timestamp, timestampType int")
+    got = sorted((r["window_start"], r["messages"], r["bytes"], r["rate"])
+                 for r in messages.periodic_report(msgs, profiles(spark), "15 minutes").collect())
+    assert got == [(dt.datetime(2024, 3, 1, 0, 0), 2, 4, 2 / 900), (dt.datetime(2024, 3, 1, 0, 15), 1, 2, 1 / 900)]
