@@ -195,21 +195,28 @@ def periodic_report(messages: DataFrame, profiles_raw: DataFrame, period: str =
         .withColumn("rate", F.col("messages") / F.lit(period_seconds(period)))
 
 
-def threshold_alerts(messages: DataFrame, profiles_raw: DataFrame, min_messages: int = 1) -> DataFrame:
+def threshold_alerts(messages: DataFrame, profiles_raw: DataFrame, min_messages: int = 1,
+                     thresholds: DataFrame | None = None) -> DataFrame:
     """Hours between a tenant's first and last stream message with too few messages.
 
     Silent hours are generated per tenant with ``sequence`` over its span
-    (one row per hour, bounded by the time span, not by traffic).
+    (one row per hour, bounded by the time span, not by traffic). A
+    ``thresholds`` table (tenant, min_messages) sets per-tenant limits;
+    tenants missing from it use ``min_messages``.
     """
     stream = routed_messages(messages, profiles_raw, mode="stream") \
         .withColumn("_h", F.date_trunc("hour", F.col("timestamp")))
     counts = stream.groupBy("tenant", "_h").agg(F.count(F.lit(1)).alias("messages"))
     span = counts.groupBy("tenant").agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
     hours = span.select("tenant", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("_h"))
-    return hours.join(counts, ["tenant", "_h"], "left") \
+    out = hours.join(counts, ["tenant", "_h"], "left") \
         .select("tenant", F.col("_h").alias("window_start"),
-                F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")) \
-        .filter(F.col("messages") < min_messages)
+                F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"))
+    if thresholds is None:
+        return out.filter(F.col("messages") < min_messages)
+    limits = checked_broadcast(thresholds.select("tenant", F.col("min_messages").alias("_min")), DIMENSION_ROWS)
+    return out.join(limits, "tenant", "left") \
+        .filter(F.col("messages") < F.coalesce(F.col("_min"), F.lit(min_messages))).drop("_min")
 
 
 # Equivalent SQL (DuckDB), used by the tests, for the message reports.

@@ -230,3 +230,17 @@ def test_periodic_report_other_period(spark):
     got = sorted((r["window_start"], r["messages"], r["bytes"], r["rate"])
                  for r in messages.periodic_report(msgs, profiles(spark), "15 minutes").collect())
     assert got == [(dt.datetime(2024, 3, 1, 0, 0), 2, 4, 2 / 900), (dt.datetime(2024, 3, 1, 0, 15), 1, 2, 1 / 900)]
+
+
+def test_threshold_alerts_per_tenant(spark):
+    # Made-up stream traffic for one tenant: 3 messages at 00:xx, none at 01:xx, 1 at 02:xx.
+    rows = [("st-1", 0, i, None, b"{}", dt.datetime(2024, 3, 1, h, 5 + i), 0) for i, h in enumerate((0, 0, 0, 2))]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                       "timestamp timestamp, timestampType int")
+    default = sorted((r["window_start"].hour, r["messages"]) for r in
+                     messages.threshold_alerts(msgs, profiles(spark)).collect())
+    assert default == [(1, 0)]
+    limits = spark.createDataFrame([("t1", 2)], "tenant string, min_messages int")
+    strict = sorted((r["window_start"].hour, r["messages"]) for r in
+                    messages.threshold_alerts(msgs, profiles(spark), thresholds=limits).collect())
+    assert strict == [(1, 0), (2, 1)]
