@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, records
 from tenantflow.operators.ranking import sequence_number
-from tenantflow.profiles import KIND_STORED
+from tenantflow.profiles import KIND_STORED, tenant_transform
 from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 LOG = logging.getLogger(__name__)
@@ -403,3 +403,26 @@ def feed_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: Dat
                                   read_staged_records(spark, accepted, "sensors"), root, archive=archive)
     finally:
         listing.unpersist()
+
+
+def write_quality_tables(spark: SparkSession, reviews_raw: DataFrame, sensors_stored: DataFrame,
+                         root: str, run_id: str, minimum: float = 1.0) -> None:
+    """Write each record's score and failed rules, and the admitted records, for run ``run_id``.
+
+    ``<root>/quality_flags`` holds score, errors and admitted for every
+    batch-stored record; ``<root>/quality_checked/<kind>`` holds the stored
+    columns of admitted records only, with their score. Both are replaced
+    when the same run is written again.
+    """
+    from tenantflow.operators import quality
+    review_flags = quality.score_rules(reviews_raw, quality.review_rules(
+        F.col("listing_id"), F.col("id"), F.col("reviewer_id"), F.col("date"), F.col("comments")), minimum)
+    sensor_flags = quality.score_rules(sensors_stored, quality.sensor_rules(), minimum)
+    cols = ["tenant", "file_id", "line_no", "score", "errors", "admitted"]
+    write_run(review_flags.select(*cols).unionByName(sensor_flags.select(*cols)),
+              os.path.join(root, "quality_flags"), run_id, ("tenant",))
+    checked_reviews = tenant_transform(review_flags.filter("admitted"), "reviews",
+                                       keep=("tenant", "file_id", "line_no", "score"))
+    write_run(checked_reviews, os.path.join(root, "quality_checked", "reviews"), run_id, ("tenant",))
+    write_run(sensor_flags.filter("admitted").drop("errors", "admitted"),
+              os.path.join(root, "quality_checked", "sensors"), run_id, ("tenant",))

@@ -175,3 +175,19 @@ def test_listing_skips_content_of_oversized_files(spark, tmp_path):
     assert rows["reviews_big.csv"]["head"] is None and rows["reviews_big.csv"]["length"] > 1000
     full = {r["path"].rsplit("/", 1)[1]: r["head"] for r in list_staged_files(spark, str(staging)).collect()}
     assert full["reviews_big.csv"] == "listing_id,id"
+
+
+def test_quality_tables_keep_only_admitted(spark, odd, tmp_path):
+    from tenantflow import jobs
+    t = Tables(spark, odd)
+    root = str(tmp_path / "quality")
+    for _ in range(2):
+        batch.write_quality_tables(spark, stored.complete_reviews(t), stored.batch_sensors(t), root, "run-1")
+    flags = spark.read.parquet(os.path.join(root, "quality_flags"))
+    expect = jobs.quality_flags(spark, odd)
+    assert flags.count() == expect.count()
+    admitted = expect.filter("admitted")
+    checked = spark.read.parquet(os.path.join(root, "quality_checked", "reviews")).count() + \
+        spark.read.parquet(os.path.join(root, "quality_checked", "sensors")).count()
+    assert checked == admitted.count()
+    assert spark.read.parquet(os.path.join(root, "quality_checked", "reviews")).filter(F.col("score") < 1).count() == 0
