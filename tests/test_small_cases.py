@@ -244,3 +244,13 @@ def test_threshold_alerts_per_tenant(spark):
     strict = sorted((r["window_start"].hour, r["messages"]) for r in
                     messages.threshold_alerts(msgs, profiles(spark), thresholds=limits).collect())
     assert strict == [(1, 0), (2, 1)]
+
+
+def test_row_check_cache_follows_the_files(spark, tmp_path):
+    from tenantflow.session import within_rows
+    path = str(tmp_path / "t.parquet")
+    spark.range(5).write.parquet(path)
+    assert within_rows(spark.read.parquet(path), 10)
+    assert within_rows(spark.read.parquet(path), 10)
+    spark.range(50).write.mode("overwrite").parquet(path)
+    assert not within_rows(spark.read.parquet(path), 10)
