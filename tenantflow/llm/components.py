@@ -12,8 +12,10 @@ from tenantflow.llm.tables import settled
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Give every node of an edge the smallest node it can reach: ``node``, ``component``.
 
-    Each pass merges every node into the neighbour that comes first in an order
-    drawn anew for the pass, so even a long chain shrinks by a constant factor.
+    Each pass merges every node into the neighbour that comes first. In two
+    passes of three the smallest node does, which ends a star at once; in the
+    third the order is drawn by chance, so even a long chain shrinks by a
+    constant factor.
     Neighbours are reduced by a minimum, which Spark combines before the
     shuffle; a hub with millions of edges never meets them in one task.
     Edges with a null end and loops are ignored. No edges: no rows.
@@ -24,7 +26,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     label = live.select(F.col("a").alias("node"), F.col("a").alias("at")).limit(0)
     turn = 0
     while not live.isEmpty():
-        place = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), c.alias("n"))
+        chance = turn % 3 == 2
+        place = lambda c: F.struct((F.xxhash64(F.lit(turn), c) if chance else F.lit(0)).alias("h"), c.alias("n"))
         both = live.unionByName(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
         into = both.groupBy("a").agg(F.min(place(F.col("b"))).alias("m")) \
             .select("a", F.least("m", place(F.col("a")))["n"].alias("to"))
@@ -34,12 +37,12 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         else:
             label = label.join(into.withColumnRenamed("a", "at"), "at", "left") \
                 .select("node", F.coalesce("to", "at").alias("at"))
+            label = settled(label)
         live = live.join(into.withColumnRenamed("to", "x"), "a") \
             .join(into.select(F.col("a").alias("b"), F.col("to").alias("y")), "b") \
             .select(F.col("x").alias("a"), F.col("y").alias("b")).where("a <> b").distinct()
         live = settled(live)
         turn += 1
-    label = settled(label)
     least = label.groupBy("at").agg(F.min("node").alias("component"))
     return label.join(least, "at").select("node", "component")
 

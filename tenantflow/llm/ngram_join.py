@@ -49,29 +49,43 @@ def first_seen(keys: np.ndarray, sets: list[np.ndarray], seen: set[int]) -> list
     return new
 
 
-def frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
-    """Order of magnitude of each counter's share of all shingles, from a pass over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for _, sets, _ in text_sets(batches, words):
-            counts += np.bincount(np.concatenate(sets) % COUNTERS, minlength=COUNTERS).astype(np.uint32)
-        if counts.any():
-            yield pa.record_batch({"block": pa.array(range(BLOCKS), pa.int32()), "counts": pa.array([c.tobytes() for c in counts.reshape(BLOCKS, -1)], pa.binary())})
-
+def frequency_classes(described: DataFrame) -> np.ndarray:
+    """Order of magnitude of each shingle counter, from the counts that every task has left."""
     def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in part["counts"])
-        return pa.table({"block": part["block"][:1], "counts": pa.array([np.log2(total + 1).astype(np.uint8).tobytes()], pa.binary())})
+        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in part["bitmap"])
+        return pa.table({"block": part["n"][:1], "counts": pa.array([np.log2(total + 1).astype(np.uint8).tobytes()], pa.binary())})
 
-    kind = "block int, counts binary"
-    blocks = docs.mapInArrow(count, kind).groupBy("block").applyInArrow(add, kind).collect()
-    return np.frombuffer(b"".join(bytes(b.counts) for b in sorted(blocks)), np.uint8) if blocks else np.zeros(COUNTERS, np.uint8)
+    blocks = described.where("n < 0").select("n", "bitmap").groupBy("n").applyInArrow(add, "block long, counts binary").collect()
+    blocks.sort(key=lambda b: -b.block)
+    return np.frombuffer(b"".join(bytes(b.counts) for b in blocks), np.uint8) if blocks else np.zeros(COUNTERS, np.uint8)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set keys whose sets are similar enough, by intersection."""
-    pairs = settled(pairs)
-    spark = docs.sparkSession
-    wanted = spark.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b"))))
+def most_common(n_a: np.ndarray, n_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
+    """Upper bound of the intersection: every mark that one bitmap lacks is an element that its set lacks."""
+    only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((bits_a, bits_b), (bits_b, bits_a)))
+    return np.minimum(n_a - only_a, n_b - only_b)
+
+
+def bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITMAP // 64)
+
+
+def within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be similar enough by their sizes and bitmaps."""
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            most = most_common(n_a, n_b, bitmaps(batch.column(4)), bitmaps(batch.column(5)))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (n_a + n_b - most)))
+
+    side = lambda k: sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("bitmap").alias(f"bitmap_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "bitmap_a", "bitmap_b") \
+        .mapInArrow(test, "a long, b long")
+
+
+def fetch_sets(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``."""
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b"))))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -79,6 +93,11 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             some = [i for i in first_seen(keys, sets, seen) if passes(wanted.value, keys[i:i + 1])[0]]
             yield pa.record_batch({"key": pa.array(keys[some], pa.int64()), "shingles": pa.array([sets[i].tobytes() for i in some], pa.binary())})
 
+    return settled(docs.mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"]))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, by intersection."""
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -88,12 +107,18 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    sets = docs.mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"])
-    return pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
+    return pairs.select("a", "b").join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
         .select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
+def central_pairs(pairs: DataFrame) -> DataFrame:
+    """For each set its pair with the most central of its partners, the one with the most and closest pairs."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "bound"))
+    weight = both.groupBy(F.col("a").alias("b")).agg(F.sum("bound").alias("weight"))
+    return both.join(weight, "b").groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("b"))
+
+
 def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups that meet in a tile and pass the bound of their bitmaps.
 
@@ -112,7 +137,7 @@ def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
 
     def compare(part: pa.Table) -> pa.Table:
         tile, up, key, grp, n = (part[c].to_numpy() for c in ("tile", "up", "key", "grp", "n"))
-        bits = np.frombuffer(b"".join(part["bitmap"].to_pylist()), np.uint64).reshape(len(n), -1)
+        bits = bitmaps(part["bitmap"])
         home = np.flatnonzero(up == 0)
         order = np.lexsort((n, tile))
         first, end = (np.searchsorted(tile[order], tile[home], side) for side in ("left", "right"))
@@ -124,24 +149,26 @@ def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
             b = order[np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first[at:to], many)]
             near = (grp[a] != grp[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])) & ((up[b] == 1) | (key[a] < key[b]))
             a, b = a[near], b[near]
-            only_a, only_b = (np.bitwise_count(bits[x] & ~bits[y]).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a)))
-            most = np.minimum(n[a] - only_a, n[b] - only_b)
+            most = most_common(n[a], n[b], bits[a], bits[b])
+            bound = 1000 * most // (n[a] + n[b] - most)
             near = 100 * most >= percent * (n[a] + n[b] - most)
-            found.append(np.unique(np.sort(np.stack([key[a][near], key[b][near]]), axis=0), axis=1))
+            ends = np.sort(np.stack([key[a][near], key[b][near]]), axis=0)
+            found.append(np.unique(np.concatenate([ends, bound[near][None]]), axis=1))
             at = to
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        a, b, bound = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.int64)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "bound": pa.array(bound, pa.int64())})
 
-    return tiled.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+    return tiled.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long, bound long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of similar texts: ``doc_id, n_shingles, component_id``, a row for each row of ``docs``.
 
     Two texts link when the intersection of their shingle sets is at least
-    ``percent`` per cent of the union. No link between different sets is lost:
-    a first round ties each set to the one it shares most of its rare shingles
-    with, and a second tests every pair that could still join two groups.
+    ``percent`` per cent of the union. No link that joins two groups is lost:
+    first each set is tested against the one it shares most of its rare shingles
+    with, then against the most central of its candidates, and in the end every
+    pair is tested that could still join two groups.
     ``component_id`` is the smallest doc_id reachable by links. Texts without
     words, null ones too, link with nothing. Equal sets are one from the start,
     however many documents have them. Rows with the same doc_id and different
@@ -153,7 +180,9 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        counts = np.zeros(COUNTERS, np.uint32)
         for ids, sets, keys in text_sets(batches, words):
+            counts += np.bincount(np.concatenate(sets) % COUNTERS, minlength=COUNTERS).astype(np.uint32)
             maps: list[bytes | None] = [None] * len(sets)
             for i in first_seen(keys, sets, seen):
                 marks = np.zeros(BITMAP, bool)
@@ -161,9 +190,14 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
                 maps[i] = np.packbits(marks).tobytes()
             yield pa.record_batch({"doc_id": ids, "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.int64()),
                                    "bitmap": pa.array(maps, pa.binary())})
+        if counts.any():  # rows of their own, with a negative size
+            yield pa.record_batch({"doc_id": pa.nulls(BLOCKS, ids.type), "n": pa.array(range(-1, -BLOCKS - 1, -1), pa.int64()),
+                                   "key": pa.nulls(BLOCKS, pa.int64()), "bitmap": pa.array([c.tobytes() for c in counts.reshape(BLOCKS, -1)], pa.binary())})
 
     described = settled(docs.mapInArrow(describe, f"doc_id {of_id}, n long, key long, bitmap binary"))
-    classes = spark.sparkContext.broadcast(frequency_classes(docs, words))
+    classes = spark.sparkContext.broadcast(frequency_classes(described))
+    described = described.where("n >= 0")
+    known = described.where("bitmap IS NOT NULL").select("key", "n", "bitmap").dropDuplicates(["key"])
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -184,13 +218,19 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
                      .where("hub <> last").select("shingle", "key", "hub").distinct())
     hubs = shared.where("key <> hub").groupBy("key", "hub").count() \
         .groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
-    near = connected_components(verified(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b")), docs, words, percent))
+    hubs = settled(within_bound(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b")), known, percent))
+    near = connected_components(verified(hubs, fetch_sets(hubs, docs, words), percent))
     grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
         .select("shingle", "key", F.coalesce("component", "key").alias("grp"))
     between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("shingle")
-    sets = described.where("bitmap IS NOT NULL").select("key", "n", "bitmap").dropDuplicates(["key"])
-    pairs = tile_pairs(grouped.join(between, "shingle").join(sets, "key"), percent)
-    links = verified(pairs, docs, words, percent).unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    pairs = settled(tile_pairs(grouped.join(between, "shingle").join(known, "key"), percent))
+    sets = fetch_sets(pairs, docs, words)
+    near = near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(central_pairs(pairs), sets, percent))
+    near = settled(connected_components(near))
+    group_of = lambda k: near.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}"))
+    left = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left") \
+        .where("coalesce(of_a, a) <> coalesce(of_b, b)")
+    links = verified(left, sets, percent).unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links).withColumnRenamed("node", "key")
     placed = described.select("doc_id", F.col("n").alias("n_shingles"), "key").join(final, "key", "left") \
         .withColumn("grp", F.coalesce("component", "key"))
