@@ -112,20 +112,23 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
-def central_pairs(pairs: DataFrame) -> DataFrame:
+def central_pairs(a: np.ndarray, b: np.ndarray, bound: np.ndarray) -> np.ndarray:
     """For each set its pair with the most central of its partners, the one with the most and closest pairs."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "bound"))
-    weight = both.groupBy(F.col("a").alias("b")).agg(F.sum("bound").alias("weight"))
-    return both.join(weight, "b").groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("b"))
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = ends, np.roll(ends, len(a))
+    weight = np.bincount(one, np.tile(bound, 2), len(nodes))
+    order = np.lexsort((other, weight[other], one))
+    last = order[np.flatnonzero(np.diff(one[order], append=-1))]
+    return np.unique(np.sort(np.stack([nodes[one[last]], nodes[other[last]]]), axis=0), axis=1)
 
 
-def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def tile_pairs(rows: DataFrame, percent: int, central: bool) -> DataFrame:
     """Pairs of sets from different groups that meet in a tile and pass the bound of their bitmaps.
 
     ``rows`` has a common shingle, a set's key, group, size and bitmap. A size
     band ends at 100 / ``percent`` times its start, so similar sets lie in the
     same band or in the next; each set is at home in its own and a guest in the
-    one above.
+    one above. With ``central``, a task gives only one pair for each set.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + F.lit(1e-9))
     tiled = rows.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))) \
@@ -156,9 +159,11 @@ def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
             found.append(np.unique(np.concatenate([ends, bound[near][None]]), axis=1))
             at = to
         a, b, bound = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.int64)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "bound": pa.array(bound, pa.int64())})
+        if central and len(a):
+            a, b = central_pairs(a, b, bound)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return tiled.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long, bound long").distinct()
+    return tiled.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -220,17 +225,18 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
         .groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
     hubs = settled(within_bound(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b")), known, percent))
     near = connected_components(verified(hubs, fetch_sets(hubs, docs, words), percent))
-    grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
-        .select("shingle", "key", F.coalesce("component", "key").alias("grp"))
-    between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("shingle")
-    pairs = settled(tile_pairs(grouped.join(between, "shingle").join(known, "key"), percent))
-    sets = fetch_sets(pairs, docs, words)
-    near = near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(central_pairs(pairs), sets, percent))
-    near = settled(connected_components(near))
-    group_of = lambda k: near.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}"))
-    left = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left") \
-        .where("coalesce(of_a, a) <> coalesce(of_b, b)")
-    links = verified(left, sets, percent).unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+    def meet(near: DataFrame, central: bool) -> DataFrame:
+        grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
+            .select("shingle", "key", F.coalesce("component", "key").alias("grp"))
+        between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
+        return settled(tile_pairs(grouped.join(between.select("shingle"), "shingle").join(known, "key"), percent, central))
+
+    as_edges = lambda near: near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    pairs = meet(near, True)
+    sets = fetch_sets(pairs, docs, words)  # every set that has a candidate at all
+    near = settled(connected_components(verified(pairs, sets, percent).unionByName(as_edges(near))))
+    links = verified(meet(near, False), sets, percent).unionByName(as_edges(near))
     final = connected_components(links).withColumnRenamed("node", "key")
     placed = described.select("doc_id", F.col("n").alias("n_shingles"), "key").join(final, "key", "left") \
         .withColumn("grp", F.coalesce("component", "key"))
