@@ -6,31 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-
 def decode_payload(value: Column) -> Column:
     """Message bytes read as UTF-8 text (escapes inside the JSON are kept)."""
     return value.cast("string")
 
 
-def message_schema(fields) -> T.StructType:
-    """All-string struct of ``fields`` plus a column that catches malformed text."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_message(text: Column, fields) -> Column:
-    """Parse ``text`` against all-string ``fields``.
+    """Parse ``text`` against all-string ``fields``; null unless it is exactly one JSON object.
 
     Keys match exactly (case-sensitive); numbers and booleans keep their JSON
     text; missing keys and JSON nulls give null; unknown keys are ignored.
-    Text that is not one JSON object fills the corrupt-record field or gives
-    a null struct.
+    Spark's parser stops after the first value. So the text is read as the
+    first of two array elements, and the second, which holds the text's own
+    hash, must come right after it.
     """
-    return F.from_json(text, message_schema(fields), {"columnNameOfCorruptRecord": CORRUPT})
+    end = F.xxhash64(text).cast("string")
+    kind = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "_end")]))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), kind,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == end), F.get(both, F.lit(0)))
 
 
 def well_formed(parsed: Column) -> Column:
     """True when the parsed struct came from one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()

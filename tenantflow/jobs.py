@@ -462,7 +462,7 @@ def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic
 # --- writing pipelines ------------------------------------------------------------
 
 def _batch_root(spark: SparkSession, folder: str) -> str:
-    return run_folder(spark, "batch-ingest", os.path.abspath(folder))
+    return run_folder(spark, "batch-ingest", folder)
 
 
 def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, shards: int = 8) -> str:

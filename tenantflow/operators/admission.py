@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from tenantflow.functions.text import archive_name, base_name, is_visible, parent_folder
 from tenantflow.profiles import load_profiles
-from tenantflow.session import within_rows
-
-_PROFILE_BOUND = 10_000
-
 
 def visible_files(staged: DataFrame, staging_dir: str | None = None) -> DataFrame:
     """Listing rows of files directly in the staging folder, with their base name."""
@@ -22,23 +18,23 @@ def visible_files(staged: DataFrame, staging_dir: str | None = None) -> DataFram
         .withColumn("name", base_name(F.col("path")))
 
 
-def _prefix_matches(files: DataFrame, prof: DataFrame, profiles_raw: DataFrame) -> DataFrame:
-    """Attach the profile whose prefix starts ``name`` (left join, at most one match)."""
-    if within_rows(profiles_raw, _PROFILE_BOUND):
-        return files.join(F.broadcast(prof), F.col("name").startswith(F.col("prefix")), "left")
-    # Many tenants: turn the prefix test into an equi-join on every prefix of the name.
-    cand = files.select("file_id", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("k"),
-                        "name") \
+def _prefix_matches(files: DataFrame, prof: DataFrame) -> DataFrame:
+    """Attach the profile whose prefix starts ``name`` (left join, at most one match).
+
+    Every beginning of the name is looked up, so the join is on equal values
+    however many tenants there are.
+    """
+    begins = files.filter(F.length("name") > 0) \
+        .select("file_id", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("k"), "name") \
         .select("file_id", F.expr("substring(name, 1, k)").alias("prefix"))
-    hits = cand.join(prof, "prefix").drop("k")
-    return files.join(hits, "file_id", "left")
+    return files.join(begins.join(prof, "prefix"), "file_id", "left")
 
 
 def route_by_prefix(staged: DataFrame, profiles_raw: DataFrame,
                     staging_dir: str | None = None) -> DataFrame:
     """Visible files with the tenant (and its profile fields) their name routes to."""
     prof = load_profiles(profiles_raw)
-    return _prefix_matches(visible_files(staged, staging_dir), prof, profiles_raw)
+    return _prefix_matches(visible_files(staged, staging_dir), prof)
 
 
 def file_verdicts(staged: DataFrame, profiles_raw: DataFrame,

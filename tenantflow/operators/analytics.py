@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-ISO_MICROS_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
-DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_MICROS_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\z"
+DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_iso_micros(c: F.Column) -> F.Column:
@@ -98,9 +98,10 @@ def approx_hot_devices(readings: DataFrame, share: float = 0.05, error: float =
 
     summary = readings.select("tenant", "dev_id").mapInPandas(
         misra_gries, "tenant string, dev_id string, est long, is_total boolean")
-    totals = summary.filter("is_total").groupBy("tenant").agg(F.sum("est").alias("total"))
-    ests = summary.filter(~F.col("is_total")).groupBy("tenant", "dev_id").agg(F.sum("est").alias("est"))
-    out = ests.join(totals, "tenant")
+    # One aggregation and a window over its few rows: a join of totals and estimates would read the messages twice.
+    sums = summary.groupBy("tenant", "dev_id", "is_total").agg(F.sum("est").alias("est"))
+    total = F.max(F.when(F.col("is_total"), F.col("est"))).over(Window.partitionBy("tenant"))
+    out = sums.withColumn("total", total).filter(~F.col("is_total"))
     return out.filter(F.col("est") >= (share - error) * F.col("total")) \
         .select("tenant", "dev_id", F.col("est").cast("bigint"), F.col("total").cast("bigint"))
 

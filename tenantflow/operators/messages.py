@@ -13,7 +13,6 @@ from tenantflow.functions.json import decode_payload, parse_message, well_formed
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import (REVIEW_MESSAGE_FIELDS, SENSOR_MESSAGE_FIELDS,
                                  tenant_transform, topic_routes)
-from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 MESSAGE_FIELDS = {"reviews": REVIEW_MESSAGE_FIELDS, "sensors": SENSOR_MESSAGE_FIELDS}
 POSITION = ("topic", "partition", "offset")
@@ -30,7 +29,7 @@ def route_by_topic(messages: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     The route table has two rows per tenant, so Catalyst broadcasts it.
     """
     routes = topic_routes(profiles_raw)
-    return messages.join(checked_broadcast(routes, DIMENSION_ROWS, basis=profiles_raw), "topic", "left")
+    return messages.join(routes, "topic", "left")
 
 
 def routed_messages(messages: DataFrame, profiles_raw: DataFrame, kind: str | None = None,
@@ -41,7 +40,7 @@ def routed_messages(messages: DataFrame, profiles_raw: DataFrame, kind: str | No
         routes = routes.filter(F.col("kind") == kind)
     if mode:
         routes = routes.filter(F.col("mode") == mode)
-    return messages.join(checked_broadcast(routes, DIMENSION_ROWS, basis=profiles_raw), "topic")
+    return messages.join(routes, "topic")
 
 
 def parse_fields(messages: DataFrame, kind: str) -> DataFrame:
@@ -161,7 +160,8 @@ def payload_field_profile(messages: DataFrame) -> DataFrame:
     ``spark.sql.variant.allowDuplicateKeys`` is on); only JSON objects count.
     """
     spark = messages.sparkSession
-    v = messages.select("topic", F.expr("try_parse_json(CAST(value AS STRING))").alias("_v")) \
+    v = messages.filter(well_formed(parse_message(decode_payload(F.col("value")), ()))) \
+        .select("topic", F.expr("try_parse_json(CAST(value AS STRING))").alias("_v")) \
         .filter(F.expr("schema_of_variant(_v)").startswith("OBJECT")).alias("m")
     fields = v.lateralJoin(spark.tvf.variant_explode(F.col("m._v").outer())) \
         .select("topic", F.col("key").alias("field"), F.col("value").alias("val"))
@@ -214,7 +214,7 @@ def threshold_alerts(messages: DataFrame, profiles_raw: DataFrame, min_messages:
                 F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"))
     if thresholds is None:
         return out.filter(F.col("messages") < min_messages)
-    limits = checked_broadcast(thresholds.select("tenant", F.col("min_messages").alias("_min")), DIMENSION_ROWS)
+    limits = thresholds.select("tenant", F.col("min_messages").alias("_min"))
     return out.join(limits, "tenant", "left") \
         .filter(F.col("messages") < F.coalesce(F.col("_min"), F.lit(min_messages))).drop("_min")
 

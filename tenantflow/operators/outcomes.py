@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tenantflow.functions.json import decode_payload, parse_message, well_formed
 from tenantflow.operators import messages, records
 from tenantflow.operators.ranking import sequence_number
-from tenantflow.operators.records import FILE_BROADCAST_ROWS
 from tenantflow.profiles import KIND_COLUMNS
-from tenantflow.session import checked_broadcast
 
 FILE_REASONS = ("file_rejected", "incomplete")
 MESSAGE_REASONS = ("unrouted", "malformed", "over_quota")
@@ -27,7 +25,7 @@ def file_outcomes(rows_by_kind: dict[str, DataFrame], verdicts: DataFrame) -> Da
     files = verdicts.filter(F.col("tenant").isNotNull()).select("file_id", "tenant", "accepted", "extra_name")
     out = None
     for kind, rows in rows_by_kind.items():
-        rec = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=verdicts), "file_id")
+        rec = rows.join(files, "file_id")
         complete = records.all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull())
         outcome = F.when(~F.col("accepted"), F.lit("file_rejected")) \
             .when(complete, F.lit("stored")).otherwise(F.lit("incomplete"))

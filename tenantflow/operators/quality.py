@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenantflow.operators.analytics import parse_day, parse_iso_micros
 
-NUMBER_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_RE = r"^[0-9]+$"
-MAC_RE = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
+NUMBER_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_RE = r"^[0-9]+\z"
+MAC_RE = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"
 SENSOR_NUMBER_COLUMNS = ("acceleration", "acceleration_x", "acceleration_y", "humidity", "pressure",
                          "temperature")
 

@@ -15,11 +15,7 @@ from tenantflow.functions.text import composite_key, is_missing, null_token
 from tenantflow.operators.ranking import running_total
 from tenantflow.profiles import (KIND_COLUMNS, REVIEW_COLUMNS, SENSOR_COLUMNS,
                                  SENSOR_HEADER_ALIASES, tenant_transform)
-from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
-# Accepted files are one row per staged file; up to this many are broadcast so
-# that the record tables are joined in place instead of shuffled on file_id.
-FILE_BROADCAST_ROWS = 2_000_000
 
 
 def null_tokens(rows: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
@@ -63,14 +59,14 @@ def complete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFra
     """
     files = accepted.filter(F.col("kind") == kind) \
         .select("file_id", "tenant", "path", "modification_time", "extra_name")
-    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
+    joined = rows.join(files, "file_id")
     return joined.filter(_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 
 def incomplete_records(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
     """Records of accepted files of ``kind`` that miss an input column."""
     files = accepted.filter(F.col("kind") == kind).select("file_id", "tenant", "extra_name")
-    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
+    joined = rows.join(files, "file_id")
     return joined.filter(~_all_present(KIND_COLUMNS[kind], F.col("extra_name").isNotNull()))
 
 
@@ -138,7 +134,7 @@ def row_quota(complete: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     per_file = complete.groupBy("tenant", "file_id", "modification_time", "path") \
         .agg(F.count(F.lit(1)).alias("_rows"))
     files = running_total(per_file, ["tenant"], ["modification_time", "path", "file_id"], "_rows", "_through") \
-        .join(checked_broadcast(quota, DIMENSION_ROWS, basis=profiles_raw), "tenant") \
+        .join(quota, "tenant") \
         .withColumn("_before", F.col("_through") - F.col("_rows")) \
         .filter(F.col("_before") < F.col("quota")) \
         .select("file_id", "_before", "quota")
@@ -222,7 +218,7 @@ def missing_field_profile(rows: DataFrame, accepted: DataFrame, kind: str) -> Da
     counts only for files whose header has one. One row per tenant and column.
     """
     files = accepted.filter(F.col("kind") == kind).select("file_id", "tenant", "extra_name")
-    joined = rows.join(checked_broadcast(files, FILE_BROADCAST_ROWS, basis=accepted), "file_id")
+    joined = rows.join(files, "file_id")
     cols = list(KIND_COLUMNS[kind])
     aggs = [F.count(F.lit(1)).alias("_records"), F.count_if(F.col("extra_name").isNotNull()).alias("_with_extra")]
     aggs += [F.count_if(is_missing(F.col(c))).alias(c) for c in cols]

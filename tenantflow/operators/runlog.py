@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tenantflow.operators.ranking import exact_median, sequence_number
 from tenantflow.profiles import topic_routes
-from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 HEADER_STAMP = "timestamp"
 LOG_NAME_PATTERN = r"^(batch|stream)_log_(.+)\.csv$"
@@ -49,7 +48,7 @@ def normalize_runs(run_log: DataFrame, profiles_raw: DataFrame, keep_stamp: bool
         "stamp", "sleep", "chunk", "total", (F.col("exec_minutes") * 60).alias("seconds"),
         "exec_minutes", "status")
     owners = topic_routes(profiles_raw).select("topic", "tenant").distinct()
-    runs = lines.join(checked_broadcast(owners, DIMENSION_ROWS, basis=profiles_raw), "topic", "left")
+    runs = lines.join(owners, "topic", "left")
     cols = ["tenant", "mode", "topic", "finished_at", "sleep", "chunk", "total", "seconds", "status"]
     if keep_stamp:
         cols += ["stamp", "exec_minutes"]
@@ -94,7 +93,8 @@ def run_duration_model(runs: DataFrame, holdout: float = 0.2, seed: int = 7) ->
     """Fit run seconds from rows, chunk, sleep, tenant and mode; report held-out runs too.
 
     Duration is modelled per mode as a start-up cost plus per-row, per-chunk
-    and pacing costs (rows x sleep, rows x sleep / chunk): a weighted linear
+    and pacing costs (rows x sleep, rows x sleep / chunk), and a start-up cost
+    of the tenant: a weighted linear
     regression (weights 1/seconds^2, so the fit minimises relative error). About ``holdout`` of the runs, picked by a seeded
     hash, are left out of the fit. The normal-equation solver aggregates
     per-partition Gram matrices, so the fit is distributed.
@@ -121,6 +121,11 @@ def run_duration_model(runs: DataFrame, holdout: float = 0.2, seed: int = 7) ->
         for name, term in terms.items():
             data = data.withColumn(f"f_{mode}_{name}", term * is_mode)
             cols.append(f"f_{mode}_{name}")
+    # Start-up cost of each tenant beside the first one, whose cost is that of its mode.
+    tenants = sorted(r.tenant for r in data.select("tenant").distinct().collect() if r.tenant is not None)
+    for i, tenant in enumerate(tenants[1:]):
+        data = data.withColumn(f"f_tenant_{i}", F.coalesce((F.col("tenant") == tenant).cast("double"), F.lit(0.0)))
+        cols.append(f"f_tenant_{i}")
     data = data.withColumn("_w", 1.0 / (F.col("seconds") * F.col("seconds")))
     assembled = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(data)
     model = LinearRegression(featuresCol="features", labelCol="seconds", weightCol="_w",

@@ -21,12 +21,9 @@ from pyspark.sql import functions as F
 from tenantflow.operators import admission, records
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import KIND_STORED, tenant_transform
-from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 
 LOG = logging.getLogger(__name__)
 
-# Bound for tables with one row per topic partition.
-PARTITION_ROWS = 1_000_000
 LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time timestamp, "
                  "source string, destination string, run_id string")
 
@@ -92,7 +89,7 @@ def stored_with_shard(complete: DataFrame, kind: str, profiles: DataFrame, shard
     key = None
     for c in KIND_STORED[kind]:
         key = F.when(F.col("shard_key") == c, F.col(c)) if key is None else key.when(F.col("shard_key") == c, F.col(c))
-    prof = checked_broadcast(prof, DIMENSION_ROWS, basis=profiles)
+    prof = prof
     return stored.join(prof, "tenant").withColumn("shard", shard_of(key, shards)).drop("shard_key")
 
 
@@ -140,8 +137,8 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
     counts = complete_all.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
     ok = spark.createDataFrame(list(status.items()), "tenant string, status string")
     lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
-        .join(checked_broadcast(prof.select("tenant", "batch_topic"), DIMENSION_ROWS, basis=profiles_raw), "tenant") \
-        .join(checked_broadcast(ok, DIMENSION_ROWS, basis=profiles_raw), "tenant", "left") \
+        .join(prof.select("tenant", "batch_topic"), "tenant") \
+        .join(ok, "tenant", "left") \
         .select("file_id", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"),
                 F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
                 F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -231,11 +228,11 @@ def publish_all(complete_by_kind: dict[str, DataFrame], profiles_raw: DataFrame,
             .select("tenant", "file_id", "line_no", "payload", "modification_time", "path")
         enc = part if enc is None else enc.unionByName(part)
     topics = profiles_raw.select("tenant", F.col("stream_topic").alias("topic"))
-    msgs = enc.join(checked_broadcast(topics, DIMENSION_ROWS, basis=profiles_raw), "tenant") \
+    msgs = enc.join(topics, "tenant") \
         .withColumn("partition", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(partitions)).cast("int"))
     ranked = sequence_number(msgs, ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r")
     if base_offsets is not None:
-        ranked = ranked.join(checked_broadcast(base_offsets, PARTITION_ROWS), ["topic", "partition"], "left")
+        ranked = ranked.join(base_offsets, ["topic", "partition"], "left")
     else:
         ranked = ranked.withColumn("next_offset", F.lit(0).cast("bigint"))
     return ranked.select("file_id", "line_no", "tenant", "topic", "partition",
@@ -294,7 +291,7 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
     counts = msgs.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
     topics = profiles_raw.select("tenant", "stream_topic")
     lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
-        .join(checked_broadcast(topics, DIMENSION_ROWS, basis=profiles_raw), "tenant") \
+        .join(topics, "tenant") \
         .select("file_id", F.concat(F.lit("stream_log_"), "stream_topic", F.lit(".csv")).alias("log_name"),
                 F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
                 F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -369,7 +366,7 @@ def ingest_batch_topics(spark: SparkSession, messages_df: DataFrame, profiles_ra
     from tenantflow.operators import messages as msg_ops
     offsets = read_offsets(spark, root)
     batch_msgs = msg_ops.routed_messages(messages_df, profiles_raw, mode="batch") \
-        .join(checked_broadcast(offsets, PARTITION_ROWS), ["topic", "partition"], "left") \
+        .join(offsets, ["topic", "partition"], "left") \
         .filter(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset").persist()
     ranges = batch_msgs.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     row = ranges.agg(F.count(F.lit(1)).alias("n"),

@@ -1,12 +1,11 @@
-"""Session helpers: a tuned SparkSession, the shared work folder and checked broadcasts."""
+"""Session helpers: a tuned SparkSession and the shared work folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tenantflow",
@@ -67,66 +66,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = os.path.join(shared_root(spark), "rdd-checkpoints")
     sc.setCheckpointDir(folder)
     return folder
-
-
-# Bound for dimension-sized tables (tenant profiles and what derives from them).
-DIMENSION_ROWS = 100_000
-
-
-_ROW_CHECKS: dict[tuple, bool] = {}
-
-
-def _input_identity(df: DataFrame) -> tuple | None:
-    """Plan hash plus (path, length, modification time) of every input file, or None.
-
-    Two DataFrames with the same identity read the same immutable files
-    through the same plan, so they have the same row count.
-    """
-    try:
-        files = sorted(df.inputFiles())
-        if not files:
-            return None
-        jvm = df.sparkSession.sparkContext._jvm
-        conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-        stats = []
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            stats.append((f, st.getLen(), st.getModificationTime()))
-        return (df.semanticHash(), tuple(stats))
-    except Exception:
-        return None
-
-
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Counted once per DataFrame object, and once per plan over the same input
-    files (same paths, lengths and modification times) within the application.
-    """
-    memo = getattr(df, "_tenantflow_row_checks", None)
-    if memo is None:
-        memo = {}
-        df._tenantflow_row_checks = memo
-    if max_rows not in memo:
-        ident = _input_identity(df)
-        key = (ident, max_rows) if ident is not None else None
-        if key is not None and key in _ROW_CHECKS:
-            memo[max_rows] = _ROW_CHECKS[key]
-        else:
-            memo[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-            if key is not None:
-                _ROW_CHECKS[key] = memo[max_rows]
-    return memo[max_rows]
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000, basis: DataFrame | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it (or ``basis``, a superset of it) holds at most ``max_rows`` rows.
-
-    Used for dimension-sized sides such as tenant profiles, topic routes or
-    the accepted-file list. The count runs on the small side only; beyond
-    the bound the join falls back to a shuffle join chosen by Catalyst.
-    """
-    if within_rows(basis if basis is not None else df, max_rows):
-        return F.broadcast(df)
-    return df

@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantflow.profiles import KIND_COLUMNS, SENSOR_HEADER_ALIASES
-from tenantflow.session import checked_broadcast
 from tenantflow.sources.csv_files import CSV_OPTIONS
 
-# Files of one header variant broadcast to the record scan up to this many.
-FILE_BROADCAST_ROWS = 2_000_000
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -26,12 +23,10 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()),
     T.StructField("content", T.BinaryType()),
 ])
-HEAD_BYTES = 65_536
 
 
 def _listing(files: DataFrame) -> DataFrame:
-    first = F.substring(F.col("content"), 1, HEAD_BYTES)
-    head = F.when(F.col("length") > 0, F.substring_index(F.decode(first, "UTF-8"), "\n", 1))
+    head = F.when(F.col("length") > 0, F.substring_index(F.col("content").cast("string"), "\n", 1))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         "path", F.col("modificationTime").alias("modification_time"), "length", head.alias("head"))
@@ -94,7 +89,7 @@ def read_staged_records(spark: SparkSession, accepted: DataFrame, kind: str) ->
         keys = files.filter(F.col("head") == row["head"]).select(
             "file_id", F.substring_index("path", "/", -1).alias("_file"),
             F.regexp_extract("path", r"^(?:file:)?/*(.*)/[^/]*$", 1).alias("_dir"))
-        df = df.join(checked_broadcast(keys, FILE_BROADCAST_ROWS), ["_file", "_dir"])
+        df = df.join(keys, ["_file", "_dir"])
         w = Window.partitionBy("file_id").orderBy("_seq")
         part = df.withColumn("line_no", F.row_number().over(w).cast("bigint")) \
             .select("file_id", "line_no", *cols, "extra")

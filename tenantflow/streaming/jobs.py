@@ -12,7 +12,6 @@ from tenantflow.functions.text import is_visible
 from tenantflow.operators.messages import period_seconds
 from tenantflow.operators.ranking import sequence_number
 from tenantflow.profiles import topic_routes
-from tenantflow.session import DIMENSION_ROWS, checked_broadcast
 from tenantflow.sources.tables import read_table
 from tenantflow.sources.topics import TOPIC_COLUMNS, topic_stream
 from tenantflow.streaming.sinks import read_table_or_empty, run_folder, write_batch
@@ -39,7 +38,7 @@ def start_table_sink(stream: DataFrame, path: str, checkpoint: str, columns: lis
 
 def microbatch_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Copy the whole topic log to a table; rows carry the micro-batch that wrote them."""
-    root = root or run_folder(spark, "microbatch-sink", os.path.abspath(folder))
+    root = root or run_folder(spark, "microbatch-sink", folder)
     path = os.path.join(root, "table")
     start_table_sink(topic_stream(spark, folder), path, os.path.join(root, "_checkpoint"),
                      ["topic", "partition", "offset", "value"])
@@ -49,7 +48,7 @@ def microbatch_sink(spark: SparkSession, folder: str, root: str | None = None) -
 def topic_scan_stream(spark: SparkSession, folder: str, topic: str = "stream-topic-2",
                       root: str | None = None) -> DataFrame:
     """Replicate one topic from its earliest record; the replica read back as a table."""
-    root = root or run_folder(spark, f"topic-{topic}", os.path.abspath(folder))
+    root = root or run_folder(spark, f"topic-{topic}", folder)
     path = os.path.join(root, "table")
     start_table_sink(topic_stream(spark, folder).filter(F.col("topic") == topic), path,
                      os.path.join(root, "_checkpoint"), TOPIC_COLUMNS)
@@ -91,7 +90,7 @@ class DiscoveryLedger:
 def staging_discovery(spark: SparkSession, folder: str, root: str | None = None,
                       staging_dir: str | None = None) -> DataFrame:
     """Discover staged file versions from the listing stream; the ledger read back."""
-    root = root or run_folder(spark, "staging-discovery", os.path.abspath(folder))
+    root = root or run_folder(spark, "staging-discovery", folder)
     ledger = os.path.join(root, "ledger")
     listing = spark.readStream.schema(STAGED_SCHEMA).option("pathGlobFilter", "staged_files*.parquet").parquet(folder)
     listing.writeStream.foreachBatch(DiscoveryLedger(ledger, staging_dir)) \
@@ -101,37 +100,28 @@ def staging_discovery(spark: SparkSession, folder: str, root: str | None = None,
         .select("file_id", "path", "modification_time", "length", "seq")
 
 
-def periodic_report_stream(spark: SparkSession, folder: str, root: str | None = None,
-                           lateness: str = "4 hours", period: str = "1 hour") -> DataFrame:
-    """Hourly traffic per tenant and mode computed as a streaming aggregation.
+def periodic_report_stream(spark: SparkSession, folder: str, root: str | None = None, period: str = "1 hour") -> DataFrame:
+    """Traffic per tenant, mode and period, counted while messages arrive.
 
-    Event-time windows of ``period`` with a watermark of ``lateness`` (longer
-    than the latest arrival the producers show), in update mode: each
-    micro-batch writes the windows it changed, and the report keeps the latest
-    version of every window.
+    Each micro-batch writes the counts of its own messages, and the report adds
+    them up. So a message counts in its own period however late it arrives, and
+    no state grows with the stream.
     """
-    root = root or run_folder(spark, "periodic-report", os.path.abspath(folder))
-    path = os.path.join(root, "updates")
+    root = root or run_folder(spark, "periodic-report", folder)
+    path = os.path.join(root, "counts")
     routes = topic_routes(read_table(spark, folder, "tenant_profiles")).select("topic", "tenant", "mode")
-    msgs = topic_stream(spark, folder).join(checked_broadcast(routes, DIMENSION_ROWS), "topic")
-    agg = msgs.withWatermark("timestamp", lateness) \
-        .groupBy("tenant", "mode", F.window("timestamp", period).alias("w")) \
-        .agg(F.count(F.lit(1)).alias("messages"),
-             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.select("tenant", "mode", F.col("w.start").alias("window_start"), "messages", "bytes"),
-                    path, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.join(routes, "topic").groupBy("tenant", "mode", F.window("timestamp", period).start.alias("window_start")) \
+            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
+        write_batch(counts, path, batch_id)
 
-    agg.writeStream.outputMode("update").foreachBatch(write) \
+    topic_stream(spark, folder).writeStream.foreachBatch(write) \
         .option("checkpointLocation", os.path.join(root, "_checkpoint")) \
         .trigger(availableNow=True).start().awaitTermination()
-    updates = read_table_or_empty(spark, path, "tenant string, mode string, window_start timestamp, "
-                                               "messages bigint, bytes bigint, batch_id bigint")
-    latest = updates.groupBy("tenant", "mode", "window_start").agg(
-        F.max_by(F.struct("messages", "bytes"), "batch_id").alias("v"))
-    return latest.select("tenant", "mode", "window_start", F.col("v.messages").alias("messages"),
-                         F.col("v.bytes").alias("bytes")) \
+    counts = read_table_or_empty(spark, path, "tenant string, mode string, window_start timestamp, "
+                                              "messages bigint, bytes bigint, batch_id bigint")
+    return counts.groupBy("tenant", "mode", "window_start").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes")) \
         .withColumn("avg_bytes", F.col("bytes") / F.col("messages")) \
         .withColumn("rate", F.col("messages") / F.lit(period_seconds(period)))
 

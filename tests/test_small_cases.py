@@ -8,9 +8,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from tenantflow.functions.json import parse_message, well_formed
 from tenantflow.operators import admission, messages, records
-from tenantflow.profiles import REVIEW_COLUMNS
+from tenantflow.profiles import REVIEW_COLUMNS, topic_routes
 from tenantflow.sources.csv_files import csv_scan, write_csv_files
+from tenantflow.streaming.jobs import periodic_report_stream
 
 REVIEW_HEAD = ",".join(REVIEW_COLUMNS)
 SENSOR_HEAD = ("time,readable_time,acceleration,acceleration_x,acceleration_y,acceleration_z,battery,"
@@ -162,26 +164,6 @@ def test_quota_cut_is_exact(spark):
     assert (u["t2"]["quota"], u["t2"]["received"], u["t2"]["first_over"]) == (1000, 0, None)
 
 
-def test_prefix_router_equi_join_path(spark, monkeypatch):
-    expect = {r["file_id"]: (r["tenant"], r["reason"])
-              for r in admission.admit_files(listing(spark), profiles(spark)).collect()}
-    monkeypatch.setattr(admission, "_PROFILE_BOUND", 1)
-    got = {r["file_id"]: (r["tenant"], r["reason"])
-           for r in admission.admit_files(listing(spark), profiles(spark)).collect()}
-    assert got == expect
-
-
-def test_checked_broadcast_respects_bound(spark):
-    from tenantflow.session import checked_broadcast
-    small = spark.range(10)
-    big = spark.range(1000)
-    joined_small = spark.range(100).join(checked_broadcast(small, 100), "id")
-    joined_big = spark.range(100).join(checked_broadcast(big, 100), "id")
-    assert "broadcast" in joined_small._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in joined_big._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert joined_small.count() == 10 and joined_big.count() == 100
-
-
 def test_run_logs_of_both_layouts(spark, tmp_path):
     from tenantflow.operators.runlog import run_throughput
     from tenantflow.sources.run_logs import read_run_logs
@@ -246,11 +228,22 @@ def test_threshold_alerts_per_tenant(spark):
     assert strict == [(1, 0), (2, 1)]
 
 
-def test_row_check_cache_follows_the_files(spark, tmp_path):
-    from tenantflow.session import within_rows
-    path = str(tmp_path / "t.parquet")
-    spark.range(5).write.parquet(path)
-    assert within_rows(spark.read.parquet(path), 10)
-    assert within_rows(spark.read.parquet(path), 10)
-    spark.range(50).write.mode("overwrite").parquet(path)
-    assert not within_rows(spark.read.parquet(path), 10)
+def test_only_one_json_object_is_a_message(spark):
+    good = ['{"time":"1"}', ' {"time":1, "x":[{"_end":"1"}]}\n', "{}"]
+    bad = ['{"time":"1"} tail', '{"time":"1"}{"time":"2"}', '{"time":"1"},{"_end":"1"}', "{'time':'1'}", '{"time":NaN}', '[{"time":"1"}]',
+           "null", "1", "", '{"time":"1"', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    parsed = rows.select("text", well_formed(parse_message(F.col("text"), ["time"])).alias("ok")).collect()
+    assert [r.text for r in parsed if r.ok] == good
+
+
+def test_stream_report_counts_a_topic_that_comes_a_day_late(spark, tmp_path):
+    profiles(spark).write.parquet(str(tmp_path / "tenant_profiles.parquet"))
+    topics = [r.topic for r in topic_routes(profiles(spark)).select("topic").distinct().collect()]
+    day, kind = dt.datetime(2024, 3, 2), "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int"
+    for i, at in enumerate((day, day - dt.timedelta(days=1))):
+        batch = spark.createDataFrame([(t, 0, i, None, bytearray(b"{}"), at, 0) for t in topics], kind)
+        batch.coalesce(1).write.parquet(str(tmp_path / f"written{i}"))
+        next((tmp_path / f"written{i}").glob("part-*.parquet")).rename(tmp_path / f"topic_messages{i}.parquet")
+        report = periodic_report_stream(spark, str(tmp_path), root=str(tmp_path / "run"))
+        assert report.agg(F.sum("messages")).first()[0] == len(topics) * (i + 1)
