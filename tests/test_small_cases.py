@@ -238,12 +238,13 @@ def test_only_one_json_object_is_a_message(spark):
 
 
 def test_stream_report_counts_a_topic_that_comes_a_day_late(spark, tmp_path):
-    profiles(spark).write.parquet(str(tmp_path / "tenant_profiles.parquet"))
+    folder = tmp_path / "tables"
+    profiles(spark).write.parquet(str(folder / "tenant_profiles.parquet"))
     topics = [r.topic for r in topic_routes(profiles(spark)).select("topic").distinct().collect()]
     day, kind = dt.datetime(2024, 3, 2), "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int"
     for i, at in enumerate((day, day - dt.timedelta(days=1))):
         batch = spark.createDataFrame([(t, 0, i, None, bytearray(b"{}"), at, 0) for t in topics], kind)
         batch.coalesce(1).write.parquet(str(tmp_path / f"written{i}"))
-        next((tmp_path / f"written{i}").glob("part-*.parquet")).rename(tmp_path / f"topic_messages{i}.parquet")
-        report = periodic_report_stream(spark, str(tmp_path), root=str(tmp_path / "run"))
+        next((tmp_path / f"written{i}").glob("part-*.parquet")).rename(folder / f"topic_messages{i}.parquet")
+        report = periodic_report_stream(spark, str(folder), root=str(tmp_path / "run"))
         assert report.agg(F.sum("messages")).first()[0] == len(topics) * (i + 1)
