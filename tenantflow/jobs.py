@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tenantflow.functions.text import run_stamp as stamp_of
 from tenantflow.operators import admission, analytics, messages, outcomes, quality, records, runlog
 from tenantflow.plans import stored
-from tenantflow.plans.batch import ingest_staged_files, publish_all, publish_messages, shard_of
+from tenantflow.plans.batch import RUN_LOG_SCHEMA, ingest_staged_files, publish_all, publish_messages
+from tenantflow.plans.store import shard_of
 from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
 from tenantflow.profiles import tenant_transform as reshape
 from tenantflow.sources.topics import topic_scan_batch as scan_topic
@@ -476,7 +477,7 @@ def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, shar
 def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     """Run-log lines the batch ingest appended, one per ingested file."""
     root = ingest_batch(spark, folder)
-    return spark.read.parquet(os.path.join(root, "run_log")) \
+    return read_table_or_empty(spark, os.path.join(root, "run_log"), RUN_LOG_SCHEMA) \
         .select("file_id", "log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status")
 
 

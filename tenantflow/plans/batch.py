@@ -1,42 +1,36 @@
-"""Writing pipelines: store, quarantine, log and archive, safe to rerun.
-
-A run ingests the accepted staged files that the archive ledger does not
-hold yet. Its ``run_id`` is derived from that file set, so a run that stops
-half-way and is started again gets the same id; every table is written with
-dynamic partition overwrite on ``run_id`` and the rerun replaces what the
-first attempt wrote. Commit order: tenant tables, quarantine, run log, then
-the ledger. A file in the ledger is never ingested again.
+"""Writing pipelines: store, quarantine, log and archive, exact over restarts.
+
+Each run commits its input first: the file versions or offset ranges that it
+takes. A run that stops is finished with just that input before the next one
+starts, and every write replaces or skips what its first attempt wrote. So a
+record is stored, quarantined and published once, whatever arrives meanwhile.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 import time
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.operators import admission, records
+from tenantflow.operators import admission, messages, outcomes, records
 from tenantflow.operators.ranking import sequence_number
-from tenantflow.profiles import KIND_STORED, tenant_transform
-
-LOG = logging.getLogger(__name__)
+from tenantflow.plans.store import (new_run_id, read_store, runs_of, store_rows, unfinished_runs,
+                                    write_quarantine, write_run)
+from tenantflow.profiles import tenant_transform
+from tenantflow.streaming.sinks import read_table_or_empty
 
 LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time timestamp, "
                  "source string, destination string, run_id string")
-
-
-def shard_of(key: Column, n: int) -> Column:
-    """Shard in [0, n) from a 64-bit hash of the key text (null as '')."""
-    return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(n)).cast("int")
-
-
-def write_run(df: DataFrame, path: str, run_id: str, partition_cols: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as run ``run_id`` of the table at ``path`` (replaces an earlier attempt)."""
-    df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", *partition_cols).parquet(path)
+FILES_SCHEMA = ("file_id bigint, path string, name string, length bigint, modification_time timestamp, "
+                "tenant string, kind string, extra_name string, accepted boolean, run_id string")
+RUN_LOG_SCHEMA = ("file_id bigint, log_name string, stamp string, sleep int, chunk int, total bigint, "
+                  "exec_minutes double, status string, run_id string")
+RANGES_SCHEMA = "topic string, partition int, lo bigint, hi bigint, run_id string"
+OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint, run_id string"
 
 
 def write_mongo(df: DataFrame, database: str, collection: str, id_cols: list[str],
@@ -55,114 +49,111 @@ def write_mongo(df: DataFrame, database: str, collection: str, id_cols: list[str
         .options(**(options or {})).save()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_ledger(spark: SparkSession, root: str, name: str = "archive_ledger") -> DataFrame:
-    path = os.path.join(root, name)
-    if _exists(spark, path):
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    return spark.createDataFrame([], LEDGER_SCHEMA)
+    return read_table_or_empty(spark, os.path.join(root, name), LEDGER_SCHEMA)
+
 
+def over_new_files(spark: SparkSession, files: DataFrame, root: str, job: str,
+                   work: Callable[[str, DataFrame], None]) -> str:
+    """Call ``work(run_id, files)`` on the file versions that ``job`` has not taken yet; returns the run id.
 
-def pending_files(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Accepted files whose version (path, length, modification time) is not in the ledger."""
-    return accepted.join(ledger.select("path", "length", "modification_time"),
-                         ["path", "length", "modification_time"], "left_anti")
+    A run that stopped earlier is finished first. A rejected version is taken
+    again once it is accepted.
+    """
+    taken, done = os.path.join(root, f"{job}_files"), os.path.join(root, f"{job}_runs")
 
+    def run(run_id: str) -> None:
+        work(run_id, read_table_or_empty(spark, taken, FILES_SCHEMA).filter(F.col("run_id") == run_id).drop("run_id"))
+        write_run(spark.range(1).select(F.current_timestamp().alias("finished")), done, run_id)
 
-def run_id_of(files: DataFrame) -> str:
-    """Deterministic id of a file set: an order-free sum of per-file hashes (no collect)."""
-    row = files.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("file_id", "path", "length", "modification_time").cast("decimal(38,0)"))
-                    .alias("h")).first()
-    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
+    for stopped in unfinished_runs(spark, taken, done):
+        run(stopped)
+    version = ["path", "length", "modification_time", "accepted"]
+    new = files.join(read_table_or_empty(spark, taken, FILES_SCHEMA).select(version), version, "left_anti")
+    run_id = new_run_id(job)
+    write_run(new, taken, run_id)
+    if run_id in runs_of(spark, taken):
+        run(run_id)
+    return run_id
 
 
-def stored_with_shard(complete: DataFrame, kind: str, profiles: DataFrame, shards: int) -> DataFrame:
-    """Stored rows of ``kind`` with the shard of the tenant's shard-key column."""
-    stored = records.store_reviews(complete) if kind == "reviews" else records.store_sensors(complete)
-    prof = profiles.select("tenant", "shard_key")
-    key = None
-    for c in KIND_STORED[kind]:
-        key = F.when(F.col("shard_key") == c, F.col(c)) if key is None else key.when(F.col("shard_key") == c, F.col(c))
-    prof = prof
-    return stored.join(prof, "tenant").withColumn("shard", shard_of(key, shards)).drop("shard_key")
+def routed_files(staged: DataFrame, profiles_raw: DataFrame, staging_dir: str | None = None) -> DataFrame:
+    """Staged files that belong to a tenant, accepted or not."""
+    return admission.file_verdicts(staged, profiles_raw, staging_dir).filter(F.col("tenant").isNotNull()) \
+        .select("file_id", "path", "name", "length", "modification_time", "tenant", "kind", "extra_name", "accepted")
 
 
-def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
-                        review_rows: DataFrame, sensor_rows: DataFrame, root: str, shards: int = 8,
-                        staging_dir: str | None = None, now: dt.datetime | None = None,
-                        archive: bool = True) -> dict:
-    """Batch-ingest pending accepted files into the tenants' batch tables.
+def log_and_archive(spark: SparkSession, root: str, run_id: str, accepted: DataFrame, totals: DataFrame,
+                    log_names: DataFrame, started: float, ledger: str, archive: bool) -> None:
+    """One run-log line per file, then the ledger of moves, then the archive copies.
 
-    Writes ``<root>/<batch_database>/<collection>`` partitioned by run and
-    shard, ``<root>/quarantine`` (incomplete records with their reason),
-    ``<root>/run_log`` (one line per file, status 'ok' or 'failed') and
-    ``<root>/archive_ledger`` (where each file is archived). Returns the run
-    id and the stamp.
+    A restarted run that has its ledger keeps it, and with it the archive names.
     """
-    started = time.time()
-    verdicts = admission.accepted_files(staged, profiles_raw, staging_dir)
-    pending = pending_files(verdicts, read_ledger(spark, root)).persist()
-    run_id = run_id_of(pending)
-    prof = profiles_raw.select("tenant", "data_kind", "batch_database", "collection", "batch_topic", "shard_key")
-    dests = [(r["tenant"], r["data_kind"], os.path.join(root, r["batch_database"], r["collection"]))
-             for r in prof.collect()]
-    status = {}
-    for kind, rows in (("reviews", review_rows), ("sensors", sensor_rows)):
-        complete = records.complete_records(rows, pending, kind)
-        stored = stored_with_shard(complete, kind, profiles_raw, shards)
-        for tenant, k, path in dests:
-            if k != kind:
-                continue
-            try:
-                write_run(stored.filter(F.col("tenant") == tenant), path, run_id, ("shard",))
-                status[tenant] = "ok"
-            except Exception:
-                # The tenant's files stay pending (not ledgered) and their log lines say 'failed'.
-                LOG.exception("batch ingest: writing %s for tenant %s failed", path, tenant)
-                status[tenant] = "failed"
-        bad = records.incomplete_records(rows, pending, kind).select(
-            F.lit("file").alias("source"), "tenant", "file_id", "line_no", F.lit("incomplete").alias("reason"))
-        write_run(bad, os.path.join(root, "quarantine"), run_id, ("tenant",))
-    end = now or dt.datetime.now(dt.timezone.utc)
-    stamp = (end + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
-    minutes = (time.time() - started) / 60.0
-    complete_all = records.complete_records(review_rows, pending, "reviews").select("file_id") \
-        .unionByName(records.complete_records(sensor_rows, pending, "sensors").select("file_id"))
-    counts = complete_all.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
-    ok = spark.createDataFrame(list(status.items()), "tenant string, status string")
-    lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
-        .join(prof.select("tenant", "batch_topic"), "tenant") \
-        .join(ok, "tenant", "left") \
-        .select("file_id", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"),
-                F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
+    if run_id not in runs_of(spark, os.path.join(root, ledger)):
+        stamp = write_log(root, run_id, accepted, totals, log_names, started, "ok")
+        moves = admission.archive_moves(accepted, stamp) \
+            .join(accepted.select("file_id", "path", "length", "modification_time"), "file_id")
+        write_run(moves, os.path.join(root, ledger), run_id)
+    if archive:
+        copy_archived(read_ledger(spark, root, ledger).filter(F.col("run_id") == run_id))
+
+
+def write_log(root: str, run_id: str, files: DataFrame, totals: DataFrame, log_names: DataFrame,
+              started: float, status: str) -> str:
+    """Append a line per file to ``<root>/run_log``; returns the stamp of the run's end."""
+    stamp = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
+    lines = files.select("file_id", "tenant").join(totals, "file_id", "left").join(log_names, "tenant") \
+        .select("file_id", "log_name", F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
                 F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                F.lit(minutes).alias("exec_minutes"), F.coalesce("status", F.lit("failed")).alias("status"))
+                F.lit((time.time() - started) / 60.0).alias("exec_minutes"), F.lit(status).alias("status"))
     write_run(lines, os.path.join(root, "run_log"), run_id)
-    # Only files whose rows were written are archived; failed tenants keep their files pending.
-    good = [t for t, st in status.items() if st == "ok"]
-    written = pending.filter(F.col("tenant").isin(*good)) if good else pending.limit(0)
-    ledger_rows = admission.archive_moves(written, stamp).join(
-        written.select("file_id", "path", "length", "modification_time"), "file_id") \
-        .select("file_id", "path", "length", "modification_time", "source", "destination")
-    write_run(ledger_rows, os.path.join(root, "archive_ledger"), run_id)
-    if archive:
-        copy_archived(read_ledger(spark, root).filter(F.col("run_id") == run_id))
-    pending.unpersist()
-    return {"run_id": run_id, "stamp": stamp}
+    return stamp
+
+
+def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
+                        review_rows: DataFrame, sensor_rows: DataFrame, root: str, shards: int = 8,
+                        staging_dir: str | None = None, archive: bool = True) -> dict:
+    """Batch-ingest new staged files into the tenants' batch collections.
+
+    Writes ``<root>/<batch_database>/<collection>``, ``<root>/quarantine``
+    (incomplete records, and given records of rejected files),
+    ``<root>/run_log`` (one line per accepted file) and
+    ``<root>/archive_ledger`` (where each file is archived). If the rows cannot
+    be stored, the log says 'failed', the error is raised and the next call
+    finishes the run. Returns the run id.
+    """
+    log_names = profiles_raw.select("tenant", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"))
+    rows_of = {"reviews": review_rows, "sensors": sensor_rows}
+
+    def work(run_id: str, files: DataFrame) -> None:
+        started = time.time()
+        accepted = files.filter("accepted")
+        try:
+            for kind, rows in rows_of.items():
+                complete = records.complete_records(rows, accepted, kind)
+                stored = records.store_reviews(complete) if kind == "reviews" else records.store_sensors(complete)
+                store_rows(stored, profiles_raw, root, run_id, shards=shards)
+        except Exception:
+            nothing = accepted.select("file_id", F.lit(0).alias("total"))
+            write_log(root, new_run_id(f"failed-{run_id}"), accepted, nothing, log_names, started, "failed")
+            raise
+        rejected = outcomes.file_outcomes(rows_of, files).filter("outcome <> 'stored'").withColumnRenamed("outcome", "reason")
+        write_quarantine(rejected, "file", root, run_id)
+        written = read_store(spark, profiles_raw, root, "reviews", run_id=run_id).select("file_id") \
+            .unionByName(read_store(spark, profiles_raw, root, "sensors", run_id=run_id).select("file_id"))
+        totals = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+        log_and_archive(spark, root, run_id, accepted, totals, log_names, started, "archive_ledger", archive)
+
+    return {"run_id": over_new_files(spark, routed_files(staged, profiles_raw, staging_dir), root, "ingest", work)}
 
 
 def copy_archived(ledger: DataFrame) -> None:
     """Copy ledgered local files (``file:`` URIs) to their archive destination.
 
     Runs on the executors (``foreachPartition``) after the ledger commit. The
-    source stays in place: the ledger alone keeps a file from being read again,
-    and removing staged files is left to the folder's owner.
+    source stays in place: the record of taken files keeps it from being read
+    again, and removing staged files is left to the folder's owner. A copy gets
+    its name once it is whole.
     """
     def copy(rows):
         import shutil
@@ -173,39 +164,12 @@ def copy_archived(ledger: DataFrame) -> None:
             src, dst = src[len("file:"):], dst[len("file:"):]
             if os.path.exists(src) and not os.path.exists(dst):
                 os.makedirs(os.path.dirname(dst), exist_ok=True)
-                shutil.copy2(src, dst)
+                shutil.copy2(src, f"{dst}.part")
+                os.replace(f"{dst}.part", dst)
 
     ledger.select("source", "destination").foreachPartition(copy)
 
 
-def append_to_store(df: DataFrame, profiles_raw: DataFrame, root: str, batch_name: str,
-                    mode: str = "batch") -> None:
-    """Append rows (with a tenant column) to each tenant's ``<database>/<collection>`` table.
-
-    ``batch_name`` keys the write: appending a new batch adds rows, writing
-    the same batch again replaces it. Rows are never deduplicated.
-    """
-    db = "batch_database" if mode == "batch" else "stream_database"
-    for r in profiles_raw.select("tenant", db, "collection").collect():
-        path = os.path.join(root, r[db], r["collection"])
-        write_run(df.filter(F.col("tenant") == r["tenant"]), path, batch_name)
-
-
-def read_store(spark: SparkSession, profiles_raw: DataFrame, root: str, kind: str, mode: str = "batch") -> DataFrame:
-    """Rows of the tenants' tables of ``kind`` read back (run and shard columns dropped)."""
-    db = "batch_database" if mode == "batch" else "stream_database"
-    out = None
-    for r in profiles_raw.filter(F.col("data_kind") == kind).select(db, "collection").distinct().collect():
-        path = os.path.join(root, r[db], r["collection"])
-        if not _exists(spark, path):
-            continue
-        schema = ("tenant string, file_id bigint, line_no bigint, "
-                  + ", ".join(f"{c} string" for c in KIND_STORED[kind]) + ", run_id string, shard int")
-        part = spark.read.schema(schema).parquet(path).drop("run_id", "shard")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def publish_messages(complete: DataFrame, kind: str, profiles_raw: DataFrame, partitions: int = 3,
                      base_offsets: DataFrame | None = None) -> DataFrame:
     """Messages for complete records of ``kind``; see :func:`publish_all`."""
@@ -251,7 +215,6 @@ def write_topic(messages: DataFrame, path: str, run_id: str) -> None:
     write_run(log, path, run_id, ("topic",))
 
 
-
 def write_topic_kafka(messages: DataFrame, options: dict[str, str]) -> None:
     """Publish messages to Kafka (needs the Kafka connector and ``kafka.bootstrap.servers``).
 
@@ -265,47 +228,31 @@ def write_topic_kafka(messages: DataFrame, options: dict[str, str]) -> None:
 def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: DataFrame,
                        review_rows: DataFrame, sensor_rows: DataFrame, root: str,
                        staging_dir: str | None = None, partitions: int = 3, archive: bool = True) -> dict:
-    """Publish complete records of pending accepted files to the tenants' stream topics.
+    """Publish complete records of new accepted files to the tenants' stream topics.
 
     One message per complete record, offsets continuing the topic log at
-    ``<root>/topics``; then one stream log line per file (rows published)
-    and the feed ledger, so a resumed feed never republishes a finished file.
+    ``<root>/topics``; then one run-log line per file (rows published) and the
+    feed ledger. A feed that stopped publishes the same messages at the same
+    offsets when it goes on.
     """
-    started = time.time()
-    accepted = admission.accepted_files(staged, profiles_raw, staging_dir)
-    pending = pending_files(accepted, read_ledger(spark, root, "feed_ledger")).persist()
-    run_id = run_id_of(pending)
+    log_names = profiles_raw.select("tenant", F.concat(F.lit("stream_log_"), "stream_topic", F.lit(".csv")).alias("log_name"))
     topic_path = os.path.join(root, "topics")
-    if _exists(spark, topic_path):
-        earlier = spark.read.schema("partition int, offset bigint, run_id string, topic string") \
-            .parquet(topic_path).filter(F.col("run_id") != run_id)
-        base = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    else:
-        base = None
-    msgs = publish_all({"reviews": records.complete_records(review_rows, pending, "reviews"),
-                        "sensors": records.complete_records(sensor_rows, pending, "sensors")},
-                       profiles_raw, partitions, base).persist()
-    write_topic(msgs, topic_path, run_id)
-    stamp = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
-    minutes = (time.time() - started) / 60.0
-    counts = msgs.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
-    topics = profiles_raw.select("tenant", "stream_topic")
-    lines = pending.select("file_id", "tenant").join(counts, "file_id", "left") \
-        .join(topics, "tenant") \
-        .select("file_id", F.concat(F.lit("stream_log_"), "stream_topic", F.lit(".csv")).alias("log_name"),
-                F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"),
-                F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                F.lit(minutes).alias("exec_minutes"), F.lit("ok").alias("status"))
-    write_run(lines, os.path.join(root, "run_log_feed"), run_id)
-    moves = admission.archive_moves(pending, stamp).join(
-        pending.select("file_id", "path", "length", "modification_time"), "file_id")
-    write_run(moves.select("file_id", "path", "length", "modification_time", "source", "destination"),
-              os.path.join(root, "feed_ledger"), run_id)
-    if archive:
-        copy_archived(read_ledger(spark, root, "feed_ledger").filter(F.col("run_id") == run_id))
-    msgs.unpersist()
-    pending.unpersist()
-    return {"run_id": run_id, "stamp": stamp}
+
+    def work(run_id: str, files: DataFrame) -> None:
+        started = time.time()
+        log = read_table_or_empty(spark, topic_path, "partition int, offset bigint, run_id string, topic string")
+        base = log.filter(F.col("run_id") != run_id).groupBy("topic", "partition") \
+            .agg((F.max("offset") + 1).alias("next_offset"))
+        msgs = publish_all({"reviews": records.complete_records(review_rows, files, "reviews"),
+                            "sensors": records.complete_records(sensor_rows, files, "sensors")},
+                           profiles_raw, partitions, base).persist()
+        write_topic(msgs, topic_path, run_id)
+        totals = msgs.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+        log_and_archive(spark, root, run_id, files, totals, log_names, started, "feed_ledger", archive)
+        msgs.unpersist()
+
+    files = routed_files(staged, profiles_raw, staging_dir).filter("accepted")
+    return {"run_id": over_new_files(spark, files, root, "feed", work)}
 
 
 def largest_cap(profiles_raw: DataFrame) -> int | None:
@@ -329,16 +276,10 @@ def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: D
         listing.unpersist()
 
 
-OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint, run_id string"
-
-
 def read_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """Next offset to read per topic partition, from all committed batch-topic runs."""
-    path = os.path.join(root, "topic_offsets")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "topic string, partition int, next_offset bigint")
-    return spark.read.schema(OFFSETS_SCHEMA).parquet(path).groupBy("topic", "partition") \
-        .agg(F.max("next_offset").alias("next_offset"))
+    """Next offset to read per topic partition, from all finished batch-topic runs."""
+    return read_table_or_empty(spark, os.path.join(root, "topic_offsets"), OFFSETS_SCHEMA) \
+        .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 def kafka_starting_offsets(offsets: DataFrame) -> str:
@@ -357,35 +298,34 @@ def kafka_starting_offsets(offsets: DataFrame) -> str:
 def ingest_batch_topics(spark: SparkSession, messages_df: DataFrame, profiles_raw: DataFrame, root: str) -> dict:
     """Store the new messages of every tenant's batch topic, then record the offsets read.
 
-    Reads only offsets at or past the ledger's next offset per partition;
-    well-formed messages go to ``<root>/<batch_database>/<collection>``,
-    malformed ones to ``<root>/quarantine``; the offsets ledger is written last.
-    The run id is derived from the offset ranges read, so a rerun after a
-    failure replaces its own partial output.
+    A run commits its offset ranges first and reads only those. Well-formed
+    messages go to ``<root>/<batch_database>/<collection>``, malformed ones to
+    ``<root>/quarantine``; the next offsets are written last.
     """
-    from tenantflow.operators import messages as msg_ops
-    offsets = read_offsets(spark, root)
-    batch_msgs = msg_ops.routed_messages(messages_df, profiles_raw, mode="batch") \
-        .join(offsets, ["topic", "partition"], "left") \
-        .filter(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).drop("next_offset").persist()
-    ranges = batch_msgs.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    row = ranges.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64("topic", "partition", "lo", "hi").cast("decimal(38,0)")).alias("h")).first()
-    run_id = f"topics-{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
-    prof = profiles_raw.select("tenant", "data_kind", "batch_database", "collection").collect()
-    for kind in ("reviews", "sensors"):
-        parsed = msg_ops.parse_fields(batch_msgs.filter(F.col("kind") == kind), kind)
-        stored_rows = msg_ops.store_messages(msg_ops.flatten_struct(parsed, kind), kind)
-        for r in prof:
-            if r["data_kind"] == kind:
-                write_run(stored_rows.filter(F.col("tenant") == r["tenant"]),
-                          os.path.join(root, r["batch_database"], r["collection"]), run_id)
-        bad = parsed.filter("malformed").select(F.lit("message").alias("source"), "tenant", "topic", "partition",
-                                                "offset", F.lit("malformed").alias("reason"))
-        write_run(bad, os.path.join(root, "quarantine_topics"), run_id, ("tenant",))
-    write_run(ranges.select("topic", "partition", (F.col("hi") + 1).alias("next_offset")),
-              os.path.join(root, "topic_offsets"), run_id)
-    batch_msgs.unpersist()
+    taken, done = os.path.join(root, "topic_ranges"), os.path.join(root, "topic_offsets")
+    routed = messages.routed_messages(messages_df, profiles_raw, mode="batch")
+
+    def run(run_id: str) -> None:
+        ranges = read_table_or_empty(spark, taken, RANGES_SCHEMA).filter(F.col("run_id") == run_id).drop("run_id")
+        msgs = routed.join(ranges, ["topic", "partition"]).filter(F.col("offset").between(F.col("lo"), F.col("hi"))) \
+            .drop("lo", "hi")
+        malformed = []
+        for kind in ("reviews", "sensors"):
+            parsed = messages.parse_fields(msgs.filter(F.col("kind") == kind), kind)
+            store_rows(messages.store_messages(messages.flatten_struct(parsed, kind), kind), profiles_raw, root, run_id)
+            malformed.append(parsed.filter("malformed").select("tenant", "topic", "partition", "offset",
+                                                               F.lit("malformed").alias("reason")))
+        write_quarantine(malformed[0].unionByName(malformed[1]), "message", root, run_id)
+        write_run(ranges.select("topic", "partition", (F.col("hi") + 1).alias("next_offset")), done, run_id)
+
+    for stopped in unfinished_runs(spark, taken, done):
+        run(stopped)
+    new = routed.join(read_offsets(spark, root), ["topic", "partition"], "left") \
+        .filter(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
+    run_id = new_run_id("topics")
+    write_run(new.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")), taken, run_id)
+    if run_id in runs_of(spark, taken):
+        run(run_id)
     return {"run_id": run_id}
 
 

@@ -9,10 +9,13 @@ column keeps its values and a reordered header never shifts them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantflow.functions.text import is_missing
 from tenantflow.profiles import KIND_COLUMNS, SENSOR_HEADER_ALIASES
 from tenantflow.sources.csv_files import CSV_OPTIONS
 
@@ -60,9 +63,12 @@ def stream_staged_files(spark: SparkSession, staging_dir: str, max_files: int |
 
 
 def _column_names(head: str, kind: str) -> list[str]:
-    names = [SENSOR_HEADER_ALIASES.get(n, n) for n in head.rstrip("\r").split(",")]
-    known = set(KIND_COLUMNS[kind])
-    return [n if n in known else "extra" for n in names]
+    """The record's own columns by name; any others, and repeated names, as extra_0, extra_1, ..."""
+    names: list[str] = []
+    for at, name in enumerate(head.rstrip("\r").split(",")):
+        name = SENSOR_HEADER_ALIASES.get(name, name)
+        names.append(name if name in KIND_COLUMNS[kind] and name not in names else f"extra_{at}")
+    return names
 
 
 def read_staged_records(spark: SparkSession, accepted: DataFrame, kind: str) -> DataFrame:
@@ -83,7 +89,11 @@ def read_staged_records(spark: SparkSession, accepted: DataFrame, kind: str) ->
             .withColumn("_file", F.col("_metadata.file_name")) \
             .withColumn("_dir", F.regexp_extract(F.col("_metadata.file_path"), r"^(?:file:)?/*(.*)/[^/]*$", 1)) \
             .withColumn("_seq", F.monotonically_increasing_id())
-        for c in cols + ["extra"]:
+        # A record is complete only if all its extra columns hold a value, so one missing value empties ``extra``.
+        extras = [F.col(n) for n in names if n.startswith("extra_")]
+        missing = reduce(lambda a, b: a | b, [is_missing(c) for c in extras], F.lit(False))
+        df = df.withColumn("extra", F.when(~missing, extras[0] if extras else F.lit(None)).cast("string"))
+        for c in cols:
             if c not in df.columns:
                 df = df.withColumn(c, F.lit(None).cast("string"))
         keys = files.filter(F.col("head") == row["head"]).select(

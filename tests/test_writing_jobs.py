@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tenantflow.plans import batch, stored
+from tenantflow.operators import admission, outcomes
+from tenantflow.plans import batch, store, stored
 from tenantflow.sources.tables import Tables
 
 
@@ -19,10 +21,10 @@ def test_batch_ingest_rerun_stores_once(spark, odd, tmp_path):
     second = batch.ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
     assert first["run_id"] != second["run_id"]
     cols = ["tenant", "file_id", "line_no", "listing_id_id_reviewer_id", "date", "reviewer_name", "comments"]
-    got = batch.read_store(spark, t.tenant_profiles, root, "reviews")
+    got = store.read_store(spark, t.tenant_profiles, root, "reviews")
     assert _sorted(got, cols) == _sorted(stored.batch_reviews(t), cols)
     scols = ["tenant", "file_id", "line_no", "time", "dev_id"]
-    assert _sorted(batch.read_store(spark, t.tenant_profiles, root, "sensors"), scols) == \
+    assert _sorted(store.read_store(spark, t.tenant_profiles, root, "sensors"), scols) == \
         _sorted(stored.batch_sensors(t), scols)
     ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
     assert ledger.count() == stored.accepted(t).count()
@@ -34,25 +36,28 @@ def test_batch_ingest_rerun_stores_once(spark, odd, tmp_path):
     assert {r["file_id"]: r["total"] for r in log.collect()} == rows
     assert log.filter(F.col("log_name").startswith("batch_log_batch-topic-")).count() == log.count()
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
-    incomplete = sum(stored.records.incomplete_records(rs, stored.accepted(t), k).count()
-                     for k, rs in (("reviews", t.review_rows), ("sensors", t.sensor_rows)))
-    assert quarantine.count() == incomplete
+    every = outcomes.file_outcomes({"reviews": t.review_rows, "sensors": t.sensor_rows},
+                                   admission.file_verdicts(t.staged_files, t.tenant_profiles))
+    rejected = every.filter("outcome <> 'stored'").withColumnRenamed("outcome", "reason")
+    cols = ["tenant", "file_id", "line_no", "reason"]
+    assert _sorted(quarantine, cols) == _sorted(rejected, cols)
+    assert {r["reason"] for r in quarantine.collect()} == {"file_rejected", "incomplete"}
 
 
 def test_same_run_replayed_replaces_its_output(spark, odd, tmp_path):
     t = Tables(spark, odd)
     root = str(tmp_path / "store")
     rows = stored.batch_sensors(t)
-    batch.append_to_store(rows, t.tenant_profiles, root, "run-a")
-    batch.append_to_store(rows, t.tenant_profiles, root, "run-a")
-    assert batch.read_store(spark, t.tenant_profiles, root, "sensors").count() == rows.count()
-    batch.append_to_store(rows, t.tenant_profiles, root, "run-b")
-    assert batch.read_store(spark, t.tenant_profiles, root, "sensors").count() == 2 * rows.count()
+    store.append_to_store(rows, t.tenant_profiles, root, "run-a")
+    store.append_to_store(rows, t.tenant_profiles, root, "run-a")
+    assert store.read_store(spark, t.tenant_profiles, root, "sensors").count() == rows.count()
+    store.append_to_store(rows, t.tenant_profiles, root, "run-b")
+    assert store.read_store(spark, t.tenant_profiles, root, "sensors").count() == 2 * rows.count()
 
 
 def test_shards_are_stable_and_spread(spark, sf):
     t = Tables(spark, sf)
-    keyed = stored.batch_stored_keyed(t).withColumn("shard", batch.shard_of(F.col("key_value"), 8))
+    keyed = stored.batch_stored_keyed(t).withColumn("shard", store.shard_of(F.col("key_value"), 8))
     assert keyed.filter((F.col("shard") < 0) | (F.col("shard") >= 8)).count() == 0
     per_key = keyed.groupBy("tenant", "key_value").agg(F.count_distinct("shard").alias("n"))
     assert per_key.filter(F.col("n") > 1).count() == 0
@@ -109,7 +114,7 @@ def test_ingest_from_a_real_staging_folder(spark, sf, tmp_path):
     root = str(tmp_path / "store")
     batch.ingest_staging_folder(spark, str(staging), prof, root)
     batch.ingest_staging_folder(spark, str(staging), prof, root)
-    got = batch.read_store(spark, prof, root, "reviews").collect()
+    got = store.read_store(spark, prof, root, "reviews").collect()
     rows = sorted((r["listing_id_id_reviewer_id"], r["comments"]) for r in got)
     assert rows == [("1-007-3", 'multi\nline, "quoted"'), ("1-007-3", "x"), ("7-8-9", "fine")]
     ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
@@ -159,7 +164,7 @@ def test_feed_from_a_real_staging_folder(spark, sf, tmp_path):
     assert msg["topic"] == "stream-topic-2" and msg["offset"] == 0 and msg["key"] is None
     payload = json.loads(bytes(msg["value"]).decode("utf-8"))
     assert payload["dev_id"] == "AA:BB:CC:DD:EE:01" and payload["battery"] == "3001" and "dev-id" not in payload
-    lines = spark.read.parquet(os.path.join(root, "run_log_feed")).collect()
+    lines = spark.read.parquet(os.path.join(root, "run_log")).collect()
     assert [(r["log_name"], r["total"]) for r in lines] == [("stream_log_stream-topic-2.csv", 1)]
 
 
@@ -191,3 +196,107 @@ def test_quality_tables_keep_only_admitted(spark, odd, tmp_path):
         spark.read.parquet(os.path.join(root, "quality_checked", "sensors")).count()
     assert checked == admitted.count()
     assert spark.read.parquet(os.path.join(root, "quality_checked", "reviews")).filter(F.col("score") < 1).count() == 0
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stop_at(monkeypatch, module, name, call):
+    """Let the given call of ``module.name`` do its work and then stop the job."""
+    real, calls = getattr(module, name), []
+
+    def stopping(*args, **kwargs):
+        result = real(*args, **kwargs)
+        calls.append(name)
+        if len(calls) == call:
+            raise Stopped(name)
+        return result
+
+    monkeypatch.setattr(module, name, stopping)
+
+
+# After the input is committed, the first rows are stored, the quarantine is written and the ledger is written.
+STOPS = [("write_run", 1), ("store_rows", 1), ("write_quarantine", 1), ("write_run", 3)]
+
+
+@pytest.mark.parametrize("name, call", STOPS)
+def test_stopped_ingest_goes_on_with_new_files(spark, odd, tmp_path, monkeypatch, name, call):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "store")
+    early = F.col("file_id") % 2 == 0
+    run = lambda files: batch.ingest_staged_files(spark, files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, batch, name, call)
+        with pytest.raises(Stopped):
+            run(t.staged_files.filter(early))
+    run(t.staged_files)
+    cols = ["tenant", "file_id", "line_no"]
+    for kind, expect in (("reviews", stored.batch_reviews(t)), ("sensors", stored.batch_sensors(t))):
+        assert _sorted(store.read_store(spark, t.tenant_profiles, root, kind), cols) == _sorted(expect, cols)
+    log = spark.read.parquet(os.path.join(root, "run_log")).filter("status = 'ok'")
+    assert _sorted(log, ["file_id"]) == _sorted(stored.accepted(t), ["file_id"])
+    every = outcomes.file_outcomes({"reviews": t.review_rows, "sensors": t.sensor_rows},
+                                   admission.file_verdicts(t.staged_files, t.tenant_profiles))
+    assert _sorted(spark.read.parquet(os.path.join(root, "quarantine")), cols) == \
+        _sorted(every.filter("outcome <> 'stored'"), cols)
+
+
+@pytest.mark.parametrize("name, call", [("write_run", 1), ("store_rows", 1), ("write_quarantine", 1)])
+def test_stopped_topic_ingest_goes_on_with_new_messages(spark, sf, tmp_path, monkeypatch, name, call):
+    t = Tables(spark, sf)
+    root = str(tmp_path / "topics")
+    with monkeypatch.context() as patch:
+        _stop_at(patch, batch, name, call)
+        with pytest.raises(Stopped):
+            batch.ingest_batch_topics(spark, t.topic_messages.filter("offset < 100"), t.tenant_profiles, root)
+    batch.ingest_batch_topics(spark, t.topic_messages, t.tenant_profiles, root)
+    cols = ["tenant", "topic", "partition", "offset"]
+    for kind in ("reviews", "sensors"):
+        assert _sorted(store.read_store(spark, t.tenant_profiles, root, kind), cols) == _sorted(stored.batch_topic(t, kind), cols)
+
+
+def test_stopped_feed_publishes_once(spark, odd, tmp_path, monkeypatch):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "feed")
+    run = lambda files: batch.feed_stream_topics(spark, files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, batch, "write_topic", 1)
+        with pytest.raises(Stopped):
+            run(t.staged_files.filter("file_id % 2 = 0"))
+    run(t.staged_files)
+    topics = spark.read.parquet(os.path.join(root, "topics"))
+    assert topics.count() == stored.complete_all(t).count()
+    per = topics.groupBy("topic", "partition").agg(F.count_distinct("offset").alias("n"), F.count(F.lit(1)).alias("all"),
+                                                   F.max("offset").alias("hi"))
+    assert per.filter("n <> all OR hi <> n - 1").count() == 0
+
+
+def test_files_topics_and_batches_share_a_collection(spark, sf, tmp_path):
+    t = Tables(spark, sf)
+    root = str(tmp_path / "store")
+    batch.ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    batch.ingest_batch_topics(spark, t.topic_messages, t.tenant_profiles, root)
+    store.append_to_store(stored.batch_sensors(t), t.tenant_profiles, root, "again")
+    sensors = stored.batch_sensors(t).count()
+    assert store.read_store(spark, t.tenant_profiles, root, "sensors").count() == \
+        2 * sensors + stored.batch_topic(t, "sensors").count()
+    for r in t.tenant_profiles.collect():
+        collection = os.path.join(root, r["batch_database"], r["collection"])
+        assert {x["tenant"] for x in spark.read.parquet(collection).select("tenant").distinct().collect()} == {r["tenant"]}
+        for folder, _, names in os.walk(collection):
+            assert len([n for n in names if n.endswith(".parquet")]) <= 1, folder
+
+
+def test_several_trailing_columns(spark, sf, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    # Made-up staged file for the test; the second record misses a trailing value.
+    (staging / "reviews_x.csv").write_text(
+        "listing_id,id,date,reviewer_id,reviewer_name,comments,source,id\n1,2,2020-01-01,3,Al,ok,web,5\n4,5,2020-01-01,6,Bo,ok,web,\n")
+    prof = Tables(spark, sf).tenant_profiles
+    root = str(tmp_path / "store")
+    batch.ingest_staging_folder(spark, str(staging), prof, root)
+    rows = store.read_store(spark, prof, root, "reviews").collect()
+    assert [r["listing_id_id_reviewer_id"] for r in rows] == ["1-2-3"]
+    assert [r["reason"] for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()] == ["incomplete"]
