@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.functions.text import run_stamp as stamp_of
-from tenantflow.operators import admission, analytics, messages, outcomes, quality, records, runlog
+from tenantflow.operators import admission, analytics, merged, messages, outcomes, quality, records, runlog
 from tenantflow.plans import stored
 from tenantflow.plans.batch import RUN_LOG_SCHEMA, ingest_staged_files, publish_all, publish_messages
+from tenantflow.plans.replay import quarantine_replay as replay
 from tenantflow.plans.store import shard_of
 from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
 from tenantflow.profiles import tenant_transform as reshape
@@ -214,6 +215,12 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.late_messages(Tables(spark, folder).topic_messages)
 
 
+def stream_late_drops(spark: SparkSession, folder: str, delay: int = 600) -> DataFrame:
+    """Messages an hourly report would drop under a watermark of ``delay`` seconds, to size that setting."""
+    t = Tables(spark, folder)
+    return messages.stream_late_drops(t.topic_messages, t.tenant_profiles, delay)
+
+
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """JSON keys and value kinds producers send per topic."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -353,6 +360,23 @@ def approx_hot_devices(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_hot_devices(flat.select("tenant", "dev_id"))
 
 
+# --- batch and stream rows together ----------------------------------------------
+
+def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of every review, merged from files and topics."""
+    return merged.current_reviews(merged.review_states(stored.review_versions(Tables(spark, folder))))
+
+
+def sensor_climate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperature, humidity and pressure around every tag."""
+    return merged.sensor_climate_hourly(stored.sensor_readings(Tables(spark, folder)))
+
+
+def device_outages(spark: SparkSession, folder: str, gap: int = 3600) -> DataFrame:
+    """Times in which a tag was silent for more than ``gap`` seconds."""
+    return merged.device_outages(stored.sensor_readings(Tables(spark, folder)), gap)
+
+
 # --- quality -------------------------------------------------------------------
 
 def quality_flags(spark: SparkSession, folder: str, minimum: float = 1.0) -> DataFrame:
@@ -389,6 +413,12 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.reject_quarantine(_file_outcomes(t), _message_outcomes(t))
 
 
+def quarantine_replay(spark: SparkSession, folder: str, required: dict | None = None) -> DataFrame:
+    """Incomplete records that hold every column their tenant still requires, reshaped for its collection."""
+    t = Tables(spark, folder)
+    return replay({"reviews": t.review_rows, "sensors": t.sensor_rows}, stored.accepted(t), t.tenant_profiles, required)
+
+
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Records read, stored and rejected per reason, per tenant and mode."""
     t = Tables(spark, folder)

@@ -128,8 +128,8 @@ def resend_report(messages: DataFrame) -> DataFrame:
         F.max("_c").cast("bigint").alias("max_copies"))
 
 
-def late_messages(messages: DataFrame, threshold_s: int = 600, block: int = 65_536) -> DataFrame:
-    """Messages whose timestamp trails the largest earlier timestamp of their partition.
+def with_prior_max(messages: DataFrame, block: int = 65_536) -> DataFrame:
+    """Message positions and times with ``prior_max``, the largest time at smaller offsets of the partition.
 
     The running maximum is a blocked prefix scan: offsets are cut into blocks
     of ``block``; a window per (topic, partition, block) gives the maximum
@@ -139,18 +139,36 @@ def late_messages(messages: DataFrame, threshold_s: int = 600, block: int = 65_5
     """
     m = messages.select(*POSITION, "timestamp").withColumn("_blk", F.floor(F.col("offset") / block))
     inside = Window.partitionBy("topic", "partition", "_blk").orderBy("offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     m = m.withColumn("_in", F.max("timestamp").over(inside))
     blocks = m.groupBy("topic", "partition", "_blk").agg(F.max("timestamp").alias("_bmax"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prev", F.max("_bmax").over(earlier)).drop("_bmax")
-    j = m.join(blocks, ["topic", "partition", "_blk"])
-    prior = F.greatest(F.col("_in"), F.col("_prev"))
-    lateness = (F.unix_micros(prior) - F.unix_micros(F.col("timestamp")))
-    return j.withColumn("prior_max", prior).withColumn("lateness_us", lateness) \
-        .filter(F.col("lateness_us") > threshold_s * 1_000_000) \
-        .select(*POSITION, "timestamp", "prior_max", "lateness_us")
+    return m.join(blocks, ["topic", "partition", "_blk"]) \
+        .select(*POSITION, "timestamp", F.greatest("_in", "_prev").alias("prior_max"))
+
+
+def late_messages(messages: DataFrame, threshold_s: int = 600, block: int = 65_536) -> DataFrame:
+    """Messages whose timestamp trails the largest earlier timestamp of their partition."""
+    lateness = F.unix_micros("prior_max") - F.unix_micros("timestamp")
+    return with_prior_max(messages, block).withColumn("lateness_us", lateness) \
+        .filter(F.col("lateness_us") > threshold_s * 1_000_000)
+
+
+def stream_late_drops(messages: DataFrame, profiles_raw: DataFrame, delay: int = 600) -> DataFrame:
+    """Messages that an hourly report with a watermark of ``delay`` seconds would drop, per tenant and hour.
+
+    ``needed_us`` is the shortest delay beyond which the hour loses nothing.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp"))
+    behind = F.unix_micros("prior_max") - F.unix_micros(hour) - 3_600_000_000
+    return route_by_topic(with_prior_max(messages), profiles_raw).filter(F.col("tenant").isNotNull()) \
+        .withColumn("_behind", behind) \
+        .groupBy("tenant", "mode", hour.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("_behind") >= delay * 1_000_000).alias("dropped"),
+            F.greatest(F.max("_behind"), F.lit(0)).cast("bigint").alias("needed_us"))
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
@@ -255,6 +273,15 @@ FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
 WHERE epoch_us(prior_max) - epoch_us("timestamp") > 600000000
 """
 
+STREAM_LATE_DROPS_SQL = f"""
+SELECT r.tenant, r.mode, date_trunc('hour', m."timestamp") AS window_start, count(*) AS messages,
+  count(*) FILTER (WHERE m.prior_max - INTERVAL 600 SECOND >= date_trunc('hour', m."timestamp") + INTERVAL 1 HOUR) AS dropped,
+  greatest(coalesce(max(epoch_us(m.prior_max) - epoch_us(date_trunc('hour', m."timestamp")) - 3600000000), 0), 0) AS needed_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM topic_messages) m
+JOIN ({ROUTES_SQL}) r USING (topic) GROUP BY 1, 2, 3
+"""
+
 QUOTA_RANKS_SQL = f"""
 SELECT r.tenant, m.topic, m."partition", m."offset", m."timestamp",
   row_number() OVER (PARTITION BY r.tenant ORDER BY m."timestamp", m."partition", m."offset") AS rank,

@@ -172,19 +172,19 @@ def encode_records(complete: DataFrame, kind: str, rename_aliases: bool = False)
 _TOKENS_SQL = "('#N/A','#N/A N/A','#NA','-1.#IND','-1.#QNAN','-NaN','-nan','1.#IND','1.#QNAN','<NA>','N/A','NA','NULL','NaN','None','n/a','nan','null')"
 
 
-def _present_sql(c: str) -> str:
+def present_sql(c: str) -> str:
     return f"({c} IS NOT NULL AND {c} <> '' AND {c} NOT IN {_TOKENS_SQL})"
 
 
 # Equivalent SQL (DuckDB), used by the tests, for the record-level steps.
 NULL_TOKENS_SQL = "SELECT file_id, line_no, " + ", ".join(
-    f"CASE WHEN {_present_sql(c)} THEN {c} END AS {c}" for c in REVIEW_COLUMNS) + " FROM review_rows"
+    f"CASE WHEN {present_sql(c)} THEN {c} END AS {c}" for c in REVIEW_COLUMNS) + " FROM review_rows"
 
 _REVIEW_EXTRA = "coalesce(len(string_split(regexp_replace(s.head, '\\r$', ''), ',')) > 6, false)"
 DROP_INCOMPLETE_SQL = ("SELECT r.file_id, r.line_no, " + ", ".join(f"r.{c}" for c in REVIEW_COLUMNS)
                        + " FROM review_rows r LEFT JOIN staged_files s USING (file_id) WHERE "
-                       + " AND ".join(_present_sql("r." + c) for c in REVIEW_COLUMNS)
-                       + f" AND (NOT coalesce({_REVIEW_EXTRA}, false) OR {_present_sql('r.extra')})")
+                       + " AND ".join(present_sql("r." + c) for c in REVIEW_COLUMNS)
+                       + f" AND (NOT coalesce({_REVIEW_EXTRA}, false) OR {present_sql('r.extra')})")
 
 COMPOSITE_KEY_SQL = "SELECT file_id, line_no, concat_ws('-', listing_id, id, reviewer_id) AS listing_id_id_reviewer_id FROM review_rows"
 
@@ -202,13 +202,13 @@ def complete_sql(kind: str, admitted_sql: str) -> str:
     table = "review_rows" if kind == "reviews" else "sensor_rows"
     cols = KIND_COLUMNS[kind]
     n = len(cols)
-    present = " AND ".join(_present_sql("r." + c) for c in cols)
+    present = " AND ".join(present_sql("r." + c) for c in cols)
     return (f"SELECT r.*, a.tenant, s.path, s.modification_time FROM {table} r "
             f"JOIN ({admitted_sql}) a USING (file_id) JOIN staged_files s USING (file_id) "
             f"JOIN tenant_profiles p ON p.tenant = a.tenant "
             f"WHERE a.reason IS NULL AND p.data_kind = '{kind}' AND {present} "
             f"AND (NOT coalesce(len(string_split(regexp_replace(s.head, '\\r$', ''), ',')) > {n}, false) "
-            f"OR {_present_sql('r.extra')})")
+            f"OR {present_sql('r.extra')})")
 
 
 def missing_field_profile(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
@@ -243,8 +243,8 @@ def missing_field_sql(kind: str, admitted_sql: str) -> str:
             f"JOIN staged_files s USING (file_id) JOIN tenant_profiles p ON p.tenant = a.tenant "
             f"WHERE a.reason IS NULL AND p.data_kind = '{kind}'")
     parts = [f"SELECT tenant, '{c}' AS column_name, count(*) AS records, "
-             f"count(*) FILTER (WHERE NOT {_present_sql(c)}) AS missing FROM ({base}) GROUP BY tenant" for c in cols]
+             f"count(*) FILTER (WHERE NOT {present_sql(c)}) AS missing FROM ({base}) GROUP BY tenant" for c in cols]
     parts.append(f"SELECT tenant, 'extra', count(*) FILTER (WHERE has_extra), "
-                 f"count(*) FILTER (WHERE has_extra AND NOT {_present_sql('extra')}) FROM ({base}) GROUP BY tenant "
+                 f"count(*) FILTER (WHERE has_extra AND NOT {present_sql('extra')}) FROM ({base}) GROUP BY tenant "
                  f"HAVING count(*) FILTER (WHERE has_extra) > 0")
     return " UNION ALL ".join(parts)

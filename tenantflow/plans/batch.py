@@ -83,6 +83,11 @@ def routed_files(staged: DataFrame, profiles_raw: DataFrame, staging_dir: str |
         .select("file_id", "path", "name", "length", "modification_time", "tenant", "kind", "extra_name", "accepted")
 
 
+def batch_log_names(profiles_raw: DataFrame) -> DataFrame:
+    """Each tenant's log of batch runs."""
+    return profiles_raw.select("tenant", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"))
+
+
 def log_and_archive(spark: SparkSession, root: str, run_id: str, accepted: DataFrame, totals: DataFrame,
                     log_names: DataFrame, started: float, ledger: str, archive: bool) -> None:
     """One run-log line per file, then the ledger of moves, then the archive copies.
@@ -122,7 +127,7 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
     be stored, the log says 'failed', the error is raised and the next call
     finishes the run. Returns the run id.
     """
-    log_names = profiles_raw.select("tenant", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"))
+    log_names = batch_log_names(profiles_raw)
     rows_of = {"reviews": review_rows, "sensors": sensor_rows}
 
     def work(run_id: str, files: DataFrame) -> None:

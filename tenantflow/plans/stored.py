@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, messages, records
-from tenantflow.profiles import KIND_STORED
+from tenantflow.profiles import KIND_STORED, REVIEW_STORED, SENSOR_STORED, tenant_transform
 from tenantflow.sources.tables import Tables
 
 
@@ -106,6 +106,25 @@ def stream_flat_all(t: Tables) -> DataFrame:
     return rev.unionByName(sen)
 
 
+def review_versions(t: Tables) -> DataFrame:
+    """Stored reviews of files and topics; ``at`` is the time of their file or message."""
+    cols = ["tenant", *REVIEW_STORED, "at"]
+    files = tenant_transform(complete_reviews(t), "reviews", keep=("tenant", "modification_time")) \
+        .withColumnRenamed("modification_time", "at")
+    out = files.select(cols)
+    for parsed in (parsed_messages(t, "reviews", "batch"), stream_admitted(t, "reviews")):
+        rows = tenant_transform(messages.flatten_struct(parsed, "reviews"), "reviews", keep=("tenant", "timestamp"))
+        out = out.unionByName(rows.withColumnRenamed("timestamp", "at").select(cols))
+    return out
+
+
+def sensor_readings(t: Tables) -> DataFrame:
+    """Stored sensor rows of files, batch topics and stream topics."""
+    cols = ["tenant", *SENSOR_STORED]
+    return batch_sensors(t).select(cols).unionByName(batch_topic(t, "sensors").select(cols)) \
+        .unionByName(stream_stored(t, "sensors").select(cols))
+
+
 # Equivalent SQL (DuckDB), used by the tests, for the stored-row plans and the reports built on them.
 def _sql():
     from tenantflow.operators.admission import ADMIT_FILES_SQL

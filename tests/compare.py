@@ -23,10 +23,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,7 +41,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(round(x, 3) if isinstance(x, float) else x)) for x in row)
+
+
+def _same(x, y) -> bool:
+    """Equal values; floats may differ in the last digits, as sums depend on the order of their parts."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(map(_same, x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return x == y or (isinstance(x, (int, float)) and isinstance(y, (int, float)) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
+    return x == y
 
 
 def spark_rows(df):
@@ -59,7 +66,7 @@ def diff(df, con, sql, limit: int = 5) -> str:
     a = spark_rows(df)
     b = sql_rows(con, sql)
     cols = df.columns
-    if a == b:
+    if len(a) == len(b) and all(map(_same, a, b)):
         return ""
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]

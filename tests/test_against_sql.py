@@ -8,8 +8,8 @@ import pytest
 
 from tenantflow import jobs
 from tenantflow.functions import text
-from tenantflow.operators import admission, analytics, messages, outcomes, quality, records, runlog
-from tenantflow.plans import stored
+from tenantflow.operators import admission, analytics, merged, messages, outcomes, quality, records, runlog
+from tenantflow.plans import replay, stored
 from tenantflow import profiles
 from tests.compare import diff, duck
 
@@ -73,6 +73,11 @@ CASES = {
     "stream_reviews_batch": messages.STREAM_REVIEWS_SQL,
     "stream_sensors_batch": messages.STREAM_SENSORS_SQL,
     "missing_field_profile": stored.MISSING_FIELD_PROFILE_SQL,
+    "quarantine_replay": replay.QUARANTINE_REPLAY_SQL,
+    "current_reviews": merged.CURRENT_REVIEWS_SQL,
+    "sensor_climate_hourly": merged.SENSOR_CLIMATE_HOURLY_SQL,
+    "device_outages": merged.DEVICE_OUTAGES_SQL,
+    "stream_late_drops": messages.STREAM_LATE_DROPS_SQL,
     "topic_offset_audit": messages.TOPIC_OFFSET_AUDIT_SQL,
 }
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, outcomes
-from tenantflow.plans import batch, store, stored
+from tenantflow.plans import batch, replay, store, stored
 from tenantflow.sources.tables import Tables
 
 
@@ -300,3 +300,32 @@ def test_several_trailing_columns(spark, sf, tmp_path):
     rows = store.read_store(spark, prof, root, "reviews").collect()
     assert [r["listing_id_id_reviewer_id"] for r in rows] == ["1-2-3"]
     assert [r["reason"] for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()] == ["incomplete"]
+
+
+def test_replay_stores_relaxed_records_once(spark, odd, tmp_path, monkeypatch):
+    t = Tables(spark, odd)
+    root = str(tmp_path / "store")
+    rows_of = {"reviews": t.review_rows, "sensors": t.sensor_rows}
+    batch.ingest_staged_files(spark, t.staged_files, t.tenant_profiles, t.review_rows, t.sensor_rows, root)
+    cols = ["tenant", "file_id", "line_no"]
+
+    def expected(required):
+        more = replay.quarantine_replay(rows_of, stored.accepted(t), t.tenant_profiles, required)
+        return _sorted(stored.batch_reviews(t).select(cols).union(stored.batch_sensors(t).select(cols)).union(more.select(cols)), cols)
+
+    def found():
+        return _sorted(store.read_store(spark, t.tenant_profiles, root, "reviews").select(cols)
+                       .union(store.read_store(spark, t.tenant_profiles, root, "sensors").select(cols)), cols)
+
+    # Stopped after its rows are stored, before the log and the end of the run.
+    with monkeypatch.context() as m:
+        m.setattr(replay, "write_log", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replay.replay_quarantine(spark, rows_of, t.tenant_profiles, root)
+    replay.replay_quarantine(spark, rows_of, t.tenant_profiles, root)
+    assert found() == expected(None)
+    relaxed = {"tenant-1": ["id"], "tenant-2": []}
+    for _ in range(2):
+        replay.replay_quarantine(spark, rows_of, t.tenant_profiles, root, relaxed)
+    assert found() == expected(relaxed)
+    assert len(expected(relaxed)) > len(expected(None)) > stored.complete_all(t).count()
