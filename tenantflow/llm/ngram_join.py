@@ -122,20 +122,22 @@ def central_pairs(a: np.ndarray, b: np.ndarray, bound: np.ndarray) -> np.ndarray
     return np.unique(np.sort(np.stack([nodes[one[last]], nodes[other[last]]]), axis=0), axis=1)
 
 
-def tile_pairs(rows: DataFrame, percent: int, central: bool) -> DataFrame:
+def tile_pairs(rows: DataFrame, known: DataFrame, percent: int, central: bool) -> DataFrame:
     """Pairs of sets from different groups that meet in a tile and pass the bound of their bitmaps.
 
-    ``rows`` has a common shingle, a set's key, group, size and bitmap. A size
-    band ends at 100 / ``percent`` times its start, so similar sets lie in the
+    ``rows`` has a common shingle, a set's key and its group, ``known`` the size
+    and bitmap of each set. A size band ends at 100 / ``percent`` times its start, so similar sets lie in the
     same band or in the next; each set is at home in its own and a guest in the
-    one above. With ``central``, a task gives only one pair for each set.
+    one above. Shingles of one passage make tiles with the same sets, of which
+    one is enough. With ``central``, a task gives only one pair for each set.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + F.lit(1e-9))
-    tiled = rows.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))) \
+    tiled = rows.join(known.select("key", "n"), "key").withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))) \
         .withColumn("tile", F.xxhash64("shingle", band + F.col("up")))
-    ends = tiled.groupBy("tile").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("up").alias("home")) \
-        .where("low <> high AND home = 0").select("tile")
-    tiled = settled(tiled.join(ends, "tile").select("tile", "up", "key", "grp", "n", "bitmap"))
+    members = [F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key", "up")).alias("one"), F.bit_xor(F.xxhash64("up", "key")).alias("two")]
+    ends = tiled.groupBy("tile").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("up").alias("home"), *members) \
+        .where("low <> high AND home = 0").groupBy("size", "one", "two").agg(F.min("tile").alias("tile")).select("tile")
+    tiled = settled(tiled.join(ends, "tile").select("tile", "up", "key", "grp", "n"))
     tasks = max(1, tiled.count() // TASK_ROWS)
 
     def compare(part: pa.Table) -> pa.Table:
@@ -163,7 +165,7 @@ def tile_pairs(rows: DataFrame, percent: int, central: bool) -> DataFrame:
             a, b = central_pairs(a, b, bound)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return tiled.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+    return tiled.join(known.select("key", "bitmap"), "key").withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -230,7 +232,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
         grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
             .select("shingle", "key", F.coalesce("component", "key").alias("grp"))
         between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-        return settled(tile_pairs(grouped.join(between.select("shingle"), "shingle").join(known, "key"), percent, central))
+        return settled(tile_pairs(grouped.join(between.select("shingle"), "shingle"), known, percent, central))
 
     as_edges = lambda near: near.select(F.col("node").alias("a"), F.col("component").alias("b"))
     pairs = meet(near, True)
