@@ -84,7 +84,7 @@ def within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def fetch_sets(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``."""
+    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``, partitioned by key."""
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b"))))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def fetch_sets(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             some = [i for i in first_seen(keys, sets, seen) if passes(wanted.value, keys[i:i + 1])[0]]
             yield pa.record_batch({"key": pa.array(keys[some], pa.int64()), "shingles": pa.array([sets[i].tobytes() for i in some], pa.binary())})
 
-    return settled(docs.mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"]))
+    return docs.mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,7 +236,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     as_edges = lambda near: near.select(F.col("node").alias("a"), F.col("component").alias("b"))
     pairs = meet(near, True)
-    sets = fetch_sets(pairs, docs, words)  # every set that has a candidate at all
+    sets = settled(fetch_sets(pairs, docs, words))  # every set that has a candidate at all
     near = settled(connected_components(verified(pairs, sets, percent).unionByName(as_edges(near))))
     links = verified(meet(near, False), sets, percent).unionByName(as_edges(near))
     final = connected_components(links).withColumnRenamed("node", "key")
