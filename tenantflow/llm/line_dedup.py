@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, by the shortest runs of lines that cover them."""
 
 from __future__ import annotations
 
@@ -13,80 +13,82 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tenantflow.llm.tables import hash_filter, passes, table
 
-#: A chunk ends after about every third line, and around lines of so many words.
-ONE_IN, LONG_LINE = 3, 50
-#: Words that a chunk of several lines must have to be removed. Single lines must be long ones.
-LEAST_WORDS = 20
+#: Words that repeated lines must have to be removed: several lines together, or a single one.
+LEAST_WORDS, LONG_LINE = 20, 50
 ROWS = 500
+#: Odd, so that it has an inverse among the 64-bit numbers.
+_BASE = 0x9E3779B97F4A7C15
 
 
-def line_chunks(text: str) -> list[tuple[int, int, bool]]:
-    """First line, line after the last, and whether the chunk may be removed.
+def line_runs(lines: list[str], doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last and hash of every shortest run that may be removed.
 
-    A chunk ends where the rolling hash over two lines says so. The place thus
-    depends on these lines alone, and a passage is cut alike wherever it stands.
+    ``lines`` are those of several documents, which end before ``doc_ends``.
+    From each line on, and back from each line, the shortest run of several
+    lines with enough words is taken, and each long line by itself. Together
+    they cover every longer run, so a repeated passage goes from its first line
+    to its last, whatever stands around it.
     """
-    lines, found, first, rolled, words = text.split("\n"), [], 0, 0, 0
-    for i, line in enumerate(lines):
-        n = len(line.split()) if len(line) >= 2 * LONG_LINE - 1 else line.count(" ") + 1 if line else 0
-        if n >= LONG_LINE:
-            if first < i:
-                found.append((first, i, i - first > 1 and words >= LEAST_WORDS))
-            found.append((i, i + 1, True))
-            first, rolled, words = i + 1, 0, 0
-            continue
-        value = xxhash.xxh3_64_intdigest(line)
-        words += n
-        if (rolled * 0x9E3779B1 + value) % 0xFFFFFFFB % ONE_IN == 0 and i > first:
-            found.append((first, i + 1, words >= LEAST_WORDS))
-            first, words = i + 1, 0
-        rolled = value
-    if first < len(lines):
-        found.append((first, len(lines), len(lines) - first > 1 and words >= LEAST_WORDS))
-    return found
-
-
-def chunk_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Chunks that may be removed: document, first line, hash and, of the wanted hashes only, the text."""
+    n = len(lines)
+    words = np.array([len(x.split()) for x in lines], np.int64)
+    upto, filled = (np.concatenate([[0], np.cumsum(x)]) for x in (words, words > 0))
+    at = np.arange(n)
+    doc = np.searchsorted(doc_ends, at, "right")
+    end = np.maximum(np.searchsorted(upto, upto[:-1] + LEAST_WORDS), np.searchsorted(filled, filled[:-1] + 2))
+    first = np.minimum(np.searchsorted(upto, upto[1:] - LEAST_WORDS, "right"), np.searchsorted(filled, filled[1:] - 2, "right")) - 1
+    onward, back, single = end <= doc_ends[doc], first >= np.concatenate([[0], doc_ends])[doc], words >= LONG_LINE
+    runs = np.unique(np.concatenate([at[onward] * (n + 1) + end[onward], first[back] * (n + 1) + at[back] + 1, at[single] * (n + 2) + 1]))
+    first, end = runs // (n + 1), runs % (n + 1)
+    power, inverse = (np.cumprod(np.array([1] + [x] * n, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    values = np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:n])])
+    return first, end, ((total[end] - total[first]) * inverse[first]).view(np.int64)
+
+
+def run_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Runs that may be removed: hashes only, or of the wanted hashes the document, first line, line after the last and text."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
-            part, docs, firsts, texts = batch.slice(at, ROWS), [], [], []
-            for row, value in enumerate(part.column(1)):
-                text = value.as_py() or ""
-                lines = text.split("\n")
-                for first, end, may_go in line_chunks(text):
-                    if may_go:
-                        docs.append(row)
-                        firsts.append(first)
-                        texts.append("\n".join(lines[first:end]))
-            keys = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)
-            some = np.arange(len(keys)) if wanted is None else np.flatnonzero(passes(wanted, keys))
+            part = batch.slice(at, ROWS)
+            texts = [(value.as_py() or "").split("\n") for value in part.column(1)]
+            lines, ends = [x for text in texts for x in text], np.cumsum([len(text) for text in texts])
+            first, end, keys = line_runs(lines, ends)
+            if wanted is None:
+                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+                continue
+            some = passes(wanted, keys)
+            first, end = first[some], end[some]
+            doc = np.searchsorted(ends, first, "right")
+            start = np.concatenate([[0], ends])[doc]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(np.array(docs, np.int64)[some])), pa.array(np.array(firsts, np.int64)[some]), pa.array(keys[some]),
-                 pa.array([None if wanted is None else texts[i] for i in some], pa.string())], ["doc_id", "first", "key", "chunk"])
+                [part.column(0).take(pa.array(doc)), pa.array(first - start), pa.array(end - start),
+                 pa.array(["\n".join(lines[a:b]) for a, b in zip(first, end)], pa.string())], ["doc_id", "first", "end", "run"])
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages in ``text``, and ``n_lines`` and ``removed_lines``.
 
-    Of every chunk that occurs again, in the same or another document, the
-    occurrence in the smallest doc_id stays, there the first one; all others
-    go, once their text proves equal and not just its hash. Chunks are several
-    lines with 20 words or more, or single lines of 50 words or more. Other
-    text is left exactly as it is, and so are null and empty texts. Documents
-    are never dropped, even if nothing remains. Rows with the same doc_id count
-    as one document: its passages stay in each of these rows. Columns named
-    like those added are replaced.
+    A passage is a run of whole lines: several with 20 words or more together,
+    or a single one of 50 words or more. Of every passage that occurs again, in
+    the same or another document, the occurrence in the smallest doc_id stays,
+    there the first one; all others go, once their text proves equal and not
+    just its hash. Other text is left exactly as it is, and so are null and
+    empty texts. Documents are never dropped, even if nothing remains. Rows
+    with the same doc_id count as one document: its passages stay in each of
+    these rows. Columns named like those added are replaced.
     """
     of_id = docs.schema["doc_id"].dataType.simpleString()
-    kind = f"doc_id {of_id}, first long, key long, chunk string"
     texts = docs.select("doc_id", "text")
-    repeated = texts.mapInArrow(lambda b: chunk_rows(b, None), kind).groupBy("key").count().where("count > 1").select("key")
+    repeated = texts.mapInArrow(lambda b: run_rows(b, None), "key long").groupBy("key").count().where("count > 1").select("key")
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(repeated))
-    chunks = texts.mapInArrow(lambda b: chunk_rows(b, wanted.value), kind).select("doc_id", "first", "chunk")
-    kept = chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    gone = chunks.join(kept, "chunk").where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") != F.col("kept.first"))) \
-        .groupBy("doc_id").agg(F.collect_set("first").alias("gone"))
+    runs = texts.mapInArrow(lambda b: run_rows(b, wanted.value), f"doc_id {of_id}, first long, end long, run string")
+    kept = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first", "end")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Where a run overlaps its own first occurrence, only the lines after that one go.
+    start = F.when(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("first") >= F.col("kept.first")), F.greatest("first", "kept.end")) \
+        .otherwise(F.col("first"))
+    gone = runs.join(kept, "run").where(~F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) | (F.col("first") != F.col("kept.first"))) \
+        .select("doc_id", start.alias("first"), "end").where("first < end") \
+        .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("gone"))
     own = docs.select([c for c in docs.columns if c not in ("n_lines", "removed_lines", "gone")])
     names = [*own.columns, "n_lines", "removed_lines"]
 
@@ -100,7 +102,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                     lines = text.split("\n") if text else []
                     left = lines
                     if gone:
-                        left = [x for first, end, _ in line_chunks(text) if first not in gone for x in lines[first:end]]
+                        stays = np.ones(len(lines), bool)
+                        for run in gone:
+                            stays[run["first"]:run["end"]] = False
+                        left = [x for x, stay in zip(lines, stays) if stay]
                         text = "\n".join(left)
                     texts.append(text)
                     counts.append(len(lines))

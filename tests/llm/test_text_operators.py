@@ -88,6 +88,22 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert found[4].text == "b" and found[2].removed_lines >= 6 and found[2].text.startswith("other start")
 
 
+def test_passages_on_short_lines_go_whole_whatever_stands_around_them(spark):
+    own = lambda *at: [" ".join(f"{w}{'-'.join(map(str, at))}" for w in WORDS[:9]), "own " + "-".join(map(str, at))]
+    texts, left = {}, {}
+    for case, (n_lines, n_words) in enumerate(itertools.product(range(2, 9), (51, 60, 77, 100))):
+        words = [f"{WORDS[i % 16]}{case}x{i}" for i in range(n_words)]
+        passage = [" ".join(words[i * n_words // n_lines:(i + 1) * n_words // n_lines]) for i in range(n_lines)]
+        for copy in range(3):
+            before, after = own(case, copy, 0)[copy == 1:], own(case, copy, 1)[:copy]
+            texts[3 * case + copy] = "\n".join(before + passage + after)
+            left[3 * case + copy] = "\n".join(before + (passage if copy == 0 else []) + after)
+    equal = "\n".join([" ".join(WORDS[:10])] * 7)
+    docs = spark.createDataFrame([*texts.items(), (900, equal)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert found == left | {900: "\n".join(equal.split("\n")[:2])}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, "w " * (i % 9 + 1), "abc"[i % 3] if i % 50 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
