@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,23 +28,38 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, _UPPER, _LOWER), path
 
 
+def resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Addresses ``b`` as the markup of page ``a`` means them: relative ones start at ``base``, or else at the page."""
+    for batch in batches:
+        found = []
+        for page, base, target in zip(*(c.to_pylist() for c in batch.columns)):
+            try:
+                found.append(urljoin(urljoin(page, unescape(base)), unescape(target)))
+            except ValueError:  # no address, such as http://[
+                found.append(None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["a", "b"])
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Equivalences ``a``, ``b`` between URLs: redirects and canonical addresses.
 
-    The markup names them by a refresh redirect or a canonical link. Besides,
-    a page's query, fragment, closing slash or ``.html`` ending, scheme and
-    ``www.`` or ``m.`` host name don't change the page, so each URL is tied to
-    its address without them.
+    The markup names them by a refresh redirect or a canonical link, in full or
+    relative to the page. Besides, a query, fragment, closing slash or ``.html``
+    ending, scheme and ``www.`` or ``m.`` host name don't change the page, so
+    each URL, of a page or named by one, is tied to its address without them.
+    That address has no scheme: it only joins URLs and fits no rule itself.
     """
-    host, path = host_and_path(F.col("url"))
-    plain = F.concat(F.lit("http://"), F.regexp_replace(host, r"^(www|m)\.", ""),
-                     F.regexp_replace(path, r"(/|\.html?|/index\.html?)$", ""))
     tag = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
     redirect = F.regexp_extract("html", r"(?i)<meta\b[^>]*http-equiv=[\"']?refresh\b[^>]*url=['\"]?([^\"'\s>]+)", 1)
-    named = F.array(plain, canonical, redirect)
-    return pages.where(F.instr("url", "://") > 0) \
-        .select(F.col("url").alias("a"), F.explode(named).alias("b")).where(F.instr("b", "://") > 0)
+    base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
+    pages = pages.where(F.instr("url", "://") > 0)
+    named = pages.select(F.col("url").alias("a"), F.explode(F.array(canonical, redirect)).alias("b"), "html").where("b <> ''") \
+        .select("a", base.alias("base"), "b").mapInArrow(resolved, "a string, b string").where(F.instr("b", "://") > 0)
+    host, path = host_and_path(F.col("a"))
+    plain = F.concat(F.lit("//"), F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/|\.html?|/index\.html?)$", ""))
+    urls = pages.select(F.col("url").alias("a")).unionByName(named.select(F.col("b").alias("a")))
+    return named.unionByName(urls.select("a", plain.alias("b")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -49,31 +67,32 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
 
     The longest rule that fits a URL decides. A page without one takes the
     decision of its aliases, which are all URLs joined to it by ``links``
-    (``a``, ``b``) directly or not: one explicit allow outweighs any block, and
-    without either the page is allowed. URLs that are null or have no ``://``
+    (``a``, ``b``) directly or not, pages or not: one explicit allow outweighs
+    any block, and without either the page is allowed. URLs that are null or have no ``://``
     fit no rule, have no aliases and are allowed. Repeated pages are judged
     alike, each in its own row.
     """
-    spark = pages.sparkSession
-    host, path = host_and_path(F.col("url"))
-    split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    table_of = spark.createDataFrame([(h, p, h + p, v) for h, p, v in rules],
-                                     "suffix string, start string, rule string, verdict string")
+    table_of = pages.sparkSession.createDataFrame([(h, p, h + p, v) for h, p, v in rules],
+                                                  "suffix string, start string, rule string, verdict string")
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
                            lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    fitting = split.select("host").where("host <> ''").distinct() \
-        .select("host", F.explode(suffixes).alias("suffix")).join(table_of, "suffix") \
-        .groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("n"), (F.col("verdict") == "allow").alias("ok"),
-                                                     "start", "rule", "verdict")).alias("rules"))
-    ruled = split.join(fitting, "host", "left") \
-        .withColumn("best", F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"]))))
-    ruled = ruled.select("page_id", "url", "host", "path", F.col("best.rule").alias("rule"),
-                         F.col("best.verdict").alias("own"))
-    same = connected_components(links)
-    decided = same.join(ruled.where("own IS NOT NULL").select(F.col("url").alias("node"), "own").distinct(), "node") \
-        .groupBy("component").agg(F.min("own").alias("inherited"))  # allow comes before block
-    aliases = same.join(decided, "component").select(F.col("node").alias("url"), "inherited")
+
+    def with_rule(urls: DataFrame) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        split = urls.withColumns({"host": host, "path": path})
+        fitting = split.select("host").where("host <> ''").distinct() \
+            .select("host", F.explode(suffixes).alias("suffix")).join(table_of, "suffix") \
+            .groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("n"), (F.col("verdict") == "allow").alias("ok"),
+                                                         "start", "rule", "verdict")).alias("rules"))
+        best = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"])))
+        return split.join(fitting, "host", "left").withColumn("best", best) \
+            .select(*urls.columns, "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("own"))
+
+    ruled = with_rule(pages.select("page_id", "url"))
+    same = connected_components(links).withColumnRenamed("node", "url")
+    decided = with_rule(same).where("own IS NOT NULL").groupBy("component").agg(F.min("own").alias("inherited"))  # allow comes before block
+    aliases = same.join(decided, "component").select("url", "inherited")
     return ruled.join(aliases, "url", "left") \
         .select("page_id", "host", "path", "rule", F.coalesce("own", "inherited", F.lit("allow")).alias("verdict"),
                 F.when(F.col("own").isNull(), F.col("inherited")).alias("inherited"))
