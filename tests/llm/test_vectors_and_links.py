@@ -50,6 +50,31 @@ def test_links_of_near_duplicates_equal_brute_force(vectors):
     assert found[1000].n_links == 0 and found[1000].kept and found[350].component_id == 0
 
 
+def test_equal_vectors_are_compared_as_one_and_large_buckets_in_blocks(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    base = random.normal(size=(40, 16))
+    v = np.concatenate([base, np.repeat(base[:1], 500, axis=0), base[1] + 0.01 * random.normal(size=(400, 16))]).astype(np.float32)
+    ids = [*range(len(v)), 7, 45, 3]
+    v = np.concatenate([v, v[[7, 45, 2]]])  # two repeated rows, and an id with another vector
+    rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in zip(ids, v)], KIND)
+    seen, deal = [], vector_dedup.blocks_of
+
+    def noted(*args):
+        blocks, tasks = deal(*args)
+        seen.append((blocks.groupBy("bucket", "asks").count().agg(F.max("count")).first()[0],
+                     blocks.where("vec_id = 0 OR vec_id BETWEEN 40 AND 539").select("vec_id").distinct().count()))
+        return blocks, tasks
+
+    monkeypatch.setattr(vector_dedup, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(vector_dedup, "blocks_of", noted)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_vectors(rows).collect()}
+    assert seen[0][0] <= 100 and seen[0][1] == 1
+    unit, ids = v / np.linalg.norm(v, axis=1)[:, None], np.array(ids)
+    linked = (unit @ unit.T >= 0.98) & (ids[:, None] != ids)
+    assert all(found[i][0] == linked[ids == i].sum(axis=1).max() for i in set(ids.tolist()))
+    assert found[0] == (501, 0) and found[45] == (500, 0) and found[900][1] == 1
+
+
 def test_components_of_a_chain_a_star_and_none(spark):
     edges = [(i, i + 1) for i in range(40)] + [(500, i) for i in range(100, 200)] + [(None, 7), (900, 900)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
