@@ -29,17 +29,26 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
         .select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` of its own for each row, the same whenever the files of ``docs`` are read."""
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of similar ones."""
-    first = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest doc_id of every group of similar ones, one row of it.
+
+    A document without an id comes before all others. Texts without words are in no group and stay.
+    """
+    rows = numbered(docs)
+    first = group_near_duplicates(rows.select(F.struct("doc_id", "row").alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(first.select("doc_id.row"), "row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix of the sources takes it."""
-    mix = mix_sources(docs, rated_quality(table(spark, sf_dir, "labels"))).where("epochs > 0")
-    times = mix.groupBy("doc_id").agg(F.max("epochs").alias("times"))
-    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Every row as often as the mix of the sources takes it, with or without a doc_id."""
+    rows = numbered(docs)
+    mix = mix_sources(rows, rated_quality(table(spark, sf_dir, "labels")), keep=["row"]).where("epochs > 0")
+    return rows.join(mix.select("row", F.col("epochs").alias("times")), "row").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequence[float] = WEIGHTS,
-                most_epochs: int = MOST_EPOCHS, seed: int = 17) -> DataFrame:
+                most_epochs: int = MOST_EPOCHS, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, epochs, taken``.
 
     ``quality`` has ``doc_id`` and a positive ``weight``. A target is met by
@@ -57,9 +57,10 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequ
     last document is taken if at least half of it fits. The hash makes reruns
     agree. Empty and null texts have size 0 and add nothing. Documents without
     a known weight, or with a null or non-positive one, have weight 1. Rows
-    repeated in ``docs`` count as often as they occur.
+    repeated in ``docs`` count as often as they occur. Columns of ``docs``
+    named in ``keep`` stay with their rows.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), *keep)
     targets = source_targets(sized, weights, most_epochs)
     if quality is None:
         sized = sized.withColumn("weight", F.lit(1.0))
@@ -69,15 +70,15 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequ
             .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0))
     share = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2 ** 52)) + 1) / F.lit(2.0 ** 52 + 1)
     keyed = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source) \
-        .select("doc_id", "size", "source_no", "source_size", "target", (-F.log(share) / F.col("weight")).alias("key"))
-    summed = running_total(keyed, ["source_no"], ["key", "doc_id", "size"], "size", "upto")
+        .select("doc_id", "size", "source_no", "source_size", "target", (-F.log(share) / F.col("weight")).alias("key"), *keep)
+    summed = running_total(keyed, ["source_no"], ["key", "doc_id", "size", *keep], "size", "upto")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + F.lit(1e-9))).otherwise(0)
     left = F.col("target") - F.col("whole") * F.col("source_size")
     return summed.withColumn("whole", whole) \
         .withColumn("epochs", F.col("whole") + F.when((F.col("whole") < most_epochs) & (F.col("size") > 0)
                                                       & (F.col("upto") - F.col("size") / 2 <= left), 1).otherwise(0)) \
         .select("doc_id", "size", "source_size", "target", F.col("epochs").cast("int").alias("epochs"),
-                (F.col("epochs") * F.col("size")).cast("bigint").alias("taken"))
+                (F.col("epochs") * F.col("size")).cast("bigint").alias("taken"), *keep)
 
 
 def rated_quality(labels: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tenantflow.llm import bpe, language_id, line_dedup, mixing, ngram_join, pii, sharding
 
 KIND = "doc_id long, text string, lang string, source string, size long, gone string"
@@ -115,6 +116,18 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert all(r.taken <= 3 * r.size for r in found) and sorted(found) == sorted(mixing.mix_sources(docs).collect())
 
 
+def test_one_row_of_each_group_stays_and_rows_without_an_id_too(spark, tmp_path):
+    text = lambda i: " ".join(f"{w}{i}" for w in WORDS)
+    rows = [(None, text(1), "a"), (None, text(2), "a"), (4, text(2), "a"), (5, text(3), "a"), (5, text(3), "a"), (6, text(3), "a"), (7, text(4), "a"), (7, text(5), "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(5, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.without_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([rows[i] for i in (0, 1, 3, 6, 7)], left.schema).collect()))
+    left.write.parquet(f"{tmp_path}/left")
+    mixed = corpus_pipeline.mixed_sources(spark, spark.read.parquet(f"{tmp_path}/left"), str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {rows[i][:2] for i in (0, 1, 3, 6, 7)}
+
+
 def test_shards_keep_equal_texts_together(docs):
     found = sharding.shard_documents(docs, 3).collect()
     shard = {}
