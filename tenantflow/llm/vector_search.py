@@ -50,13 +50,17 @@ def curve_positions(vectors: np.ndarray, ids: np.ndarray, seed: int) -> np.ndarr
     """Positions of unit vectors on every curve, one column each.
 
     Each curve has its own projection and shift. A fraction made from the id
-    parts equal vectors, which could otherwise fill one range alone.
+    parts equal vectors, which could otherwise fill one range alone. Each curve
+    orders them differently, so that together the windows reach all of them.
     """
     random = np.random.default_rng(seed)
     width = vectors.shape[1]
     dims, found = min(DIMENSIONS, width), []
-    part = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)) / 2.0 ** 20
-    for _ in range(CURVES):
+    for curve in range(CURVES):
+        part = ids.astype(np.uint64) + np.uint64(curve << 56)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            part = (part ^ part >> np.uint64(shift)) * np.uint64(factor)
+        part = (part >> np.uint64(44)) / 2.0 ** 20
         axes = np.linalg.qr(random.normal(size=(width, dims)))[0]
         place = vectors @ axes * np.sqrt(width) / 4 + 0.375 + 0.25 * random.random(dims)
         cells = (np.clip(place, 0, 1 - 1e-9) * (1 << BITS)).astype(np.int64)

@@ -40,6 +40,14 @@ def test_neighbours_reach_the_recall(vectors):
     assert np.mean(hits) >= 0.9
 
 
+def test_windows_reach_all_equal_vectors():
+    ids = np.arange(4000)
+    at = vector_search.curve_positions(np.full((len(ids), 16), 0.25), ids, 11)
+    places = at.argsort(axis=0).argsort(axis=0) * 13 // len(ids)  # equal vectors that fill 13 ranges
+    near = np.abs(places[:200, None] - places[None]) <= vector_search.REACH
+    assert near.any(axis=2).mean() > 0.99
+
+
 def test_links_of_near_duplicates_equal_brute_force(vectors):
     rows, v = unit(vectors)
     linked = (v @ v.T >= 0.98) & np.array([[a.label == b.label is not None for b in rows] for a in rows])
