@@ -151,8 +151,9 @@ def range_windows(part: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
 def still_equal(key: np.ndarray) -> np.ndarray:
     """Places of the values that are not alone."""
     order = np.argsort(key, kind="stable")
-    alike = key[order][1:] == key[order][:-1]
-    return np.sort(order[np.concatenate([[False], alike]) | np.concatenate([alike, [False]])])
+    edge = np.ones(len(key) + 1, bool)
+    np.not_equal(key[order][1:], key[order][:-1], out=edge[1:-1])
+    return np.sort(order[~(edge[1:] & edge[:-1])])
 
 
 def order_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

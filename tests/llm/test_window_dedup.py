@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tenantflow.llm.window_dedup import WINDOW, documents_without_repeated_windows, remove_repeated_windows
+from tenantflow.llm.window_dedup import WINDOW, documents_without_repeated_windows, remove_repeated_windows, still_equal
 
 
 def without_repeats(texts):
@@ -63,3 +63,14 @@ def test_documents_equal_brute_force(spark, data_root):
     for doc, (kept, spans) in zip(docs, without_repeats([d.text for d in docs])):
         r = found[doc.doc_id]
         assert (r.n_removed, r.n_spans, r.kept_sha256) == (sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+
+
+@pytest.mark.parametrize("numbers, left", [([], []), ([4], []), ([4, 5], []), ([4, 5, 4], [0, 2]), ([4, 4, 5, 4], [0, 1, 3])])
+def test_numbers_that_are_not_alone(numbers, left):
+    assert still_equal(np.array(numbers, np.uint64)).tolist() == left
+
+
+def test_texts_that_share_less_than_a_window(spark):
+    parts = ["".join(map(str, range(n, n + 300))) for n in (1000, 2000, 3000)]
+    docs = spark.createDataFrame([(1, parts[0] + parts[1][:200]), (2, parts[2] + parts[1][:200])], "doc_id long, text string")
+    assert all(not r.removed for r in remove_repeated_windows(docs).collect())
