@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.functions.text import run_stamp as stamp_of
 from tenantflow.operators import admission, analytics, merged, messages, outcomes, quality, records, runlog
-from tenantflow.plans import stored
+from tenantflow.plans import compaction, platform, stored
 from tenantflow.plans.batch import RUN_LOG_SCHEMA, ingest_staged_files, publish_all, publish_messages
 from tenantflow.plans.replay import quarantine_replay as replay
 from tenantflow.plans.store import shard_of
@@ -511,6 +511,28 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_id", "log_name", "stamp", "sleep", "chunk", "total", "exec_minutes", "status")
 
 
+def platform_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log lines of one ingest of all files and topics, for every tenant."""
+    t = Tables(spark, folder)
+    root = run_folder(spark, "platform", folder)
+    platform.ingest_platform(platform.Waiting.in_tables(t), t.tenant_profiles, root)
+    return platform.run_lines(spark, root).select("tenant", "mode", "log_name", "source", "file_id", "read", "total", "bytes",
+                                                  "stamp", "exec_minutes", "status")
+
+
+def compact_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and data files of every collection, before and after compaction.
+
+    The collections are filled in two runs, files first, so that there is something to join.
+    """
+    t = Tables(spark, folder)
+    root = run_folder(spark, "collections", folder)
+    waiting = platform.Waiting.in_tables(t)
+    platform.ingest_platform(platform.Waiting(waiting.staged, waiting.rows, waiting.messages.limit(0)), t.tenant_profiles, root)
+    platform.ingest_platform(waiting, t.tenant_profiles, root)
+    return compaction.compact_collections(spark, t.tenant_profiles, root)
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that publishing complete sensor records to stream topics produces."""
     t = Tables(spark, folder)

@@ -78,11 +78,29 @@ def quota_ranks(messages: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     Arrival order is timestamp, partition, offset; every message counts,
     malformed ones included. ``admitted`` is rank <= quota.
     """
-    stream = routed_messages(messages, profiles_raw, mode="stream")
+    stream = routed_messages(messages, profiles_raw, mode="stream") \
+        .select("tenant", "kind", "quota", *POSITION, "timestamp")  # payloads stay out of the shuffle
     ranked = sequence_number(stream, ["tenant"], ["timestamp", "partition", "offset"])
     return ranked.withColumn("admitted", F.col("rank") <= F.col("quota"))
 
 
+ARRIVAL = ("timestamp", "partition", "offset")
+
+
+def within_quota(stream: DataFrame, left: DataFrame) -> DataFrame:
+    """Stream messages with ``over``, true for those that arrive after their tenant's quota is used up.
+
+    ``left`` says how many more messages each ``tenant`` may send, and has all
+    tenants. Only positions are ranked. They give the first message over each
+    quota, one row per tenant, and every message is compared with it.
+    """
+    arrival = F.struct(*ARRIVAL)
+    first = sequence_number(stream.select("tenant", *ARRIVAL), ["tenant"], list(ARRIVAL)).join(left, "tenant") \
+        .filter(F.col("rank") == F.greatest(F.col("left"), F.lit(0)) + 1).select("tenant", arrival.alias("_first"))
+    return stream.join(first, "tenant", "left") \
+        .withColumn("over", F.coalesce(arrival >= F.col("_first"), F.lit(False))).drop("_first")
+
+
 def quota_usage(ranked: DataFrame, profiles_raw: DataFrame) -> DataFrame:
     """Quota, received, used, remaining, over and the first over-quota time per tenant."""
     quota = profiles_raw.select("tenant", F.regexp_replace("max_messages", r"[,\s]", "")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, messages, outcomes, records
 from tenantflow.operators.ranking import sequence_number
+from tenantflow.plans.moves import finish_moves
 from tenantflow.plans.store import (new_run_id, read_store, runs_of, store_rows, unfinished_runs,
                                     write_quarantine, write_run)
 from tenantflow.profiles import tenant_transform
@@ -28,7 +29,8 @@ LEDGER_SCHEMA = ("file_id bigint, path string, length bigint, modification_time
 FILES_SCHEMA = ("file_id bigint, path string, name string, length bigint, modification_time timestamp, "
                 "tenant string, kind string, extra_name string, accepted boolean, run_id string")
 RUN_LOG_SCHEMA = ("file_id bigint, log_name string, stamp string, sleep int, chunk int, total bigint, "
-                  "exec_minutes double, status string, run_id string")
+                  "exec_minutes double, status string, tenant string, mode string, source string, read bigint, "
+                  "bytes bigint, run_id string")
 RANGES_SCHEMA = "topic string, partition int, lo bigint, hi bigint, run_id string"
 OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint, run_id string"
 
@@ -53,6 +55,17 @@ def read_ledger(spark: SparkSession, root: str, name: str = "archive_ledger") ->
     return read_table_or_empty(spark, os.path.join(root, name), LEDGER_SCHEMA)
 
 
+def new_versions(files: DataFrame, taken: DataFrame) -> DataFrame:
+    """File versions not in ``taken``, and rejected ones that are accepted now.
+
+    A version that was accepted once is never new again, whatever the tenant's
+    profile says later: its records are stored.
+    """
+    version = ["path", "length", "modification_time"]
+    return files.join(taken.select(*version, "accepted"), [*version, "accepted"], "left_anti") \
+        .join(taken.filter("accepted").select(version), version, "left_anti")
+
+
 def over_new_files(spark: SparkSession, files: DataFrame, root: str, job: str,
                    work: Callable[[str, DataFrame], None]) -> str:
     """Call ``work(run_id, files)`` on the file versions that ``job`` has not taken yet; returns the run id.
@@ -68,8 +81,7 @@ def over_new_files(spark: SparkSession, files: DataFrame, root: str, job: str,
 
     for stopped in unfinished_runs(spark, taken, done):
         run(stopped)
-    version = ["path", "length", "modification_time", "accepted"]
-    new = files.join(read_table_or_empty(spark, taken, FILES_SCHEMA).select(version), version, "left_anti")
+    new = new_versions(files, read_table_or_empty(spark, taken, FILES_SCHEMA))
     run_id = new_run_id(job)
     write_run(new, taken, run_id)
     if run_id in runs_of(spark, taken):
@@ -88,9 +100,9 @@ def batch_log_names(profiles_raw: DataFrame) -> DataFrame:
     return profiles_raw.select("tenant", F.concat(F.lit("batch_log_"), "batch_topic", F.lit(".csv")).alias("log_name"))
 
 
-def log_and_archive(spark: SparkSession, root: str, run_id: str, accepted: DataFrame, totals: DataFrame,
-                    log_names: DataFrame, started: float, ledger: str, archive: bool) -> None:
-    """One run-log line per file, then the ledger of moves, then the archive copies.
+def log_and_plan_moves(spark: SparkSession, root: str, run_id: str, accepted: DataFrame, totals: DataFrame,
+                    log_names: DataFrame, started: float, ledger: str) -> None:
+    """One run-log line per file, then the ledger of moves.
 
     A restarted run that has its ledger keeps it, and with it the archive names.
     """
@@ -99,8 +111,6 @@ def log_and_archive(spark: SparkSession, root: str, run_id: str, accepted: DataF
         moves = admission.archive_moves(accepted, stamp) \
             .join(accepted.select("file_id", "path", "length", "modification_time"), "file_id")
         write_run(moves, os.path.join(root, ledger), run_id)
-    if archive:
-        copy_archived(read_ledger(spark, root, ledger).filter(F.col("run_id") == run_id))
 
 
 def write_log(root: str, run_id: str, files: DataFrame, totals: DataFrame, log_names: DataFrame,
@@ -147,32 +157,12 @@ def ingest_staged_files(spark: SparkSession, staged: DataFrame, profiles_raw: Da
         written = read_store(spark, profiles_raw, root, "reviews", run_id=run_id).select("file_id") \
             .unionByName(read_store(spark, profiles_raw, root, "sensors", run_id=run_id).select("file_id"))
         totals = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
-        log_and_archive(spark, root, run_id, accepted, totals, log_names, started, "archive_ledger", archive)
-
-    return {"run_id": over_new_files(spark, routed_files(staged, profiles_raw, staging_dir), root, "ingest", work)}
-
-
-def copy_archived(ledger: DataFrame) -> None:
-    """Copy ledgered local files (``file:`` URIs) to their archive destination.
+        log_and_plan_moves(spark, root, run_id, accepted, totals, log_names, started, "archive_ledger")
 
-    Runs on the executors (``foreachPartition``) after the ledger commit. The
-    source stays in place: the record of taken files keeps it from being read
-    again, and removing staged files is left to the folder's owner. A copy gets
-    its name once it is whole.
-    """
-    def copy(rows):
-        import shutil
-        for r in rows:
-            src, dst = r["source"], r["destination"]
-            if not (src.startswith("file:") and dst.startswith("file:")):
-                continue
-            src, dst = src[len("file:"):], dst[len("file:"):]
-            if os.path.exists(src) and not os.path.exists(dst):
-                os.makedirs(os.path.dirname(dst), exist_ok=True)
-                shutil.copy2(src, f"{dst}.part")
-                os.replace(f"{dst}.part", dst)
-
-    ledger.select("source", "destination").foreachPartition(copy)
+    run_id = over_new_files(spark, routed_files(staged, profiles_raw, staging_dir), root, "ingest", work)
+    if archive:
+        finish_moves(spark, root, "archive_ledger", "ingest_runs", LEDGER_SCHEMA)
+    return {"run_id": run_id}
 
 
 def publish_messages(complete: DataFrame, kind: str, profiles_raw: DataFrame, partitions: int = 3,
@@ -253,24 +243,21 @@ def feed_stream_topics(spark: SparkSession, staged: DataFrame, profiles_raw: Dat
                            profiles_raw, partitions, base).persist()
         write_topic(msgs, topic_path, run_id)
         totals = msgs.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
-        log_and_archive(spark, root, run_id, files, totals, log_names, started, "feed_ledger", archive)
+        log_and_plan_moves(spark, root, run_id, files, totals, log_names, started, "feed_ledger")
         msgs.unpersist()
 
     files = routed_files(staged, profiles_raw, staging_dir).filter("accepted")
-    return {"run_id": over_new_files(spark, files, root, "feed", work)}
-
-
-def largest_cap(profiles_raw: DataFrame) -> int | None:
-    """The largest file size cap of any tenant (one aggregate row)."""
-    cap = profiles_raw.agg(F.max("file_size").alias("m")).first()["m"]
-    return int(cap) if cap is not None else None
+    run_id = over_new_files(spark, files, root, "feed", work)
+    if archive:
+        finish_moves(spark, root, "feed_ledger", "feed_runs", LEDGER_SCHEMA)
+    return {"run_id": run_id}
 
 
 def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: DataFrame, root: str,
                           shards: int = 8, archive: bool = True) -> dict:
     """List a real staging folder, read the accepted CSV files and run the batch ingest."""
     from tenantflow.sources.staging import list_staged_files, read_staged_records
-    listing = list_staged_files(spark, staging_dir, largest_cap(profiles_raw)).persist()
+    listing = list_staged_files(spark, staging_dir).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
     reviews = read_staged_records(spark, accepted, "reviews")
     sensors = read_staged_records(spark, accepted, "sensors")
@@ -338,7 +325,7 @@ def feed_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: Dat
                         archive: bool = True) -> dict:
     """List a real staging folder, read the accepted CSV files and publish them to the stream topics."""
     from tenantflow.sources.staging import list_staged_files, read_staged_records
-    listing = list_staged_files(spark, staging_dir, largest_cap(profiles_raw)).persist()
+    listing = list_staged_files(spark, staging_dir).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
     try:
         return feed_stream_topics(spark, listing, profiles_raw, read_staged_records(spark, accepted, "reviews"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, messages, records
-from tenantflow.profiles import KIND_STORED, REVIEW_STORED, SENSOR_STORED, tenant_transform
+from tenantflow.profiles import KIND_STORED, REVIEW_STORED, SENSOR_STORED, tenant_transform, topic_routes
 from tenantflow.sources.tables import Tables
 
 
@@ -63,16 +63,12 @@ def quota_ranks(t: Tables) -> DataFrame:
 
 
 def stream_admitted(t: Tables, kind: str) -> DataFrame:
-    """Stream-topic messages of ``kind`` that the quota admits, parsed.
-
-    The ranked messages carry every message column, so they are parsed
-    directly, with no join back on message position.
-    """
-    if "quota_ranks" not in t.memo:
-        t.memo["quota_ranks"] = quota_ranks(t)
-    ranked = t.memo["quota_ranks"]
-    admitted = ranked.filter(F.col("admitted") & (F.col("kind") == kind)).drop("rank", "admitted")
-    return messages.parse_fields(admitted, kind)
+    """Stream-topic messages of ``kind`` that the quota admits, parsed."""
+    if "stream_in_quota" not in t.memo:
+        stream = messages.routed_messages(t.topic_messages, t.tenant_profiles, mode="stream")
+        left = topic_routes(t.tenant_profiles).filter("mode = 'stream'").select("tenant", F.col("quota").alias("left"))
+        t.memo["stream_in_quota"] = messages.within_quota(stream, left).filter(~F.col("over")).drop("over")
+    return messages.parse_fields(t.memo["stream_in_quota"].filter(F.col("kind") == kind), kind)
 
 
 def stream_stored(t: Tables, kind: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,23 +35,31 @@ def _listing(files: DataFrame) -> DataFrame:
         "path", F.col("modificationTime").alias("modification_time"), "length", head.alias("head"))
 
 
-def list_staged_files(spark: SparkSession, staging_dir: str, head_max_bytes: int | None = None) -> DataFrame:
-    """One row per file below ``staging_dir`` (archive subfolders included).
+#: Larger files are read line by line to find the first one, instead of whole.
+WHOLE_FILE = 16 << 20
 
-    With ``head_max_bytes`` (the largest size cap of any tenant), files above
-    it are listed without reading them: the length filter is pushed into the
-    binaryFile scan, so their content is never loaded, and their head is null.
-    Such a file fails its size check (or has no tenant) before its header
-    would matter.
+
+def _same_path(path) -> Column:
+    """Spark's sources write local paths with one or three slashes."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def list_staged_files(spark: SparkSession, staging_dir: str, whole: int = WHOLE_FILE) -> DataFrame:
+    """One row per file below ``staging_dir`` (archive subfolders included), with its first line.
+
+    Files above ``whole`` bytes never lie in memory as a whole: the length filter
+    reaches both scans, and only the first line of such a file is kept.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(staging_dir)
-    if head_max_bytes is None:
-        return _listing(files)
-    small = _listing(files.filter(F.col("length") <= head_max_bytes))
-    large = files.filter(F.col("length") > head_max_bytes).select(
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(staging_dir) \
+        .filter(F.col("_metadata.file_size") > whole) \
+        .select("value", _same_path(F.col("_metadata.file_path")).alias("_path"),
+                F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at")) \
+        .groupBy("_path").agg(F.min_by("value", "at").alias("head"))
+    large = files.filter(F.col("length") > whole).select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"), "path",
-        F.col("modificationTime").alias("modification_time"), "length", F.lit(None).cast("string").alias("head"))
-    return small.unionByName(large)
+        F.col("modificationTime").alias("modification_time"), "length", _same_path(F.col("path")).alias("_path"))
+    return _listing(files.filter(F.col("length") <= whole)).unionByName(large.join(lines, "_path", "left").drop("_path"))
 
 
 def stream_staged_files(spark: SparkSession, staging_dir: str, max_files: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantflow.operators import admission, outcomes
-from tenantflow.plans import batch, replay, store, stored
+from tenantflow.plans import batch, moves, replay, store, stored
 from tenantflow.sources.tables import Tables
 
 
@@ -84,18 +84,31 @@ def test_feed_resumes_without_republishing(spark, odd, tmp_path):
     assert per.filter(F.col("hi") != F.col("n") - 1).count() == 0
 
 
-def test_archive_copies_after_ledger(spark, tmp_path):
+def test_only_the_listed_version_moves(spark, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
-    # Made-up staged file for the test.
-    src = staging / "reviews_1.csv"
-    src.write_text("listing_id,id,date,reviewer_id,reviewer_name,comments\n1,2,2020-01-01,3,Al,ok\n")
-    ledger = spark.createDataFrame([(f"file:{src}", f"file:{staging}/processed/reviews_1_20240401_120000.csv")],
-                                   "source string, destination string")
-    batch.copy_archived(ledger)
-    dest = staging / "processed" / "reviews_1_20240401_120000.csv"
-    assert dest.read_text() == src.read_text()
-    assert src.exists()
+    # Made-up staged files for the test.
+    for name in ("a", "b", "c"):
+        (staging / f"{name}.csv").write_text(name)
+    listing = spark.read.format("binaryFile").load(str(staging))
+    target = F.concat(F.lit(f"file:{staging}/processed/"), F.substring_index("path", "/", -1))
+    ledger = listing.select(F.col("path").alias("source"), target.alias("destination"), "length", F.col("modificationTime").alias("modification_time")).collect()
+    (staging / "b.csv").write_text("uploaded again")
+    (staging / "processed").mkdir()
+    (staging / "processed" / "c.csv").write_text("older")
+    left = moves.move_files(spark.createDataFrame(ledger)).collect()
+    assert [r.source.rsplit("/", 1)[1] for r in left] == ["c.csv"]
+    assert sorted(p.name for p in staging.glob("*.csv")) == ["b.csv", "c.csv"]
+    assert {p.name: p.read_text() for p in (staging / "processed").glob("*.csv")} == {"a.csv": "a", "c.csv": "older"}
+
+
+def test_stored_records_stay_out_of_the_quarantine(spark, odd, tmp_path):
+    t, root = Tables(spark, odd), str(tmp_path)
+    for profiles in (t.tenant_profiles, t.tenant_profiles.withColumn("file_size", F.lit(1).cast("bigint"))):
+        batch.ingest_staged_files(spark, t.staged_files, profiles, t.review_rows, t.sensor_rows, root)
+    cols = ["file_id", "line_no"]
+    rows = store.read_store(spark, t.tenant_profiles, root, "reviews").select(cols)
+    assert rows.join(spark.read.parquet(os.path.join(root, "quarantine")), cols).isEmpty()
 
 
 def test_ingest_from_a_real_staging_folder(spark, sf, tmp_path):
@@ -119,7 +132,8 @@ def test_ingest_from_a_real_staging_folder(spark, sf, tmp_path):
     assert rows == [("1-007-3", 'multi\nline, "quoted"'), ("1-007-3", "x"), ("7-8-9", "fine")]
     ledger = spark.read.parquet(os.path.join(root, "archive_ledger"))
     assert sorted(r["destination"].rsplit("/", 1)[1].split("_")[1] for r in ledger.collect()) == ["a", "b"]
-    assert (staging / "processed").exists() and len(list((staging / "processed").iterdir())) == 3
+    assert len(list((staging / "processed").iterdir())) == 3
+    assert sorted(p.name for p in staging.glob("*.*")) == ["guestnotes_q.csv", "reviews_c.txt"]
 
 
 def test_batch_topics_read_only_new_offsets(spark, sf, tmp_path):
@@ -168,7 +182,7 @@ def test_feed_from_a_real_staging_folder(spark, sf, tmp_path):
     assert [(r["log_name"], r["total"]) for r in lines] == [("stream_log_stream-topic-2.csv", 1)]
 
 
-def test_listing_skips_content_of_oversized_files(spark, tmp_path):
+def test_listing_gives_the_head_of_files_of_any_size(spark, tmp_path):
     from tenantflow.sources.staging import list_staged_files
     staging = tmp_path / "staging"
     staging.mkdir()
@@ -177,9 +191,8 @@ def test_listing_skips_content_of_oversized_files(spark, tmp_path):
     (staging / "reviews_big.csv").write_text("listing_id,id\n" + "x" * 5000 + "\n")
     rows = {r["path"].rsplit("/", 1)[1]: r for r in list_staged_files(spark, str(staging), 1000).collect()}
     assert rows["reviews_small.csv"]["head"] == "listing_id,id"
-    assert rows["reviews_big.csv"]["head"] is None and rows["reviews_big.csv"]["length"] > 1000
-    full = {r["path"].rsplit("/", 1)[1]: r["head"] for r in list_staged_files(spark, str(staging)).collect()}
-    assert full["reviews_big.csv"] == "listing_id,id"
+    assert rows["reviews_big.csv"]["head"] == "listing_id,id" and rows["reviews_big.csv"]["length"] > 1000
+    assert rows == {r["path"].rsplit("/", 1)[1]: r for r in list_staged_files(spark, str(staging)).collect()}
 
 
 def test_quality_tables_keep_only_admitted(spark, odd, tmp_path):
