@@ -24,7 +24,9 @@ def parse_message(text: Column, fields) -> Column:
     kind = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "_end")]))
     both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), kind,
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == end), F.get(both, F.lit(0)))
+    # The parsed value is bound to a name; Spark would parse the text again for each use of the expression.
+    one = F.transform(F.array(both), lambda b: F.when((F.size(b) == 2) & (F.get(b, F.lit(1))["_end"] == end), F.get(b, F.lit(0))))
+    return F.get(one, F.lit(0))
 
 
 def well_formed(parsed: Column) -> Column:

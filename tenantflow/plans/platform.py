@@ -24,7 +24,7 @@ from tenantflow.plans.batch import LEDGER_SCHEMA, RUN_LOG_SCHEMA, new_versions,
 from tenantflow.plans.moves import finish_moves
 from tenantflow.plans.store import (POSITION, gather_rows, new_run_id, place_rows, read_store, unfinished_runs,
                                     write_quarantine, write_run)
-from tenantflow.profiles import KIND_STORED, tenant_transform, topic_routes
+from tenantflow.profiles import KIND_STORED, TenantFunction, tenant_transform, topic_routes
 from tenantflow.sources.tables import Tables
 from tenantflow.streaming.sinks import read_table_or_empty
 
@@ -166,7 +166,8 @@ def judged_messages(messages_df: DataFrame, ranges: DataFrame, profiles_raw: Dat
     return stream.unionByName(mine.filter("mode IS NULL OR mode <> 'stream'").withColumn("over", F.lit(False)))
 
 
-def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Store, run_id: str, tenants: list[str]) -> dict[str, Exception]:
+def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Store, run_id: str, tenants: list[str],
+               own: dict[str, TenantFunction] | None = None) -> dict[str, Exception]:
     """Store, quarantine and log what the run has committed for ``tenants``; returns errors by tenant."""
     spark, started = profiles_raw.sparkSession, time.time()
     taken = read_table_or_empty(spark, os.path.join(root, TAKEN), TAKEN_SCHEMA).filter(F.col("run_id").isin(*[f"{run_id}.{t}" for t in tenants]))
@@ -178,10 +179,10 @@ def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Stor
     for mode in MODES:
         for kind, fields in parsed.items():
             flat = messages.flatten_struct(fields.filter((F.col("mode") == mode) & ~F.col("over")), kind)
-            rows = tenant_transform(flat, kind, keep=("tenant", *messages.POSITION))
+            rows = tenant_transform(flat, kind, keep=("tenant", *messages.POSITION), own=own)
             if mode == "batch":
                 complete = records.complete_records(waiting.rows[kind], accepted, kind)
-                rows = tenant_transform(complete, kind, keep=("tenant", "file_id", "line_no")).unionByName(rows, allowMissingColumns=True)
+                rows = tenant_transform(complete, kind, keep=("tenant", "file_id", "line_no"), own=own).unionByName(rows, allowMissingColumns=True)
             failed |= store.append(rows, profiles_raw, run_id, mode)
 
     good = ~F.coalesce("tenant", F.lit(NOBODY)).isin(*failed)
@@ -219,12 +220,14 @@ def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Stor
 
 
 def ingest_platform(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Store | None = None,
-                    staging_dir: str | None = None, move: bool = True) -> dict[str, Exception]:
+                    staging_dir: str | None = None, move: bool = True,
+                    own: dict[str, TenantFunction] | None = None) -> dict[str, Exception]:
     """Ingest all that waits for every tenant; returns the errors of tenants that failed.
 
     Rows go to the tenants' batch and stream collections in ``store`` (folders
     below ``root`` by default), all else to ``<root>/quarantine``, a line per
-    file and topic to ``<root>/run_log``. Runs that a stop or an error left open
+    file and topic to ``<root>/run_log``. Tenants in ``own`` have their rows
+    reshaped by functions of their own, those of files and topics alike. Runs that a stop or an error left open
     are finished first, then what is new is taken. At the end the ingested files
     move to ``processed/``, so that only waiting and rejected ones stay. One
     call at a time may run on a root.
@@ -239,7 +242,7 @@ def ingest_platform(waiting: Waiting, profiles_raw: DataFrame, root: str, store:
         for part in sorted(waits - known):
             runs[part.split(".", 1)[0]].append(part.split(".", 1)[1])
         for run_id, tenants in runs.items():
-            failed.update(finish_run(waiting, profiles_raw, root, store, run_id, tenants))
+            failed.update(finish_run(waiting, profiles_raw, root, store, run_id, tenants, own))
         return waits
 
     tried = finish_open(set())

@@ -103,14 +103,18 @@ def stream_flat_all(t: Tables) -> DataFrame:
 
 
 def review_versions(t: Tables) -> DataFrame:
-    """Stored reviews of files and topics; ``at`` is the time of their file or message."""
-    cols = ["tenant", *REVIEW_STORED, "at"]
-    files = tenant_transform(complete_reviews(t), "reviews", keep=("tenant", "modification_time")) \
-        .withColumnRenamed("modification_time", "at")
-    out = files.select(cols)
+    """Stored reviews of files and topics; ``at`` is the time of their file or message.
+
+    ``source`` and ``place`` tell where a version comes from: the file and record
+    number, or the topic partition and offset.
+    """
+    cols = ["tenant", *REVIEW_STORED, "at", "source", "place"]
+    files = complete_reviews(t).withColumns({"at": F.col("modification_time"), "source": F.concat(F.lit("file:"), "file_id"), "place": F.col("line_no")})
+    out = tenant_transform(files, "reviews", keep=("tenant", "at", "source", "place")).select(cols)
     for parsed in (parsed_messages(t, "reviews", "batch"), stream_admitted(t, "reviews")):
-        rows = tenant_transform(messages.flatten_struct(parsed, "reviews"), "reviews", keep=("tenant", "timestamp"))
-        out = out.unionByName(rows.withColumnRenamed("timestamp", "at").select(cols))
+        flat = messages.flatten_struct(parsed, "reviews").withColumns(
+            {"at": F.col("timestamp"), "source": F.concat(F.lit("topic:"), "topic", F.lit(":"), "partition"), "place": F.col("offset")})
+        out = out.unionByName(tenant_transform(flat, "reviews", keep=("tenant", "at", "source", "place")).select(cols))
     return out
 
 

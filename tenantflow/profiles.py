@@ -58,14 +58,27 @@ TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def tenant_transform(df: DataFrame, kind: str, keep: tuple[str, ...] = ()) -> DataFrame:
+#: A tenant's own function: from the record kind and the stored columns to the columns that it changes.
+TenantFunction = Callable[[str, dict[str, Column]], dict[str, Column]]
+
+
+def tenant_transform(df: DataFrame, kind: str, keep: tuple[str, ...] = (),
+                     own: dict[str, TenantFunction] | None = None) -> DataFrame:
     """Apply the reshaping of record kind ``kind`` and order the stored columns.
 
     The same function serves files and messages, batch and stream; ``keep``
-    lists leading identity columns (tenant, file or message position).
+    lists leading identity columns (tenant, file or message position). ``own``
+    maps tenants to functions of their own, which change stored columns after
+    that. All tenants are reshaped in one pass, so ``df`` needs its ``tenant``.
     """
     out = df.transform(TRANSFORMS[kind])
-    return out.select(*keep, *KIND_STORED[kind])
+    columns = {c: F.col(c) for c in KIND_STORED[kind]}
+    for tenant, function in (own or {}).items():
+        changed = function(kind, {c: F.col(c) for c in columns})
+        if unknown := set(changed) - set(columns):
+            raise ValueError(f"{tenant} stores no column {sorted(unknown)}")
+        columns |= {c: F.when(F.col("tenant") == tenant, new.cast("string")).otherwise(columns[c]) for c, new in changed.items()}
+    return out.select(*keep, *[value.alias(c) for c, value in columns.items()])
 
 
 def load_profiles(raw: DataFrame) -> DataFrame:

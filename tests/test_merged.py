@@ -6,18 +6,21 @@ from tenantflow.operators import merged, messages
 from tenantflow.plans import reviews
 
 DAY = dt.datetime(2024, 3, 1)
-VERSIONS = "tenant string, listing_id_id_reviewer_id string, date string, reviewer_name string, comments string, at timestamp"
+VERSIONS = ("tenant string, listing_id_id_reviewer_id string, date string, reviewer_name string, comments string, at timestamp, "
+            "source string, place bigint")
 
 
 def test_later_versions_update_a_review_whatever_the_order(spark, tmp_path):
-    old = [("t", "1-2-3", "2020-01-01", "Al", "old", DAY), ("t", "", None, None, "no key", DAY)]
-    new = [("t", "1-2-3", None, "Åsa", None, DAY + dt.timedelta(1)), ("t", "1-2-3", None, "Zoe", None, DAY + dt.timedelta(1))]
-    for name, runs in (("forward", (old, new, new)), ("backward", (new, old, old))):
+    old = [("t", "1-2-3", "2020-01-01", "Al", "old", DAY, "file:1", 1), ("t", "", None, None, "no key", DAY, "file:1", 2)]
+    new = [("t", "1-2-3", None, name, None, DAY + dt.timedelta(1), "topic:x:0", n) for n, name in enumerate(("Åsa", "Zoe"))]
+    for name, runs in (("forward", (old, new, old + new)), ("backward", (new[:1], old, new + old))):
         root = str(tmp_path / name)
         for rows in runs:
-            reviews.merge_reviews(spark.createDataFrame(rows, VERSIONS), root, "old" if rows is old else "new")
+            reviews.merge_reviews(spark.createDataFrame(rows, VERSIONS), root)
         got = [tuple(r) for r in reviews.read_reviews(spark, root).collect()]
         assert got == [("t", "1-2-3", "2020-01-01", "Åsa", "old", DAY + dt.timedelta(1), 3)]
+        table = spark.read.parquet(f"{root}/current_reviews").groupBy("run_id").count().collect()
+        assert {r["count"] for r in table} == {1}
 
 
 def test_outages_ignore_order_copies_case_and_bad_times(spark):

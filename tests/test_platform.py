@@ -131,3 +131,21 @@ def test_ingested_files_leave_the_staging_folder(spark, sf, tmp_path):
     assert [p.name for p in staging.glob("*.csv")] == ["reviews_b.csv"]
     rows = store.read_store(spark, t.tenant_profiles, root, "reviews").collect()
     assert sorted(r.comments for r in rows) == ["better", "ok"]
+
+
+def test_tenants_of_one_kind_reshape_their_rows_differently(spark, small, tmp_path):
+    t, root = Tables(spark, small), str(tmp_path)
+    kinds = {}
+    for r in t.tenant_profiles.orderBy("tenant").collect():
+        kinds.setdefault(r.data_kind, []).append(r.tenant)
+    one, other = kinds["sensors"]
+    own = {one: lambda kind, c: {"dev_id": F.lower(c["dev_id"])} if kind == "sensors" else {},
+           other: lambda kind, c: {"humidity": F.lit("hidden"), "dev_id": F.upper(c["dev_id"])} if kind == "sensors" else {}}
+    assert platform.ingest_platform(platform.Waiting.in_tables(t), t.tenant_profiles, root, own=own) == {}
+    for mode in platform.MODES:
+        rows = store.read_store(spark, t.tenant_profiles, root, "sensors", mode).collect()
+        assert {r.tenant for r in rows} == {one, other}
+        assert all((r.humidity == "hidden") == (r.tenant == other) for r in rows)
+        assert all(r.dev_id in (None, r.dev_id and (r.dev_id.lower() if r.tenant == one else r.dev_id.upper())) for r in rows)
+    with pytest.raises(ValueError):
+        platform.tenant_transform(t.sensor_rows, "sensors", own={one: lambda kind, c: {"speed": F.lit(1)}})
