@@ -23,20 +23,31 @@ from tenantflow.llm.tables import byte_views, hash_filter, passes, settled, tabl
 WORDS, PERCENT = 5, 75
 #: Counters of shingle frequency: 1 MB once they are reduced to their order of magnitude.
 COUNTERS, BLOCKS = 1 << 20, 64
-BITMAP = 1024
+#: Bits of the bitmaps in tiles, and least bits for each shingle in those that grow with their sets.
+BITMAP, FINE = 1024, 4
 #: Pairs that a task compares at once, and rows of candidates that make a task.
 PAIRS, TASK_ROWS = 200_000, 50_000
 ROWS = 500
 
 
-def text_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:
-    """Ids, sets and a 64-bit key of each set, for some rows at a time."""
-    shingler = Shingler(words)
+def hashes(values: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit key of each array."""
+    return np.array([xxhash.xxh3_64_intdigest(np.ascontiguousarray(v)) for v in values], np.uint64).view(np.int64)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Some rows at a time, and the bytes of the texts in their last column."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part = batch.slice(at, ROWS)
-            sets = [shingler.shingles(t) for t in byte_views(part.column(1))]
-            yield part.column(0), sets, np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+            yield part, list(byte_views(part.column(part.num_columns - 1)))
+
+
+def bitmap(shingles: np.ndarray, bits: int) -> bytes:
+    """Marks of hashed shingles. One of twice the size folds into it, half onto half."""
+    marks = np.zeros(bits, bool)
+    marks[(shingles >> np.uint64(20)) & np.uint64(bits - 1)] = True
+    return np.packbits(marks).tobytes()
 
 
 def first_seen(keys: np.ndarray, sets: list[np.ndarray], seen: set[int]) -> list[int]:
@@ -70,30 +81,40 @@ def bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITMAP // 64)
 
 
-def within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that may be similar enough by their sizes and bitmaps."""
+def within_bound(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be similar enough by their sizes and the bitmaps that grow with them."""
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            most = most_common(n_a, n_b, bitmaps(batch.column(4)), bitmaps(batch.column(5)))
+            most = np.zeros(batch.num_rows, np.int64)
+            for i, ends in enumerate(zip(batch.column(4), batch.column(5))):
+                x, y = (np.frombuffer(end.as_py(), np.uint64) for end in ends)
+                x, y = (np.bitwise_or.reduce(z.reshape(-1, min(len(x), len(y))), axis=0, keepdims=True) for z in (x, y))
+                most[i] = most_common(n_a[i], n_b[i], x, y)[0]
             yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (n_a + n_b - most)))
 
-    side = lambda k: sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("bitmap").alias(f"bitmap_{k}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "bitmap_a", "bitmap_b") \
+    side = lambda k: known.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("fine").alias(f"fine_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "fine_a", "fine_b") \
         .mapInArrow(test, "a long, b long")
 
 
-def fetch_sets(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``, partitioned by key."""
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("a").union(pairs.select("b"))))
+def fetch_sets(pairs: DataFrame, known: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``, partitioned by key.
+
+    Only one text of each set is cut into shingles again; the hash of the text tells which.
+    """
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(known.join(keys, "key").select("text_key")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, sets, keys in text_sets(batches, words):
-            some = [i for i in first_seen(keys, sets, seen) if passes(wanted.value, keys[i:i + 1])[0]]
-            yield pa.record_batch({"key": pa.array(keys[some], pa.int64()), "shingles": pa.array([sets[i].tobytes() for i in some], pa.binary())})
+        shingler, seen = Shingler(words), set()
+        for _, texts in text_parts(batches):
+            sets = [shingler.shingles(texts[i]) for i in np.flatnonzero(passes(wanted.value, hashes(texts)))]
+            keys = hashes(sets)
+            new = first_seen(keys, sets, seen)
+            yield pa.record_batch({"key": pa.array(keys[new], pa.int64()), "shingles": pa.array([sets[i].tobytes() for i in new], pa.binary())})
 
-    return docs.mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"])
+    return docs.select("text").mapInArrow(fetch, "key long, shingles binary").dropDuplicates(["key"])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -186,29 +207,33 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     of_id = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        counts = np.zeros(COUNTERS, np.uint32)
-        for ids, sets, keys in text_sets(batches, words):
+        shingler, seen, counts = Shingler(words), set(), np.zeros(COUNTERS, np.uint32)
+        for part, texts in text_parts(batches):
+            sets = [shingler.shingles(t) for t in texts]
+            keys = hashes(sets)
             counts += np.bincount(np.concatenate(sets) % COUNTERS, minlength=COUNTERS).astype(np.uint32)
             maps: list[bytes | None] = [None] * len(sets)
+            fine = maps.copy()
             for i in first_seen(keys, sets, seen):
-                marks = np.zeros(BITMAP, bool)
-                marks[(sets[i] >> np.uint64(40)) % BITMAP] = True
-                maps[i] = np.packbits(marks).tobytes()
-            yield pa.record_batch({"doc_id": ids, "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.int64()),
-                                   "bitmap": pa.array(maps, pa.binary())})
+                maps[i] = bitmap(sets[i], BITMAP)
+                fine[i] = bitmap(sets[i], max(BITMAP, 1 << (FINE * len(sets[i]) - 1).bit_length()))
+            yield pa.record_batch({"doc_id": part.column(0), "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.int64()),
+                                   "text_key": pa.array(hashes(texts), pa.int64()), "bitmap": pa.array(maps, pa.binary()), "fine": pa.array(fine, pa.binary())})
         if counts.any():  # rows of their own, with a negative size
-            yield pa.record_batch({"doc_id": pa.nulls(BLOCKS, ids.type), "n": pa.array(range(-1, -BLOCKS - 1, -1), pa.int64()),
-                                   "key": pa.nulls(BLOCKS, pa.int64()), "bitmap": pa.array([c.tobytes() for c in counts.reshape(BLOCKS, -1)], pa.binary())})
+            yield pa.record_batch({"doc_id": pa.nulls(BLOCKS, part.column(0).type), "n": pa.array(range(-1, -BLOCKS - 1, -1), pa.int64()),
+                                   "key": pa.nulls(BLOCKS, pa.int64()), "text_key": pa.nulls(BLOCKS, pa.int64()),
+                                   "bitmap": pa.array([c.tobytes() for c in counts.reshape(BLOCKS, -1)], pa.binary()), "fine": pa.nulls(BLOCKS, pa.binary())})
 
-    described = settled(docs.mapInArrow(describe, f"doc_id {of_id}, n long, key long, bitmap binary"))
+    described = settled(docs.mapInArrow(describe, f"doc_id {of_id}, n long, key long, text_key long, bitmap binary, fine binary"))
     classes = spark.sparkContext.broadcast(frequency_classes(described))
     described = described.where("n >= 0")
-    known = described.where("bitmap IS NOT NULL").select("key", "n", "bitmap").dropDuplicates(["key"])
+    known = described.where("bitmap IS NOT NULL").select("key", "n", "text_key", "bitmap", "fine").dropDuplicates(["key"])
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, sets, keys in text_sets(batches, words):
+        shingler, seen = Shingler(words), set()
+        for _, texts in text_parts(batches):
+            sets = [shingler.shingles(t) for t in texts]
+            keys = hashes(sets)
             found, owners = [np.zeros(0, np.uint64)], []
             for i in first_seen(keys, sets, seen):
                 s = sets[i]
@@ -225,8 +250,12 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
                      .where("hub <> last").select("shingle", "key", "hub").distinct())
     hubs = shared.where("key <> hub").groupBy("key", "hub").count() \
         .groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
-    hubs = settled(within_bound(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b")), known, percent))
-    near = connected_components(verified(hubs, fetch_sets(hubs, docs, words), percent))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = settled(within_bound(pairs, known, percent))
+        return verified(pairs, fetch_sets(pairs, known, docs, words), percent)
+
+    near = connected_components(similar(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b"))))
 
     def meet(near: DataFrame, central: bool) -> DataFrame:
         grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
@@ -235,10 +264,8 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
         return settled(tile_pairs(grouped.join(between.select("shingle"), "shingle"), known, percent, central))
 
     as_edges = lambda near: near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    pairs = meet(near, True)
-    sets = settled(fetch_sets(pairs, docs, words))  # every set that has a candidate at all
-    near = settled(connected_components(verified(pairs, sets, percent).unionByName(as_edges(near))))
-    links = verified(meet(near, False), sets, percent).unionByName(as_edges(near))
+    near = settled(connected_components(similar(meet(near, True)).unionByName(as_edges(near))))
+    links = similar(meet(near, False)).unionByName(as_edges(near))
     final = connected_components(links).withColumnRenamed("node", "key")
     placed = described.select("doc_id", F.col("n").alias("n_shingles"), "key").join(final, "key", "left") \
         .withColumn("grp", F.coalesce("component", "key"))

@@ -16,14 +16,25 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Lets Spark delete the shuffle files of a query once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
     For results that several later steps read: they all see the same rows, and
-    losing an executor loses none of them.
+    losing an executor loses none of them. The shuffle files behind them are of
+    no more use and go at once, so a long job needs disk for one step at a time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a query takes the setting when it is made
+    finally:
+        conf.set(_CLEANUP, before)
 
 
 def byte_views(column: pa.Array) -> Iterator[np.ndarray]:
