@@ -23,8 +23,10 @@ from tenantflow.llm.tables import byte_views, hash_filter, passes, settled, tabl
 WORDS, PERCENT = 5, 75
 #: Counters of shingle frequency: 1 MB once they are reduced to their order of magnitude.
 COUNTERS, BLOCKS = 1 << 20, 64
-#: Bits of the bitmaps in tiles, and least bits for each shingle in those that grow with their sets.
-BITMAP, FINE = 1024, 4
+#: Least bits of a bitmap, and least bits for each shingle: in tiles, and for the pairs that they give.
+BITMAP, COARSE, FINE = 1024, 1, 4
+#: 64-bit numbers of bitmaps that a task compares at once.
+WORDS_AT_ONCE = 1 << 21
 #: Pairs that a task compares at once, and rows of candidates that make a task.
 PAIRS, TASK_ROWS = 200_000, 50_000
 ROWS = 500
@@ -43,8 +45,9 @@ def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield part, list(byte_views(part.column(part.num_columns - 1)))
 
 
-def bitmap(shingles: np.ndarray, bits: int) -> bytes:
-    """Marks of hashed shingles. One of twice the size folds into it, half onto half."""
+def bitmap(shingles: np.ndarray, each: int) -> bytes:
+    """Marks of hashed shingles, with ``each`` bits or more for every one. One of twice the size folds into it, half onto half."""
+    bits = max(BITMAP, 1 << (each * len(shingles) - 1).bit_length())
     marks = np.zeros(bits, bool)
     marks[(shingles >> np.uint64(20)) & np.uint64(bits - 1)] = True
     return np.packbits(marks).tobytes()
@@ -77,8 +80,25 @@ def most_common(n_a: np.ndarray, n_b: np.ndarray, bits_a: np.ndarray, bits_b: np
     return np.minimum(n_a - only_a, n_b - only_b)
 
 
-def bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITMAP // 64)
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap brought down to ``width`` 64-bit numbers."""
+    return bits if len(bits) == width else np.bitwise_or.reduce(bits.reshape(-1, width), axis=0)
+
+
+def pair_bounds(n: np.ndarray, bits: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Upper bound of what the sets ``a`` and ``b`` of each pair have in common, by bitmaps of any sizes."""
+    sizes = np.array([len(x) for x in bits], np.int64)
+    widths, most = np.minimum(sizes[a], sizes[b]), np.zeros(len(a), np.int64)
+    for width in np.unique(widths):
+        pairs = np.flatnonzero(widths == width)
+        sets = np.unique(np.concatenate([a[pairs], b[pairs]]))
+        alike = np.stack([folded(bits[i], width) for i in sets])
+        step = max(1, WORDS_AT_ONCE // int(width))
+        for at in range(0, len(pairs), step):
+            some = pairs[at:at + step]
+            x, y = (alike[np.searchsorted(sets, z[some])] for z in (a, b))
+            most[some] = most_common(n[a[some]], n[b[some]], x, y)
+    return most
 
 
 def within_bound(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
@@ -89,7 +109,7 @@ def within_bound(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             most = np.zeros(batch.num_rows, np.int64)
             for i, ends in enumerate(zip(batch.column(4), batch.column(5))):
                 x, y = (np.frombuffer(end.as_py(), np.uint64) for end in ends)
-                x, y = (np.bitwise_or.reduce(z.reshape(-1, min(len(x), len(y))), axis=0, keepdims=True) for z in (x, y))
+                x, y = (folded(z, min(len(x), len(y)))[None] for z in (x, y))
                 most[i] = most_common(n_a[i], n_b[i], x, y)[0]
             yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (n_a + n_b - most)))
 
@@ -163,7 +183,7 @@ def tile_pairs(rows: DataFrame, known: DataFrame, percent: int, central: bool) -
 
     def compare(part: pa.Table) -> pa.Table:
         tile, up, key, grp, n = (part[c].to_numpy() for c in ("tile", "up", "key", "grp", "n"))
-        bits = bitmaps(part["bitmap"])
+        bits = [np.frombuffer(x.as_py(), np.uint64) for x in part["bitmap"]]
         home = np.flatnonzero(up == 0)
         order = np.lexsort((n, tile))
         first, end = (np.searchsorted(tile[order], tile[home], side) for side in ("left", "right"))
@@ -175,7 +195,7 @@ def tile_pairs(rows: DataFrame, known: DataFrame, percent: int, central: bool) -
             b = order[np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first[at:to], many)]
             near = (grp[a] != grp[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])) & ((up[b] == 1) | (key[a] < key[b]))
             a, b = a[near], b[near]
-            most = most_common(n[a], n[b], bits[a], bits[b])
+            most = pair_bounds(n, bits, a, b)
             bound = 1000 * most // (n[a] + n[b] - most)
             near = 100 * most >= percent * (n[a] + n[b] - most)
             ends = np.sort(np.stack([key[a][near], key[b][near]]), axis=0)
@@ -215,8 +235,8 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
             maps: list[bytes | None] = [None] * len(sets)
             fine = maps.copy()
             for i in first_seen(keys, sets, seen):
-                maps[i] = bitmap(sets[i], BITMAP)
-                fine[i] = bitmap(sets[i], max(BITMAP, 1 << (FINE * len(sets[i]) - 1).bit_length()))
+                maps[i] = bitmap(sets[i], COARSE)
+                fine[i] = bitmap(sets[i], FINE)
             yield pa.record_batch({"doc_id": part.column(0), "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.int64()),
                                    "text_key": pa.array(hashes(texts), pa.int64()), "bitmap": pa.array(maps, pa.binary()), "fine": pa.array(fine, pa.binary())})
         if counts.any():  # rows of their own, with a negative size
