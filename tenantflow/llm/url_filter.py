@@ -16,6 +16,8 @@ from tenantflow.llm.tables import table
 #: Host, path and verdict. A rule holds for the host and its subdomains.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+#: Query parameters that tell where a visitor came from.
+CAMPAIGN = r"(^|&)(utm_[a-z]+|gclid|fbclid)=[^&]*"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,9 +46,10 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Equivalences ``a``, ``b`` between URLs: redirects and canonical addresses.
 
     The markup names them by a refresh redirect or a canonical link, in full or
-    relative to the page. Besides, a query, fragment, closing slash or ``.html``
-    ending, scheme and ``www.`` or ``m.`` host name don't change the page, so
-    each URL, of a page or named by one, is tied to its address without them.
+    relative to the page. Besides, a fragment, closing slash or ``.html``
+    ending, scheme, ``www.`` or ``m.`` host name and the parameters of
+    advertising campaigns don't change the page, so each URL, of a page or named
+    by one, is tied to its address without them. Any other query names a page of its own.
     That address has no scheme: it only joins URLs and fits no rule itself.
     """
     tag = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
@@ -57,7 +60,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     named = pages.select(F.col("url").alias("a"), F.explode(F.array(canonical, redirect)).alias("b"), "html").where("b <> ''") \
         .select("a", base.alias("base"), "b").mapInArrow(resolved, "a string, b string").where(F.instr("b", "://") > 0)
     host, path = host_and_path(F.col("a"))
-    plain = F.concat(F.lit("//"), F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/|\.html?|/index\.html?)$", ""))
+    query = F.regexp_replace(F.regexp_extract("a", r"^[^?#]*\?([^#]*)", 1), CAMPAIGN, "")
+    plain = F.concat(F.lit("//"), F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/|\.html?|/index\.html?)$", ""),
+                     F.regexp_replace(query, r"^&*(?=.)", "?"))
     urls = pages.select(F.col("url").alias("a")).unionByName(named.select(F.col("b").alias("a")))
     return named.unionByName(urls.select("a", plain.alias("b")))
 

@@ -106,10 +106,19 @@ def test_blocks_of_addresses_that_are_no_pages_reach_their_aliases(spark):
     page = lambda target: f'<link rel="canonical" href="{target}">'
     move = lambda target: f'<meta http-equiv="refresh" content="0; url={target}">'
     rows = [(1, "http://a.com/1", page("http://x.net/a")), (2, "http://b.com/2", move("http://x.net/b")),
-            (3, "http://c.com/3", page("https://WWW.D.com/4/?q=1")), (4, "http://d.com/4", move("//x.net/c")),
+            (3, "http://c.com/3", page("https://WWW.D.com/4/?utm_source=q")), (4, "http://d.com/4", move("//x.net/c")),
             (5, "http://e.com/p/5", page("../6")), (6, "http://e.com/6.html", move("http://x.net/d")),
             (7, "http://f.com/7", '<base href="http://x.net/">' + page("e")), (8, "http://g.com/8", page("http://[") + move("mailto:a")),
             (9, "http://h.com/9", page("http://x.net/f") + move("http://i.org/fr/9")), (10, "http://j.com/10", page("/11"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: (r.rule, r.verdict, r.inherited) for r in url_filter.judge_urls(pages, url_filter.page_links(pages)).collect()}
     assert found == {i: (None, "block", "block") for i in range(1, 8)} | {8: (None, "allow", None), 9: (None, "allow", "allow"), 10: (None, "allow", None)}
+
+
+def test_a_block_stays_with_the_page_that_names_it(spark):
+    named = '<link rel="canonical" href="http://x.net/a">'
+    rows = [(1, "http://site.com/watch?v=1", named), (2, "http://site.com/watch?v=2", None), (3, "http://site.com/watch", ""),
+            (4, "https://www.site.com/watch/?v=1#t", None), (5, "http://site.com/watch?utm_source=mail&v=1&gclid=7", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.page_links(pages)).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
