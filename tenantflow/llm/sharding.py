@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tenantflow.llm.tables import settled, table
 from tenantflow.operators.ranking import sequence_number
 
+#: Groups that a task partitions at once; they take about 75 MB.
+BLOCK = 100_000
+
 
 def difference(parts: list[list[int]]) -> tuple[list[list[int]], list[int]]:
     """Combine partial partitions into one; each part lists the size of each of its bins.
@@ -49,37 +52,43 @@ def difference(parts: list[list[int]]) -> tuple[list[list[int]], list[int]]:
     return final[:len(parts)], sizes[-1]
 
 
-def assign_shards(groups: DataFrame, shards: int) -> DataFrame:
+def blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of ``most`` rows; the last may have fewer."""
+    held, n = [], 0
+    for batch in batches:
+        while n + batch.num_rows >= most:
+            yield pa.Table.from_batches([*held, batch.slice(0, most - n)])
+            batch, held, n = batch.slice(most - n), [], 0
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def assign_shards(groups: DataFrame, shards: int, block: int = BLOCK) -> DataFrame:
     """Put each group of ``groups`` (``grp`` long, ``size`` long) into a shard: ``grp``, ``shard``.
 
-    Every task partitions its own groups. Each task's result is then one
-    partial partition of ``shards`` sizes; only those are combined on the
-    driver, one row for each shuffle partition.
+    Every task partitions its own groups, at most ``block`` at once, whatever
+    the size of its partition. The result is one partial partition of
+    ``shards`` sizes for each block; only those are combined on the driver.
     """
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-        rows.sort(key=lambda r: (-r[1], r[0]))
-        bins, _ = difference([[size] + [0] * (shards - 1) for _, size in rows])
-        task = TaskContext.get().partitionId()
-        for at in range(0, len(rows), 50_000):
-            part = rows[at:at + 50_000]
-            yield pa.record_batch({"grp": pa.array([r[0] for r in part], pa.int64()),
-                                   "size": pa.array([r[1] for r in part], pa.int64()),
-                                   "task": pa.array([task] * len(part), pa.int32()),
-                                   "bin": pa.array([b[0] for b in bins[at:at + 50_000]], pa.int32())})
-
-    placed = settled(groups.select("grp", "size").repartition(tasks, "grp")
-                     .mapInArrow(local, "grp long, size long, task int, bin int"))
+        for number, part in enumerate(blocks(batches, block)):
+            part = part.sort_by([("size", "descending"), ("grp", "ascending")]).combine_chunks()
+            bins, _ = difference([[size] + [0] * (shards - 1) for size in part["size"].to_pylist()])
+            task = pa.array([TaskContext.get().partitionId() << 32 | number] * len(bins), pa.int64())
+            yield from part.append_column("task", task).append_column("bin", pa.array([b[0] for b in bins], pa.int32())).to_batches()
+
+    placed = settled(groups.select("grp", "size").mapInArrow(local, "grp long, size long, task long, bin int"))
     sums: dict[int, list[int]] = {}
     for r in placed.groupBy("task", "bin").agg(F.sum("size").alias("size")).collect():
         sums.setdefault(r.task, [0] * shards)[r.bin] = r.size
     order = sorted(sums)
     final, _ = difference([sums[t] for t in order])
     shard_of = groups.sparkSession.createDataFrame(
-        [(t, b, s) for t, bins in zip(order, final) for b, s in enumerate(bins)], "task int, bin int, shard int")
-    return placed.join(F.broadcast(shard_of), ["task", "bin"]).select("grp", "shard")
+        [(t, b, s) for t, bins in zip(order, final) for b, s in enumerate(bins)], "task long, bin int, shard int")
+    return placed.join(shard_of, ["task", "bin"]).select("grp", "shard")
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:

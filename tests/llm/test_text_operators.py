@@ -5,7 +5,9 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -136,3 +138,22 @@ def test_shards_keep_equal_texts_together(docs):
         assert sorted(r.slot for r in found if r.shard == s) == list(range(sum(r.shard == s for r in found)))
     bins, sums = sharding.difference([[s, 0, 0] for s in (8, 7, 6, 5, 4, 3, 3)])
     assert sorted(sums) == [12, 12, 12] and len(bins) == 7
+
+
+def test_shards_stay_balanced_when_a_task_works_in_blocks(spark):
+    groups = spark.range(5000).selectExpr("id AS grp", "1 + id * id % 1009 AS size").coalesce(2)
+    found = sharding.assign_shards(groups, 7, block=300).join(groups, "grp").groupBy("shard").agg(F.sum("size").alias("size"), F.count("grp").alias("n")).collect()
+    assert len(found) == 7 and sum(r.n for r in found) == 5000
+    assert max(r.size for r in found) - min(r.size for r in found) <= 1009
+    batches = [pa.record_batch({"x": list(range(n))}) for n in (0, 5, 1, 7, 0)]
+    assert [len(b) for b in sharding.blocks(iter(batches), 4)] == [4, 4, 4, 1] and list(sharding.blocks(iter([]), 4)) == []
+
+
+def test_similar_long_texts_pass_bitmaps_of_different_sizes(spark):
+    def text(first, n):
+        return " ".join(f"w{i}" for i in range(first, first + n))
+
+    # Sets of 4,092 and 4,100 shingles have bitmaps of 16,384 and 32,768 bits.
+    rows = [(1, text(0, 4096)), (2, text(0, 4104)), (3, text(1000, 4096)), (4, text(20_000, 4104))]
+    found = {r.doc_id: r.component_id for r in ngram_join.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4}
