@@ -22,7 +22,9 @@ from tenantflow.plans.store import shard_of
 from tenantflow.profiles import REVIEW_COLUMNS, REVIEW_STORED, SENSOR_STORED, load_profiles
 from tenantflow.profiles import tenant_transform as reshape
 from tenantflow.sources.topics import topic_scan_batch as scan_topic
+from tenantflow.sources.topics import topic_stream
 from tenantflow.streaming import jobs as stream_jobs
+from tenantflow.streaming import silences
 from tenantflow.streaming.ingest import run_stream_ingest, stored_stream_rows
 from tenantflow.streaming.sinks import read_table_or_empty, run_folder
 from tenantflow.sources.tables import Tables
@@ -484,6 +486,13 @@ def periodic_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.periodic_report_stream(spark, folder)
 
 
+def stream_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of hours in which a tenant's stream had no message, as a stream job knows them once caught up."""
+    root = run_folder(spark, "silences", folder)
+    silences.watch_silences(topic_stream(spark, folder), Tables(spark, folder).tenant_profiles, root)
+    return silences.read_silences(spark, root)
+
+
 def topic_scan_batch(spark: SparkSession, folder: str, topic: str = "batch-topic-2",
                      start: dict | None = None, end: dict | None = None) -> DataFrame:
     """One topic read as a bounded table, within optional offset bounds."""

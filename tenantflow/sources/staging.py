@@ -20,14 +20,6 @@ from tenantflow.profiles import KIND_COLUMNS, SENSOR_HEADER_ALIASES
 from tenantflow.sources.csv_files import CSV_OPTIONS
 
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
 def _listing(files: DataFrame) -> DataFrame:
     head = F.when(F.col("length") > 0, F.substring_index(F.col("content").cast("string"), "\n", 1))
     return files.select(
@@ -62,12 +54,11 @@ def list_staged_files(spark: SparkSession, staging_dir: str, whole: int = WHOLE_
     return _listing(files.filter(F.col("length") <= whole)).unionByName(large.join(lines, "_path", "left").drop("_path"))
 
 
-def stream_staged_files(spark: SparkSession, staging_dir: str, max_files: int | None = None) -> DataFrame:
-    """New files arriving directly in ``staging_dir``, as a stream of listing rows."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return _listing(reader.load(staging_dir))
+def list_waiting_files(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """File versions that lie directly in ``staging_dir`` now; no file is opened."""
+    return spark.read.format("binaryFile").load(staging_dir).select(
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"), "path",
+        F.col("modificationTime").alias("modification_time"), "length")
 
 
 def _column_names(head: str, kind: str) -> list[str]:

@@ -126,22 +126,27 @@ def periodic_report_stream(spark: SparkSession, folder: str, root: str | None =
         .withColumn("rate", F.col("messages") / F.lit(period_seconds(period)))
 
 
-def discover_staging_folder(spark: SparkSession, staging_dir: str, root: str,
-                            max_files: int | None = None, available_now: bool = True):
+def discover_staging_folder(spark: SparkSession, staging_dir: str, root: str, available_now: bool = True,
+                            interval: str = "5 seconds"):
     """Discover new file versions arriving in a real staging folder, with the durable ledger.
 
-    Uses the binaryFile stream source over the folder (new files only, no
-    recursion into archive folders); each version gets the next sequence
-    number in arrival order. Returns the ledger, or the running query when
-    ``available_now`` is false.
+    Spark's file streams take a path only once and so miss an upload that
+    replaces another. Here the folder is listed anew each time (archive folders
+    below it excluded, no file is opened), and every version that the ledger
+    lacks gets the next sequence number. A stop at any point is harmless: what
+    the ledger holds is never numbered again. Returns the ledger, or the running
+    query, which lists the folder at each ``interval``, when ``available_now`` is false.
     """
-    from tenantflow.sources.staging import stream_staged_files
+    from tenantflow.sources.staging import list_waiting_files
     ledger = os.path.join(root, "ledger")
-    writer = stream_staged_files(spark, staging_dir, max_files).writeStream \
-        .foreachBatch(DiscoveryLedger(ledger)) \
-        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+
+    def look(session: SparkSession) -> None:
+        last = read_table_or_empty(session, ledger, LEDGER_SCHEMA).agg(F.max("batch_id")).first()[0]
+        DiscoveryLedger(ledger)(list_waiting_files(session, staging_dir), 0 if last is None else last + 1)
+
     if not available_now:
-        return writer.trigger(processingTime="5 seconds").start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+        return spark.readStream.format("rate").load().writeStream.foreachBatch(lambda tick, _: look(tick.sparkSession)) \
+            .option("checkpointLocation", os.path.join(root, "_clock")).trigger(processingTime=interval).start()
+    look(spark)
     return read_table_or_empty(spark, ledger, LEDGER_SCHEMA) \
         .select("file_id", "path", "modification_time", "length", "seq")

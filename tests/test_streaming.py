@@ -153,6 +153,12 @@ def test_discover_real_staging_folder(spark, tmp_path):
     second = stream_jobs.discover_staging_folder(spark, str(staging), root).collect()
     assert sorted(r["seq"] for r in second) == [1, 2, 3]
     assert [r["path"].rsplit("/", 1)[1] for r in second if r["seq"] == 3] == ["reviews_2.csv"]
+    (staging / "processed").mkdir()
+    (staging / "processed" / "old.csv").write_text("listing_id,id\n")
+    (staging / "reviews_1.csv").write_text("listing_id,id\n1,2\n5,6\n")   # the same path again, corrected
+    for _ in range(2):
+        third = stream_jobs.discover_staging_folder(spark, str(staging), root).collect()
+        assert sorted((r["seq"], r["path"].rsplit("/", 1)[1]) for r in third)[2:] == [(3, "reviews_2.csv"), (4, "reviews_1.csv")]
 
 
 def test_running_ingest_stops_cleanly(spark, odd, tmp_path):
