@@ -107,6 +107,51 @@ def test_passages_on_short_lines_go_whole_whatever_stands_around_them(spark):
     assert found == left | {900: "\n".join(equal.split("\n")[:2])}
 
 
+def _without_repeats(texts):
+    """The same rule in plain Python: all shortest runs by their text, without hashes or chunks."""
+    places = {}
+    for doc, text in sorted(texts.items()):
+        lines = text.split("\n")
+        enough = lambda a, b: sum(len(x.split()) for x in lines[a:b]) >= 20 and sum(bool(x.split()) for x in lines[a:b]) >= 2
+        n, runs = len(lines), set()
+        for i in range(n):
+            runs |= {(i, b) for b in range(i + 1, n + 1) if enough(i, b) and not enough(i, b - 1)}
+            runs |= {(a, i + 1) for a in range(i + 1) if enough(a, i + 1) and not enough(a + 1, i + 1)}
+            runs |= {(i, i + 1)} if len(lines[i].split()) >= 50 else set()
+        for a, b in runs:
+            places.setdefault("\n".join(lines[a:b]), []).append((doc, a, b))
+    gone = set()
+    for (kept, *others) in map(sorted, places.values()):
+        for doc, a, b in others:
+            gone |= {(doc, i) for i in range(max(a, kept[2]) if doc == kept[0] else a, b)}
+    return {doc: "\n".join(x for i, x in enumerate(text.split("\n")) if (doc, i) not in gone) for doc, text in texts.items()}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    random, texts = np.random.default_rng(5), {}
+    for doc in range(400):
+        most = random.choice([2, 3, 5, 12, 60])
+        lines = [" ".join(random.choice(WORDS, random.integers(0, most + 1))) for _ in range(random.integers(1, 30))]
+        if doc % 3 and doc > 9:                                        # a part of an earlier text, anywhere in this one
+            other = texts[random.integers(0, doc)].split("\n")
+            a, at = random.integers(0, len(other)), random.integers(0, len(lines) + 1)
+            lines[at:at] = other[a:a + random.integers(1, 20)]
+        texts[doc] = "\n".join(lines)
+    want = _without_repeats(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs).collect()} == want != texts
+
+
+def test_lines_that_share_a_hash_are_told_apart():
+    lines = [" ".join(WORDS[i:i + 12]) for i in (0, 1, 2, 3)]
+    texts = pa.array(["\n".join(lines[:2]), "\n".join(lines[2:])])
+    part, block = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["doc_id", "text"]), line_dedup.Lines(texts)
+    block.hashes[:] = 7                                                # as if all four lines had the same hash
+    every, none = np.full(1 << 19, 0xFFFFFFFF, np.uint32), np.zeros(1 << 19, np.uint32)
+    assert len(set(line_dedup.run_rows(part, block, every, none).column("run").to_pylist())) == 1
+    assert len(set(line_dedup.run_rows(part, block, every, every).column("run").to_pylist())) == 2
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, "w " * (i % 9 + 1), "abc"[i % 3] if i % 50 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
