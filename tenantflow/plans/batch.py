@@ -259,8 +259,8 @@ def ingest_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: D
     from tenantflow.sources.staging import list_staged_files, read_staged_records
     listing = list_staged_files(spark, staging_dir).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
-    reviews = read_staged_records(spark, accepted, "reviews")
-    sensors = read_staged_records(spark, accepted, "sensors")
+    reviews = read_staged_records(spark, staging_dir, accepted, "reviews")
+    sensors = read_staged_records(spark, staging_dir, accepted, "sensors")
     try:
         return ingest_staged_files(spark, listing, profiles_raw, reviews, sensors, root, shards,
                                    archive=archive)
@@ -328,8 +328,8 @@ def feed_staging_folder(spark: SparkSession, staging_dir: str, profiles_raw: Dat
     listing = list_staged_files(spark, staging_dir).persist()
     accepted = admission.accepted_files(listing, profiles_raw)
     try:
-        return feed_stream_topics(spark, listing, profiles_raw, read_staged_records(spark, accepted, "reviews"),
-                                  read_staged_records(spark, accepted, "sensors"), root, archive=archive)
+        return feed_stream_topics(spark, listing, profiles_raw, read_staged_records(spark, staging_dir, accepted, "reviews"),
+                                  read_staged_records(spark, staging_dir, accepted, "sensors"), root, archive=archive)
     finally:
         listing.unpersist()
 

@@ -60,7 +60,7 @@ class Waiting:
         from tenantflow.sources.staging import list_staged_files, read_staged_records
         listing = list_staged_files(messages_df.sparkSession, staging_dir)
         accepted = admission.accepted_files(listing, profiles_raw)
-        return cls(listing, {kind: read_staged_records(messages_df.sparkSession, accepted, kind) for kind in KIND_STORED}, messages_df)
+        return cls(listing, {kind: read_staged_records(messages_df.sparkSession, staging_dir, accepted, kind) for kind in KIND_STORED}, messages_df)
 
 
 class Store(Protocol):

@@ -2,15 +2,13 @@
 
 The listing has the layout the admission operators expect (file_id, path,
 modification_time, length, head); ``file_id`` is a hash of the file version
-(path, time, length), so a replaced upload gets a new id. Records are read
-per header variant, each with its own all-string schema, so a trailing extra
-column keeps its values and a reordered header never shifts them.
+(path, time, length), so a replaced upload gets a new id. Records get their
+columns from the header of their own file, so a trailing extra column keeps its
+values and a reordered header never shifts them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +34,11 @@ def _same_path(path) -> Column:
     return F.regexp_replace(path, "^file:/+", "/")
 
 
+def _scanned_path() -> Column:
+    """The path of a row's file as :func:`_same_path` writes it; Spark gives it as a URL, in which ``+`` is no space."""
+    return _same_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
 def list_staged_files(spark: SparkSession, staging_dir: str, whole: int = WHOLE_FILE) -> DataFrame:
     """One row per file below ``staging_dir`` (archive subfolders included), with its first line.
 
@@ -45,7 +48,7 @@ def list_staged_files(spark: SparkSession, staging_dir: str, whole: int = WHOLE_
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(staging_dir)
     lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(staging_dir) \
         .filter(F.col("_metadata.file_size") > whole) \
-        .select("value", _same_path(F.col("_metadata.file_path")).alias("_path"),
+        .select("value", _scanned_path().alias("_path"),
                 F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at")) \
         .groupBy("_path").agg(F.min_by("value", "at").alias("head"))
     large = files.filter(F.col("length") > whole).select(
@@ -61,49 +64,38 @@ def list_waiting_files(spark: SparkSession, staging_dir: str) -> DataFrame:
         F.col("modificationTime").alias("modification_time"), "length")
 
 
-def _column_names(head: str, kind: str) -> list[str]:
-    """The record's own columns by name; any others, and repeated names, as extra_0, extra_1, ..."""
-    names: list[str] = []
-    for at, name in enumerate(head.rstrip("\r").split(",")):
-        name = SENSOR_HEADER_ALIASES.get(name, name)
-        names.append(name if name in KIND_COLUMNS[kind] and name not in names else f"extra_{at}")
-    return names
+def _placed(names: Column, values: Column, kind: str) -> list[Column]:
+    """The columns of ``kind`` by their place in the file's header, and ``extra`` for all others.
+
+    A record is complete only if its extra columns hold a value too, so one
+    missing value empties ``extra``. A repeated name counts as extra.
+    """
+    known = F.array(*[F.lit(c) for c in KIND_COLUMNS[kind]])
+    others = F.filter(F.arrays_zip(F.sequence(F.lit(1), F.size(names)).alias("at"), names.alias("name")),
+                      lambda x: ~F.array_contains(known, x["name"]) | (F.array_position(names, x["name"]) != x["at"]))
+    extras = F.transform(others, lambda x: F.get(values, x["at"] - 1))
+    return [*[F.get(values, (F.array_position(names, F.lit(c)) - 1).cast("int")).alias(c) for c in KIND_COLUMNS[kind]],
+            F.when(~F.exists(extras, is_missing), F.get(extras, F.lit(0))).alias("extra")]
 
 
-def read_staged_records(spark: SparkSession, accepted: DataFrame, kind: str) -> DataFrame:
-    """CSV records of the accepted files of ``kind``, with file_id and line_no.
+def read_staged_records(spark: SparkSession, staging_dir: str, accepted: DataFrame, kind: str) -> DataFrame:
+    """CSV records of the accepted files of ``kind`` in ``staging_dir``, with file_id and line_no.
 
-    The distinct header lines (a handful of variants) and the file paths are
-    read on the driver to plan the scans, as any file read does; the records
-    themselves are only read by the executors.
+    One scan reads the files of every header by position, and each file's own
+    header, joined by its path, names the columns. Only the width of the widest
+    header and the size of the largest accepted file reach the driver; larger
+    files aren't opened.
     """
-    files = accepted.filter(F.col("kind") == kind).select("file_id", "path", "head")
-    cols = list(KIND_COLUMNS[kind])
-    out = None
-    for row in files.select("head").distinct().collect():
-        names = _column_names(row["head"], kind)
-        paths = [r["path"] for r in files.filter(F.col("head") == row["head"]).select("path").collect()]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths) \
-            .withColumn("_file", F.col("_metadata.file_name")) \
-            .withColumn("_dir", F.regexp_extract(F.col("_metadata.file_path"), r"^(?:file:)?/*(.*)/[^/]*$", 1)) \
-            .withColumn("_seq", F.monotonically_increasing_id())
-        # A record is complete only if all its extra columns hold a value, so one missing value empties ``extra``.
-        extras = [F.col(n) for n in names if n.startswith("extra_")]
-        missing = reduce(lambda a, b: a | b, [is_missing(c) for c in extras], F.lit(False))
-        df = df.withColumn("extra", F.when(~missing, extras[0] if extras else F.lit(None)).cast("string"))
-        for c in cols:
-            if c not in df.columns:
-                df = df.withColumn(c, F.lit(None).cast("string"))
-        keys = files.filter(F.col("head") == row["head"]).select(
-            "file_id", F.substring_index("path", "/", -1).alias("_file"),
-            F.regexp_extract("path", r"^(?:file:)?/*(.*)/[^/]*$", 1).alias("_dir"))
-        df = df.join(keys, ["_file", "_dir"])
-        w = Window.partitionBy("file_id").orderBy("_seq")
-        part = df.withColumn("line_no", F.row_number().over(w).cast("bigint")) \
-            .select("file_id", "line_no", *cols, "extra")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = "file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in cols) + ", extra string"
-        return spark.createDataFrame([], schema)
-    return out
+    files = accepted.filter(F.col("kind") == kind) \
+        .select("file_id", _same_path(F.col("path")).alias("_path"), "length", F.split(F.rtrim("head", F.lit("\r")), ",").alias("_names"))
+    for name, meant in SENSOR_HEADER_ALIASES.items():
+        files = files.withColumn("_names", F.transform("_names", lambda x: F.when(x == name, meant).otherwise(x)))
+    width, largest = files.agg(F.max(F.size("_names")), F.max("length")).first()
+    places = [f"_{i}" for i in range(width or 1)]
+    rows = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in places])) \
+        .options(**CSV_OPTIONS, pathGlobFilter="*.csv").csv(staging_dir) \
+        .filter(F.col("_metadata.file_size") <= (largest or 0)) \
+        .select(F.array(*places).alias("_values"), _scanned_path().alias("_path"), F.monotonically_increasing_id().alias("_seq"))
+    order = Window.partitionBy("file_id").orderBy("_seq")
+    return rows.join(files, "_path").withColumn("line_no", F.row_number().over(order).cast("bigint")) \
+        .select("file_id", "line_no", *_placed(F.col("_names"), F.col("_values"), kind))

@@ -342,3 +342,21 @@ def test_replay_stores_relaxed_records_once(spark, odd, tmp_path, monkeypatch):
         replay.replay_quarantine(spark, rows_of, t.tenant_profiles, root, relaxed)
     assert found() == expected(relaxed)
     assert len(expected(relaxed)) > len(expected(None)) > stored.complete_all(t).count()
+
+
+def test_one_scan_reads_files_of_every_header(spark, tmp_path):
+    from tenantflow.sources.staging import list_staged_files, read_staged_records
+    # Made-up uploads: columns in another order, extra and repeated ones, odd file names, a line break in a field.
+    texts = {"a b+c%20.csv": "reviewer_id,id,listing_id\r\n3,2,1\r\n6,5\r\n", "wide.csv": "id,x,id,y\n1,2,3,4\n5,NA,6,7\n",
+             "break.csv": 'id,comments\n1,"two\nlines, and ""more"""\n2,\n', "other.csv": "id\n9\n", "large.csv": "id\n" + "8\n" * 99, "empty.csv": "id\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    name = F.substring_index("path", "/", -1)
+    files = list_staged_files(spark, str(tmp_path), 50).withColumn("name", name).withColumn("kind", F.lit("reviews"))
+    found = read_staged_records(spark, str(tmp_path), files.where(~name.isin("other.csv", "large.csv")), "reviews").join(files, "file_id")
+    rows = {(r["name"], r["line_no"]): tuple(r[c] for c in ("listing_id", "id", "reviewer_id", "comments", "extra")) for r in found.collect()}
+    assert rows == {("a b+c%20.csv", 1): ("1", "2", "3", None, None), ("a b+c%20.csv", 2): (None, "5", "6", None, None),
+                    ("wide.csv", 1): (None, "1", None, None, "2"), ("wide.csv", 2): (None, "5", None, None, None),
+                    ("break.csv", 1): (None, "1", None, 'two\nlines, and "more"', None), ("break.csv", 2): (None, "2", None, None, None)}
+    assert files.where("name = 'large.csv'").first()["head"] == "id"
+    assert read_staged_records(spark, str(tmp_path), files.limit(0), "reviews").collect() == []
