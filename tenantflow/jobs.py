@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.functions.text import run_stamp as stamp_of
-from tenantflow.operators import admission, analytics, merged, messages, outcomes, quality, records, runlog
+from tenantflow.operators import admission, analytics, batteries, merged, messages, outcomes, quality, records, runlog
 from tenantflow.plans import compaction, platform, stored
 from tenantflow.plans.batch import RUN_LOG_SCHEMA, ingest_staged_files, publish_all, publish_messages
 from tenantflow.plans.replay import quarantine_replay as replay
@@ -379,6 +379,11 @@ def device_outages(spark: SparkSession, folder: str, gap: int = 3600) -> DataFra
     return merged.device_outages(stored.sensor_readings(Tables(spark, folder)), gap)
 
 
+def battery_forecast(spark: SparkSession, folder: str, low: int = batteries.LOW) -> DataFrame:
+    """When each tag's battery reaches ``low`` millivolts, so that it is changed in time."""
+    return batteries.battery_forecast(stored.battery_readings(Tables(spark, folder)), low)
+
+
 # --- quality -------------------------------------------------------------------
 
 def quality_flags(spark: SparkSession, folder: str, minimum: float = 1.0) -> DataFrame:

@@ -43,14 +43,15 @@ def current_reviews(states: DataFrame) -> DataFrame:
                                        "updated_at", "versions")
 
 
-def _upper_ascii(c: Column) -> Column:
+def upper_ascii(c: Column) -> Column:
+    """``c`` with a to z as capitals and all else as it is."""
     return F.translate(c, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def _timed(readings: DataFrame) -> DataFrame:
     """Readings with a real time, as ``at``, and the device in upper case."""
     return readings.withColumn("at", parse_iso_micros(F.col("time"))).filter(F.col("at").isNotNull()) \
-        .withColumn("dev_id", _upper_ascii(F.col("dev_id")))
+        .withColumn("dev_id", upper_ascii(F.col("dev_id")))
 
 
 def sensor_climate_hourly(readings: DataFrame) -> DataFrame:

@@ -345,11 +345,11 @@ def _fields_sql(fields) -> str:
     return ", ".join(f"json_extract_string(decode(m.value), '$.{f}') AS {f}" for f in fields)
 
 
-def parsed_sql(kind: str, mode: str | None = None) -> str:
+def parsed_sql(kind: str, mode: str | None = None, fields: tuple[str, ...] | None = None) -> str:
     """DuckDB SQL of well-formed messages of ``kind`` (and ``mode``) with their fields."""
     mode_filter = f" AND r.mode = '{mode}'" if mode else ""
     return (f"SELECT r.tenant, r.mode, m.topic, m.\"partition\", m.\"offset\", m.\"timestamp\", m.value, "
-            f"{_fields_sql(MESSAGE_FIELDS[kind])} FROM topic_messages m JOIN ({ROUTES_SQL}) r USING (topic) "
+            f"{_fields_sql(fields or MESSAGE_FIELDS[kind])} FROM topic_messages m JOIN ({ROUTES_SQL}) r USING (topic) "
             f"WHERE r.kind = '{kind}'{mode_filter} AND {_WELL_FORMED}")
 
 

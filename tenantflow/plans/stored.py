@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantflow.functions.json import parse_message
 from tenantflow.operators import admission, messages, records
-from tenantflow.profiles import KIND_STORED, REVIEW_STORED, SENSOR_STORED, tenant_transform, topic_routes
+from tenantflow.profiles import BATTERY_FIELDS, KIND_STORED, REVIEW_STORED, SENSOR_STORED, tenant_transform, topic_routes
 from tenantflow.sources.tables import Tables
 
 
@@ -125,6 +126,18 @@ def sensor_readings(t: Tables) -> DataFrame:
         .unionByName(stream_stored(t, "sensors").select(cols))
 
 
+def battery_readings(t: Tables) -> DataFrame:
+    """Time, battery and device of every sensor record of accepted files and every well-formed message.
+
+    Incomplete records and messages over quota count too: a voltage holds whatever else is missing.
+    """
+    files = accepted(t).filter("kind = 'sensors'").select("file_id", "tenant")
+    sent = messages.routed_messages(t.topic_messages, t.tenant_profiles, "sensors") \
+        .select("tenant", parse_message(messages.decode_payload(F.col("value")), BATTERY_FIELDS).alias("data"))
+    return t.sensor_rows.join(files, "file_id").select("tenant", *BATTERY_FIELDS) \
+        .unionByName(sent.select("tenant", *[F.col("data")[f].alias(f) for f in BATTERY_FIELDS]))
+
+
 # Equivalent SQL (DuckDB), used by the tests, for the stored-row plans and the reports built on them.
 def _sql():
     from tenantflow.operators.admission import ADMIT_FILES_SQL

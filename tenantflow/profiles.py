@@ -26,6 +26,9 @@ REVIEW_MESSAGE_FIELDS = REVIEW_COLUMNS
 SENSOR_MESSAGE_FIELDS = ("time", "readable_time", "acceleration", "acceleration_x",
                          "acceleration_y", "humidity", "pressure", "temperature", "dev_id")
 
+# Fields that tell a tag's voltage; they aren't stored.
+BATTERY_FIELDS = ("time", "battery", "dev_id")
+
 # Stored columns of each kind, in order.
 REVIEW_STORED = ("listing_id_id_reviewer_id", "date", "reviewer_name", "comments")
 SENSOR_STORED = ("time", "acceleration", "acceleration_x", "acceleration_y", "humidity",

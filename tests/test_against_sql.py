@@ -8,7 +8,7 @@ import pytest
 
 from tenantflow import jobs
 from tenantflow.functions import text
-from tenantflow.operators import admission, analytics, merged, messages, outcomes, quality, records, runlog
+from tenantflow.operators import admission, analytics, batteries, merged, messages, outcomes, quality, records, runlog
 from tenantflow.plans import replay, stored
 from tenantflow import profiles
 from tests.compare import diff, duck
@@ -77,6 +77,7 @@ CASES = {
     "current_reviews": merged.CURRENT_REVIEWS_SQL,
     "sensor_climate_hourly": merged.SENSOR_CLIMATE_HOURLY_SQL,
     "device_outages": merged.DEVICE_OUTAGES_SQL,
+    "battery_forecast": batteries.BATTERY_FORECAST_SQL,
     "stream_late_drops": messages.STREAM_LATE_DROPS_SQL,
     "topic_offset_audit": messages.TOPIC_OFFSET_AUDIT_SQL,
 }

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tenantflow.operators import merged, messages
+from tenantflow.operators import batteries, merged, messages
 from tenantflow.plans import reviews
 
 DAY = dt.datetime(2024, 3, 1)
@@ -42,3 +42,15 @@ def test_a_longer_delay_never_drops_more(spark, odd):
         assert dropped >= later[0] >= later[1]
         assert needed >= 7200 * 1_000_000 or later[1] == 0
     assert sum(d for d, _ in by_delay[0].values()) > sum(d for d, _ in by_delay[2].values())
+
+
+def test_batteries_fall_to_the_limit_on_a_line(spark):
+    day = 86_400_000
+    def read(dev, *points):
+        return [("t", str(1_700_000_000_000 + at * day), str(mv), dev) for at, mv in points]
+    rows = [*read("aa", (0, 3000), (1, 2900)), *read("AA", (1, 2900), (2, 2800)), *read("flat", (0, 2700), (1, 2700), (2, 2700)), *read("one", (0, 2700)),
+            *read("done", (0, 2600), (2, 2400)), *read("NaN", (0, 1)), *read(None, (0, 1)), ("t", "170000000000", "2000", "aa"), ("t", None, "2000", "aa"),
+            ("t", "1700000000000", "-1", "aa"), ("t", "1700000000000", "2.5", "aa"), ("t", "1700000000000\n", "2500", "aa")]
+    found = {r.dev_id: (r.readings, r.mv_per_day and round(r.mv_per_day, 6), r.days_left and round(r.days_left, 6))
+             for r in batteries.battery_forecast(spark.createDataFrame(rows, "tenant string, time string, battery string, dev_id string")).collect()}
+    assert found == {"AA": (3, -100, 3), "FLAT": (3, 0, None), "ONE": (1, None, None), "DONE": (2, -100, -1)}
