@@ -102,6 +102,22 @@ def test_only_the_listed_version_moves(spark, tmp_path):
     assert {p.name: p.read_text() for p in (staging / "processed").glob("*.csv")} == {"a.csv": "a", "c.csv": "older"}
 
 
+def test_moves_ask_only_for_files_that_lie_there(spark, tmp_path, monkeypatch):
+    # Made-up staged files for the test.
+    names = ["here.csv", "_hidden.csv", *[f"gone_{i}.csv" for i in range(40)]]
+    for name in names[:2]:
+        (tmp_path / name).write_text(name)
+    at = lambda name: (tmp_path / name).stat().st_mtime_ns // 1_000_000 if (tmp_path / name).exists() else 0
+    ledger = spark.createDataFrame([(f"file://{tmp_path}/{n}", f"file:{tmp_path}/processed/{n}", len(n), at(n)) for n in names],
+                                   "source string, destination string, length bigint, at bigint") \
+        .withColumn("modification_time", F.timestamp_millis("at"))
+    asked, real = [], moves._hadoop
+    monkeypatch.setattr(moves, "_hadoop", lambda spark, path: asked.append(path) or real(spark, path))
+    assert moves.move_files(ledger).isEmpty()
+    assert sorted(p.name for p in (tmp_path / "processed").glob("*.csv")) == ["_hidden.csv", "here.csv"]
+    assert len(asked) == 3  # the folder and two files
+
+
 def test_stored_records_stay_out_of_the_quarantine(spark, odd, tmp_path):
     t, root = Tables(spark, odd), str(tmp_path)
     for profiles in (t.tenant_profiles, t.tenant_profiles.withColumn("file_size", F.lit(1).cast("bigint"))):
