@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tenantflow.operators import batteries, merged, messages
 from tenantflow.plans import reviews
 
@@ -32,6 +34,16 @@ def test_outages_ignore_order_copies_case_and_bad_times(spark):
     assert [(r["dev_id"], r["silence_us"]) for r in got] == [("AA", 3_600_000_001)]
 
 
+def test_messages_stay_where_they_are_when_the_quota_is_applied(spark):
+    sent = spark.range(0, 400, 1, 4).select(
+        F.when(F.col("id") % 10 == 0, "quiet").otherwise("busy").alias("tenant"), F.timestamp_seconds("id").alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.spark_partition_id().alias("task"))
+    left = spark.createDataFrame([("quiet", 50), ("busy", 90)], "tenant string, left bigint")
+    got = messages.within_quota(sent, left).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.offset for r in got if not r.over) == [i for i in range(400) if i % 10 == 0 or i < 100]
+    assert all(r.now == r.task for r in got)
+
+
 def test_a_longer_delay_never_drops_more(spark, odd):
     from tenantflow.sources.tables import Tables
     t = Tables(spark, odd)
