@@ -74,3 +74,10 @@ def test_tenant_transform_same_in_batch_and_messages(spark, odd):
     assert review_rows == sorted(r["listing_id_id_reviewer_id"] for r in stored.batch_reviews(t).collect())
     well_formed = sum(stored.parsed_messages(t, k).filter(~F.col("malformed")).count() for k in ("reviews", "sensors"))
     assert out.filter(F.col("source") == "message").count() == well_formed
+
+
+def test_stored_messages_are_parsed_once(spark, sf):
+    t = Tables(spark, sf)
+    for kind in ("reviews", "sensors"):
+        plan = stored.batch_topic(t, kind)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1
