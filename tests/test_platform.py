@@ -1,6 +1,7 @@
 """One ingest for files and topics: same rows as the single jobs, restarts, failing tenants, moved files."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,14 @@ def test_a_stopped_run_goes_on(spark, small, tmp_path, monkeypatch, step):
     assert found(spark, t, root, "reviews", "batch") == expected(t, "reviews", "batch")
 
 
+def test_taking_messages_moves_none_of_them(spark, small, tmp_path, monkeypatch):
+    t, written = Tables(spark, small), []
+    monkeypatch.setattr(platform, "write_run", lambda df, *_: written.append(df))
+    platform.commit_waiting(platform.Waiting.in_tables(t), t.tenant_profiles, str(tmp_path))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[topic#\d+, partition#\d+\]", plan) and not re.search(r"SortMergeJoin \[topic#\d+, partition#\d+\]", plan)
+
+
 def test_ingested_files_leave_the_staging_folder(spark, sf, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
