@@ -3,7 +3,9 @@
 Two sets can only be similar enough if they share one of the first few
 shingles in an order common to all sets. Such sets meet in tiles of similar
 size. There, bitmaps of hashed shingles bound from above what two sets can have
-in common; only pairs within the bound are intersected.
+in common. Sets that pairs within the bound connect make a block, and each block
+is settled by intersection. Pairs never leave the task that compares them: what
+it gives is at most one edge for each set.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantflow.llm.components import connected_components
+from tenantflow.llm.components import connected_components, local_roots
 from tenantflow.llm.shingles import Shingler
 from tenantflow.llm.tables import byte_views, hash_filter, passes, settled, table
 
@@ -29,6 +31,8 @@ BITMAP, COARSE, FINE = 1024, 1, 4
 WORDS_AT_ONCE = 1 << 21
 #: Pairs that a task compares at once, and rows of candidates that make a task.
 PAIRS, TASK_ROWS = 200_000, 50_000
+#: Sets of a tile and shingles of a block that stay together; larger ones are compared part by part.
+TILE_SETS, BLOCK_SHINGLES = 4_000, 1_000_000
 ROWS = 500
 
 
@@ -118,12 +122,11 @@ def within_bound(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(test, "a long, b long")
 
 
-def fetch_sets(pairs: DataFrame, known: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The sets of all keys in ``pairs``, and perhaps a few others: ``key, shingles``, partitioned by key.
+def fetch_sets(keys: DataFrame, known: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The sets of all ``keys``, and perhaps a few others: ``key, shingles``, partitioned by key.
 
     Only one text of each set is cut into shingles again; the hash of the text tells which.
     """
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(known.join(keys, "key").select("text_key")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,41 +156,44 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
 
 
-def central_pairs(a: np.ndarray, b: np.ndarray, bound: np.ndarray) -> np.ndarray:
-    """For each set its pair with the most central of its partners, the one with the most and closest pairs."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    one, other = ends, np.roll(ends, len(a))
-    weight = np.bincount(one, np.tile(bound, 2), len(nodes))
-    order = np.lexsort((other, weight[other], one))
-    last = order[np.flatnonzero(np.diff(one[order], append=-1))]
-    return np.unique(np.sort(np.stack([nodes[one[last]], nodes[other[last]]]), axis=0), axis=1)
+def in_cells(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with a ``cell`` in place of ``group`` and its number of ``parts``.
+
+    Keys are dealt to the parts by hash, and every two parts have a cell, so any
+    two rows of a group meet in one.
+    """
+    part = F.pmod(F.xxhash64("key"), F.col("parts"))
+    return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .withColumn("cell", F.xxhash64(group, F.least(part, "other"), F.greatest(part, "other"))).drop(group, "parts", "other")
 
 
-def tile_pairs(rows: DataFrame, known: DataFrame, percent: int, central: bool) -> DataFrame:
-    """Pairs of sets from different groups that meet in a tile and pass the bound of their bitmaps.
+def candidate_edges(rows: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect any two sets from different groups which meet in a tile and pass the bound of their bitmaps.
 
     ``rows`` has a common shingle, a set's key and its group, ``known`` the size
     and bitmap of each set. A size band ends at 100 / ``percent`` times its start, so similar sets lie in the
     same band or in the next; each set is at home in its own and a guest in the
     one above. Shingles of one passage make tiles with the same sets, of which
-    one is enough. With ``central``, a task gives only one pair for each set.
+    one is enough.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + F.lit(1e-9))
     tiled = rows.join(known.select("key", "n"), "key").withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))) \
         .withColumn("tile", F.xxhash64("shingle", band + F.col("up")))
     members = [F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key", "up")).alias("one"), F.bit_xor(F.xxhash64("up", "key")).alias("two")]
     ends = tiled.groupBy("tile").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("up").alias("home"), *members) \
-        .where("low <> high AND home = 0").groupBy("size", "one", "two").agg(F.min("tile").alias("tile")).select("tile")
-    tiled = settled(tiled.join(ends, "tile").select("tile", "up", "key", "grp", "n"))
+        .where("low <> high AND home = 0").groupBy("size", "one", "two").agg(F.min("tile").alias("tile")) \
+        .select("tile", F.ceil(F.col("size") / TILE_SETS).cast("int").alias("parts"))
+    tiled = settled(in_cells(tiled.join(ends, "tile").select("tile", "parts", "up", "key", "grp", "n"), "tile"))
     tasks = max(1, tiled.count() // TASK_ROWS)
 
     def compare(part: pa.Table) -> pa.Table:
-        tile, up, key, grp, n = (part[c].to_numpy() for c in ("tile", "up", "key", "grp", "n"))
+        cell, up, key, grp, n = (part[c].to_numpy() for c in ("cell", "up", "key", "grp", "n"))
         bits = [np.frombuffer(x.as_py(), np.uint64) for x in part["bitmap"]]
         home = np.flatnonzero(up == 0)
-        order = np.lexsort((n, tile))
-        first, end = (np.searchsorted(tile[order], tile[home], side) for side in ("left", "right"))
-        upto, found, at = np.cumsum(end - first), [], 0
+        order = np.lexsort((n, cell))
+        first, end = (np.searchsorted(cell[order], cell[home], side) for side in ("left", "right"))
+        upto, at = np.cumsum(end - first), 0
+        node = root = np.zeros(0, np.int64)
         while at < len(home):
             to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + PAIRS, "right")))
             many = (end - first)[at:to]
@@ -196,17 +202,67 @@ def tile_pairs(rows: DataFrame, known: DataFrame, percent: int, central: bool) -
             near = (grp[a] != grp[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])) & ((up[b] == 1) | (key[a] < key[b]))
             a, b = a[near], b[near]
             most = pair_bounds(n, bits, a, b)
-            bound = 1000 * most // (n[a] + n[b] - most)
             near = 100 * most >= percent * (n[a] + n[b] - most)
-            ends = np.sort(np.stack([key[a][near], key[b][near]]), axis=0)
-            found.append(np.unique(np.concatenate([ends, bound[near][None]]), axis=1))
+            node, root = local_roots(np.concatenate([node, key[a][near]]), np.concatenate([root, key[b][near]]))
             at = to
-        a, b, bound = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.int64)
-        if central and len(a):
-            a, b = central_pairs(a, b, bound)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return pa.table({"a": pa.array(node[node != root], pa.int64()), "b": pa.array(root[node != root], pa.int64())})
+
+    return tiled.join(known.select("key", "bitmap"), "key").withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def joining_links(grp: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Similar pairs, as places in ``sets``, that join all groups which any similar pairs join.
 
-    return tiled.join(known.select("key", "bitmap"), "key").withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+    Sets are tested against all others at once, those with most in common with
+    the others first. A set that is by then in the group of the very first needs
+    no test: each set outside that group is tested against it. Shingles of many
+    sets are counted by a matrix, the others by lists of the sets that have them.
+    """
+    n = np.array([len(s) for s in sets], np.int64)
+    _, shingle, many = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), n)
+    often = many > max(16, len(sets) // 8)
+    marks, common = np.zeros((len(sets), np.count_nonzero(often)), np.float32), often[shingle]
+    marks[owner[common], (np.cumsum(often) - 1)[shingle[common]]] = 1
+    owner = owner[np.argsort(shingle, kind="stable")]
+    upto, ends = np.cumsum(many), np.cumsum(n)
+    order = np.argsort(-np.add.reduceat(many[shingle], ends - n), kind="stable")
+    group, found = grp.copy(), []
+    for x in order.tolist():
+        if x != order[0] and group[x] == group[order[0]]:
+            continue
+        own = shingle[ends[x] - n[x]:ends[x]]
+        own = own[~often[own] & (many[own] > 1)]
+        listed = [owner[b - m:b] for b, m in zip(upto[own].tolist(), many[own].tolist())]
+        both = np.bincount(np.concatenate([owner[:0], *listed]), minlength=len(sets)) + (marks @ marks[x]).astype(np.int64)
+        links = np.flatnonzero((100 * both >= percent * (n[x] + n - both)) & (group != group[x]))
+        joined, one = np.unique(group[links], return_index=True)
+        found += [(x, y) for y in links[one].tolist()]
+        group[np.isin(group, joined)] = group[x]
+    return found
+
+
+def links_in_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar sets that join the groups within each block.
+
+    ``blocks`` has ``block, key, grp, n``: a set's block, key, group and size.
+    """
+    parts = blocks.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    cells = settled(in_cells(blocks.join(parts, "block"), "block"))
+    tasks = 1 + (cells.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
+
+    def intersect(part: pa.Table) -> pa.Table:
+        cell, key, grp = (part[c].to_numpy() for c in ("cell", "key", "grp"))
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in part["shingles"]]
+        order = np.argsort(cell, kind="stable")
+        found = []
+        for members in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            found += [(key[members[x]], key[members[y]]) for x, y in joining_links(grp[members], [sets[i] for i in members], percent)]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return cells.join(sets, "key").select("cell", "key", "grp", "shingles", F.pmod("cell", F.lit(tasks)).alias("task")) \
+        .groupBy("task").applyInArrow(intersect, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -215,8 +271,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     Two texts link when the intersection of their shingle sets is at least
     ``percent`` per cent of the union. No link that joins two groups is lost:
     first each set is tested against the one it shares most of its rare shingles
-    with, then against the most central of its candidates, and in the end every
-    pair is tested that could still join two groups.
+    with, and then every pair that could still join two groups.
     ``component_id`` is the smallest doc_id reachable by links. Texts without
     words, null ones too, link with nothing. Equal sets are one from the start,
     however many documents have them. Rows with the same doc_id and different
@@ -271,22 +326,19 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     hubs = shared.where("key <> hub").groupBy("key", "hub").count() \
         .groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = settled(within_bound(pairs, known, percent))
-        return verified(pairs, fetch_sets(pairs, known, docs, words), percent)
-
-    near = connected_components(similar(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b"))))
+    pairs = settled(within_bound(hubs.select(F.col("key").alias("a"), F.col("hub").alias("b")), known, percent))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    near = settled(connected_components(verified(pairs, fetch_sets(ends, known, docs, words), percent)))
 
-    def meet(near: DataFrame, central: bool) -> DataFrame:
-        grouped = shared.join(near.withColumnRenamed("node", "key"), "key", "left") \
-            .select("shingle", "key", F.coalesce("component", "key").alias("grp"))
-        between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-        return settled(tile_pairs(grouped.join(between.select("shingle"), "shingle"), known, percent, central))
+    def with_group(rows: DataFrame) -> DataFrame:
+        return rows.join(near.withColumnRenamed("node", "key"), "key", "left").withColumn("grp", F.coalesce("component", "key")).drop("component")
 
-    as_edges = lambda near: near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    near = settled(connected_components(similar(meet(near, True)).unionByName(as_edges(near))))
-    links = similar(meet(near, False)).unionByName(as_edges(near))
-    final = connected_components(links).withColumnRenamed("node", "key")
+    grouped = with_group(shared.select("shingle", "key"))
+    between = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
+    edges = candidate_edges(grouped.join(between.select("shingle"), "shingle"), known, percent)
+    blocks = settled(with_group(connected_components(edges).select(F.col("component").alias("block"), F.col("node").alias("key"))).join(known.select("key", "n"), "key"))
+    links = links_in_blocks(blocks, fetch_sets(blocks.select("key"), known, docs, words), percent)
+    final = connected_components(links.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))).withColumnRenamed("node", "key")
     placed = described.select("doc_id", F.col("n").alias("n_shingles"), "key").join(final, "key", "left") \
         .withColumn("grp", F.coalesce("component", "key"))
     least = placed.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("component_id"))

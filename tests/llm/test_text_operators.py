@@ -202,3 +202,45 @@ def test_similar_long_texts_pass_bitmaps_of_different_sizes(spark):
     rows = [(1, text(0, 4096)), (2, text(0, 4104)), (3, text(1000, 4096)), (4, text(20_000, 4104))]
     found = {r.doc_id: r.component_id for r in ngram_join.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_groups_of_similar_texts_give_fewer_edges_than_texts(spark, monkeypatch):
+    # Each text lacks other words of a common one: all are like it, and no two others are like each other.
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words)] + [" ".join(w if i % 40 != k else f"x{k}-{i}" for i, w in enumerate(words)) for k in range(40)]
+    texts += [" ".join(w if i % 28 != k else f"y{k}-{i}" for i, w in enumerate(words)) for k in range(28)]
+    made = []
+
+    def counted(*args):
+        edges = found(*args).cache()
+        made.append(edges.count())
+        return edges
+
+    found = ngram_join.candidate_edges
+    monkeypatch.setattr(ngram_join, "candidate_edges", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for limit in (4_000, 5):  # whole tiles and blocks, and such in parts
+        monkeypatch.setattr(ngram_join, "TILE_SETS", limit)
+        monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 250 * limit)
+        groups = {r.doc_id: r.component_id for r in ngram_join.group_near_duplicates(docs).collect()}
+        assert groups == {i: 0 if i <= 40 else i for i in range(len(texts))}
+    assert 0 < made[0] < len(texts)
+
+
+def test_links_that_join_groups_equal_brute_force():
+    random = np.random.default_rng(3)
+    for _ in range(60):
+        origins = [random.choice(1000, 60, False) for _ in range(3)]
+        sets = []
+        for _ in range(random.integers(1, 40)):
+            one, new = origins[random.integers(3)].copy(), random.integers(0, 14)
+            one[random.choice(60, new, False)] = random.choice(10**6, new, False) + 1000
+            sets.append(np.unique(one).astype(np.uint64))
+        similar = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2)
+                   if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+        found = ngram_join.joining_links(np.arange(len(sets)), sets, 75)
+        assert {tuple(sorted(pair)) for pair in found} <= similar and len(found) < len(sets)
+        group = list(range(len(sets)))
+        for i, j in found:
+            group = [group[i] if g == group[j] else g for g in group]
+        assert all(group[i] == group[j] for i, j in similar)
