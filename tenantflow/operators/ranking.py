Numbered messages no longer move a second time (feed_stream_topic)

Symptom: feed_stream_topic shuffled every payload again after ordering it, only to look up a handful of counts.
Evidence: the last shuffle carried 145 MB of payloads to meet 23 rows, one for each task and topic partition.
Fix: these counts go to the payloads now, and so do the next offsets of a topic log; their number depends on tasks and topic partitions, not on messages.
Effect: at 1 GB of input CPU 552 -> 504 s, shuffle 4.40 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2266 -> 2042 s, shuffle 26.44 -> 17.58 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.66 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 586 -> 549 s, shuffle 4.42 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -16,12 +16,16 @@ from tenantflow.session import ensure_checkpoint_dir
 
 
 def sequence_number(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
-                    name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                    name: str = "rank", num_partitions: int | None = None, few_groups: bool = False) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in the order of ``order_cols``.
 
     The order columns should make each row's position unique within its group
     (ties are numbered in an arbitrary order). Runs one job eagerly to write
     the ordered rows to the checkpoint folder.
+
+    Set ``few_groups`` only if the number of groups doesn't grow with the rows,
+    as with tenants or topics. The counts of tasks and groups then go to the
+    rows; otherwise the rows are shuffled once more to meet their counts.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,7 +45,7 @@ def sequence_number(df: DataFrame, group_cols: list[str], order_cols: list[str |
     before = Window.partitionBy(*group_cols).orderBy("_task") \
         .rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = ordered.join(blocks, ["_task", *group_cols] if group_cols else ["_task"])
+    ranked = ordered.join(F.broadcast(blocks) if few_groups else blocks, ["_task", *group_cols])
     return ranked.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")) \
         .drop("_mid", "_task", "_pos", "_first", "_n", "_before")
 

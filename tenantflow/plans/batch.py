@@ -189,9 +189,9 @@ def publish_all(complete_by_kind: dict[str, DataFrame], profiles_raw: DataFrame,
     topics = profiles_raw.select("tenant", F.col("stream_topic").alias("topic"))
     msgs = enc.join(topics, "tenant") \
         .withColumn("partition", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(partitions)).cast("int"))
-    ranked = sequence_number(msgs, ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r")
+    ranked = sequence_number(msgs, ["topic", "partition"], ["modification_time", "path", "file_id", "line_no"], "_r", few_groups=True)
     if base_offsets is not None:
-        ranked = ranked.join(base_offsets, ["topic", "partition"], "left")
+        ranked = ranked.join(F.broadcast(base_offsets), ["topic", "partition"], "left")  # one row per topic partition
     else:
         ranked = ranked.withColumn("next_offset", F.lit(0).cast("bigint"))
     return ranked.select("file_id", "line_no", "tenant", "topic", "partition",

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tenantflow import jobs
-from tenantflow.plans import stored
+from tenantflow.plans import batch, stored
 from tenantflow.profiles import REVIEW_COLUMNS, SENSOR_COLUMNS
 from tenantflow.sources.tables import Tables
 
@@ -64,6 +64,29 @@ def test_topic_publish_offsets_gap_free(spark, sf):
     assert payloads == sorted(expect)
 
 
+def test_numbered_payloads_stay_where_they_are(spark):
+    # Made-up sensor records: equal ones, one without a line number and one of a file without a time.
+    lines = [*range(40), 7, None]
+    rows = [(tenant, file_id, n, None if file_id == 3 else "2024-03-01 08:00:00", f"/in/{file_id}.csv", None, None, *["1"] * len(SENSOR_COLUMNS))
+            for tenant, file_id in (("tenant-1", 1), ("tenant-1", 2), ("tenant-2", 3)) for n in lines]
+    schema = "tenant string, file_id long, line_no long, modification_time string, path string, extra_name string, extra string"
+    complete = spark.createDataFrame(rows, ", ".join([schema, *[f"{c} string" for c in SENSOR_COLUMNS]]))
+    profiles = spark.createDataFrame([("tenant-1", "live-1"), ("tenant-2", "live-2")], "tenant string, stream_topic string")
+    base = spark.createDataFrame([("live-1", p, 100) for p in range(3)], "topic string, partition int, next_offset long")
+    found = batch.publish_messages(complete, "sensors", profiles, base_offsets=base)
+    places = {}
+    for r in found.collect():
+        places.setdefault((r.topic, r.partition), []).append((r.offset, r.file_id, -1 if r.line_no is None else r.line_no))
+    assert sum(map(len, places.values())) == len(rows)
+    for (topic, _), numbered in places.items():
+        first = 100 if topic == "live-1" else 0
+        assert [n for n, *_ in sorted(numbered)] == list(range(first, first + len(numbered)))
+        assert [at for _, *at in sorted(numbered)] == sorted(at for _, *at in numbered)
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "payload" in line]
+    assert not any("SortMergeJoin" in line for line in found._jdf.queryExecution().executedPlan().toString().splitlines())
+
+
 def test_tenant_transform_same_in_batch_and_messages(spark, odd):
     out = jobs.tenant_transform(spark, odd)
     t = Tables(spark, odd)
