Joint ingest judges and quarantines all messages in one pass (platform_ingest)

Symptom: platform_ingest read every topic message five times just to list the ones it doesn't store.
Evidence: that write scanned 4.6 million rows for an input of 2.2 million; messages were split by mode and kind, and each part read the topics again.
Fix: the quota marks stream messages among all others, and one pass finds the reason for each message; the quota's few counts go to the messages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 666 -> 680 s, shuffle 1.58 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 2000 -> 2177 s, shuffle 8.95 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 27.50 -> 16.82 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 681 -> 720 s, shuffle 1.60 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -6,7 +6,7 @@ timestamp, timestampType), whether read from Kafka or from a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantflow.functions.json import decode_payload, parse_message, well_formed
@@ -52,6 +52,15 @@ def parse_fields(messages: DataFrame, kind: str) -> DataFrame:
         .drop("_p")
 
 
+def lost_reason(over: Column) -> Column:
+    """Why a message with its ``tenant`` and ``kind`` isn't stored; null if it is."""
+    reason = F.when(F.col("tenant").isNull(), "unrouted")
+    for kind, fields in MESSAGE_FIELDS.items():
+        malformed = ~well_formed(parse_message(decode_payload(F.col("value")), fields))
+        reason = reason.when(F.col("kind") == kind, F.when(malformed, "malformed").when(over, "over_quota"))
+    return reason
+
+
 def flatten_struct(parsed: DataFrame, kind: str) -> DataFrame:
     """Lift the parsed fields of well-formed messages to top-level columns.
 
@@ -90,19 +99,21 @@ def quota_ranks(messages: DataFrame, profiles_raw: DataFrame) -> DataFrame:
 ARRIVAL = ("timestamp", "partition", "offset")
 
 
-def within_quota(stream: DataFrame, left: DataFrame) -> DataFrame:
-    """Stream messages with ``over``, true for those that arrive after their tenant's quota is used up.
+def within_quota(messages: DataFrame, left: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Messages with ``over``, true for those that arrive after their tenant's quota is used up.
 
     ``left`` says how many more messages each ``tenant`` may send, and has all
-    tenants. Only positions are ranked. They give the first message over each
+    tenants. All messages count unless ``counted`` says which; the others are
+    never over. Only positions are ranked. They give the first message over each
     quota, one row per tenant, and every message is compared with it. These few
     rows go to the messages, so no task gets all messages of a tenant.
     """
-    arrival = F.struct(*ARRIVAL)
-    first = sequence_number(stream.select("tenant", *ARRIVAL), ["tenant"], list(ARRIVAL)).join(left, "tenant") \
-        .filter(F.col("rank") == F.greatest(F.col("left"), F.lit(0)) + 1).select("tenant", arrival.alias("_first"))
-    return stream.join(F.broadcast(first), "tenant", "left") \
-        .withColumn("over", F.coalesce(arrival >= F.col("_first"), F.lit(False))).drop("_first")
+    arrival, counted = F.struct(*ARRIVAL), F.lit(True) if counted is None else counted
+    ranked = sequence_number(messages.filter(counted).select("tenant", *ARRIVAL), ["tenant"], list(ARRIVAL), few_groups=True)
+    first = ranked.join(left, "tenant").filter(F.col("rank") == F.greatest(F.col("left"), F.lit(0)) + 1) \
+        .select("tenant", arrival.alias("_first"))
+    return messages.join(F.broadcast(first), "tenant", "left") \
+        .withColumn("over", F.coalesce(counted & (arrival >= F.col("_first")), F.lit(False))).drop("_first")
 
 
 def quota_usage(ranked: DataFrame, profiles_raw: DataFrame) -> DataFrame:

@@ -163,8 +163,7 @@ def judged_messages(messages_df: DataFrame, ranges: DataFrame, profiles_raw: Dat
     quota = topic_routes(profiles_raw).filter("mode = 'stream'").select("topic", "quota")
     left = ranges.filter("mode = 'stream'").select("tenant", "topic", "before").distinct().join(quota, "topic") \
         .select("tenant", (F.col("quota") - F.col("before")).alias("left"))
-    stream = messages.within_quota(mine.filter("mode = 'stream'"), left)
-    return stream.unionByName(mine.filter("mode IS NULL OR mode <> 'stream'").withColumn("over", F.lit(False)))
+    return messages.within_quota(mine, left, F.col("mode") == "stream")
 
 
 def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Store, run_id: str, tenants: list[str],
@@ -187,14 +186,12 @@ def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Stor
             failed |= store.append(rows, profiles_raw, run_id, mode)
 
     good = ~F.coalesce("tenant", F.lit(NOBODY)).isin(*failed)
-    reason = F.when(F.col("malformed"), "malformed").when(F.col("over"), "over_quota")
-    # Lists of one reason or none: a filter would move to the scan, and parse the messages of all topics there once more.
-    rejected = [p.select("tenant", *messages.POSITION, F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason")) for p in parsed.values()]
-    rejected.append(judged.filter("tenant IS NULL").select("tenant", *messages.POSITION, F.lit("unrouted").alias("reason")))
+    # A list of one reason or none: a filter would parse each message once more.
+    reason = F.explode(F.array_compact(F.array(messages.lost_reason(F.col("over")))))
+    rejected = judged.select("tenant", *messages.POSITION, reason.alias("reason"))
     outcome = outcomes.file_outcomes(waiting.rows, files)
     lost = outcome.filter("outcome <> 'stored'").select("tenant", "file_id", "line_no", F.col("outcome").alias("reason"))
-    rejected = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*rejected, lost])
-    write_quarantine(rejected.filter(good), F.when(F.col("file_id").isNull(), "message").otherwise("file"), root, run_of(run_id))
+    write_quarantine(rejected.unionByName(lost, allowMissingColumns=True).filter(good), F.when(F.col("file_id").isNull(), "message").otherwise("file"), root, run_of(run_id))
 
     stored = reduce(DataFrame.unionByName, [store.stored(profiles_raw, run_id, mode).withColumn("mode", F.lit(mode)) for mode in MODES])
     totals = stored.groupBy("mode", "file_id", "topic").agg(F.count(F.lit(1)).alias("total"))

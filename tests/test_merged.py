@@ -44,6 +44,14 @@ def test_messages_stay_where_they_are_when_the_quota_is_applied(spark):
     assert all(r.now == r.task for r in got)
 
 
+def test_only_counted_messages_use_up_the_quota(spark):
+    # Made-up messages: the first two of a tenant's stream are within its quota, whatever its batch topic holds.
+    sent = spark.createDataFrame([(t, mode, at, 0, at) for t in ("a", None) for at in range(5) for mode in ("stream", "batch", None)],
+                                 "tenant string, mode string, timestamp int, partition int, offset int")
+    got = messages.within_quota(sent, spark.createDataFrame([("a", 2)], "tenant string, left bigint"), F.col("mode") == "stream").collect()
+    assert len(got) == 30 and sorted((r.tenant, r.mode, r.offset) for r in got if r.over) == [("a", "stream", at) for at in (2, 3, 4)]
+
+
 def test_a_longer_delay_never_drops_more(spark, odd):
     from tenantflow.sources.tables import Tables
     t = Tables(spark, odd)

@@ -123,6 +123,17 @@ def test_taking_messages_moves_none_of_them(spark, small, tmp_path, monkeypatch)
     assert re.search(r"BroadcastHashJoin \[topic#\d+, partition#\d+\]", plan) and not re.search(r"SortMergeJoin \[topic#\d+, partition#\d+\]", plan)
 
 
+def scans_of_messages(df):
+    return sum("Relation [" in line and "timestampType#" in line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+
+
+def test_the_quarantine_reads_messages_once(spark, small, tmp_path, monkeypatch):
+    t, written, real = Tables(spark, small), [], platform.write_quarantine
+    monkeypatch.setattr(platform, "write_quarantine", lambda df, *rest: (written.append(df), real(df, *rest)))
+    platform.ingest_platform(platform.Waiting.in_tables(t), t.tenant_profiles, str(tmp_path))
+    assert [scans_of_messages(df) for df in written] == [1]
+
+
 def test_ingested_files_leave_the_staging_folder(spark, sf, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
