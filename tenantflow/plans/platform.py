Joint ingest stores batch and stream rows of a kind in one write (platform_ingest)

Symptom: platform_ingest read all messages again for each mode and kind that it stored, and the stored rows twice to count them for the run log.
Evidence: four writes scanned the 600,000 messages each, and the run log had one scan of the collections for files and another for topics.
Fix: a write holds the rows of both modes and puts them into their collections by mode; the run log looks up files and topics in one count. A store's append() now takes the mode from the rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 666 -> 680 s, shuffle 1.58 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 2000 -> 2177 s, shuffle 8.95 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 27.50 -> 16.82 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 681 -> 720 s, shuffle 1.60 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -66,8 +66,8 @@ class Waiting:
 class Store(Protocol):
     """Where the tenants' collections are."""
 
-    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str, mode: str) -> dict[str, Exception]:
-        """Add rows once, also when the run is repeated; returns errors by tenant."""
+    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str) -> dict[str, Exception]:
+        """Add rows once to the collection of their ``tenant`` and ``mode``, also when the run is repeated; returns errors by tenant."""
 
     def stored(self, profiles_raw: DataFrame, run_id: str, mode: str) -> DataFrame:
         """``tenant, file_id, topic`` of each row that the run has added."""
@@ -80,16 +80,16 @@ class FolderStore:
     root: str
     shards: int = 8
 
-    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str, mode: str) -> dict[str, Exception]:
+    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str) -> dict[str, Exception]:
         spark = rows.sparkSession
+        add = lambda some: place_rows(spark, gather_rows(some, profiles_raw, self.root, self.shards), profiles_raw, self.root, run_id)
         try:
-            return place_rows(spark, gather_rows(rows, profiles_raw, self.root, self.shards), profiles_raw, self.root, run_id, mode)
+            return add(rows)
         except Exception:
             failed: dict[str, Exception] = {}  # some tenant's rows stop the common write, so each gets its own
             for (tenant,) in profiles_raw.select("tenant").collect():
                 try:
-                    own = gather_rows(rows.filter(F.col("tenant") == tenant), profiles_raw, self.root, self.shards)
-                    failed |= place_rows(spark, own, profiles_raw, self.root, run_id, mode)
+                    failed |= add(rows.filter(F.col("tenant") == tenant))
                 except Exception as error:
                     failed[tenant] = error
             return failed
@@ -113,11 +113,11 @@ class MongoStore:
     def _places(self, profiles_raw: DataFrame, mode: str) -> list[tuple[str, str, str]]:
         return [tuple(r) for r in profiles_raw.select("tenant", f"{mode}_database", "collection").collect()]
 
-    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str, mode: str) -> dict[str, Exception]:
+    def append(self, rows: DataFrame, profiles_raw: DataFrame, run_id: str) -> dict[str, Exception]:
         failed: dict[str, Exception] = {}
-        for tenant, database, collection in self._places(profiles_raw, mode):
+        for mode, (tenant, database, collection) in [(m, place) for m in MODES for place in self._places(profiles_raw, m)]:
             try:
-                own = rows.filter(F.col("tenant") == tenant).withColumn("run_id", F.lit(run_id))
+                own = rows.filter((F.col("tenant") == tenant) & (F.col("mode") == mode)).drop("mode").withColumn("run_id", F.lit(run_id))
                 write_mongo(own, database, collection, list(POSITION), self.options)
             except Exception as error:
                 failed[tenant] = error
@@ -176,14 +176,12 @@ def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Stor
     judged = judged_messages(waiting.messages, ranges, profiles_raw)
     parsed = {kind: messages.parse_fields(judged.filter(F.col("kind") == kind), kind) for kind in KIND_STORED}
     failed: dict[str, Exception] = {}
-    for mode in MODES:
-        for kind, fields in parsed.items():
-            flat = messages.flatten_struct(fields.filter((F.col("mode") == mode) & ~F.col("over")), kind)
-            rows = tenant_transform(flat, kind, keep=("tenant", *messages.POSITION), own=own)
-            if mode == "batch":
-                complete = records.complete_records(waiting.rows[kind], accepted, kind)
-                rows = tenant_transform(complete, kind, keep=("tenant", "file_id", "line_no"), own=own).unionByName(rows, allowMissingColumns=True)
-            failed |= store.append(rows, profiles_raw, run_id, mode)
+    for kind, fields in parsed.items():
+        flat = messages.flatten_struct(fields.filter(~F.col("over")), kind)
+        rows = tenant_transform(flat, kind, keep=("tenant", "mode", *messages.POSITION), own=own)
+        complete = records.complete_records(waiting.rows[kind], accepted, kind).withColumn("mode", F.lit("batch"))
+        of_files = tenant_transform(complete, kind, keep=("tenant", "mode", "file_id", "line_no"), own=own)
+        failed |= store.append(of_files.unionByName(rows, allowMissingColumns=True), profiles_raw, run_id)
 
     good = ~F.coalesce("tenant", F.lit(NOBODY)).isin(*failed)
     # A list of one reason or none: a filter would parse each message once more.
@@ -194,17 +192,18 @@ def finish_run(waiting: Waiting, profiles_raw: DataFrame, root: str, store: Stor
     write_quarantine(rejected.unionByName(lost, allowMissingColumns=True).filter(good), F.when(F.col("file_id").isNull(), "message").otherwise("file"), root, run_of(run_id))
 
     stored = reduce(DataFrame.unionByName, [store.stored(profiles_raw, run_id, mode).withColumn("mode", F.lit(mode)) for mode in MODES])
-    totals = stored.groupBy("mode", "file_id", "topic").agg(F.count(F.lit(1)).alias("total"))
+    totals = stored.groupBy("mode", "file_id", "topic").agg(F.count(F.lit(1)).alias("total")).drop("mode")
     read = outcome.groupBy("file_id").agg(F.count(F.lit(1)).alias("read"))
-    of_files = accepted.join(read, "file_id", "left").join(totals.filter("topic IS NULL").select("file_id", "total"), "file_id", "left") \
-        .select("tenant", "mode", F.col("path").alias("source"), "file_id", "read", "total", "bytes")
+    of_files = accepted.join(read, "file_id", "left").select("tenant", "mode", F.col("path").alias("source"), "file_id", "topic", "read", "bytes")
     of_topics = ranges.filter("tenant IS NOT NULL").groupBy("tenant", "mode", "topic").agg(F.sum("messages").alias("read"), F.sum("bytes").alias("bytes")) \
-        .join(totals.filter("topic IS NOT NULL").select("topic", "total"), "topic", "left") \
-        .select("tenant", "mode", F.col("topic").alias("source"), F.lit(None).cast("bigint").alias("file_id"), "read", "total", "bytes")
+        .select("tenant", "mode", F.col("topic").alias("source"), F.lit(None).cast("bigint").alias("file_id"), "topic", "read", "bytes")
+    sources = of_files.unionByName(of_topics)
+    counted = sources.join(totals, [sources[c].eqNullSafe(totals[c]) for c in ("file_id", "topic")], "left") \
+        .select(*[sources[c] for c in sources.columns], "total")
     stamp = (dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
     logs = topic_routes(profiles_raw).select("tenant", "mode", F.concat("mode", F.lit("_log_"), "topic", F.lit(".csv")).alias("log_name"))
     none = F.lit(0).cast("bigint")
-    lines = of_files.unionByName(of_topics).join(logs, ["tenant", "mode"]).select(
+    lines = counted.join(logs, ["tenant", "mode"]).select(
         "tenant", "mode", "log_name", "source", "file_id", F.coalesce("read", none).alias("read"), F.coalesce("total", none).alias("total"), "bytes",
         F.lit(stamp).alias("stamp"), F.lit(0).alias("sleep"), F.lit(1).alias("chunk"), F.lit((time.time() - started) / 60).alias("exec_minutes"))
     log = os.path.join(root, "run_log")

@@ -63,17 +63,17 @@ def unfinished_runs(spark: SparkSession, taken: str, done: str) -> list[str]:
 
 
 def gather_rows(rows: DataFrame, profiles_raw: DataFrame, root: str, shards: int = 8) -> str:
-    """Write ``rows`` (with a tenant column) to a new folder below ``root``, by tenant and shard; returns it.
+    """Write ``rows`` (with their tenant and mode) to a new folder below ``root``, by mode, tenant and shard; returns it.
 
-    Rows are gathered by tenant and shard before the write, so a shard gets few
-    files and a large one is split.
+    Rows are gathered by mode, tenant and shard before the write, so a shard gets
+    few files and a large one is split.
     """
     stored = {c for columns in KIND_STORED.values() for c in columns}
     key = F.coalesce(*[F.when(F.col("shard_key") == c, F.col(c)) for c in rows.columns if c in stored])
     placed = rows.join(profiles_raw.select("tenant", "shard_key"), "tenant") \
         .withColumn("shard", shard_of(key, shards)).drop("shard_key")
-    incoming = os.path.join(root, "_incoming", uuid.uuid4().hex)
-    placed.hint("rebalance", "tenant", "shard").write.partitionBy("tenant", "shard").parquet(incoming)
+    incoming, by = os.path.join(root, "_incoming", uuid.uuid4().hex), ("mode", "tenant", "shard")
+    placed.hint("rebalance", *by).write.partitionBy(*by).parquet(incoming)
     return incoming
 
 
@@ -83,28 +83,27 @@ def collection_folders(profiles_raw: DataFrame, root: str, mode: str) -> dict[st
             profiles_raw.select("tenant", F.col(f"{mode}_database").alias("db"), "collection").collect()}
 
 
-def place_rows(spark: SparkSession, incoming: str, profiles_raw: DataFrame, root: str, run_id: str,
-               mode: str = "batch") -> dict[str, Exception]:
-    """Rename each tenant's folder in ``incoming`` into its collection; returns errors by tenant.
+def place_rows(spark: SparkSession, incoming: str, profiles_raw: DataFrame, root: str, run_id: str) -> dict[str, Exception]:
+    """Rename each tenant's folders in ``incoming`` into its collections; returns errors by tenant.
 
     A folder that an earlier attempt of the run has put there is complete and
     stays, so repeating a run adds nothing.
     """
-    collections, failed = collection_folders(profiles_raw, root, mode), {}
     fs, to_path = _hadoop(spark, root)
-    for folder in fs.listStatus(to_path(incoming)):
-        name = folder.getPath().getName()
-        if not name.startswith("tenant="):
-            continue
-        tenant = unquote(name.removeprefix("tenant="))
-        target = to_path(os.path.join(collections[tenant], f"run_id={run_id}", name))
-        try:
-            if not fs.exists(target):
-                fs.mkdirs(target.getParent())
-                if not fs.rename(folder.getPath(), target):
-                    raise OSError(f"cannot move {folder.getPath()} to {target}")
-        except Exception as error:
-            failed[tenant] = error
+    folders_in = lambda path, column: [(unquote(f.getPath().getName().removeprefix(f"{column}=")), f.getPath()) for f in fs.listStatus(path)
+                                       if f.getPath().getName().startswith(f"{column}=")]
+    failed = {}
+    for mode, of_mode in folders_in(to_path(incoming), "mode"):
+        collections = collection_folders(profiles_raw, root, mode)
+        for tenant, folder in folders_in(of_mode, "tenant"):
+            target = to_path(os.path.join(collections[tenant], f"run_id={run_id}", folder.getName()))
+            try:
+                if not fs.exists(target):
+                    fs.mkdirs(target.getParent())
+                    if not fs.rename(folder, target):
+                        raise OSError(f"cannot move {folder} to {target}")
+            except Exception as error:
+                failed[tenant] = error
     fs.delete(to_path(incoming), True)
     return failed
 
@@ -112,8 +111,8 @@ def place_rows(spark: SparkSession, incoming: str, profiles_raw: DataFrame, root
 def store_rows(rows: DataFrame, profiles_raw: DataFrame, root: str, run_id: str,
                mode: str = "batch", shards: int = 8) -> None:
     """Append ``rows`` (with a tenant column) to the tenants' collections, in one pass for all tenants."""
-    incoming = gather_rows(rows, profiles_raw, root, shards)
-    for error in place_rows(rows.sparkSession, incoming, profiles_raw, root, run_id, mode).values():
+    incoming = gather_rows(rows.withColumn("mode", F.lit(mode)), profiles_raw, root, shards)
+    for error in place_rows(rows.sparkSession, incoming, profiles_raw, root, run_id).values():
         raise error
 
 

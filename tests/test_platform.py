@@ -134,6 +134,13 @@ def test_the_quarantine_reads_messages_once(spark, small, tmp_path, monkeypatch)
     assert [scans_of_messages(df) for df in written] == [1]
 
 
+def test_both_modes_are_stored_in_one_write_for_each_kind(spark, small, tmp_path, monkeypatch):
+    t, written, real = Tables(spark, small), [], platform.gather_rows
+    monkeypatch.setattr(platform, "gather_rows", lambda df, *rest: (written.append(df), real(df, *rest))[1])
+    platform.ingest_platform(platform.Waiting.in_tables(t), t.tenant_profiles, str(tmp_path))
+    assert [scans_of_messages(df) for df in written] == [1, 1]
+
+
 def test_ingested_files_leave_the_staging_folder(spark, sf, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
