@@ -43,6 +43,12 @@ def assert_all_stored(spark, t, folder, root):
     assert lost(spark.read.parquet(os.path.join(root, "quarantine"))) == lost(jobs.reject_quarantine(spark, folder))
 
 
+def records_of_files(t):
+    """Records of each accepted file, complete or not."""
+    rows = t.review_rows.select("file_id").unionByName(t.sensor_rows.select("file_id")).groupBy("file_id").agg(F.count("*").alias("n"))
+    return stored.accepted(t).select("tenant", "file_id").join(rows, "file_id", "left").fillna(0, "n")
+
+
 def test_stores_what_the_single_jobs_store(spark, odd, tmp_path):
     t, root = Tables(spark, odd), str(tmp_path)
     for _ in range(2):
@@ -51,6 +57,7 @@ def test_stores_what_the_single_jobs_store(spark, odd, tmp_path):
     log = platform.run_lines(spark, root)
     files = {r.file_id: (r.read, r.total) for r in log.filter("file_id IS NOT NULL").collect()}
     rows = {r.file_id: r.rows for r in jobs.rows_per_file(spark, odd).collect()}
+    assert {f: read for f, (read, _) in files.items()} == {r.file_id: r.n for r in records_of_files(t).collect()}
     assert {f: total for f, (_, total) in files.items()} == rows and log.filter("status <> 'ok'").isEmpty()
     topics = {r.source: (r.read, r.bytes) for r in log.filter("file_id IS NULL").collect()}
     sizes = {r.topic: (r.messages, r.bytes or 0) for r in jobs.message_size_stats(spark, odd).collect()}
@@ -83,7 +90,9 @@ def test_a_failing_tenant_holds_up_no_other(spark, small, tmp_path):
     waiting = platform.Waiting.in_tables(t)
     assert set(platform.ingest_platform(waiting, t.tenant_profiles, root)) == {"tenant-1"}
     log = platform.run_lines(spark, root)
-    assert {r.tenant for r in log.filter("status = 'failed'").collect()} == {"tenant-1"}
+    unread = log.filter("status = 'failed'").collect()
+    assert {r.tenant for r in unread} == {"tenant-1"} and {r.total for r in unread} == {0}
+    assert {r.file_id: r.read for r in unread if r.file_id} == {r.file_id: r.n for r in records_of_files(t).filter("tenant = 'tenant-1'").collect()}
     others = log.filter("status = 'ok'").select("tenant", "stamp", "source").collect()
     assert {r.tenant for r in others} == {"tenant-2", "tenant-3", "tenant-4"}
     blocked.rename(tmp_path / "aside")
@@ -134,6 +143,13 @@ def test_the_quarantine_reads_messages_once(spark, small, tmp_path, monkeypatch)
     assert [scans_of_messages(df) for df in written] == [1]
 
 
+def test_the_run_log_reads_no_input_again(spark, small, tmp_path, monkeypatch):
+    t, written, real = Tables(spark, small), {}, platform.write_run
+    monkeypatch.setattr(platform, "write_run", lambda df, path, *rest: (written.setdefault(os.path.basename(path), df), real(df, path, *rest)))
+    platform.ingest_platform(platform.Waiting.in_tables(t), t.tenant_profiles, str(tmp_path))
+    assert not re.search(r"(review|sensor)_rows|topic_messages", "".join(written["run_log"].inputFiles()))
+
+
 def test_both_modes_are_stored_in_one_write_for_each_kind(spark, small, tmp_path, monkeypatch):
     t, written, real = Tables(spark, small), [], platform.gather_rows
     monkeypatch.setattr(platform, "gather_rows", lambda df, *rest: (written.append(df), real(df, *rest))[1])
